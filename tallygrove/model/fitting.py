@@ -21,9 +21,10 @@ from tallygrove.sources.storage import materialize, work_folder
 
 # Trees are independent, so the forest is fitted as several groves at once. A grove's split
 # statistics are small enough to stay in CPU cache, and its pauses between levels overlap the others'.
-TREES_PER_GROVE = 25
+TREES_PER_GROVE = 50
 # Every task ships statistics for every open node, so small partitions would mostly shuffle those.
 ROWS_PER_PARTITION = 250_000
+MIN_PARTITIONS = 2
 
 
 @dataclass(frozen=True)
@@ -58,7 +59,7 @@ def train_forest(
     spark, features, sizes = df.sparkSession, list(fill_values), class_sizes(df, "label")
 
     rows = fill_gaps(df.select(row_id, "label", *features), fill_values)
-    rows = rows.repartition(math.ceil(sum(sizes) / ROWS_PER_PARTITION), row_id).drop(row_id)
+    rows = rows.repartition(max(MIN_PARTITIONS, math.ceil(sum(sizes) / ROWS_PER_PARTITION)), row_id).drop(row_id)
     examples = materialize(rows.sortWithinPartitions(*features, "label")).select(
         array_to_vector(F.array(*features)).alias("features", metadata={"ml_attr": {"num_attrs": len(features)}}),
         F.col("label").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}}),

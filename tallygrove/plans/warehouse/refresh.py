@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Mapping
 from functools import reduce
 from operator import or_
@@ -13,10 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallygrove.functions.coding import decode
-from tallygrove.plans.warehouse.respondents import KEY, RESPONDENT, feature_mart, harmonise, with_keys
+from tallygrove.plans.warehouse.respondents import DECODERS, KEY, RESPONDENT, feature_mart, harmonise, with_keys
 from tallygrove.sources.schemas import LONG, STRING, schema_of
-from tallygrove.sources.storage import list_names
-from tallygrove.sources.tables import table_stamp, write_table
+from tallygrove.sources.storage import exists, list_names
+from tallygrove.sources.tables import input_path, read_input, table_stamp, write_table
+
+log = logging.getLogger(__name__)
 
 LOAD_PREFIX = "load-"
 STORED = StructType([*RESPONDENT, *schema_of(record_id=LONG, **{KEY: STRING})])
@@ -86,6 +89,20 @@ class StoredMart:
         return self.spark.read.schema(STORED).parquet(*paths)
 
 
+def merge_delivery(spark: SparkSession, data_dir: str, mart_dir: str) -> DataFrame:
+    """Merge whichever surveys lie in `data_dir` into the mart stored in `mart_dir`, and return that mart."""
+    delivery = {
+        source: read_input(spark, data_dir, f"{source}_survey")
+        for source in DECODERS
+        if exists(spark, input_path(data_dir, f"{source}_survey"))
+    }
+    if not delivery:
+        raise FileNotFoundError(f"No survey in {data_dir}")
+    mart = StoredMart(spark, mart_dir)
+    log.info("Added %d respondents", mart.merge(delivery))
+    return mart.read()
+
+
 def _lines_by_source(respondents: DataFrame) -> dict[str, Lines]:
     spans = respondents.groupBy("data_source").agg(F.count("*"), F.min("line_no"), F.max("line_no"))
     return {source: Lines(*span) for source, *span in spans.collect()}

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallygrove.sources.schemas import SCHEMAS
 
+FILES_PER_BATCH = 1000
 # Keeps state that grows with the data off the heap, and commits only its changes.
 LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -31,7 +32,7 @@ class StreamJob:
         return self.read()
 
 
-def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
+def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Stream the Parquet files that appear in `folder`, with the declared schema of an input table."""
     return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 

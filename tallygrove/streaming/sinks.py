@@ -26,7 +26,9 @@ class AppendTable:
         self.folder = folder
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        if not self.holds(batch_id):
+        if self.holds(batch_id):
+            _discard(rows)
+        else:
             write_table(rows, self.path(batch_id), stamp=str(batch_id))
 
     def read(self) -> DataFrame:
@@ -94,6 +96,8 @@ class UpsertTable:
         elif batch_id > self.snapshot.latest()[0]:
             stored = rows.sparkSession.read.schema(rows.schema).parquet(*self._paths())
             self.snapshot.replace(self.merge(stack_sources([stored, rows])), batch_id)
+        else:
+            _discard(rows)
 
     def read(self) -> DataFrame:
         paths = self._paths()
@@ -103,3 +107,8 @@ class UpsertTable:
         batch_id, snapshot = self.snapshot.latest()
         later = range(batch_id + 1, batch_id + self.batches_per_snapshot)
         return [snapshot, *map(self.changes.path, filter(self.changes.holds, later))] if batch_id >= 0 else []
+
+
+def _discard(rows: DataFrame) -> None:
+    """Run a repeated batch without storing it. Stateful operators commit a batch only if it is run."""
+    rows.write.format("noop").mode("append").save()
