@@ -10,14 +10,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from tallygrove.plans import analysis, evaluation, ingest, scoring, synthetic, training, warehouse
+from tallygrove.plans.ingest.raw_layer import load_csv
 from tallygrove.plans.warehouse.refresh import merge_delivery
 from tallygrove.session import start_session
-from tallygrove.sources.tables import write_table
 from tallygrove.streaming.catalog import run_stream
 
 PACKAGES = (ingest, warehouse, training, scoring, evaluation, analysis, synthetic)
 JOBS: list[Callable[..., DataFrame]] = [
     *(getattr(package, name) for package in PACKAGES for name in package.__all__),
+    load_csv,
     merge_delivery,
     run_stream,
 ]
@@ -32,7 +33,7 @@ def build_parser() -> argparse.ArgumentParser:
         about = inspect.getdoc(job)
         command = commands.add_parser(job.__name__, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.set_defaults(job=job)
-        command.add_argument("--result-dir", help="write the result there as Parquet instead of showing its first rows")
+        command.add_argument("--result-dir", help="a new folder for the result as Parquet; else its first rows are shown")
         for name, parameter in inspect.signature(job).parameters.items():
             if parameter.annotation in OPTION_KINDS:
                 command.add_argument(
@@ -52,6 +53,6 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     result = job(start_session(), **options)
     if result_dir:
-        write_table(result, result_dir)
+        result.write.parquet(result_dir)
     else:
         result.show(60, truncate=40)

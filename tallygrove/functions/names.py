@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,7 +11,13 @@ ColumnOrName = Column | str
 
 
 def as_column(column: ColumnOrName) -> Column:
-    return F.col(column) if isinstance(column, str) else column
+    return _named(column) if isinstance(column, str) else column
+
+
+@lru_cache(maxsize=4096)
+def _named(name: str) -> Column:
+    """A column reference is immutable but takes several calls into the JVM to make, so it is shared."""
+    return F.col(quoted(name))
 
 
 def quoted(name: str) -> str:

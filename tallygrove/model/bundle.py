@@ -9,7 +9,7 @@ from functools import cached_property
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tallygrove.model.forest import Leaves
+from tallygrove.model.forest import Leaves, gini_importances, in_key_order
 from tallygrove.session import run_together
 from tallygrove.sources.schemas import SCHEMAS
 from tallygrove.sources.storage import exists, list_names
@@ -38,13 +38,19 @@ class Model:
 
     @cached_property
     def leaves(self) -> Leaves:
-        return Leaves.of(self.nodes.sort_by([("tree_no", "ascending"), ("node_no", "ascending")]), len(self.features))
+        return Leaves.of(in_key_order(self.nodes), len(self.features))
 
     @property
     def expected_value(self) -> float:
         """The base value to which a record's contributions add to give its probability."""
         return self.leaves.expected_value
 
+    @property
+    def importances(self) -> dict[str, float]:
+        """Each feature's Gini importance; they sum to 1."""
+        shares = gini_importances(in_key_order(self.nodes), len(self.features))
+        return dict(zip(self.features, shares.tolist(), strict=True))
+
     def node_table(self, spark: SparkSession) -> DataFrame:
         return spark.createDataFrame(self.nodes, SCHEMAS["forest_nodes"])
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tallygrove.model.bundle import MAX_ROWS, Model
 from tallygrove.model.features import fill_gaps
+from tallygrove.model.forest import child_rows, in_key_order
 from tallygrove.operators.weighting import balanced_weight, class_sizes
 from tallygrove.session import run_together
 from tallygrove.sources.storage import materialize, work_folder
@@ -81,7 +82,7 @@ def train_forest(
         return _node_table(spark, learner.fit(examples), first_tree)
 
     groves = run_together(spark, fit_grove, range(0, settings.trees, TREES_PER_GROVE))
-    return Model(dict(fill_values), _with_summed_weights(pa.concat_tables(groves)))
+    return Model(dict(fill_values), _with_summed_weights(in_key_order(pa.concat_tables(groves)), settings.max_depth))
 
 
 def _node_table(spark: SparkSession, grove: RandomForestClassificationModel, first_tree: int) -> pa.Table:
@@ -101,19 +102,15 @@ def _node_table(spark: SparkSession, grove: RandomForestClassificationModel, fir
     ).toArrow()
 
 
-def _with_summed_weights(nodes: pa.Table) -> pa.Table:
+def _with_summed_weights(nodes: pa.Table, depth: int) -> pa.Table:
     """Make inner weights the exact sums of their children's.
 
     MLlib finds a right child's weights by subtraction, which leaves rounding errors, also below zero.
-    It numbers each tree's nodes without gaps, parents first.
     """
-    nodes = nodes.sort_by([("tree_no", "ascending"), ("node_no", "ascending")])
-    number, left, right = (nodes[name].to_pylist() for name in ("node_no", "left_no", "right_no"))
+    (left, right), inner = child_rows(nodes), nodes["feature_no"].to_numpy() >= 0
     for name in ("weight_neg", "weight_pos"):
-        weights = nodes[name].to_numpy().clip(0).tolist()
-        for row in reversed(range(len(nodes))):
-            if left[row] >= 0:
-                root = row - number[row]
-                weights[row] = weights[root + left[row]] + weights[root + right[row]]
+        weights = nodes[name].to_numpy().clip(0)
+        for _ in range(depth):
+            weights = np.where(inner, weights[left] + weights[right], weights)
         nodes = nodes.set_column(nodes.column_names.index(name), name, pa.array(weights))
     return nodes

@@ -15,6 +15,28 @@ CACHE_BYTES = 2**20
 LEAVES_PER_INDEX = 4096
 
 
+def in_key_order(nodes: pa.Table) -> pa.Table:
+    return nodes.sort_by([("tree_no", "ascending"), ("node_no", "ascending")])
+
+
+def child_rows(nodes: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """In a node table in key order, the rows of each inner node's left and right child."""
+    tree_start = nodes["tree_no"].to_numpy().astype(np.int64) << 32
+    keys, left, right = (tree_start + nodes[name].to_numpy() for name in ("node_no", "left_no", "right_no"))
+    return keys.searchsorted(left), keys.searchsorted(right)
+
+
+def gini_importances(nodes: pa.Table, feature_count: int) -> np.ndarray:
+    """Each feature's share of a tree's impurity decrease, averaged over the trees that have any."""
+    feature, negative, positive = (nodes[name].to_numpy() for name in ("feature_no", "weight_neg", "weight_pos"))
+    (left, right), inner = child_rows(nodes), feature >= 0
+    impurity = 2 * negative * positive / (negative + positive)
+    gain = (impurity - impurity[left] - impurity[right])[inner].clip(0)
+    tree = np.unique(nodes["tree_no"].to_numpy()[inner], return_inverse=True)[1]
+    share = np.divide(gain, np.bincount(tree, gain)[tree], out=np.zeros_like(gain), where=gain > 0)
+    return np.bincount(feature[inner], share, feature_count) / (share.sum() or 1.0)
+
+
 @dataclass(frozen=True)
 class Leaves:
     """Per leaf and feature, the closed range of values that reach it and the share of weight that passed.
@@ -32,9 +54,7 @@ class Leaves:
     def of(cls, nodes: pa.Table, feature_count: int) -> Leaves:
         """Walk down all trees at once, replacing inner nodes by their children. `nodes` is in key order."""
         column = {name: nodes[name].to_numpy() for name in nodes.column_names}
-        tree_start = column["tree_no"].astype(np.int64) << 32
-        ids = tree_start + column["node_no"]
-        left, right = (ids.searchsorted(tree_start + column[side]) for side in ("left_no", "right_no"))
+        left, right = child_rows(nodes)
         cover = column["weight_neg"] + column["weight_pos"]
 
         node = np.flatnonzero(column["node_no"] == 0)

@@ -11,29 +11,30 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
 from tallygrove.functions.coding import translate
-from tallygrove.functions.names import ColumnOrName, quoted
+from tallygrove.functions.names import ColumnOrName, as_column
 from tallygrove.functions.text import format_metric
 from tallygrove.model.bundle import Model
 from tallygrove.model.features import fill_gaps
 from tallygrove.model.forest import Scorer
 from tallygrove.model.shapley import TABLE_BYTES, Explainer
-from tallygrove.sources.schemas import DOUBLE, DOUBLES
+from tallygrove.sources.schemas import DOUBLE, STRING, schema_of
+from tallygrove.sources.tables import constant_table
 
 
 def probability_function(spark: SparkSession, model: Model) -> Callable[..., Column]:
     """A column function from the model's features, in order and without gaps, to the class-1 probability."""
-    return _batch_function(spark, Scorer(model.leaves), DOUBLE)
+    scorer = Scorer(model.leaves)
+    return _batch_function(spark, lambda batch: pa.array(scorer(batch)), "double")
 
 
 def score(model: Model, df: DataFrame) -> DataFrame:
     """Fill the features' gaps with the model's values and add `probability`."""
     probability = probability_function(df.sparkSession, model)
-    return fill_gaps(df, model.fill_values).withColumn("probability", probability(*model.features))
+    return fill_gaps(df, model.fill_values).withColumn("probability", probability(*map(as_column, model.features)))
 
 
 def explain(model: Model, df: DataFrame, few_rows: bool = False) -> DataFrame:
@@ -42,8 +43,10 @@ def explain(model: Model, df: DataFrame, few_rows: bool = False) -> DataFrame:
     `few_rows` skips building the lookup tables, which repay their cost from about a thousand rows.
     """
     explainer = Explainer(model.leaves, 0 if few_rows else TABLE_BYTES)
-    contributions = _batch_function(df.sparkSession, explainer, DOUBLES)
-    return fill_gaps(df, model.fill_values).withColumn("contributions", contributions(*model.features))
+    contributions = _batch_function(
+        df.sparkSession, lambda batch: _lists(explainer(batch).ravel(), len(batch)), "array<double>"
+    )
+    return fill_gaps(df, model.fill_values).withColumn("contributions", contributions(*map(as_column, model.features)))
 
 
 def tree_shap(model: Model, df: DataFrame, keep: Sequence[str], few_rows: bool = False) -> DataFrame:
@@ -51,7 +54,7 @@ def tree_shap(model: Model, df: DataFrame, keep: Sequence[str], few_rows: bool =
     explained = explain(model, df, few_rows).withColumn("values", F.array(*model.features))
     return explained.select(*keep, "values", F.posexplode_outer("contributions")).select(
         *keep,
-        F.get(F.lit(model.features), "pos").alias("feature"),
+        feature_name(model, "pos").alias("feature"),
         F.get("values", "pos").alias("feature_value"),
         F.col("col").alias("contribution"),
     )
@@ -64,28 +67,36 @@ def mean_abs_contributions(contributions: DataFrame, weight: str | None = None)
     return contributions.groupBy("feature").agg(mean.alias("mean_abs_contribution"))
 
 
-def strongest(model: Model, k: int) -> Column:
-    """The `k` largest of `contributions` by absolute value, ties by name, as (feature, contribution) pairs.
+def with_strongest(model: Model, df: DataFrame, k: int) -> DataFrame:
+    """Add `strongest`: the `feature_no` and `contribution` of the `k` largest by absolute value, ties by name.
 
-    They are ranked within the row, so no window and no shuffle is needed.
+    They are ranked where they are computed, so no window and no shuffle is needed.
     """
-    names = sorted(model.features)
-    values = [f"contributions[{model.features.index(name)}]" for name in names]
-    entries = [f"struct(-abs({value}) AS size, {no} AS name_no, {value} AS value)" for no, value in enumerate(values)]
-    best = F.expr(f"slice(sort_array(array({', '.join(entries)})), 1, {k})")
-    return F.transform(
-        best, lambda e: F.struct(F.get(F.lit(names), e["name_no"]).alias("feature"), e["value"].alias("contribution"))
-    )
+    explainer, by_name = Explainer(model.leaves), np.argsort(model.features).astype(np.int32)
+
+    def rank(batch: np.ndarray) -> pa.Array:
+        contributions = explainer(batch)
+        best = by_name[np.argsort(-np.abs(contributions[:, by_name]), kind="stable")[:, :k]]
+        fields = [best.ravel(), np.take_along_axis(contributions, best, 1).ravel()]
+        return _lists(pa.StructArray.from_arrays(fields, ["feature_no", "contribution"]), best.shape[1])
+
+    strongest = _batch_function(df.sparkSession, rank, "array<struct<feature_no: int, contribution: double>>")
+    return fill_gaps(df, model.fill_values).withColumn("strongest", strongest(*map(as_column, model.features)))
 
 
-def ranked_rows(df: DataFrame, row_id: str, ranked: ColumnOrName, rank: str) -> DataFrame:
-    """One row per entry of a `strongest` array, with its `rank` from 1."""
-    entries = df.select(row_id, F.posexplode_outer(ranked))
-    return entries.selectExpr(quoted(row_id), f"pos + 1 AS {quoted(rank)}", "col.*")
+def feature_name(model: Model, feature_no: ColumnOrName) -> Column:
+    return F.get(F.lit(model.features), feature_no)
+
+
+def ranked_rows(model: Model, ranked: DataFrame, row_id: str, rank: str = "contribution_rank") -> DataFrame:
+    """`with_strongest` as one row per entry: its `rank` from 1, `feature` and `contribution`."""
+    return ranked.select(row_id, F.posexplode_outer("strongest")).select(
+        row_id, (F.col("pos") + 1).alias(rank), feature_name(model, "col.feature_no").alias("feature"), "col.contribution"
+    )
 
 
 def top_contributions(model: Model, df: DataFrame, row_id: str, k: int, rank: str = "contribution_rank") -> DataFrame:
-    return ranked_rows(explain(model, df), row_id, strongest(model, k), rank)
+    return ranked_rows(model, with_strongest(model, df, k), row_id, rank)
 
 
 def reason_codes(model: Model, df: DataFrame, row_id: str, k: int = 3) -> DataFrame:
@@ -101,40 +112,22 @@ def reason_codes(model: Model, df: DataFrame, row_id: str, k: int = 3) -> DataFr
 
 
 def feature_importance(spark: SparkSession, model: Model) -> DataFrame:
-    """Each feature's Gini `importance`: its share of a tree's impurity decrease, averaged over the trees.
+    """Each `feature` with its Gini `importance`."""
+    return constant_table(spark, model.importances.items(), schema_of(feature=STRING, importance=DOUBLE))
 
-    A node's impurity counts for the feature that splits it and against the one that split its parent.
-    """
-    nodes = model.node_table(spark).selectExpr("*", "2 * weight_neg * weight_pos / (weight_neg + weight_pos) AS impurity")
-    terms = nodes.where("feature_no >= 0").selectExpr(
-        "tree_no", "feature_no", "stack(3, node_no, 1, left_no, -1, right_no, -1) AS (node_no, sign)"
-    )
-    gains = (
-        terms.join(nodes.select("tree_no", "node_no", "impurity"), ["tree_no", "node_no"])
-        .groupBy("tree_no", "feature_no")
-        .agg(F.expr("greatest(sum(sign * impurity), 0D) AS gain"))
-    )
-    shares = gains.withColumn("share", F.try_divide("gain", F.sum("gain").over(Window.partitionBy("tree_no"))))
-    totals = dict(shares.groupBy("feature_no").agg(F.expr("coalesce(sum(share), 0D)")).collect())
-    whole = sum(totals.values()) or 1.0
-    importances = F.lit([totals.get(number, 0.0) / whole for number in range(len(model.features))])
-    return model.feature_table(spark).select("feature", F.get(importances, "feature_no").alias("importance"))
 
-
-def _batch_function(
-    spark: SparkSession, apply: Callable[[np.ndarray], np.ndarray], result_type: DataType
-) -> Callable[..., Column]:
+def _batch_function(spark: SparkSession, apply: Callable[[np.ndarray], pa.Array], result: str) -> Callable[..., Column]:
     shipped = spark.sparkContext.broadcast(cloudpickle.dumps(apply))
 
     def apply_model(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         function = pickle.loads(shipped.value)
         for batch in batches:
             columns = batch if isinstance(batch, tuple) else (batch,)
-            result = function(np.array([column.to_numpy() for column in columns]))
-            if result.ndim == 1:
-                yield pa.array(result)
-            else:
-                yield pa.ListArray.from_arrays(np.arange(0, result.size + 1, result.shape[1]), result.ravel())
+            yield function(np.array([column.to_numpy() for column in columns]))
 
     # Marked so that Catalyst does not copy the call into every expression that uses its result.
-    return F.arrow_udf(apply_model, result_type).asNondeterministic()
+    return F.arrow_udf(apply_model, result).asNondeterministic()
+
+
+def _lists(values: np.ndarray | pa.Array, length: int) -> pa.Array:
+    return pa.ListArray.from_arrays(np.arange(0, len(values) + 1, length), values)

@@ -14,20 +14,23 @@ from pyspark.sql import functions as F
 from tallygrove.functions.names import quoted
 from tallygrove.functions.numeric import floor_to
 from tallygrove.operators.ordering import running_totals
-from tallygrove.operators.shaping import melt, stack_sources
+from tallygrove.operators.shaping import stack_sources
 from tallygrove.sources.schemas import DOUBLE, LONG, STRING, schema_of
-from tallygrove.sources.storage import materialize
 from tallygrove.sources.tables import constant_table
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
-# An integer that never falls as `value` rises, and is as fine as doubles are across their whole range.
-VALUE_POSITION = f"CAST(signum(value) * least(log2(abs(value)) + 1075, 2100) * {2**51}D AS BIGINT)"
+# An integer that never falls as `value` rises, and resolves twelve digits across the whole range of doubles.
+VALUE_POSITION = f"CAST(signum(value) * least(log2(abs(value)) + 1075, 2100) * {2**40}D AS BIGINT)"
 
 
 def frequencies(df: DataFrame, columns: Sequence[str], name: str = "column", by: Sequence[str] = ()) -> DataFrame:
     """How often (`frequency`) each `value` occurs in each column and group. NaN counts as null."""
-    cells = melt(df, by, columns, name).withColumn("value", F.expr("nanvl(value, NULL)"))
-    return cells.groupBy(*by, name, "value").agg(F.expr("count(*) AS frequency"))
+    # Positions for names and NaN for null keep the keys in the aggregation's fast hash map.
+    numbers = ", ".join(f"coalesce(DOUBLE({quoted(column)}), DOUBLE('NaN'))" for column in columns)
+    cells = df.selectExpr(*map(quoted, by), f"posexplode(array({numbers}))")
+    names = F.get(F.lit(list(columns)), "pos").alias(name)
+    counts = cells.groupBy(*by, "pos", "col").agg(F.expr("count(*) AS frequency"))
+    return counts.select(*by, names, F.expr("nanvl(col, NULL) AS value"), "frequency")
 
 
 def describe_frequencies(counts: DataFrame, by: Sequence[str], quantiles: Mapping[str, float] = QUARTILES) -> DataFrame:
@@ -59,7 +62,7 @@ def standings(counts: DataFrame, asked: DataFrame, by: Sequence[str]) -> DataFra
 
 def _ranked(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     amounts = ["nvl2(value, frequency, 0L) AS filled", "value * nullif(frequency, 0) AS mass"]
-    weighted = materialize(counts).selectExpr("*", *amounts)
+    weighted = counts.selectExpr("*", *amounts)
     return running_totals(weighted, F.expr(VALUE_POSITION), ["filled", "mass"], by, ties=["value"])
 
 
@@ -152,13 +155,13 @@ def population_stability(
     logarithm may be taken of counts instead, and the totals need no pass of their own.
     """
     sides = {"expected": expected, "actual": actual}
-    cells = stack_sources(melt(df, [], columns, name).withColumn("side", F.lit(side)) for side, df in sides.items())
+    counts = stack_sources(frequencies(df, columns, name).withColumn("side", F.lit(side)) for side, df in sides.items())
     bins = (
-        cells.dropna()
+        counts.where("value IS NOT NULL")
         .groupBy(name, floor_to("value", 1))
         .agg(
-            *(F.expr(f"count_if(side = '{side}') AS {side}") for side in sides),
-            *(F.expr(f"sum(value) FILTER (WHERE side = '{side}') AS {side}_sum") for side in sides),
+            *(F.expr(f"sum(if(side = '{side}', frequency, 0)) AS {side}") for side in sides),
+            *(F.expr(f"sum(value * frequency) FILTER (WHERE side = '{side}') AS {side}_sum") for side in sides),
         )
     )
     listed = constant_table(expected.sparkSession, [(column,) for column in columns], schema_of(**{name: STRING}))

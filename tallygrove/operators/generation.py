@@ -10,6 +10,7 @@ from tallygrove.functions.draws import Draws
 
 TableSpec = Mapping[str, Callable[[Draws], Column]]
 ROWS_PER_TASK = 4_000_000
+COLUMNS_PER_METHOD = 5
 
 
 def generate_table(spark: SparkSession, rows: int, spec: TableSpec, seed: int = 42) -> DataFrame:
@@ -22,6 +23,9 @@ def generate_table(spark: SparkSession, rows: int, spec: TableSpec, seed: int =
     """
     tasks = max(spark.sparkContext.defaultParallelism, rows // ROWS_PER_TASK)
     table = spark.range(1, rows + 1, numPartitions=tasks).toDF("row_id")
-    for name, law in spec.items():
+    for number, (name, law) in enumerate(spec.items(), 1):
         table = table.withColumn(name, law(Draws(seed, name, "row_id")))
+        if number % COLUMNS_PER_METHOD == 0:
+            # Moves no rows, but ends the generated method before it grows too long for the JVM to compile.
+            table = table.coalesce(tasks)
     return table

@@ -14,9 +14,7 @@ from tallygrove.sources.storage import materialize
 from tallygrove.sources.tables import constant_table
 
 DECISION_THRESHOLD = 0.5
-# Scores from 0 to 1 are ordered by positions from 0 to 2^30, in blocks of 2^15.
 SCORE_POSITIONS = 2**30
-SCORE_LEVELS = (15, 16)
 APPROXIMATE_BINS = 2**14
 
 
@@ -99,9 +97,7 @@ def approximate_roc_auc(df: DataFrame, score: str, label: str, by: Sequence[str]
 def roc_points(df: DataFrame, score: str, label: str, steps: int) -> DataFrame:
     """Counts and rates from predicting positive at or above each `threshold`, floor(score * steps), that occurs."""
     threshold = F.floor(F.col(score) * steps).cast("int").alias("threshold")
-    counts = materialize(label_counts(df, label, [threshold]))
-    bits = (steps.bit_length() + 1) // 2
-    ranked = running_totals(counts, "threshold", ["positives", "negatives"], levels=(bits, bits))
+    ranked = running_totals(label_counts(df, label, [threshold]), "threshold", ["positives", "negatives"])
     return ranked.selectExpr(
         "*", "positives_total - positives_before AS tp", "negatives_total - negatives_before AS fp"
     ).selectExpr(
@@ -116,7 +112,7 @@ def roc_points(df: DataFrame, score: str, label: str, steps: int) -> DataFrame:
 
 def _area(counts: DataFrame, by: Sequence[str], *extra: str) -> DataFrame:
     position = F.floor(F.col("score") * SCORE_POSITIONS)
-    ranked = running_totals(materialize(counts), position, ["negatives"], by, ["score"], SCORE_LEVELS)
+    ranked = running_totals(counts, position, ["negatives"], by, ["score"])
     figures = [
         "coalesce(sum(positives), 0) AS positives",
         "coalesce(sum(negatives), 0) AS negatives",

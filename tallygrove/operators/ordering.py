@@ -1,24 +1,26 @@
-"""Row numbers and running totals over groups that are too large for one task.
+"""Row numbers and running totals over groups that may be too large for one task.
 
-A window over a whole group would sort it in a single task. Here the order is a 64-bit position,
+A window over a whole group would sort it in a single task. Here the order is an integer position,
 and its leading bits cut the group into blocks. Each block is summed by its own window and then
 adds the total of all earlier blocks. Those totals are a running total too, over a far smaller
-table, and are found the same way. The rows are shuffled once; nothing is sampled or collected, so
-the result does not depend on partitioning or on retried tasks.
+table. That table is counted: it gets a plain window only if it is small, and blocks again if not.
+
+The rows are shuffled once. Nothing is sampled or collected, so the result does not depend on
+partitioning or on retried tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygrove.functions.names import ColumnOrName, as_column, quoted
+from tallygrove.sources.storage import materialize
 
-# Bits of the position that each level of blocks spans, finest first: a window sees at most 65,536
-# positions of the input, or 2^24 totals.
-LEVELS = (16, 24, 24)
+BLOCK_BITS = 14
+MAX_WINDOW_ROWS = 250_000
 
 
 def number_rows(
@@ -34,58 +36,67 @@ def number_rows(
 
     `group_size` names an extra column for the number of rows in the group.
     """
-    counted = running_totals(df.withColumn("_rows", F.lit(1)), order_by, ["_rows"], by, ties)
-    added = {name: F.expr("_rows_before + 1") + offset}
-    if group_size:
-        added[group_size] = F.col("_rows_total")
-    return counted.withColumns(added).drop("_rows", "_rows_before", "_rows_total")
+    placed, groups = _placed(df.selectExpr("*", "1 AS _rows"), order_by, by)
+    counted = _in_blocks(placed, groups, ["_position", *ties], ["_rows"])
+    sizes = [F.col("_rows_total").alias(group_size)] if group_size else []
+    return counted.select(*map(as_column, df.columns), (F.expr("_rows_before + 1") + offset).alias(name), *sizes)
 
 
 def running_totals(
-    df: DataFrame,
-    position: ColumnOrName,
-    amounts: Sequence[str],
-    by: Sequence[str] = (),
-    ties: Sequence[str] = (),
-    levels: Sequence[int] = LEVELS,
+    counts: DataFrame, position: ColumnOrName, amounts: Sequence[str], by: Sequence[str] = (), ties: Sequence[str] = ()
 ) -> DataFrame:
     """Add `<amount>_before`, the sum over the group's earlier rows, and `<amount>_total`.
 
-    `position` is a non-null integer that few rows of a group share. If `levels` spans fewer than
-    64 bits, positions must be non-negative and fit in them.
+    `counts` is computed only once. `position` is an integer that few rows of a group share.
     """
-    # With the sign bit flipped, negative positions fall in lower blocks than positive ones.
-    helpers = {"_position": as_column(position).cast("bigint").bitwiseXOR(-(2**63))}
-    if any(df.schema[name].nullable for name in by):
-        helpers["_group"] = F.struct(*by)
-        by = ["_group"]
-    summed = _accumulate(df.withColumns(helpers), ["_position", *ties], amounts, by, levels)
+    placed, groups = _placed(counts, position, by)
+    summed = _accumulate(placed, groups, ["_position", *ties], amounts, bits_left=64)
     added = [f"{amount}_{kind}" for amount in amounts for kind in ("before", "total")]
-    return summed.selectExpr(*map(quoted, [*df.columns, *added]))
+    return summed.selectExpr(*map(quoted, [*counts.columns, *added]))
+
+
+def _placed(df: DataFrame, position: ColumnOrName, by: Sequence[str]) -> tuple[DataFrame, Sequence[str]]:
+    """Add `_position`, with null first, and give group keys that are never null, so that joins keep every row."""
+    df = df.withColumn("_position", F.nvl(position, F.lit(-(2**63))))
+    if by and not any(df.schema[name].nullable for name in by):
+        return df, by
+    return df.withColumn("_group", F.struct(*by)), ["_group"]
 
 
 def _accumulate(
-    df: DataFrame, order: Sequence[str], amounts: Sequence[str], by: Sequence[str], levels: Sequence[int]
+    df: DataFrame, by: Sequence[str], order: Sequence[str], amounts: Sequence[str], bits_left: int
+) -> DataFrame:
+    df = materialize(df)
+    if bits_left > 0 and df.count() > MAX_WINDOW_ROWS:
+        return _in_blocks(df, by, order, amounts, bits_left)
+    return df.selectExpr(
+        "*",
+        *(f"{_sum_over(amount, by, order, '1 PRECEDING')} AS {amount}_before" for amount in amounts),
+        *(f"{_sum_over(amount, by, order, 'UNBOUNDED FOLLOWING')} AS {amount}_total" for amount in amounts),
+    )
+
+
+def _in_blocks(
+    df: DataFrame, by: Sequence[str], order: Sequence[str], amounts: Sequence[str], bits_left: int = 64
 ) -> DataFrame:
-    bits, *coarser = levels
-    block = f"_block_{len(coarser)}"
+    block = f"_block_{bits_left}"
     keys = [block, *by]
-    df = df.withColumn(block, F.expr(f"coalesce(shiftrightunsigned({order[0]}, {bits}), 0L)"))
-    earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    within = {amount: F.zeroifnull(F.sum(amount).over(earlier)) for amount in amounts}
-
-    if not coarser:
-        whole = earlier.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        return df.withColumns(
-            {f"{amount}_before": within[amount] for amount in amounts}
-            | {f"{amount}_total": F.sum(amount).over(whole) for amount in amounts}
-        )
+    blocked = df.selectExpr("*", f"shiftright({order[0]}, {BLOCK_BITS}) AS {block}")
+    totals = blocked.groupBy(*keys).agg(*(F.sum(amount).alias(amount) for amount in amounts))
+    offsets = _accumulate(totals, by, [block], amounts, bits_left - BLOCK_BITS).drop(*amounts)
 
-    totals = df.groupBy(*keys).sum(*amounts).toDF(*keys, *amounts)
-    offsets = _accumulate(totals, [block], amounts, by, coarser).drop(*amounts)
+    within = (f"{_sum_over(amount, keys, order, '1 PRECEDING')} AS {amount}_within" for amount in amounts)
     return (
-        df.withColumns({f"{amount}_within": within[amount] for amount in amounts})
+        blocked.selectExpr("*", *within)
         .join(offsets, keys)
-        .withColumns({f"{amount}_before": F.expr(f"{amount}_before + {amount}_within") for amount in amounts})
-        .drop(block, *(f"{amount}_within" for amount in amounts))
+        .selectExpr(
+            *map(quoted, df.columns),
+            *(f"{amount}_before + {amount}_within AS {amount}_before" for amount in amounts),
+            *(f"{amount}_total" for amount in amounts),
+        )
     )
+
+
+def _sum_over(amount: str, by: Sequence[str], order: Sequence[str], up_to: str) -> str:
+    window = f"PARTITION BY {', '.join(map(quoted, by))} ORDER BY {', '.join(map(quoted, order))}"
+    return f"coalesce(sum({amount}) OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND {up_to}), 0)"

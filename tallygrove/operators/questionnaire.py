@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallygrove.functions.names import quoted
+from tallygrove.functions.names import as_column, quoted
 from tallygrove.functions.numeric import likert_score, to_numeric
 from tallygrove.operators.shaping import filter_computed
 from tallygrove.sources.schemas import INT, STRING, schema_of
@@ -54,8 +54,7 @@ def read_answers(df: DataFrame, items: Sequence[str]) -> DataFrame:
 
 def on_scale(items: Sequence[str]) -> Column:
     """Whether all the items hold numbers within the answer scale."""
-    tests = (f"{quoted(item)} >= {LOWEST_ANSWER} AND {quoted(item)} <= {HIGHEST_ANSWER}" for item in items)
-    return F.expr(" AND ".join(tests))
+    return F.forall(F.array(*map(as_column, items)), lambda answer: answer.between(LOWEST_ANSWER, HIGHEST_ANSWER))
 
 
 def has_all_factors(key: FactorKey = FIVE_FACTOR_KEY) -> Column:

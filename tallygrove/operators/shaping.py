@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallygrove.functions.names import ColumnOrName, quoted
+from tallygrove.functions.names import ColumnOrName, as_column, quoted
 
 
 def without_nan(df: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def conform(df: DataFrame, columns: Mapping[str, ColumnOrName], tag: str | None
     """Select each source column or expression under its new name, plus `data_source` if there is a tag."""
     if tag is not None:
         columns = {**columns, "data_source": F.lit(tag)}
-    return df.select(*columns.values()).toDF(*columns)
+    return df.select(*map(as_column, columns.values())).toDF(*columns)
 
 
 def unchanged(*names: str) -> dict[str, str]:
@@ -60,7 +60,7 @@ def select_cohort(df: DataFrame, *conditions: ColumnOrName) -> DataFrame:
 
 def has_valid_codes(domains: Mapping[str, Collection]) -> Column:
     """Whether each column holds one of its allowed codes."""
-    return reduce(lambda a, b: a & b, (F.col(name).isin(*codes) for name, codes in domains.items()))
+    return reduce(lambda a, b: a & b, (as_column(name).isin(*codes) for name, codes in domains.items()))
 
 
 def keep_valid_codes(df: DataFrame, domains: Mapping[str, Collection]) -> DataFrame:

@@ -10,11 +10,11 @@ from tallygrove.operators.correlation import principal_components
 from tallygrove.operators.distributions import approximate_quantiles, describe_columns
 from tallygrove.operators.questionnaire import on_scale, read_answers, reliability
 from tallygrove.operators.shaping import filter_computed, stack_sources
-from tallygrove.plans.ingest.questionnaires import score_questionnaire
+from tallygrove.plans.ingest.questionnaires import read_items, score_questionnaire
 from tallygrove.plans.warehouse.population import norm_populations
 from tallygrove.plans.warehouse.staging import decode_factor_scores
 from tallygrove.sources.schemas import DOUBLE, FACTORS, ITEMS, STRING, schema_of
-from tallygrove.sources.tables import read_input, spread
+from tallygrove.sources.tables import read_input
 
 GENDER_CODES = ("1", "2", "3")
 PLAUSIBLE_AGES = (18, 100)
@@ -50,11 +50,11 @@ def approx_trait_norms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each item agrees with its factor, and each factor's internal consistency."""
-    return reliability(spread(read_input(spark, data_dir, "questionnaire_items")))
+    return reliability(read_items(spark, data_dir))
 
 
 def item_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five main dimensions of the fifty items, from the respondents who answered all on the scale."""
-    answers = read_answers(spread(read_input(spark, data_dir, "questionnaire_items")), ITEMS)
+    answers = read_answers(read_items(spark, data_dir), ITEMS)
     loadings = principal_components(filter_computed(answers, on_scale(ITEMS)), ITEMS, len(FACTORS), "item")
     return loadings.withColumnRenamed("row_count", "respondents")

@@ -1,6 +1,6 @@
 """From fetched files to typed raw tables, and checks on what arrived."""
 
-from tallygrove.plans.ingest.quality import clamp_trait_scores, codebook_audit, staging_attrition
+from tallygrove.plans.ingest.quality import clamp_trait_scores, codebook_audit, staging_attrition, survey_moments
 from tallygrove.plans.ingest.questionnaires import ingest_questionnaire_archives, score_questionnaire
 from tallygrove.plans.ingest.raw_layer import load_raw_tables
 from tallygrove.plans.ingest.survey_files import infer_file_schemas, ingest_couples_files, ingest_trait_files
@@ -15,4 +15,5 @@ __all__ = [
     "load_raw_tables",
     "score_questionnaire",
     "staging_attrition",
+    "survey_moments",
 ]

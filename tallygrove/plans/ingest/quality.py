@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from tallygrove.functions.coding import first_match
 from tallygrove.functions.names import quoted
 from tallygrove.functions.numeric import clip_round, months_to_years
+from tallygrove.operators.distributions import column_moments
 from tallygrove.operators.shaping import conform, has_valid_codes, stack_sources, without_nan
 from tallygrove.plans.warehouse.staging import EVER_MARRIED, YES_NO
-from tallygrove.sources.schemas import FACTORS, TRAITS
+from tallygrove.sources.schemas import DOUBLE, FACTORS, INT, SCHEMAS, TRAITS, without_line_no
 from tallygrove.sources.tables import read_input
 
 
@@ -96,6 +97,18 @@ def codebook_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def survey_moments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, mean and standard deviation of every numeric survey column, as a first look at a delivery."""
+
+    def moments(table: str) -> DataFrame:
+        answers = [field.name for field in without_line_no(SCHEMAS[table]) if field.dataType in (INT, DOUBLE)]
+        summary = column_moments(read_input(spark, data_dir, table), answers, "column_name")
+        return summary.selectExpr(f"'{table}' AS table_name", "*")
+
+    summaries = stack_sources(map(moments, [*CODEBOOK, "factor_scores"]))
+    return summaries.withColumnsRenamed({"mean": "mean_value", "std": "std_value"})
+
+
 def staging_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every raw row: it is `kept` for training or the norms, or fails a first requirement."""
     requirements = {

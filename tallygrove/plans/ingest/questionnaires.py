@@ -24,6 +24,11 @@ FEED = "questionnaire"
 HEADER_NAMES = {"age": "age", "gender": "gender", **{item: item.upper() for item in ITEMS}}
 
 
+def read_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unscored questionnaires, with whichever item columns the table has."""
+    return spread(spark.read.parquet(input_path(data_dir, "questionnaire_items")), "line_no")
+
+
 def score_answers(answers: DataFrame, key: FactorKey = FIVE_FACTOR_KEY) -> DataFrame:
     """Age, gender and factor scores of the respondents who have every factor."""
     return score_items(answers, key).select("line_no", to_numeric("age").alias("age"), "gender", *key)
@@ -49,7 +54,7 @@ def archive_log(lines: DataFrame) -> DataFrame:
 
 def score_questionnaire(spark: SparkSession, data_dir: str, key: FactorKey = FIVE_FACTOR_KEY) -> DataFrame:
     """Score Likert items into factors. Junk answers are skipped; numbers outside the scale count."""
-    return score_answers(spread(spark.read.parquet(input_path(data_dir, "questionnaire_items"))), key)
+    return score_answers(read_items(spark, data_dir), key)
 
 
 def ingest_questionnaire_archives(

@@ -49,6 +49,17 @@ LOAD_RAW_TABLES = stacked(
     ]
 )
 
+SURVEY_MOMENTS = stacked(
+    f"""
+    SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS row_count,
+        avg({column}) AS mean_value, stddev_samp({column}) AS std_value
+    FROM {clean(table)}
+    """
+    for table in ("marriage_survey", "social_survey", "couples_survey", "trait_survey", "factor_scores")
+    for column in SCHEMAS[table].names
+    if column not in ("line_no", "study_id", "infidelity_type")
+)
+
 STAGING_ATTRITION = f"""
 SELECT table_name, outcome, count(*) AS row_count, count(*) / sum(count(*)) OVER (PARTITION BY table_name) AS share
 FROM (

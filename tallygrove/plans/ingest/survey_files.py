@@ -44,12 +44,19 @@ def ingest_trait_files(
     output_dir = output_dir or work_folder(spark, "trait")
     with cached(_checked_records(spark, data_dir, files_dir, "trait")) as records:
         _sort_out(records, output_dir, "trait")
-        report = records.groupBy("file_id").agg(
-            F.expr(f"count_if({GOOD}) AS good_records"),
-            F.expr(f"count_if({BAD}) AS bad_records"),
-            F.expr(f"avg(honesty_humility) FILTER (WHERE {GOOD}) AS honesty_mean"),
-            F.expr(f"stddev_samp(honesty_humility) FILTER (WHERE {GOOD}) AS honesty_std"),
-            F.expr(f"avg(had_relationship_dishonesty) FILTER (WHERE {GOOD}) AS dishonesty_rate"),
+        judged = records.selectExpr(
+            "file_id",
+            f"{GOOD} AS good",
+            f"{BAD} AS bad",
+            "if(good, honesty_humility, NULL) AS honesty",
+            "if(good, had_relationship_dishonesty, NULL) AS dishonest",
+        )
+        report = judged.groupBy("file_id").agg(
+            F.count_if("good").alias("good_records"),
+            F.count_if("bad").alias("bad_records"),
+            F.avg("honesty").alias("honesty_mean"),
+            F.stddev_samp("honesty").alias("honesty_std"),
+            F.avg("dishonest").alias("dishonesty_rate"),
         )
         return write_table(report, f"{output_dir}/trait_file_report")
 
@@ -57,9 +64,9 @@ def ingest_trait_files(
 def infer_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the column types of each fetched CSV file, and compare its columns with those of its feed.
 
-    A file is one row, so it is summarised within the row and no record is shuffled.
+    Each run of records is reduced to one type per column within its row; no cell becomes a row.
     """
-    files = split_files(read_feed(spark, data_dir, *FILE_SCHEMAS).where(F.col("file_name").endswith(".csv")))
+    files = read_feed(spark, data_dir, *FILE_SCHEMAS).where(F.col("file_name").endswith(".csv"))
     width = F.size("header")
     cell_types = F.transform("records", lambda record: F.transform(split_cells(record), _type_of))
     widest = F.aggregate(
@@ -68,18 +75,14 @@ def infer_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda so_far, types: F.zip_with(so_far, types, lambda a, b: F.greatest(a, b)),
     )
     expected = decode("feed", {feed: F.lit(schema.names) for feed, schema in FILE_SCHEMAS.items()})
-    columns = files.select("file_id", "header", widest.alias("types"), expected.alias("expected")).select(
-        "*", F.explode(F.array_union("header", "expected")).alias("column_name")
-    )
-    columns = columns.withColumn("column_no", F.expr("CAST(nullif(array_position(header, column_name), 0) AS INT)"))
-    status = "CASE WHEN column_no IS NULL THEN 'absent' WHEN array_contains(expected, column_name) THEN 'present'"
-    return columns.select(
-        "file_id",
-        "column_name",
-        F.expr(f"{status} ELSE 'extra' END AS status"),
-        "column_no",
-        F.get(F.lit(INFERRED_TYPES), F.expr("get(types, column_no - 1)")).alias("inferred_type"),
+    runs = split_files(files, ["feed"]).select("file_id", "header", widest.alias("types"), expected.alias("expected"))
+    columns = runs.selectExpr("*", "explode(array_union(header, expected)) AS column_name").selectExpr(
+        "*",
+        "INT(nullif(array_position(header, column_name), 0)) AS column_no",
+        "nvl2(column_no, if(array_contains(expected, column_name), 'present', 'extra'), 'absent') AS status",
     )
+    inferred = F.get(F.lit(INFERRED_TYPES), F.expr("max(get(types, column_no - 1))"))
+    return columns.groupBy("file_id", "column_name", "status", "column_no").agg(inferred.alias("inferred_type"))
 
 
 def _type_of(cell: Column) -> Column:

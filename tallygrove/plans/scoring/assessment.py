@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallygrove.functions.coding import risk_band
 from tallygrove.model.bundle import load_model
-from tallygrove.model.scoring import explain, ranked_rows, score, strongest
+from tallygrove.model.scoring import feature_name, ranked_rows, score, with_strongest
 from tallygrove.plans.scoring.explanations import REASONS, WATERFALL_BARS
 from tallygrove.plans.scoring.form import as_features, once_each, read_requests
 from tallygrove.plans.scoring.profiles import profile_vs_norm
@@ -38,14 +38,12 @@ def assess_requests(
     """
     model = load_model(spark, model_dir or data_dir)
     requests = once_each(as_features(read_requests(spark, data_dir), model.features, "user_id", "age AS stated_age"))
-    assessed = explain(model, score(model, requests)).select(
-        "request_id", "user_id", "stated_age", "probability", strongest(model, WATERFALL_BARS).alias("strongest")
-    )
-    reasons = [
-        F.expr(f"get(strongest, {rank - 1}).{field} AS {name}_{rank}")
-        for rank in range(1, REASONS + 1)
-        for name, field in (("reason", "feature"), ("contribution", "contribution"))
-    ]
+    assessed = with_strongest(model, score(model, requests), WATERFALL_BARS).drop(*model.features)
+    reasons = []
+    for rank in range(1, REASONS + 1):
+        entry = F.get("strongest", rank - 1)
+        reasons.append(feature_name(model, entry["feature_no"]).alias(f"reason_{rank}"))
+        reasons.append(entry["contribution"].alias(f"contribution_{rank}"))
 
     with cached(assessed):
         scores = attach_context(assessed, optional_context_rates(spark, data_dir), "stated_age", "request_id").select(
@@ -59,7 +57,7 @@ def assess_requests(
         )
         tables = {
             "scores": scores,
-            "contributions": ranked_rows(assessed, "request_id", "strongest", "contribution_rank"),
+            "contributions": ranked_rows(model, assessed, "request_id"),
             "profiles": profile_vs_norm(spark, data_dir),
         }
         return write_tables(tables, output_dir or work_folder(spark, "assessment"))["scores"]

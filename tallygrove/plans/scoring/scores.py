@@ -18,7 +18,7 @@ from tallygrove.operators.histories import with_previous
 from tallygrove.plans.scoring.form import REQUEST_TIME, as_features, encode, once_each, read_requests
 from tallygrove.plans.warehouse.population import attach_context, context_rates
 from tallygrove.plans.warehouse.staging import stg_court
-from tallygrove.sources.tables import read_input
+from tallygrove.sources.tables import read_input, spread
 
 SATISFACTION_LEVELS = (1, 2, 3, 4, 5)
 
@@ -33,7 +33,8 @@ def request_scores(spark: SparkSession, data_dir: str, model_dir: str | None = N
 
     Copies are dropped after scoring, so that the shuffle carries two columns instead of all features.
     """
-    scored = score_requests(load_model(spark, model_dir or data_dir), read_requests(spark, data_dir))
+    requests = spread(read_requests(spark, data_dir), "request_id")
+    scored = score_requests(load_model(spark, model_dir or data_dir), requests)
     return once_each(scored.select("request_id", "probability")).withColumns(
         {"risk_percent": F.col("probability") * 100, "risk_band": risk_band("probability")}
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallygrove.functions.coding import risk_band
 from tallygrove.model.bundle import Model, load_model, save_model, saved_by
 from tallygrove.model.fitting import DEFAULT_SETTINGS, ForestSettings
-from tallygrove.model.scoring import feature_importance, mean_abs_contributions, score
+from tallygrove.model.scoring import mean_abs_contributions, score
 from tallygrove.model.validation import check_same_scores, metric_summary, split_metrics
 from tallygrove.operators.metrics import label_balance
 from tallygrove.plans.scoring.form import encode, once_each, read_requests
@@ -70,7 +70,7 @@ def train_model(
     model = release(training, model_dir or work_folder(spark, "model"))
     about_model = {
         "cv": folds,
-        "importance": dict(feature_importance(spark, model).collect()),
+        "importance": model.importances,
         "mean_abs_contribution": dict(mean_abs_contributions(training.explain_sample(model)).collect()),
     }
 

@@ -9,15 +9,7 @@ from tallygrove.plans.warehouse.respondents import (
     fct_outcome,
     mart_features,
 )
-from tallygrove.plans.warehouse.staging import (
-    stg_couples,
-    stg_court,
-    stg_factor_scores,
-    stg_marriage,
-    stg_social,
-    stg_trait,
-    stg_vital,
-)
+from tallygrove.plans.warehouse.staging import stg_couples, stg_factor_scores, stg_marriage, stg_social, stg_trait
 
 __all__ = [
     "build_warehouse",
@@ -30,10 +22,8 @@ __all__ = [
     "mart_features",
     "mart_from_star",
     "stg_couples",
-    "stg_court",
     "stg_factor_scores",
     "stg_marriage",
     "stg_social",
     "stg_trait",
-    "stg_vital",
 ]

@@ -120,7 +120,7 @@ def decode_factor_scores(raw: DataFrame) -> DataFrame:
 def numbered(decoded: DataFrame) -> DataFrame:
     """Replace one source's `line_no` by `record_id`, which counts its rows from 1 in that order."""
     others = [name for name in decoded.columns if name != "line_no"]
-    return number_rows(decoded, "line_no", "record_id").select("record_id", *others)
+    return number_rows(decoded, "line_no", "record_id", by=["data_source"]).select("record_id", *others)
 
 
 def stg_marriage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Delimited text inside ZIP archives. Python only inflates the archives; Spark cuts the cells."""
+"""Delimited text inside ZIP archives.
+
+Python only inflates the archives, in chunks of lines. Spark spreads the chunks, so that a large
+archive is parsed by many tasks, and cuts the cells.
+"""
 
 from __future__ import annotations
 
@@ -16,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallygrove.sources.fetched import header_positions, pick_cells
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 256 << 10
 CHUNK_SCHEMA = pa.schema(
     [
         ("file_id", pa.int64()),
@@ -40,6 +44,7 @@ def read_zipped_csv(files: DataFrame, columns: Mapping[str, str], separator: str
     """
     pattern = re.escape(separator)
     chunks = files.select("file_id", "file_bytes").mapInArrow(_inflate, from_arrow_schema(CHUNK_SCHEMA))
+    chunks = chunks.repartition("file_id", "first_row_no")
     chunks = chunks.withColumn("positions", header_positions(F.split("header", pattern), list(columns.values())))
     lines = chunks.select("*", F.posexplode_outer("lines")).withColumns(
         {"row_no": F.expr("first_row_no + pos"), "cells": F.split("col", pattern)}
@@ -62,7 +67,7 @@ def _inflate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _chunks(content: bytes) -> Iterator[dict]:
-    """An archive's data lines, a few megabytes at a time, however far it inflates."""
+    """An archive's data lines, one chunk at a time, however far it inflates."""
     try:
         archive = zipfile.ZipFile(io.BytesIO(content))
         member = next((entry for entry in archive.infolist() if entry.filename.endswith(".csv")), None)

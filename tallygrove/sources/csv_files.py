@@ -26,6 +26,11 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, *
     return reader.csv(path, schema, multiLine=any(isinstance(field.dataType, StringType) for field in schema))
 
 
+def read_header(spark: SparkSession, path: str) -> list[str]:
+    """The column names of the first file; only its first line is read."""
+    return spark.read.options(**DIALECT).csv(path).columns
+
+
 def write_csv(df: DataFrame, path: str) -> DataFrame:
     """Replace the folder of CSV files at `path` and return a scan of it.
 

@@ -12,11 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, StringType, StructType
 
-from tallygrove.functions.coding import first_match
-from tallygrove.functions.names import ColumnOrName, quoted
+from tallygrove.functions.names import ColumnOrName, as_column, quoted
 from tallygrove.functions.numeric import DECIMAL_NUMBER
 from tallygrove.sources.tables import read_input, spread
 
+RECORDS_PER_RUN = 2000
 BYTE_ORDER_MARK = r"^\uFEFF"
 QUOTED_TEXT = r'(?:[^"]++|"")*+'
 CELL = rf'(?:"{QUOTED_TEXT}"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
@@ -26,7 +26,7 @@ INTEGER_WITH_ZEROS = r"^[+-]?[0-9]+(?:\.0*)?\z"
 
 def read_feed(spark: SparkSession, data_dir: str, *feeds: str) -> DataFrame:
     """The files of some feeds in the downloads table."""
-    return spread(read_input(spark, data_dir, "downloads").where(F.col("feed").isin(*feeds)))
+    return spread(read_input(spark, data_dir, "downloads").where(F.col("feed").isin(*feeds)), "file_id")
 
 
 def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
@@ -35,10 +35,12 @@ def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
     return files.selectExpr("xxhash64(path) AS file_id", "path AS file_name", "content AS file_bytes")
 
 
-def split_files(files: DataFrame) -> DataFrame:
-    """Replace each file's bytes by `header`, an array of names, `records`, an array of texts, and `file_problem`.
+def split_files(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Cut each file into runs of records and spread the runs, so that a large file is parsed by many tasks.
 
-    A file that is not named `.csv` or is not UTF-8 has a problem and no records.
+    A run has its file's `header` (an array of names), `first_row_no` and `records` (an array of
+    texts). Every file gives at least one run. If it is not named `.csv` or is not UTF-8, that run
+    is empty and has a `file_problem`.
     """
     text = F.col("file_bytes").cast("string")
     problem = F.when(~F.col("file_name").endswith(".csv"), "not_csv").when(~F.is_valid_utf8(text), "not_utf8")
@@ -46,8 +48,13 @@ def split_files(files: DataFrame) -> DataFrame:
     lines = files.withColumn("file_problem", problem).withColumn(
         "lines", F.regexp_extract_all(readable, F.lit(RECORD), 0)
     )
-    header, records = F.nvl(split_cells(F.get("lines", 0)), F.array()), F.slice("lines", 2, F.size("lines"))
-    return lines.withColumns({"header": header, "records": records}).drop("file_bytes", "lines")
+    runs = F.transform(
+        F.expr(f"sequence(1, greatest(size(lines) - 1, 1), {RECORDS_PER_RUN})"),
+        lambda first: F.struct(first, F.slice("lines", first + 1, RECORDS_PER_RUN)),
+    )
+    headed = lines.withColumn("header", F.nvl(split_cells(F.get("lines", 0)), F.array()))
+    cut = headed.select("file_id", *keep, "file_problem", "header", F.inline(runs).alias("first_row_no", "records"))
+    return cut.repartition("file_id", "first_row_no")
 
 
 def split_cells(record: Column) -> Column:
@@ -77,37 +84,45 @@ def read_records(files: DataFrame, schema: StructType) -> DataFrame:
 
     Gives `file_id`, `row_no` (from 1), the typed columns, and for a bad record its `reason` and
     its text as `record`. A file without records gives one row whose `row_no` is null, with a
-    reason if the file is unreadable. Nothing is shuffled.
+    reason if the file is unreadable.
     """
-    records = split_files(files).withColumn("positions", header_positions("header", schema.names))
-    records = records.select(
-        "file_id", "file_problem", "positions", F.size("header").alias("width"), F.posexplode_outer("records")
+    runs = split_files(files).withColumns(
+        {"positions": header_positions("header", schema.names), "width": F.size("header")}
     )
-    records = records.withColumns({"row_no": F.col("pos").cast("bigint") + 1, "cells": split_cells(F.col("col"))})
-    shape_problem = F.nvl("file_problem", F.when(F.size("cells") != F.col("width"), "wrong_field_count"))
-    texts = pick_cells(
-        records.withColumn("reason", shape_problem), ["file_id", "row_no", "reason", "col AS record"], schema.names
+    records = runs.select("*", F.posexplode_outer("records")).withColumn("cells", split_cells(F.col("col")))
+    about = [
+        "file_id",
+        "BIGINT(first_row_no + pos) AS row_no",
+        "nvl(file_problem, if(array_size(cells) != width, 'wrong_field_count', NULL)) AS reason",
+        "col AS record",
+    ]
+    cells = pick_cells(records, about, schema.names)
+
+    numbers = {}
+    for kind in dict.fromkeys(field.dataType for field in schema if field.dataType != StringType()):
+        names, parsed = [field.name for field in schema if field.dataType == kind], f"_{kind.typeName()}_cells"
+        cells = cells.withColumn(parsed, _as_numbers(F.array(*map(as_column, names)), kind))
+        numbers |= {name: f"{parsed}[{index}]" for index, name in enumerate(names)}
+
+    problems = [f"if({quoted(n)} IS NOT NULL AND {value} IS NULL, 'bad_value:{n}', NULL)" for n, value in numbers.items()]
+    typed = cells.selectExpr(
+        "file_id",
+        "row_no",
+        *(f"{numbers.get(name, quoted(name))} AS {quoted(name)}" for name in schema.names),
+        f"coalesce({', '.join(['reason', *problems])}) AS reason",
+        "record",
     )
+    return typed.withColumn("record", F.expr("nvl2(reason, record, NULL)"))
 
-    numeric = [field for field in schema if not isinstance(field.dataType, StringType)]
-    typed = texts.withColumns(
-        {f"_{field.name}_given": F.isnotnull(field.name) for field in numeric}
-        | {field.name: _typed(F.col(field.name), field.dataType) for field in numeric}
-    )
-    if numeric:
-        cell_problem = first_match(
-            (F.expr(f"{quoted(f'_{name}_given')} AND {quoted(name)} IS NULL"), f"bad_value:{name}")
-            for name in StructType(numeric).names
-        )
-        typed = typed.withColumn("reason", F.nvl("reason", cell_problem))
-    bad_text = F.when(F.isnotnull("reason"), F.col("record"))
-    return typed.select("file_id", "row_no", *schema.names, "reason", bad_text.alias("record"))
-
-
-def _typed(cell: Column, kind: DataType) -> Column:
-    """The cell's number, or null if it is not one of that type. An integer may be written `1.0` or `1e2`."""
-    number = F.when(cell.rlike(DECIMAL_NUMBER), cell.try_cast("double"))
-    if not isinstance(kind, IntegralType):
-        return number.cast(kind)
-    exact = F.substring_index(cell, ".", 1).try_cast(kind)
-    return F.when(cell.rlike(INTEGER_WITH_ZEROS), exact).when(number % 1 == 0, number.try_cast(kind))
+
+def _as_numbers(cells: Column, kind: DataType) -> Column:
+    """Each cell's number, or null if it is not one of that type. An integer may be written `1.0` or `1e2`."""
+
+    def parse(cell: Column) -> Column:
+        number = F.when(cell.rlike(DECIMAL_NUMBER), cell.try_cast("double"))
+        if not isinstance(kind, IntegralType):
+            return number.cast(kind)
+        exact = F.substring_index(cell, ".", 1).try_cast(kind)
+        return F.when(cell.rlike(INTEGER_WITH_ZEROS), exact).when(number % 1 == 0, number.try_cast(kind))
+
+    return F.transform(cells, parse)

@@ -10,7 +10,6 @@ from pyspark.sql import types as T
 BINARY = T.BinaryType()
 BOOLEAN = T.BooleanType()
 DOUBLE = T.DoubleType()
-DOUBLES = T.ArrayType(DOUBLE)
 INT = T.IntegerType()
 LONG = T.LongType()
 STRING = T.StringType()

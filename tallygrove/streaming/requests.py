@@ -6,7 +6,7 @@ from datetime import timedelta
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallygrove.functions.coding import risk_band
@@ -98,8 +98,9 @@ def _is_first(ids: pa.Array) -> pa.Array:
 
 
 def latest_per_user(scores: DataFrame) -> DataFrame:
-    latest = F.max(F.struct("request_time", "request_id", "probability", "risk_band")).alias("latest")
-    return scores.groupBy("user_id").agg(latest).select("user_id", "latest.*").select(*scores.columns)
+    """Spark applies the limit of one row per user before the shuffle too, so a busy user is no hot key."""
+    newest_first = Window.partitionBy("user_id").orderBy(F.desc("request_time"), F.desc("request_id"))
+    return scores.withColumn("place", F.row_number().over(newest_first)).where("place = 1").drop("place")
 
 
 def whole_visits(parts: DataFrame) -> DataFrame:

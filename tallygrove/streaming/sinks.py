@@ -94,8 +94,8 @@ class UpsertTable:
         if batch_id % self.batches_per_snapshot:
             self.changes.append(self.merge(rows), batch_id)
         elif batch_id > self.snapshot.latest()[0]:
-            stored = rows.sparkSession.read.schema(rows.schema).parquet(*self._paths())
-            self.snapshot.replace(self.merge(stack_sources([stored, rows])), batch_id)
+            stored = [rows.sparkSession.read.schema(rows.schema).parquet(path) for path in self._paths()]
+            self.snapshot.replace(self.merge(stack_sources([rows, *stored])), batch_id)
         else:
             _discard(rows)
 

@@ -13,13 +13,13 @@ import pytest
 from pyspark.sql.types import StructType
 
 from tallygrove.plans import ingest
-from tallygrove.plans.ingest.raw_layer import load_delivery
+from tallygrove.plans.ingest.raw_layer import load_csv
 from tallygrove.plans.ingest.survey_files import FILE_SCHEMAS
-from tallygrove.sources import archives
+from tallygrove.sources import archives, fetched
 from tallygrove.sources.csv_files import read_csv, write_csv
 from tallygrove.sources.fetched import read_records
 from tallygrove.sources.schemas import DOUBLE, INT, STRING
-from tallygrove.sources.tables import Warehouse
+from tallygrove.sources.tables import check_input
 from tests.odd_tables import NOTES
 from tests.support import assert_same_rows, frame, read_rows, rows_of, write_inputs
 
@@ -86,7 +86,7 @@ def feed(folder, *names):
 
 def test_csv_keeps_every_value(spark, tmp_path):
     rng = random.Random(1)
-    pieces = ['"', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "a", "é", " ", "﻿", "null", "'"]
+    pieces = ['"', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "a", "é", "\u2028", "\ufeff", "\0", "null", "'"]
     texts = [*NOTES, None, "x" * 100_000, *("".join(rng.choices(pieces, k=rng.randint(1, 5))) for _ in range(1500))]
     numbers = [0.1 + 0.2, 5e-324, -1.7e308, math.inf, None]
     rows = [(text, 2**62 + n, numbers[n % 5], text) for n, text in enumerate(texts)]
@@ -108,17 +108,21 @@ def test_malformed_csv_stops_the_read(spark, tmp_path, content):
         read_csv(spark, str(tmp_path), StructType.fromDDL("a int, b int")).collect()
 
 
-def test_delivered_files_get_line_numbers_in_file_order(spark, tmp_path):
-    header = "age,gender,extraversion,agreeableness,conscientiousness,neuroticism,openness\n"
-    (tmp_path / "in.csv").write_text(header + "50,1,1,2,3,4,5\n20,2,1,2,3,4,NaN\n")
-    loaded = load_delivery(Warehouse(spark, str(tmp_path / "w")), "factor_scores", str(tmp_path / "in.csv"))
-    assert rows_of(loaded.orderBy("line_no").select("age", "openness")) == [(50, 5), (20, None)]
+def test_delivered_statistics_are_renamed_numbered_and_translated(spark, tmp_path):
+    lines = ["\ufeffyear,group,remark,category,divorce_rate,source", "2020,65+,x,age_group,NaN,s", "2019,30年以上,,d,0.5,s"]
+    (tmp_path / "in.csv").write_bytes("\r\n".join(lines).encode())
+    loaded = load_csv(spark, "vital_stats", str(tmp_path / "in.csv"), str(tmp_path))
+    expected = [(2020, "age_group", "65+", "65+", None, "s"), (2019, "d", "30年以上", "30+_years", 0.5, "s")]
+    assert rows_of(loaded.orderBy("line_no").drop("line_no")) == expected
+    check_input(spark, str(tmp_path / "raw"), "vital_stats")
+    with pytest.raises(ValueError, match="no column gender, age_group, motive, filing_rate$"):
+        load_csv(spark, "court_stats", str(tmp_path / "in.csv"), str(tmp_path))
 
 
 def test_records_are_judged_one_by_one(spark):
     lines = ["n,extra,note", '1.0,,"a,""b""\r\nc"', "", "1e2,x, d ", "1.5,,", "2147483648,,", " 1,,", "1,", '"7",,""']
     files = [
-        (1, "a.csv", "﻿".encode() + "\r\n".join(lines).encode()),
+        (1, "a.csv", "\ufeff".encode() + "\r\n".join(lines).encode()),
         (2, "empty.csv", b""),
         (3, "opaque.sav", b"n\n1\n"),
         (4, "latin.csv", b"n\n\xff\n"),
@@ -142,15 +146,16 @@ def test_records_are_judged_one_by_one(spark):
     )
 
 
-def test_quoted_cells_are_read_as_written(spark):
+def test_quoted_cells_are_read_as_written_across_runs(spark, monkeypatch):
+    monkeypatch.setattr(fetched, "RECORDS_PER_RUN", 100)
     rng = random.Random(2)
     cells = [["".join(rng.choices('",\n\r a\\', k=rng.randint(0, 6))) for _ in "ab"] for _ in range(500)]
     cells.append(['""x' * 50_000, "long"])
     text = io.StringIO()
     csv.writer(text).writerows([["a", "b"], *cells])
     files = frame(spark, FILES, [(1, "f.csv", text.getvalue().encode())])
-    records = read_records(files, StructType.fromDDL("a string, b string")).select("a", "b", "reason")
-    assert rows_of(records) == [(a or None, b or None, None) for a, b in cells]
+    records = read_records(files, StructType.fromDDL("a string, b string")).select("row_no", "a", "b", "reason")
+    assert_same_rows(records, [(n, a or None, b or None, None) for n, (a, b) in enumerate(cells, 1)])
 
 
 def test_couples_files(spark, medium_dir, tmp_path, caplog):
@@ -177,7 +182,9 @@ def test_trait_file_report(spark, medium_dir):
     assert_same_rows(ingest.ingest_trait_files(spark, medium_dir), [report(file) for file in feed(medium_dir, "trait")])
 
 
-def test_inferred_file_schemas(spark, medium_dir, tmp_path):
+def test_inferred_file_schemas(spark, medium_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(fetched, "RECORDS_PER_RUN", 5)
+
     def describe(file):
         header, records = header_and_records(file)
         expected = FILE_SCHEMAS[file["feed"]].names

@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallygrove.operators import distributions, histories, metrics, shaping
+from tallygrove.operators import distributions, histories, metrics, ordering, shaping
 from tallygrove.operators.correlation import pairwise_correlations
 from tallygrove.operators.joins import lookup_join, star_join
 from tallygrove.operators.ordering import number_rows, running_totals
@@ -33,8 +33,9 @@ def test_filters_drop_null_and_nan(spark):
     assert rows_of(shaping.select_cohort(df, "a = 2", F.col("b") != 1)) == [(2, 5)]
 
 
-@pytest.mark.parametrize("partitions", [1, 7])
-def test_running_totals_across_block_boundaries(spark, partitions):
+@pytest.mark.parametrize(("partitions", "window_rows"), [(1, 1000), (7, 20), (3, 0)])
+def test_running_totals_in_one_window_and_in_nested_blocks(spark, partitions, window_rows, monkeypatch):
+    monkeypatch.setattr(ordering, "MAX_WINDOW_ROWS", window_rows)
     rng = random.Random(partitions)
     edges = [-(2**63) + 3, -(2**40), -(2**16), 0, 2**16, 2**40, 2**63 - 3]
     rows = [(g, edge + step, rng.randrange(9)) for g in ("a", "b", None) for edge in edges for step in range(-3, 3)]
@@ -53,7 +54,9 @@ def test_one_large_group_is_numbered_without_gaps(spark):
     assert rows_of(numbered.selectExpr("count(*)", "count_if(number = id + 1001)")) == [(300_000, 300_000)]
 
 
-def test_quantiles_are_exact_for_any_spread_of_values(spark):
+@pytest.mark.parametrize("window_rows", [10_000, 500])
+def test_quantiles_are_exact_for_any_spread_of_values(spark, window_rows, monkeypatch):
+    monkeypatch.setattr(ordering, "MAX_WINDOW_ROWS", window_rows)
     rng = np.random.default_rng(3)
     columns = {
         "smooth": rng.normal(size=400),

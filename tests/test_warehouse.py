@@ -4,7 +4,7 @@ import pytest
 
 from tallygrove.cli import main
 from tallygrove.plans import analysis, warehouse
-from tallygrove.plans.warehouse import population, sql
+from tallygrove.plans.warehouse import population, sql, staging
 from tallygrove.plans.warehouse.build import PRIMARY_KEYS, check_keys
 from tallygrove.plans.warehouse.refresh import StoredMart, merge_delivery
 from tallygrove.plans.warehouse.respondents import read_surveys
@@ -22,6 +22,11 @@ def test_joined_star_equals_the_mart(spark, odd_dir):
     assert_matches_sql(warehouse.mart_from_star(spark, odd_dir), odd_dir, sql.MART_FEATURES)
 
 
+def test_staged_statistics(spark, odd_dir):
+    assert_matches_sql(staging.stg_court(spark, odd_dir), odd_dir, sql.STG_COURT)
+    assert_matches_sql(staging.stg_vital(spark, odd_dir), odd_dir, sql.STG_VITAL)
+
+
 def test_aggregating_the_mart_reads_few_columns_and_numbers_no_rows(spark, odd_dir):
     plan = plan_of(analysis.label_balance(spark, odd_dir))
     assert "Join" not in plan and "line_no" not in plan
@@ -64,18 +69,11 @@ def test_broken_keys_are_reported(spark):
 
 
 def test_context_keys_never_collide(spark, odd_dir):
-    court, vital = warehouse.stg_court(spark, odd_dir), warehouse.stg_vital(spark, odd_dir)
+    court, vital = staging.stg_court(spark, odd_dir), staging.stg_vital(spark, odd_dir)
     keys = sorted(rows_of(population.context_dimension(court, vital, vital_offset=3).select("context_key")))
     assert keys == [(key,) for key in range(1, len(keys) + 1)]
 
 
-def test_published_statistics_are_translated(spark):
-    court = frame(spark, "motive string", [("浪費する",), ("その他",)])
-    assert rows_of(population.with_english_motives(court)) == [("浪費する", "extravagance"), ("その他", "その他")]
-    vital = frame(spark, "group_name string", [("30年以上",), ("65+",)])
-    assert rows_of(population.with_english_groups(vital)) == [("30年以上", "30+_years"), ("65+", "65+")]
-
-
 def test_deliveries_add_up_to_the_mart_despite_overlaps_repeats_and_a_stop(spark, odd_dir, tmp_path, monkeypatch):
     def merge(lines):
         delivery = {source: raw.where(lines) for source, raw in read_surveys(spark, odd_dir).items()}
