@@ -33,7 +33,7 @@ def build_parser() -> argparse.ArgumentParser:
         about = inspect.getdoc(job)
         command = commands.add_parser(job.__name__, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.set_defaults(job=job)
-        command.add_argument("--result-dir", help="a new folder for the result as Parquet; else its first rows are shown")
+        command.add_argument("--result-dir", help="a new folder for the result; without one it is shown")
         for name, parameter in inspect.signature(job).parameters.items():
             if parameter.annotation in OPTION_KINDS:
                 command.add_argument(

@@ -90,9 +90,9 @@ def feature_name(model: Model, feature_no: ColumnOrName) -> Column:
 
 def ranked_rows(model: Model, ranked: DataFrame, row_id: str, rank: str = "contribution_rank") -> DataFrame:
     """`with_strongest` as one row per entry: its `rank` from 1, `feature` and `contribution`."""
-    return ranked.select(row_id, F.posexplode_outer("strongest")).select(
-        row_id, (F.col("pos") + 1).alias(rank), feature_name(model, "col.feature_no").alias("feature"), "col.contribution"
-    )
+    entries = ranked.select(row_id, F.posexplode_outer("strongest")).select(row_id, "pos", "col.*")
+    feature = feature_name(model, "feature_no").alias("feature")
+    return entries.select(row_id, (F.col("pos") + 1).alias(rank), feature, "contribution")
 
 
 def top_contributions(model: Model, df: DataFrame, row_id: str, k: int, rank: str = "contribution_rank") -> DataFrame:

@@ -23,7 +23,8 @@ FROM ({MART_FEATURES}) GROUP BY ROLLUP (data_source)
 """
 
 OUTCOME_BY_SEGMENT = f"""
-SELECT data_source, coalesce(g, 'all') AS gender, coalesce(a, 'all') AS age_group, coalesce(e, 'all') AS education_level,
+SELECT data_source, coalesce(g, 'all') AS gender, coalesce(a, 'all') AS age_group,
+    coalesce(e, 'all') AS education_level,
     count(*) AS row_count, sum(label)::BIGINT AS positives, avg(label) AS positive_rate,
     avg(label) / nullif(any_value(source_rate), 0) AS lift
 FROM (

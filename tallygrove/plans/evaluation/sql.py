@@ -42,7 +42,8 @@ ROC_CURVE = f"""
 SELECT threshold_ppm, tp, fp, tp / nullif(max(tp) OVER (), 0) AS tpr, fp / nullif(max(fp) OVER (), 0) AS fpr,
     2 * tp / (tp + fp + max(tp) OVER ()) AS f1
 FROM (
-    SELECT DISTINCT threshold_ppm, (sum(label) OVER from_top)::BIGINT AS tp, (sum(1 - label) OVER from_top)::BIGINT AS fp
+    SELECT DISTINCT threshold_ppm,
+        (sum(label) OVER from_top)::BIGINT AS tp, (sum(1 - label) OVER from_top)::BIGINT AS fp
     FROM (SELECT label, floor(probability * 1000000)::INT AS threshold_ppm FROM ({SCORED}))
     WINDOW from_top AS (ORDER BY threshold_ppm DESC)
 )

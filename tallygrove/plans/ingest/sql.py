@@ -24,9 +24,9 @@ JOIN {ITEM_KEY} USING (item)
 
 SCORE_QUESTIONNAIRE = f"""
 WITH scores AS (
-    SELECT line_no, factor,
-        round_even((avg(answer) FILTER (positive) + (6 - avg(answer) FILTER (NOT positive))) / 2 * 100, 0) / 100 AS score
-    FROM {ANSWERS} GROUP BY ALL
+    SELECT line_no, factor, avg(answer) FILTER (positive) AS up, avg(answer) FILTER (NOT positive) AS down,
+        round_even((up + (6 - down)) / 2 * 100, 0) / 100 AS score
+    FROM {ANSWERS} GROUP BY line_no, factor
 )
 SELECT line_no, {number("any_value(age)")} AS age, any_value(gender) AS gender,
     {", ".join(f"max(score) FILTER (factor = '{factor}') AS {factor}" for factor in FACTORS)}

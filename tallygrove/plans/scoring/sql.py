@@ -6,8 +6,8 @@ Scores come from walking each tree node by node, and Shapley values from enumera
 from tallygrove.plans.warehouse.sql import FEATURES, NORM_SCORES, TRAITS, clean, long_form, stacked
 
 
-def band(probability: str) -> str:
-    return f"if({probability} < 0.15, 'low', if({probability} < 0.3, 'mild', if({probability} < 0.5, 'caution', 'high')))"
+def band(score: str) -> str:
+    return f"if({score} < 0.15, 'low', if({score} < 0.3, 'mild', if({score} < 0.5, 'caution', 'high')))"
 
 
 def filled(query: str) -> str:
@@ -66,7 +66,8 @@ def shapley_values(query: str, row_id: str) -> str:
     payoffs AS MATERIALIZED (
         SELECT s.leaf, passed.known AS passed, p.feature_no,
             sum(weight_pos / cover * s.reach / gamma(size + 1) * if(s.known & flag != 0,
-                gamma(s.members) * gamma(size - s.members + 1), -gamma(s.members + 1) * gamma(size - s.members))) AS payoff
+                gamma(s.members) * gamma(size - s.members + 1),
+                -gamma(s.members + 1) * gamma(size - s.members))) AS payoff
         FROM subsets s JOIN subsets passed ON s.leaf = passed.leaf AND s.known & passed.known = s.known
         JOIN players p ON p.leaf = s.leaf JOIN nodes ON node_id = s.leaf
         GROUP BY ALL
@@ -161,7 +162,9 @@ SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY abs(contribution)
 FROM ({REQUEST_CONTRIBUTIONS})
 )"""
 
-TOP_CONTRIBUTIONS = f"SELECT request_id, place AS contribution_rank, feature, contribution FROM {RANKED} WHERE place <= 10"
+TOP_CONTRIBUTIONS = f"""
+SELECT request_id, place AS contribution_rank, feature, contribution FROM {RANKED} WHERE place <= 10
+"""
 
 REASON_CODES = f"""
 SELECT request_id, place AS reason_rank, feature, coalesce(display_label, feature) AS display_label,

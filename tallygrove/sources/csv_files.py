@@ -9,6 +9,8 @@ DIALECT = {
     "header": True,
     "quote": '"',
     "escape": '"',
+    # Left unset, the reader would take a NUL character in quoted text for an escape and drop it.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

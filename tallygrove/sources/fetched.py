@@ -104,7 +104,10 @@ def read_records(files: DataFrame, schema: StructType) -> DataFrame:
         cells = cells.withColumn(parsed, _as_numbers(F.array(*map(as_column, names)), kind))
         numbers |= {name: f"{parsed}[{index}]" for index, name in enumerate(names)}
 
-    problems = [f"if({quoted(n)} IS NOT NULL AND {value} IS NULL, 'bad_value:{n}', NULL)" for n, value in numbers.items()]
+    problems = [
+        f"if({quoted(name)} IS NOT NULL AND {number} IS NULL, 'bad_value:{name}', NULL)"
+        for name, number in numbers.items()
+    ]
     typed = cells.selectExpr(
         "file_id",
         "row_no",

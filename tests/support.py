@@ -73,7 +73,7 @@ def assert_matches_sql(df, folder, sql):
     """The same column names, types and rows as DuckDB gives."""
 
     def columns(table):
-        return [(field.name, "time" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema]
+        return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 
     actual, expected = df.toArrow(), run_sql(folder, sql)
     assert columns(actual) == columns(expected), f"{columns(actual)} instead of {columns(expected)}"

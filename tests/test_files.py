@@ -47,9 +47,10 @@ def typed_records(file):
     def typed(cell, kind):
         if not cell or kind == STRING:
             return cell or None
-        if not NUMBER.fullmatch(cell) or kind != DOUBLE and float(cell) % 1 or kind == INT and abs(float(cell)) >= 2**31:
+        number = float(cell)
+        if not NUMBER.fullmatch(cell) or (kind != DOUBLE and number % 1) or (kind == INT and abs(number) >= 2**31):
             raise ValueError(cell)
-        return float(cell) if kind == DOUBLE else int(float(cell))
+        return number if kind == DOUBLE else int(number)
 
     header, records = header_and_records(file)
     for record in records:
@@ -72,7 +73,8 @@ def archive_scores(file):
         numbers = {name: float(cell) for name, cell in cells.items() if NUMBER.fullmatch(cell.strip(" "))}
         factors = []
         for letter in "EACNO":
-            odd, even = ([numbers[f"{letter}{n}"] for n in range(s, 11, 2) if f"{letter}{n}" in numbers] for s in (1, 2))
+            items = [f"{letter}{number}" for number in range(1, 11)]
+            odd, even = ([numbers[item] for item in side if item in numbers] for side in (items[::2], items[1::2]))
             up, down = (even, odd) if letter == "A" else (odd, even)
             if up and down:
                 factors.append(round((sum(up) / len(up) + (6 - sum(down) / len(down))) / 2 * 100) / 100)
@@ -109,7 +111,8 @@ def test_malformed_csv_stops_the_read(spark, tmp_path, content):
 
 
 def test_delivered_statistics_are_renamed_numbered_and_translated(spark, tmp_path):
-    lines = ["\ufeffyear,group,remark,category,divorce_rate,source", "2020,65+,x,age_group,NaN,s", "2019,30年以上,,d,0.5,s"]
+    header = "\ufeffyear,group,remark,category,divorce_rate,source"
+    lines = [header, "2020,65+,x,age_group,NaN,s", "2019,30年以上,,d,0.5,s"]
     (tmp_path / "in.csv").write_bytes("\r\n".join(lines).encode())
     loaded = load_csv(spark, "vital_stats", str(tmp_path / "in.csv"), str(tmp_path))
     expected = [(2020, "age_group", "65+", "65+", None, "s"), (2019, "d", "30年以上", "30+_years", 0.5, "s")]
@@ -129,7 +132,8 @@ def test_records_are_judged_one_by_one(spark):
         (5, "ids.csv", b"id,id\n9007199254740993.0,x\n9223372036854775808,x"),
     ]
     records = read_records(frame(spark, FILES, files), StructType.fromDDL("n int, id long, note string"))
-    good = [(1, 1, 1, None, 'a,"b"\r\nc'), (1, 2, 100, None, " d "), (1, 7, 7, None, None), (5, 1, None, 2**53 + 1, None)]
+    good = [(1, 1, 1, None, 'a,"b"\r\nc'), (1, 2, 100, None, " d "), (1, 7, 7, None, None)]
+    good.append((5, 1, None, 2**53 + 1, None))
     assert_same_rows(records.where("reason IS NULL AND row_no > 0").drop("reason", "record"), good)
     assert_same_rows(
         records.where("reason IS NOT NULL OR row_no IS NULL").select("file_id", "row_no", "reason", "record"),

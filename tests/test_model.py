@@ -99,7 +99,8 @@ def test_worked_example(spark, worked_example):
     assert_same_rows(scoring.score(worked_example, df).select("id", "probability"), [(1, 0.9), (2, 0.1)])
     contributions = [("x", 1.0, 0.3675), ("y", 1.0, 0.2625), ("unused", 5.0, 0.0)]
     assert_same_rows(scoring.tree_shap(worked_example, df.where("id = 1"), []), contributions)
-    assert rows_of(scoring.reason_codes(replace(worked_example, display_labels={"x": "横"}), df.where("id = 2"), "id")) == [
+    labelled = replace(worked_example, display_labels={"x": "横"})
+    assert rows_of(scoring.reason_codes(labelled, df.where("id = 2"), "id")) == [
         (2, 1, "x", "横", "lowers", "-0.245"),
         (2, 2, "y", "y", "raises", "+0.075"),
         (2, 3, "unused", "unused", "lowers", "+0.000"),

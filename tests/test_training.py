@@ -64,7 +64,7 @@ def test_fold_metrics_follow_from_the_held_out_scores(spark, odd_dir):
 
 
 def test_held_out_rows_do_not_leak_into_their_forest(spark):
-    opposed = spark.range(400).selectExpr("id", "id % 2 AS part", "DOUBLE(id) AS x", "INT((x < 200) = (part = 0)) AS label")
+    opposed = spark.range(400).selectExpr("id", "id % 2 AS part", "id AS x", "INT((x < 200) = (part = 0)) AS label")
     scores = held_out_scores(opposed, "part", "id", ["x"], {"x": 0.0}, SMALL)
     assert all(auc < 0.05 for (auc,) in rows_of(split_metrics(scores, "part").select("auc")))
 
@@ -101,8 +101,8 @@ def test_sample_is_drawn_from_the_matrix_and_explained_exactly(spark, small_dir)
 
 
 def test_published_trees_are_well_formed(spark, odd_dir):
-    settings = ForestSettings(trees=60, max_depth=3)
-    nodes = {(row.tree_no, row.node_no): row for row in training.publish_model(spark, odd_dir, None, settings).collect()}
+    published = training.publish_model(spark, odd_dir, settings=ForestSettings(trees=60, max_depth=3))
+    nodes = {(row.tree_no, row.node_no): row for row in published.collect()}
 
     def depth(tree_no, node_no):
         node = nodes.pop((tree_no, node_no))
