@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallygrove.session import cache_per_context
+
 ColumnOrName = Column | str
 
 
@@ -14,9 +14,8 @@ def as_column(column: ColumnOrName) -> Column:
     return _named(column) if isinstance(column, str) else column
 
 
-@lru_cache(maxsize=4096)
+@cache_per_context
 def _named(name: str) -> Column:
-    """A column reference is immutable but takes several calls into the JVM to make, so it is shared."""
     return F.col(quoted(name))
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallygrove.functions.names import quoted
@@ -19,6 +19,7 @@ from tallygrove.sources.schemas import DOUBLE, LONG, STRING, schema_of
 from tallygrove.sources.tables import constant_table
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
+MAX_SKETCHES = 16_384
 # An integer that never falls as `value` rises, and resolves twelve digits across the whole range of doubles.
 VALUE_POSITION = f"CAST(signum(value) * least(log2(abs(value)) + 1075, 2100) * {2**40}D AS BIGINT)"
 
@@ -28,9 +29,8 @@ def frequencies(df: DataFrame, columns: Sequence[str], name: str = "column", by:
     # Positions for names and NaN for null keep the keys in the aggregation's fast hash map.
     numbers = ", ".join(f"coalesce(DOUBLE({quoted(column)}), DOUBLE('NaN'))" for column in columns)
     cells = df.selectExpr(*map(quoted, by), f"posexplode(array({numbers}))")
-    names = F.get(F.lit(list(columns)), "pos").alias(name)
     counts = cells.groupBy(*by, "pos", "col").agg(F.expr("count(*) AS frequency"))
-    return counts.select(*by, names, F.expr("nanvl(col, NULL) AS value"), "frequency")
+    return counts.select(*by, _name_at_pos(columns, name), F.expr("nanvl(col, NULL) AS value"), "frequency")
 
 
 def describe_frequencies(counts: DataFrame, by: Sequence[str], quantiles: Mapping[str, float] = QUARTILES) -> DataFrame:
@@ -103,30 +103,34 @@ def column_quartiles(df: DataFrame, columns: Sequence[str], name: str = "column"
     return describe_columns(df, columns, name).select(name, *QUARTILES)
 
 
-def per_column(df: DataFrame, columns: Sequence[str], name: str, figures: Mapping[str, str]) -> DataFrame:
-    """One row per column from a single aggregation. In each figure's SQL, `{0}` stands for the column."""
-
-    def row(column: str):
-        value = f"nanvl(CAST({quoted(column)} AS DOUBLE), NULL)"
-        fields = ", ".join(f"{figure.format(value)} AS {title}" for title, figure in figures.items())
-        return F.lit(column), F.expr(f"struct({fields})")
-
-    summary = df.agg(F.create_map(*(part for column in columns for part in row(column))).alias("summary"))
-    return summary.select(F.explode("summary").alias(name, "figures")).select(name, "figures.*")
-
-
 def column_moments(df: DataFrame, columns: Sequence[str], name: str = "column") -> DataFrame:
-    """Each column's `row_count` (nulls included), `mean` and sample `std`."""
-    return per_column(df, columns, name, {"row_count": "count(*)", "mean": "avg({0})", "std": "stddev_samp({0})"})
+    """Each column's `row_count` (nulls included), `mean` and sample `std`, from one aggregation."""
+    values = [f"nanvl(DOUBLE({quoted(column)}), NULL)" for column in columns]
+    moments = ", ".join(f"struct(avg({value}) AS mean, stddev_samp({value}) AS std)" for value in values)
+    summary = df.selectExpr("count(*) AS row_count", f"array({moments}) AS moments")
+    return summary.select("*", F.posexplode("moments")).select(_name_at_pos(columns, name), "row_count", "col.*")
 
 
 def approximate_quantiles(
     df: DataFrame, columns: Sequence[str], probabilities: Sequence[float], rank_error: float, name: str = "column"
 ) -> DataFrame:
-    """Each column's exact `filled_count` and an array of `estimates`, from sketches of bounded size."""
-    wanted = ", ".join(f"{probability!r}D" for probability in probabilities)
-    sketch = f"percentile_approx({{0}}, array({wanted}), {round(2 / rank_error)})"
-    return per_column(df, columns, name, {"filled_count": "count({0})", "estimates": sketch})
+    """Each column's exact `filled_count` and an array of `estimates`, from sketches of bounded size.
+
+    One task merges all sketches of a column, so the number of tasks that make them is bounded too.
+    """
+    gaps = constant_table(df.sparkSession, [[None] * len(columns)], schema_of(**dict.fromkeys(columns, DOUBLE)))
+    values = ", ".join(f"nanvl({quoted(column)}, NULL)" for column in columns)
+    cells = stack_sources([df, gaps], gaps.schema).coalesce(MAX_SKETCHES).selectExpr(f"posexplode(array({values}))")
+    wanted = ", ".join(f"{probability}D" for probability in probabilities)
+    sketched = cells.groupBy("pos").agg(
+        F.expr("count(col) AS filled_count"),
+        F.expr(f"percentile_approx(col, array({wanted}), {round(2 / rank_error)}) AS estimates"),
+    )
+    return sketched.select(_name_at_pos(columns, name), "filled_count", "estimates")
+
+
+def _name_at_pos(columns: Sequence[str], name: str) -> Column:
+    return F.get(F.lit(list(columns)), "pos").alias(name)
 
 
 def value_counts(df: DataFrame, columns: Sequence[str], name: str = "column") -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallygrove.sources.storage import materialize
 
 MAX_BROADCAST_ROWS = 500_000
-SALTS = 64
+SALTS = 1024
 
 
 def star_join(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
@@ -33,12 +33,12 @@ def lookup_join(
 ) -> DataFrame:
     """Attach a narrow lookup table whose keys very many rows of `df` may share.
 
-    The lookup is counted first. A small one is broadcast; a large one is repeated under several
-    salts, and `row_id` spreads the rows of a popular key over them.
+    The lookup is counted first, and broadcast if it is small. Otherwise `row_id` spreads the rows
+    of a popular key over many salts, and each lookup row is repeated under the salts in use.
     """
     lookup = materialize(lookup)
     if lookup.count() <= max_broadcast_rows:
         return df.join(F.broadcast(lookup), list(keys), "left")
     salted = df.withColumn("_salt", F.pmod(F.hash(row_id), SALTS))
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    repeated = salted.select(*keys, "_salt").distinct().join(lookup, list(keys))
     return salted.join(repeated, [*keys, "_salt"], "left").drop("_salt")

@@ -31,7 +31,9 @@ def read_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_answers(answers: DataFrame, key: FactorKey = FIVE_FACTOR_KEY) -> DataFrame:
     """Age, gender and factor scores of the respondents who have every factor."""
-    return score_items(answers, key).select("line_no", to_numeric("age").alias("age"), "gender", *key)
+    unasked = {name: F.lit(None).cast("string") for name in ("age", "gender") if name not in answers.columns}
+    scored = score_items(answers.withColumns(unasked), key)
+    return scored.select("line_no", to_numeric("age").alias("age"), "gender", *key)
 
 
 def score_archive_lines(archives: DataFrame) -> DataFrame:

@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrove.functions.coding import risk_band
-from tallygrove.model.bundle import load_model
+from tallygrove.model.bundle import Model, load_model
 from tallygrove.model.scoring import feature_name, ranked_rows, score, with_strongest
 from tallygrove.plans.scoring.explanations import REASONS, WATERFALL_BARS
 from tallygrove.plans.scoring.form import as_features, once_each, read_requests
 from tallygrove.plans.scoring.profiles import profile_vs_norm
 from tallygrove.plans.warehouse.population import attach_context, context_rates
 from tallygrove.plans.warehouse.staging import stg_court
-from tallygrove.sources.storage import cached, exists, work_folder
+from tallygrove.sources.storage import exists, materialize, work_folder
 from tallygrove.sources.tables import input_path, write_tables
 
 log = logging.getLogger(__name__)
@@ -38,26 +39,26 @@ def assess_requests(
     """
     model = load_model(spark, model_dir or data_dir)
     requests = once_each(as_features(read_requests(spark, data_dir), model.features, "user_id", "age AS stated_age"))
-    assessed = with_strongest(model, score(model, requests), WATERFALL_BARS).drop(*model.features)
-    reasons = []
+    assessed = materialize(with_strongest(model, score(model, requests), WATERFALL_BARS).drop(*model.features))
+    scores = attach_context(assessed, optional_context_rates(spark, data_dir), "stated_age", "request_id").select(
+        "request_id",
+        "user_id",
+        "probability",
+        risk_band("probability").alias("risk_band"),
+        F.lit(model.expected_value).alias("base_value"),
+        *_reason_columns(model),
+        "context_rate",
+    )
+    tables = {
+        "scores": scores,
+        "contributions": ranked_rows(model, assessed, "request_id"),
+        "profiles": profile_vs_norm(spark, data_dir),
+    }
+    return write_tables(tables, output_dir or work_folder(spark, "assessment"))["scores"]
+
+
+def _reason_columns(model: Model) -> Iterator[Column]:
     for rank in range(1, REASONS + 1):
         entry = F.get("strongest", rank - 1)
-        reasons.append(feature_name(model, entry["feature_no"]).alias(f"reason_{rank}"))
-        reasons.append(entry["contribution"].alias(f"contribution_{rank}"))
-
-    with cached(assessed):
-        scores = attach_context(assessed, optional_context_rates(spark, data_dir), "stated_age", "request_id").select(
-            "request_id",
-            "user_id",
-            "probability",
-            risk_band("probability").alias("risk_band"),
-            F.lit(model.expected_value).alias("base_value"),
-            *reasons,
-            "context_rate",
-        )
-        tables = {
-            "scores": scores,
-            "contributions": ranked_rows(model, assessed, "request_id"),
-            "profiles": profile_vs_norm(spark, data_dir),
-        }
-        return write_tables(tables, output_dir or work_folder(spark, "assessment"))["scores"]
+        yield feature_name(model, entry["feature_no"]).alias(f"reason_{rank}")
+        yield entry["contribution"].alias(f"contribution_{rank}")

@@ -33,8 +33,7 @@ def request_scores(spark: SparkSession, data_dir: str, model_dir: str | None = N
 
     Copies are dropped after scoring, so that the shuffle carries two columns instead of all features.
     """
-    requests = spread(read_requests(spark, data_dir), "request_id")
-    scored = score_requests(load_model(spark, model_dir or data_dir), requests)
+    scored = score_requests(load_model(spark, model_dir or data_dir), spread(read_requests(spark, data_dir)))
     return once_each(scored.select("request_id", "probability")).withColumns(
         {"risk_percent": F.col("probability") * 100, "risk_band": risk_band("probability")}
     )

@@ -14,7 +14,7 @@ from tallygrove.model.validation import check_same_scores, metric_summary, split
 from tallygrove.operators.metrics import label_balance
 from tallygrove.plans.scoring.form import encode, once_each, read_requests
 from tallygrove.plans.training.forests import TrainingSet
-from tallygrove.plans.warehouse.respondents import mart_features
+from tallygrove.plans.warehouse.respondents import LABEL, mart_features
 from tallygrove.sources.schemas import DOUBLE, STRING, schema_of
 from tallygrove.sources.storage import work_folder
 from tallygrove.sources.tables import Warehouse, constant_table
@@ -57,12 +57,12 @@ def train_model(
         mart = _publish_mart(Warehouse(spark, work_folder(spark, "warehouse")), data_dir)
     training = TrainingSet(mart, settings)
 
-    balance = {row.data_source: row for row in label_balance(training.rows, "label", ["data_source"], "all").collect()}
+    balance = {row.data_source: row for row in label_balance(mart, LABEL, ["data_source"], overall="all").collect()}
     for source, row in sorted(balance.items()):
-        log.info("%s: %d labelled rows, %d positive, %d negative", source, row.row_count, row.positives, row.negatives)
-    overall = balance["all"]
+        log.info("%s: %d rows, %d positive, %d negative", source, row.row_count, row.positives, row.negatives)
+    positives, negatives = balance["all"].positives, balance["all"].negatives
     about_data = {
-        "data": {"rows": overall.row_count, "positives": overall.positives, "negatives": overall.negatives},
+        "data": {"rows": positives + negatives, "positives": positives, "negatives": negatives},
         "median": training.medians,
     }
 

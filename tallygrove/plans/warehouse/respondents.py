@@ -12,7 +12,6 @@ partner, which stands in for the label of the other surveys.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +24,7 @@ from tallygrove.operators.joins import star_join
 from tallygrove.operators.ordering import number_rows
 from tallygrove.operators.shaping import conform, stack_sources, unchanged
 from tallygrove.plans.warehouse.staging import decode_couples, decode_marriage, decode_social, decode_trait
+from tallygrove.session import cache_per_context
 from tallygrove.sources.schemas import BOOLEAN, DOUBLE, LONG, STRING, TRAITS, schema_of
 from tallygrove.sources.tables import read_input
 
@@ -72,7 +72,7 @@ MART = {"data_source": STRING, **OUTCOME, **PERSON, **PERSONALITY, **RELATIONSHI
 RESPONDENT = schema_of(line_no=LONG, has_partner=BOOLEAN, infidelity_type=STRING, **MART)
 
 
-@cache
+@cache_per_context
 def _shared_columns() -> dict[str, dict[str, ColumnOrName]]:
     """What each staged survey supplies to the respondent table; all else is null."""
     everyone = {**unchanged("line_no", "age", "data_source"), "age_group": age_band("age"), "has_partner": F.lit(True)}

@@ -6,14 +6,13 @@ that need no respondent keys. Where a rule ends in "otherwise", a missing answer
 
 from __future__ import annotations
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tallygrove.functions.coding import decode, decode_binary, education_band, quadrant, threshold_flag
 from tallygrove.functions.names import ColumnOrName
 from tallygrove.operators.ordering import number_rows
 from tallygrove.operators.shaping import cast_flags, complete_cases, conform, keep_valid_codes, unchanged, without_nan
+from tallygrove.session import cache_per_context
 from tallygrove.sources.schemas import FACTORS, TRAITS
 from tallygrove.sources.tables import read_input
 
@@ -33,7 +32,7 @@ def _gender(column: str, male: int) -> Column:
     return decode_binary(column, male, "male", "female")
 
 
-@cache
+@cache_per_context
 def _marriage_columns() -> dict[str, ColumnOrName]:
     return {
         **unchanged("line_no", "age"),
@@ -52,7 +51,7 @@ def _marriage_columns() -> dict[str, ColumnOrName]:
     }
 
 
-@cache
+@cache_per_context
 def _social_columns() -> dict[str, ColumnOrName]:
     return {
         **unchanged("line_no", "survey_year", "age"),
@@ -70,7 +69,7 @@ def _social_columns() -> dict[str, ColumnOrName]:
     }
 
 
-@cache
+@cache_per_context
 def _couples_columns() -> dict[str, ColumnOrName]:
     return {
         **unchanged("line_no", "age"),
@@ -83,7 +82,7 @@ def _couples_columns() -> dict[str, ColumnOrName]:
     }
 
 
-@cache
+@cache_per_context
 def _trait_columns() -> dict[str, ColumnOrName]:
     return {
         **unchanged("line_no", "age"),

@@ -17,6 +17,7 @@ from tallygrove.functions.numeric import DECIMAL_NUMBER
 from tallygrove.sources.tables import read_input, spread
 
 RECORDS_PER_RUN = 2000
+MAX_RUNS_PER_FILE = 64
 BYTE_ORDER_MARK = r"^\uFEFF"
 QUOTED_TEXT = r'(?:[^"]++|"")*+'
 CELL = rf'(?:"{QUOTED_TEXT}"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
@@ -48,10 +49,9 @@ def split_files(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     lines = files.withColumn("file_problem", problem).withColumn(
         "lines", F.regexp_extract_all(readable, F.lit(RECORD), 0)
     )
-    runs = F.transform(
-        F.expr(f"sequence(1, greatest(size(lines) - 1, 1), {RECORDS_PER_RUN})"),
-        lambda first: F.struct(first, F.slice("lines", first + 1, RECORDS_PER_RUN)),
-    )
+    length = F.expr(f"greatest({RECORDS_PER_RUN}, INT(ceil(size(lines) / {MAX_RUNS_PER_FILE})))")
+    firsts = F.sequence(F.lit(1), F.expr("greatest(size(lines) - 1, 1)"), length)
+    runs = F.transform(firsts, lambda first: F.struct(first, F.slice("lines", first + 1, length)))
     headed = lines.withColumn("header", F.nvl(split_cells(F.get("lines", 0)), F.array()))
     cut = headed.select("file_id", *keep, "file_problem", "header", F.inline(runs).alias("first_row_no", "records"))
     return cut.repartition("file_id", "first_row_no")

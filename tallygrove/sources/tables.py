@@ -38,13 +38,14 @@ def check_input(spark: SparkSession, data_dir: str, name: str) -> None:
         raise ValueError(f"Table {name} does not match its declared schema: {'; '.join(problems)}")
 
 
-def spread(scan: DataFrame, row_id: str) -> DataFrame:
+def spread(scan: DataFrame, *unique_key: str) -> DataFrame:
     """Give every core a share of a small scan that needs much work per row. Large scans are left alone.
 
-    A small input may have one split per core and still lie in a single Parquet row group.
+    A small input may have one split per core and still lie in a single Parquet row group. Rows
+    are dealt out by their unique key if there is one, and otherwise in turn.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, row_id) if scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores, *unique_key) if scan.rdd.getNumPartitions() <= cores else scan
 
 
 def constant_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallygrove.session import unless_set
 from tallygrove.sources.schemas import SCHEMAS
 
 FILES_PER_BATCH = 1000
@@ -47,11 +48,5 @@ def start_with_large_state(
     spark: SparkSession, writer: DataStreamWriter, output_dir: str, every: str | None
 ) -> StreamingQuery:
     """`start` with the state in RocksDB, unless the session says otherwise. The session is left as it was."""
-    unset = [key for key in LARGE_STATE if spark.conf.get(key, None) is None]
-    try:
-        for key in unset:
-            spark.conf.set(key, LARGE_STATE[key])
+    with unless_set(spark, LARGE_STATE):
         return start(writer, output_dir, every)
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
