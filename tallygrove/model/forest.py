@@ -74,6 +74,11 @@ class Leaves:
                 share[child, feature] *= cover[node[child]] / cover[parent]
         return cls(tree_count, column["weight_pos"][node] / cover[node], low, high, share)
 
+    @property
+    def tested(self) -> np.ndarray:
+        """Whether each leaf's path tests each feature."""
+        return (self.low > -np.inf) | (self.high < np.inf)
+
     @property
     def expected_value(self) -> float:
         """The forest's output when no feature is known: leaf values weighted by their training weight."""

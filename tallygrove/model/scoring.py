@@ -20,7 +20,7 @@ from tallygrove.functions.text import format_metric
 from tallygrove.model.bundle import Model
 from tallygrove.model.features import fill_gaps
 from tallygrove.model.forest import Scorer
-from tallygrove.model.shapley import TABLE_BYTES, Explainer
+from tallygrove.model.shapley import Explainer, GridExplainer
 from tallygrove.sources.schemas import DOUBLE, STRING, schema_of
 from tallygrove.sources.tables import constant_table
 
@@ -42,9 +42,9 @@ def explain(model: Model, df: DataFrame, few_rows: bool = False) -> DataFrame:
 
     `few_rows` skips building the lookup tables, which repay their cost from about a thousand rows.
     """
-    explainer = Explainer(model.leaves, 0 if few_rows else TABLE_BYTES)
+    explainer = Explainer(model.leaves) if few_rows else GridExplainer(model.leaves)
     contributions = _batch_function(
-        df.sparkSession, lambda batch: _lists(explainer(batch).ravel(), len(batch)), "array<double>"
+        df.sparkSession, lambda batch: _lists(explainer(batch).T.ravel(), len(batch)), "array<double>"
     )
     return fill_gaps(df, model.fill_values).withColumn("contributions", contributions(*map(as_column, model.features)))
 
@@ -72,10 +72,10 @@ def with_strongest(model: Model, df: DataFrame, k: int) -> DataFrame:
 
     They are ranked where they are computed, so no window and no shuffle is needed.
     """
-    explainer, by_name = Explainer(model.leaves), np.argsort(model.features).astype(np.int32)
+    explainer, by_name = GridExplainer(model.leaves), np.argsort(model.features).astype(np.int32)
 
     def rank(batch: np.ndarray) -> pa.Array:
-        contributions = explainer(batch)
+        contributions = explainer(batch).T
         best = by_name[np.argsort(-np.abs(contributions[:, by_name]), kind="stable")[:, :k]]
         fields = [best.ravel(), np.take_along_axis(contributions, best, 1).ravel()]
         return _lists(pa.StructArray.from_arrays(fields, ["feature_no", "contribution"]), best.shape[1])
@@ -117,17 +117,26 @@ def feature_importance(spark: SparkSession, model: Model) -> DataFrame:
 
 
 def _batch_function(spark: SparkSession, apply: Callable[[np.ndarray], pa.Array], result: str) -> Callable[..., Column]:
-    shipped = spark.sparkContext.broadcast(cloudpickle.dumps(apply))
+    shipped = spark.sparkContext.broadcast(_WithItsCode(apply))
 
     def apply_model(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-        function = pickle.loads(shipped.value)
         for batch in batches:
             columns = batch if isinstance(batch, tuple) else (batch,)
-            yield function(np.array([column.to_numpy() for column in columns]))
+            yield shipped.value(np.array([column.to_numpy() for column in columns]))
 
     # Marked so that Catalyst does not copy the call into every expression that uses its result.
     return F.arrow_udf(apply_model, result).asNondeterministic()
 
 
+class _WithItsCode:
+    """Unpickles as the function it wraps. A broadcast alone would ship only the function's name."""
+
+    def __init__(self, function: Callable):
+        self.function = function
+
+    def __reduce__(self):
+        return pickle.loads, (cloudpickle.dumps(self.function),)
+
+
 def _lists(values: np.ndarray | pa.Array, length: int) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(0, len(values) + 1, length), values)

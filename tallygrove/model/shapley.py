@@ -19,56 +19,37 @@ import numpy as np
 
 from tallygrove.model.forest import Leaves
 
-GRID_CELLS = 512
-TABLE_BYTES = 256 << 20
 LEAVES_AT_ONCE = 128
 RECORDS_AT_ONCE = 128
+GRID_CELLS = 512
+TABLE_BYTES = 192 << 20
+
+# Per feature, the lowest value of each step of a grid.
+Grid = dict[int, list[float]]
 
 
 class Explainer:
-    """Neighbouring leaves cut the feature space into a small grid and give the same contributions
-    throughout a cell. These are worked out once per cell, so a record costs one lookup per grid.
-    Leaves whose grids would exceed `table_bytes` are evaluated on the records themselves.
-    """
+    """Applies the formula to every leaf and record. It needs no preparation and suits small samples."""
 
-    def __init__(self, leaves: Leaves, table_bytes: int = TABLE_BYTES):
+    def __init__(self, leaves: Leaves):
         self.feature_count = leaves.low.shape[1]
-        tested = (leaves.low > -np.inf) | (leaves.high < np.inf)
-        self.path_length = tested.sum(axis=1).clip(1)
-        self.path = np.argsort(~tested, axis=1, kind="stable")[:, : self.path_length.max()]
+        self.path_length = leaves.tested.sum(axis=1).clip(1)
+        self.path = np.argsort(~leaves.tested, axis=1, kind="stable")[:, : self.path_length.max()]
         self.spans = np.array([np.take_along_axis(a, self.path, 1).T for a in (leaves.low, leaves.high, leaves.share)])
         self.values = leaves.value / leaves.tree_count
         self.rules = [np.polynomial.legendre.leggauss(points + 1) for points in range((self.path.shape[1] + 1) // 2)]
 
-        self.grids, self.tabulated = [], 0
-        for run, steps in self._runs(leaves, tested):
-            shape = [len(values) for values in steps.values()]
-            table_bytes -= math.prod(shape) * self.feature_count * 8
-            if table_bytes < 0:
-                break
-            corners = np.zeros((self.feature_count, *shape))
-            for feature, values in zip(steps, np.ix_(*steps.values()), strict=True):
-                corners[feature] = values
-            self.grids.append((steps, self._evaluate(run, corners.reshape(self.feature_count, -1))))
-            self.tabulated = run.stop
-
     def __call__(self, batch: np.ndarray) -> np.ndarray:
-        """Contributions with one row per record and one column per feature."""
-        total = np.zeros(batch.shape[::-1])
-        for steps, table in self.grids:
-            cell = np.zeros(len(total), np.min_scalar_type(len(table)))
-            for feature, values in steps.items():
-                cell *= len(values)
-                cell += (batch[feature] >= values[1:, None]).sum(axis=0, dtype=cell.dtype)
-            total += table.take(cell, axis=0)
-        for leaf in range(self.tabulated, len(self.values), LEAVES_AT_ONCE):
-            for record in range(0, len(total), RECORDS_AT_ONCE):
+        """The contributions, in the shape of the batch."""
+        total = np.zeros(batch.shape)
+        for leaf in range(0, len(self.values), LEAVES_AT_ONCE):
+            for record in range(0, batch.shape[1], RECORDS_AT_ONCE):
                 part = slice(record, record + RECORDS_AT_ONCE)
-                total[part] += self._evaluate(slice(leaf, leaf + LEAVES_AT_ONCE), batch[:, part])
+                total[:, part] += self.from_leaves(slice(leaf, leaf + LEAVES_AT_ONCE), batch[:, part])
         return total
 
-    def _evaluate(self, run: slice, batch: np.ndarray) -> np.ndarray:
-        """The formula above, on arrays of path position by leaf by record."""
+    def from_leaves(self, run: slice, batch: np.ndarray) -> np.ndarray:
+        """What some leaves contribute, worked out on arrays of path position by leaf by record."""
         length, records = self.path_length[run].max(), batch.shape[1]
         features = self.path[run, :length].T
         low, high, share = self.spans[:, :length, run, None]
@@ -78,23 +59,58 @@ class Explainer:
         for point, weight in zip(*self.rules[(length - 1) // 2], strict=True):
             factors = share + (point + 1) / 2 * gap
             integral += math.prod(factors, start=weight / 2 * self.values[run, None]) / factors
-        slots = features[..., None] + self.feature_count * np.arange(records)
-        sums = np.bincount(slots.ravel(), (gap * integral).ravel(), records * self.feature_count)
-        return sums.reshape(records, self.feature_count)
-
-    @staticmethod
-    def _runs(leaves: Leaves, tested: np.ndarray) -> Iterator[tuple[slice, dict[int, np.ndarray]]]:
-        """The longest runs of leaves whose grid stays small, with the steps of each feature they test."""
-        after = np.nextafter(leaves.high, np.inf)
-        first, grid = 0, {}
-        for leaf in range(len(tested)):
-            own = {
-                feature: {-math.inf, leaves.low.item(leaf, feature), after.item(leaf, feature)} - {math.inf}
-                for feature in tested[leaf].nonzero()[0].tolist()
-            }
-            finer = grid | {feature: steps | grid.get(feature, steps) for feature, steps in own.items()}
-            if leaf > first and math.prod(map(len, finer.values())) > GRID_CELLS and finer != grid:
-                yield slice(first, leaf), {feature: np.array(sorted(steps)) for feature, steps in grid.items()}
-                first, finer = leaf, own
-            grid = finer
-        yield slice(first, len(tested)), {feature: np.array(sorted(steps)) for feature, steps in grid.items()}
+        slots = features[..., None] * records + np.arange(records)
+        return np.bincount(slots.ravel(), (gap * integral).ravel(), batch.size).reshape(batch.shape)
+
+
+class GridExplainer:
+    """Gives the same values as `Explainer`, far faster for many records.
+
+    The thresholds of neighbouring leaves cut the feature space into a small grid, and these leaves
+    contribute the same throughout a cell. So the formula is applied once per cell, and a record
+    costs one lookup per grid. Tables beyond `table_bytes` are not kept but made anew for each batch.
+    """
+
+    def __init__(self, leaves: Leaves, table_bytes: int = TABLE_BYTES):
+        self.formula = Explainer(leaves)
+        self.grids = []
+        for run, grid in _runs_with_small_grids(leaves):
+            table_bytes -= 8 * len(grid) * math.prod(map(len, grid.values()))
+            self.grids.append((run, grid, self._tabulate(run, grid) if table_bytes >= 0 else None))
+
+    def __call__(self, batch: np.ndarray) -> np.ndarray:
+        total = np.zeros(batch.shape)
+        for run, grid, kept in self.grids:
+            table = self._tabulate(run, grid) if kept is None else kept
+            cell = np.zeros(batch.shape[1], np.min_scalar_type(table.shape[1]))
+            for feature, steps in grid.items():
+                cell *= len(steps)
+                for step in steps[1:]:
+                    cell += batch[feature] >= step
+            cell = cell.astype(np.intp)
+            for feature, contributions in zip(grid, table, strict=True):
+                total[feature] += contributions.take(cell)
+        return total
+
+    def _tabulate(self, run: slice, grid: Grid) -> np.ndarray:
+        corners = np.zeros((self.formula.feature_count, *map(len, grid.values())))
+        for feature, steps in zip(grid, np.ix_(*grid.values()), strict=True):
+            corners[feature] = steps
+        return self.formula.from_leaves(run, corners.reshape(len(corners), -1))[list(grid)]
+
+
+def _runs_with_small_grids(leaves: Leaves) -> Iterator[tuple[slice, Grid]]:
+    """Extend a run leaf by leaf until the next one would refine its grid beyond `GRID_CELLS`."""
+    after = np.nextafter(leaves.high, np.inf)
+    first, grid = 0, {}
+    for leaf, tested in enumerate(leaves.tested):
+        own = {
+            feature: sorted({-math.inf, leaves.low.item(leaf, feature), after.item(leaf, feature)} - {math.inf})
+            for feature in tested.nonzero()[0].tolist()
+        }
+        finer = grid | {feature: sorted({*steps, *grid.get(feature, ())}) for feature, steps in own.items()}
+        if leaf > first and math.prod(map(len, finer.values())) > GRID_CELLS and finer != grid:
+            yield slice(first, leaf), grid
+            first, finer = leaf, own
+        grid = finer
+    yield slice(first, len(leaves.value)), grid

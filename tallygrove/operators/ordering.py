@@ -34,7 +34,8 @@ def number_rows(
 ) -> DataFrame:
     """Number each group's rows from `offset` + 1, without gaps, by an integer column and then `ties`.
 
-    `group_size` names an extra column for the number of rows in the group.
+    `group_size` names an extra column for the number of rows in the group. `df` is read twice, the
+    first time only for its keys, and must give the same rows both times.
     """
     placed, groups = _placed(df.selectExpr("*", "1 AS _rows"), order_by, by)
     counted = _in_blocks(placed, groups, ["_position", *ties], ["_rows"])

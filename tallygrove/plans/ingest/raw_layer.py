@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from itertools import groupby
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StringType, StructField
 
 from tallygrove.functions.coding import translate
 from tallygrove.functions.names import quoted
@@ -83,33 +84,34 @@ def load_csv(spark: SparkSession, table: str, csv_path: str, warehouse_dir: str)
 
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Exact counts, extremes and text lengths of every column, from one scan of each table.
+    """Exact counts, extremes and text lengths of every column, each of which is read once.
 
     Cells are counted per value first, so a distinct count needs no set of values in one task.
     """
-    columns = [(name, field) for name, table in tables.items() for field in table.schema]
-
-    def cells(table_name: str) -> DataFrame:
-        entries = [_cell(number, field) for number, (name, field) in enumerate(columns) if name == table_name]
-        stack = f"stack({len(entries)}, {', '.join(entries)}) AS (column_no, whole, real, text)"
-        return tables[table_name].selectExpr(stack)
-
-    counts = stack_sources(map(cells, tables)).groupBy("column_no", "whole", "real", "text").count()
-    counts = counts.selectExpr("*", "coalesce(real, whole) AS number", "isnotnull(number) OR isnotnull(text) AS filled")
-    figures = counts.groupBy("column_no").agg(
-        F.expr("sum(count) AS row_count"),
-        F.expr("sum(count) FILTER (WHERE filled) AS filled_count"),
-        F.expr("count_if(filled) AS distinct_count"),
-        F.expr("min(number) AS min_value"),
-        F.expr("max(number) AS max_value"),
-        F.expr("sum(count * length(text)) AS total_chars"),
-    )
-    listed = constant_table(
-        counts.sparkSession,
-        [(number, name, field.name, field.dataType.typeName()) for number, (name, field) in enumerate(columns)],
-        schema_of(column_no=INT, table_name=STRING, column_name=STRING, kind=STRING),
-    )
-    return listed.join(figures, "column_no", "left").selectExpr(
+    kinds = [(name, column, kind) for name, table in tables.items() for column, kind in table.dtypes]
+    columns = [_Listed(number, *entry) for number, entry in enumerate(kinds)]
+
+    def cells(table: str, alike: Iterable[_Listed]) -> DataFrame:
+        entries = [f"struct({column.number} AS column_no, {quoted(column.name)} AS value)" for column in alike]
+        return tables[table].selectExpr(f"inline(array({', '.join(entries)}))")
+
+    def figures(kind: str) -> DataFrame:
+        by_table = groupby((column for column in columns if column.kind == kind), key=lambda column: column.table)
+        counts = stack_sources(cells(*part) for part in by_table).groupBy("column_no", "value").count()
+        number, length = ("NULL", "length(value)") if kind == "string" else ("value", "NULL")
+        return counts.groupBy("column_no").agg(
+            F.expr("sum(count) AS row_count"),
+            F.expr("sum(nvl2(value, count, 0)) AS filled_count"),
+            F.expr("count(value) AS distinct_count"),
+            F.expr(f"min(DOUBLE({number})) AS min_value"),
+            F.expr(f"max(DOUBLE({number})) AS max_value"),
+            F.expr(f"sum(count * BIGINT({length})) AS total_chars"),
+        )
+
+    measured = stack_sources(map(figures, sorted({column.kind for column in columns})))
+    schema = schema_of(column_no=INT, table_name=STRING, column_name=STRING, kind=STRING)
+    listed = constant_table(measured.sparkSession, columns, schema)
+    return listed.join(measured, "column_no", "left").selectExpr(
         "table_name",
         "column_name",
         *(f"coalesce({count}, 0) AS {count}" for count in ("row_count", "filled_count", "distinct_count")),
@@ -119,11 +121,8 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _cell(number: int, field: StructField) -> str:
-    """A column's value in the slot for its kind. Integers have their own, as doubles would merge large ones."""
-    if isinstance(field.dataType, StringType):
-        slot = "STRING"
-    else:
-        slot = "BIGINT" if isinstance(field.dataType, IntegralType) else "DOUBLE"
-    slots = [f"{kind}({quoted(field.name) if kind == slot else 'NULL'})" for kind in ("BIGINT", "DOUBLE", "STRING")]
-    return ", ".join([str(number), *slots])
+class _Listed(NamedTuple):
+    number: int
+    table: str
+    name: str
+    kind: str

@@ -16,7 +16,17 @@ from tallygrove.operators.distributions import (
 )
 from tallygrove.operators.ranking import sample_n
 from tallygrove.operators.weighting import balanced_weight, class_sizes
-from tallygrove.plans.warehouse.respondents import FEATURES, KEY, LABEL, mart_features, unkeyed_mart
+from tallygrove.plans.warehouse.respondents import (
+    FEATURES,
+    KEY,
+    LABEL,
+    harmonise,
+    mart_features,
+    partnered,
+    read_surveys,
+    unkeyed_mart,
+    with_keys,
+)
 from tallygrove.sources.storage import materialize
 
 SAMPLE_ROWS = 500
@@ -59,8 +69,9 @@ def approx_feature_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's input: labelled rows with numeric features whose gaps hold the pooled medians."""
-    medians = learn_medians(labelled_rows(unkeyed_mart(spark, data_dir)), FEATURES)
-    return fill_gaps(labelled_rows(mart_features(spark, data_dir)), medians).drop("data_source")
+    respondents = harmonise(read_surveys(spark, data_dir))
+    medians = learn_medians(labelled_rows(partnered(respondents)), FEATURES)
+    return fill_gaps(labelled_rows(partnered(with_keys(respondents))), medians).drop("data_source")
 
 
 def explanation_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,8 +81,9 @@ def explanation_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balanced_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training row's weight, such that both classes count equally."""
-    weight = balanced_weight("label", class_sizes(unkeyed_mart(spark, data_dir), LABEL))
-    return labelled_rows(mart_features(spark, data_dir)).select(KEY, "label", weight.alias("weight"))
+    respondents = harmonise(read_surveys(spark, data_dir))
+    weight = balanced_weight("label", class_sizes(partnered(respondents), LABEL))
+    return labelled_rows(partnered(with_keys(respondents))).select(KEY, "label", weight.alias("weight"))
 
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ import pytest
 from tallygrove.model import bundle, forest, scoring
 from tallygrove.model.bundle import Model, load_model, save_model
 from tallygrove.model.features import impute_median, prepare_features
-from tallygrove.model.shapley import TABLE_BYTES, Explainer
+from tallygrove.model.shapley import Explainer, GridExplainer
 from tallygrove.model.validation import check_same_scores
 from tallygrove.plans import scoring as jobs
 from tallygrove.plans.scoring import sql
@@ -79,9 +79,9 @@ def test_deep_forests_against_walking_and_subset_enumeration(seed, monkeypatch):
 
     assert model.expected_value == pytest.approx(worth(trees, None, ()), abs=1e-14)
     assert forest.Scorer(model.leaves)(batch) == pytest.approx([worth(trees, r, range(7)) for r in records], abs=1e-14)
-    expected = np.array([shapley_by_subsets(trees, record) for record in records])
-    for table_bytes in (0, 200_000, TABLE_BYTES):
-        assert Explainer(model.leaves, table_bytes)(batch) == pytest.approx(expected, abs=1e-14)
+    expected = np.array([shapley_by_subsets(trees, record) for record in records]).T
+    for explainer in (Explainer(model.leaves), GridExplainer(model.leaves), GridExplainer(model.leaves, 50_000)):
+        assert explainer(batch) == pytest.approx(expected, abs=1e-14)
 
 
 def test_equal_records_get_identical_results_in_any_batch():
@@ -89,8 +89,8 @@ def test_equal_records_get_identical_results_in_any_batch():
     nodes = [node for no in range(20) for node in random_tree(rng, no, 6, range(5), [0.2, 0.5, 0.7])]
     leaves = model_of(nodes, dict.fromkeys("abcde", 0.0)).leaves
     batch = np.random.default_rng(4).random((5, 1500))
-    for apply in (forest.Scorer(leaves), Explainer(leaves), Explainer(leaves, 0)):
-        assert np.array_equal(apply(batch)[-1:], apply(batch[:, -1:]))
+    for apply in (forest.Scorer(leaves), Explainer(leaves), GridExplainer(leaves)):
+        assert np.array_equal(apply(batch)[..., -1:], apply(batch[:, -1:]))
 
 
 def test_worked_example(spark, worked_example):
