@@ -67,14 +67,17 @@ def band(
 
 
 def education_band(years: ColumnOrName, keep_null: bool = False) -> Column:
+    """Schooling by its years, each edge included in the band below it."""
     return band(years, EDUCATION_EDGES, EDUCATION_LABELS, include_edge=True, keep_null=keep_null)
 
 
 def age_band(age: ColumnOrName, keep_null: bool = False) -> Column:
+    """Five-year bands from 25 to 59; the first band has no lower bound."""
     return band(age, AGE_EDGES, AGE_LABELS, keep_null=keep_null)
 
 
 def risk_band(probability: ColumnOrName) -> Column:
+    """The band shown with a probability, from `low` to `high`."""
     return band(probability, RISK_EDGES, RISK_LABELS, keep_null=True)
 
 

@@ -56,6 +56,7 @@ def round_half_even(column: ColumnOrName, digits: int) -> Column:
 
 
 def clamp(column: ColumnOrName, low: float, high: float) -> Column:
+    """`least` and `greatest` skip nulls, so unguarded they would turn a gap into a bound."""
     return F.when(F.isnotnull(column), F.least(F.greatest(column, F.lit(low)), F.lit(high)))
 
 

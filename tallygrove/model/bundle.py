@@ -108,6 +108,7 @@ def _read_release(spark: SparkSession, release: str) -> Model:
 
 
 def _fetch(spark: SparkSession, release: str, name: str) -> pa.Table:
+    """A model table, refused if it is too large to send to every executor."""
     if not exists(spark, input_path(release, name)):
         raise FileNotFoundError(f"No model in {release}: {name} is missing. Train a model first")
     table = read_input(spark, release, name).coalesce(1).limit(MAX_ROWS[name] + 1).toArrow()

@@ -96,6 +96,7 @@ def ranked_rows(model: Model, ranked: DataFrame, row_id: str, rank: str = "contr
 
 
 def top_contributions(model: Model, df: DataFrame, row_id: str, k: int, rank: str = "contribution_rank") -> DataFrame:
+    """Each row's `k` strongest contributions, signed, as one row each."""
     return ranked_rows(model, with_strongest(model, df, k), row_id, rank)
 
 

@@ -61,12 +61,14 @@ def standings(counts: DataFrame, asked: DataFrame, by: Sequence[str]) -> DataFra
 
 
 def _ranked(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add to each value how many rows precede it in its group, and the group's count and sum."""
     amounts = ["nvl2(value, frequency, 0L) AS filled", "value * nullif(frequency, 0) AS mass"]
     weighted = counts.selectExpr("*", *amounts)
     return running_totals(weighted, F.expr(VALUE_POSITION), ["filled", "mass"], by, ties=["value"])
 
 
 def _summarise(ranked: DataFrame, by: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
+    """The value at a position of the sorted rows is the largest one that starts at or before it."""
     figures = [
         "sum(frequency) AS row_count",
         "sum(filled) AS filled_count",
@@ -100,6 +102,7 @@ def listing_all(counts: DataFrame, name: str, columns: Sequence[str]) -> DataFra
 
 
 def column_quartiles(df: DataFrame, columns: Sequence[str], name: str = "column") -> DataFrame:
+    """Each column's exact `p25`, `p50` and `p75`."""
     return describe_columns(df, columns, name).select(name, *QUARTILES)
 
 

@@ -111,6 +111,7 @@ def roc_points(df: DataFrame, score: str, label: str, steps: int) -> DataFrame:
 
 
 def _area(counts: DataFrame, by: Sequence[str], *extra: str) -> DataFrame:
+    """Each positive beats the negatives with lower scores and half of those with the same score."""
     position = F.floor(F.col("score") * SCORE_POSITIONS)
     ranked = running_totals(counts, position, ["negatives"], by, ["score"])
     figures = [

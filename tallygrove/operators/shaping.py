@@ -64,6 +64,7 @@ def has_valid_codes(domains: Mapping[str, Collection]) -> Column:
 
 
 def keep_valid_codes(df: DataFrame, domains: Mapping[str, Collection]) -> DataFrame:
+    """The rows whose codes are all allowed; null is not."""
     return df.where(has_valid_codes(domains))
 
 

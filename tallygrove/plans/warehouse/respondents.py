@@ -112,6 +112,7 @@ def _shared_columns() -> dict[str, dict[str, ColumnOrName]]:
 
 
 def read_surveys(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The four raw surveys by source name."""
     return {source: read_input(spark, data_dir, f"{source}_survey") for source in DECODERS}
 
 

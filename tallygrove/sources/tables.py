@@ -39,13 +39,16 @@ def check_input(spark: SparkSession, data_dir: str, name: str) -> None:
 
 
 def spread(scan: DataFrame, *unique_key: str) -> DataFrame:
-    """Give every core a share of a small scan that needs much work per row. Large scans are left alone.
+    """Share out a scan that needs much work per row but would leave most cores idle; leave others alone.
 
-    A small input may have one split per core and still lie in a single Parquet row group. Rows
-    are dealt out by their unique key if there is one, and otherwise in turn.
+    A small input may have one split per core and still lie in a single Parquet row group, so its
+    splits that hold rows are counted. Rows are dealt out by their unique key, or else in turn.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *unique_key) if scan.rdd.getNumPartitions() <= cores else scan
+    busy = scan.rdd.getNumPartitions()
+    if cores / 2 <= busy <= cores:
+        busy = scan.selectExpr("spark_partition_id()").distinct().count()
+    return scan.repartition(cores, *unique_key) if busy < cores / 2 else scan
 
 
 def constant_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
@@ -101,6 +104,7 @@ class Warehouse:
         return write_table(make(), path, stamp=self.run_id or "")
 
     def read_table(self, layer: str, name: str) -> DataFrame:
+        """Scan a published relation. A half-written table is refused."""
         if layer == VIEW_LAYER:
             return self.spark.table(name)
         path = self._path(layer, name)

@@ -104,5 +104,6 @@ def latest_per_user(scores: DataFrame) -> DataFrame:
 
 
 def whole_visits(parts: DataFrame) -> DataFrame:
+    """Merge single requests and stored visits into the longest visits they form."""
     figures = {"request_count": "sum", "min_probability": "min", "max_probability": "max"}
     return merge_visits(parts, "user_id", "visit_start", "visit_end", VISIT_GAP, figures)

@@ -152,6 +152,16 @@ def test_a_norms_table_replaces_the_defaults_it_covers(spark):
     assert {(1, "emotionality", 2, 3.0, 2.9, True), (1, "openness", 6, 3.5, 3.4, True)} < set(rows_of(profile))
 
 
+def test_each_request_is_accepted_or_rejected_once_also_on_a_rerun(spark, odd_dir, tmp_path):
+    for _ in range(2):
+        problems = jobs.validate_requests(spark, odd_dir, str(tmp_path))
+    accepted, rejected = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("accepted", "rejected"))
+    assert_same_rows(rejected.select("request_id"), problems.select("request_id").distinct())
+    every_id = {(row["request_id"],) for row in odd_tables()["score_requests"]}
+    assert_same_rows(accepted.select("request_id").union(rejected.select("request_id")), list(every_id))
+    assert accepted.count() >= 3
+
+
 def test_assessment_replaces_its_tables_and_goes_on_without_context(spark, odd_dir, tmp_path):
     output = str(tmp_path / "out")
     first = rows_of(jobs.assess_requests(spark, odd_dir, output))
