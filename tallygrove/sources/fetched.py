@@ -23,6 +23,7 @@ QUOTED_TEXT = r'(?:[^"]++|"")*+'
 CELL = rf'(?:"{QUOTED_TEXT}"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
 RECORD = rf"(?!\r?\n|\z){CELL}(?:,{CELL})*+"
 INTEGER_WITH_ZEROS = r"^[+-]?[0-9]+(?:\.0*)?\z"
+WRITTEN_FRACTION = r"\.0*[1-9][0-9]*\z"
 
 
 def read_feed(spark: SparkSession, data_dir: str, *feeds: str) -> DataFrame:
@@ -126,6 +127,7 @@ def _as_numbers(cells: Column, kind: DataType) -> Column:
         if not isinstance(kind, IntegralType):
             return number.cast(kind)
         exact = F.substring_index(cell, ".", 1).try_cast(kind)
-        return F.when(cell.rlike(INTEGER_WITH_ZEROS), exact).when(number % 1 == 0, number.try_cast(kind))
+        whole = (number % 1 == 0) & ~cell.rlike(WRITTEN_FRACTION)
+        return F.when(cell.rlike(INTEGER_WITH_ZEROS), exact).when(whole, number.try_cast(kind))
 
     return F.transform(cells, parse)

@@ -129,7 +129,7 @@ def test_records_are_judged_one_by_one(spark):
         (2, "empty.csv", b""),
         (3, "opaque.sav", b"n\n1\n"),
         (4, "latin.csv", b"n\n\xff\n"),
-        (5, "ids.csv", b"id,id\n9007199254740993.0,x\n9223372036854775808,x"),
+        (5, "ids.csv", b"id,id\n9007199254740993.0,x\n9223372036854775808,x\n9007199254740993.5,x"),
     ]
     records = read_records(frame(spark, FILES, files), StructType.fromDDL("n int, id long, note string"))
     good = [(1, 1, 1, None, 'a,"b"\r\nc'), (1, 2, 100, None, " d "), (1, 7, 7, None, None)]
@@ -146,6 +146,7 @@ def test_records_are_judged_one_by_one(spark):
             (3, None, "not_csv", None),
             (4, None, "not_utf8", None),
             (5, 2, "bad_value:id", "9223372036854775808,x"),
+            (5, 3, "bad_value:id", "9007199254740993.5,x"),
         ],
     )
 
