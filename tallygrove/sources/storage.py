@@ -31,6 +31,18 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A work folder that is made here and removed again when the block ends."""
+    folder = work_folder(spark, purpose)
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once and keep it in the shared folder, where it outlives any executor."""
     shared_folder(df.sparkSession)
@@ -58,6 +70,12 @@ def list_names(spark: SparkSession, folder: str, prefix: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.globStatus(pattern) or ())
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    file_system, location = _locate(spark, path)
+    if not file_system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"Could not rename {path} to {new_path}")
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file that appears whole or not at all."""
     file_system, location = _locate(spark, path)
