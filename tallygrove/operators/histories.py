@@ -2,20 +2,17 @@
 
 from __future__ import annotations
 
-import json
-import math
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallygrove.functions.times import microseconds, period_start
+from tallygrove.operators.ranges import range_cuts, range_key, with_range
 from tallygrove.sources.storage import materialize
 
 ROWS_PER_RANGE = 2_000_000
-MAX_RANGES = 2**15
-SAMPLES_PER_RANGE = 16
 
 
 def with_previous(df: DataFrame, user: str, order_by: Sequence[str], carry: Sequence[str], number: str) -> DataFrame:
@@ -26,8 +23,9 @@ def with_previous(df: DataFrame, user: str, order_by: Sequence[str], carry: Sequ
     ranges, so the counts and last rows handed across are at most two rows per range.
     """
     df = materialize(df)
-    cuts = _range_cuts(df, [user, *order_by])
-    ranged = _with_range(df, F.array(user, *order_by).cast("array<bigint>"), cuts)
+    key, rows = range_key(user, *order_by), df.count()
+    cuts = range_cuts(df, key, rows, max(rows / ROWS_PER_RANGE, 4 * df.sparkSession.sparkContext.defaultParallelism))
+    ranged = with_range(df, key, cuts)
     row = F.struct(*carry)
 
     at_a_cut = ranged.where(F.col(user).isin(sorted({cut[0] for cut in cuts})))
@@ -54,27 +52,6 @@ def with_previous(df: DataFrame, user: str, order_by: Sequence[str], carry: Sequ
     )
 
 
-def _range_cuts(df: DataFrame, keys: Sequence[str]) -> list[tuple[int, ...]]:
-    """2^k - 1 ascending key values that cut `df` evenly. They decide only where work is done."""
-    rows = df.count()
-    wanted = max(rows / ROWS_PER_RANGE, 4 * df.sparkSession.sparkContext.defaultParallelism)
-    ranges = min(2 ** math.ceil(math.log2(wanted)), MAX_RANGES)
-    fraction = min(1.0, SAMPLES_PER_RANGE * ranges / max(rows, 1))
-    sample = sorted(map(tuple, df.select(*keys).sample(fraction, seed=0).collect()))
-    return [sample[len(sample) * cut // ranges] for cut in range(1, ranges)] if sample else []
-
-
-def _with_range(df: DataFrame, key: Column, cuts: Sequence[tuple[int, ...]]) -> DataFrame:
-    """Add `_range`, the number of cuts at or below the key, by a binary search unrolled into projections."""
-    df = df.withColumns({"_key": key, "_range": F.lit(0)})
-    stride = len(cuts) + 1
-    while stride > 1:
-        middles = f"from_json('{json.dumps(cuts[stride // 2 - 1 :: stride])}', 'array<array<bigint>>')"
-        df = df.withColumn("_range", F.expr(f"2 * _range + CAST(_key >= {middles}[_range] AS INT)"))
-        stride //= 2
-    return df.drop("_key")
-
-
 def merge_visits(
     spans: DataFrame, user: str, start: str, end: str, gap: timedelta, figures: Mapping[str, str]
 ) -> DataFrame:

@@ -1,12 +1,9 @@
 """Row numbers and running totals over groups that may be too large for one task.
 
-A window over a whole group would sort it in a single task. Here the order is an integer position,
-and its leading bits cut the group into blocks. Each block is summed by its own window and then
-adds the total of all earlier blocks. Those totals are a running total too, over a far smaller
-table. That table is counted: it gets a plain window only if it is small, and blocks again if not.
-
-The rows are shuffled once. Nothing is sampled or collected, so the result does not depend on
-partitioning or on retried tasks.
+A window over a whole group would sort it in a single task. Here the order is cut into ranges of
+about equal size. Each range is summed by its own window and then adds the total of all earlier
+ranges. Those totals form one small table, with a row per group and range, however the positions
+are spaced. The rows are shuffled once, and the result does not depend on where the cuts fall.
 """
 
 from __future__ import annotations
@@ -15,11 +12,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tallygrove.functions.names import ColumnOrName, as_column, quoted
+from tallygrove.operators.ranges import range_cuts, range_key, with_range
 from tallygrove.sources.storage import materialize
 
-BLOCK_BITS = 14
 MAX_WINDOW_ROWS = 250_000
 
 
@@ -34,11 +32,10 @@ def number_rows(
 ) -> DataFrame:
     """Number each group's rows from `offset` + 1, without gaps, by an integer column and then `ties`.
 
-    `group_size` names an extra column for the number of rows in the group. `df` is read twice, the
-    first time only for its keys, and must give the same rows both times.
+    `group_size` names an extra column for the number of rows in the group. The keys of `df` are
+    read several times, so it must give the same rows each time.
     """
-    placed, groups = _placed(df.selectExpr("*", "1 AS _rows"), order_by, by)
-    counted = _in_blocks(placed, groups, ["_position", *ties], ["_rows"])
+    counted = _accumulate(df.selectExpr("*", "1 AS _rows"), order_by, ["_rows"], by, ties)
     sizes = [F.col("_rows_total").alias(group_size)] if group_size else []
     return counted.select(*map(as_column, df.columns), (F.expr("_rows_before + 1") + offset).alias(name), *sizes)
 
@@ -50,26 +47,33 @@ def running_totals(
 
     `counts` is computed only once. `position` is an integer that few rows of a group share.
     """
-    placed, groups = _placed(counts, position, by)
-    summed = _accumulate(placed, groups, ["_position", *ties], amounts, bits_left=64)
     added = [f"{amount}_{kind}" for amount in amounts for kind in ("before", "total")]
+    summed = _accumulate(materialize(counts), position, amounts, by, ties)
     return summed.selectExpr(*map(quoted, [*counts.columns, *added]))
 
 
-def _placed(df: DataFrame, position: ColumnOrName, by: Sequence[str]) -> tuple[DataFrame, Sequence[str]]:
-    """Add `_position`, with null first, and give group keys that are never null, so that joins keep every row."""
-    df = df.withColumn("_position", F.nvl(position, F.lit(-(2**63))))
-    if by and not any(df.schema[name].nullable for name in by):
-        return df, by
-    return df.withColumn("_group", F.struct(*by)), ["_group"]
-
-
 def _accumulate(
-    df: DataFrame, by: Sequence[str], order: Sequence[str], amounts: Sequence[str], bits_left: int
+    df: DataFrame, position: ColumnOrName, amounts: Sequence[str], by: Sequence[str], ties: Sequence[str]
 ) -> DataFrame:
-    df = materialize(df)
-    if bits_left > 0 and df.count() > MAX_WINDOW_ROWS:
-        return _in_blocks(df, by, order, amounts, bits_left)
+    df, order = df.withColumn("_position", as_column(position)), ["_position", *ties]
+    if not by or any(df.schema[name].nullable for name in by):
+        # Group keys are never null, so that the join below keeps every row.
+        df, by = df.withColumn("_group", F.struct(*by)), ["_group"]
+    whole_numbers = all(isinstance(df.schema[name].dataType, IntegralType) for name in ties)
+    key, rows = range_key(*order if whole_numbers else order[:1]), df.count()
+    cuts = range_cuts(df, key, rows, rows / max(MAX_WINDOW_ROWS, 1))
+    if not cuts:
+        return _in_one_window(df, by, order, amounts)
+
+    ranged, keys = with_range(df, key, cuts), ["_range", *by]
+    totals = ranged.groupBy(*keys).agg(*(F.sum(amount).alias(amount) for amount in amounts))
+    offsets = materialize(_in_one_window(totals, by, ["_range"], amounts).drop(*amounts))
+    within = (f"{_sum_over(amount, keys, order, '1 PRECEDING')} AS {amount}_within" for amount in amounts)
+    before = {f"{amount}_before": F.expr(f"{amount}_before + {amount}_within") for amount in amounts}
+    return ranged.selectExpr("*", *within).join(offsets, keys).withColumns(before)
+
+
+def _in_one_window(df: DataFrame, by: Sequence[str], order: Sequence[str], amounts: Sequence[str]) -> DataFrame:
     return df.selectExpr(
         "*",
         *(f"{_sum_over(amount, by, order, '1 PRECEDING')} AS {amount}_before" for amount in amounts),
@@ -77,27 +81,6 @@ def _accumulate(
     )
 
 
-def _in_blocks(
-    df: DataFrame, by: Sequence[str], order: Sequence[str], amounts: Sequence[str], bits_left: int = 64
-) -> DataFrame:
-    block = f"_block_{bits_left}"
-    keys = [block, *by]
-    blocked = df.selectExpr("*", f"shiftright({order[0]}, {BLOCK_BITS}) AS {block}")
-    totals = blocked.groupBy(*keys).agg(*(F.sum(amount).alias(amount) for amount in amounts))
-    offsets = _accumulate(totals, by, [block], amounts, bits_left - BLOCK_BITS).drop(*amounts)
-
-    within = (f"{_sum_over(amount, keys, order, '1 PRECEDING')} AS {amount}_within" for amount in amounts)
-    return (
-        blocked.selectExpr("*", *within)
-        .join(offsets, keys)
-        .selectExpr(
-            *map(quoted, df.columns),
-            *(f"{amount}_before + {amount}_within AS {amount}_before" for amount in amounts),
-            *(f"{amount}_total" for amount in amounts),
-        )
-    )
-
-
 def _sum_over(amount: str, by: Sequence[str], order: Sequence[str], up_to: str) -> str:
     window = f"PARTITION BY {', '.join(map(quoted, by))} ORDER BY {', '.join(map(quoted, order))}"
     return f"coalesce(sum({amount}) OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND {up_to}), 0)"
