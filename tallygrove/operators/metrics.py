@@ -8,14 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygrove.functions.names import ColumnOrName, as_column, quoted
-from tallygrove.functions.numeric import ratio_or_zero
+from tallygrove.functions.numeric import ratio_or_zero, round_half_even
 from tallygrove.operators.ordering import running_totals
-from tallygrove.sources.storage import materialize
 from tallygrove.sources.tables import constant_table
 
 DECISION_THRESHOLD = 0.5
 SCORE_POSITIONS = 2**30
-APPROXIMATE_BINS = 2**14
 
 
 def label_counts(df: DataFrame, label: str, by: Sequence[ColumnOrName] = ()) -> DataFrame:
@@ -75,23 +73,12 @@ def roc_auc(
     return _area(counts, by)
 
 
-def approximate_roc_auc(df: DataFrame, score: str, label: str, by: Sequence[str], tolerance: float) -> DataFrame:
-    """`roc_auc` within `tolerance`, from a histogram of bounded size.
+def approximate_roc_auc(df: DataFrame, score: str, label: str, by: Sequence[str], decimals: int = 9) -> DataFrame:
+    """`roc_auc` from one pass that counts the rows per group and rounded score.
 
-    Only pairs that share a bin but not a score can be misjudged. They are counted, and in the rare
-    case that they could move any group's area by more than the tolerance, the exact area is given.
+    The counts stop growing with the rows, and only pairs whose scores round alike can be misjudged.
     """
-    truth = F.col(label).cast("boolean")
-    bins = df.groupBy(*by, (F.floor(F.col(score) * APPROXIMATE_BINS) / APPROXIMATE_BINS).alias("_bin")).agg(
-        F.count_if(truth).alias("positives"),
-        F.count_if(~truth).alias("negatives"),
-        (F.min(score) < F.max(score)).alias("mixed"),
-    )
-    doubt = "try_divide(sum(if(mixed, 0.5D, 0D) * positives * negatives), 1D * sum(positives) * sum(negatives))"
-    areas = materialize(_area(bins.withColumnRenamed("_bin", "score"), by, f"{doubt} AS doubt"))
-    if areas.where(F.col("doubt") > tolerance).isEmpty():
-        return areas.drop("doubt")
-    return roc_auc(df, score, label, by)
+    return roc_auc(df, round_half_even(score, decimals), label, by)
 
 
 def roc_points(df: DataFrame, score: str, label: str, steps: int) -> DataFrame:
@@ -110,7 +97,7 @@ def roc_points(df: DataFrame, score: str, label: str, steps: int) -> DataFrame:
     )
 
 
-def _area(counts: DataFrame, by: Sequence[str], *extra: str) -> DataFrame:
+def _area(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     """Each positive beats the negatives with lower scores and half of those with the same score."""
     position = F.floor(F.col("score") * SCORE_POSITIONS)
     ranked = running_totals(counts, position, ["negatives"], by, ["score"])
@@ -118,7 +105,6 @@ def _area(counts: DataFrame, by: Sequence[str], *extra: str) -> DataFrame:
         "coalesce(sum(positives), 0) AS positives",
         "coalesce(sum(negatives), 0) AS negatives",
         "try_divide(sum(positives * (negatives_before + negatives / 2)), 1D * sum(positives) * sum(negatives)) AS auc",
-        *extra,
     ]
     return ranked.groupBy(*by).agg(*map(F.expr, figures))
 

@@ -17,7 +17,6 @@ from tallygrove.plans.warehouse.respondents import LABEL, unkeyed_mart
 # Probabilities that agree to this many decimals tie, so that summation order cannot split them.
 SCORE_DECIMALS = 9
 CURVE_STEPS = 1_000_000
-AUC_TOLERANCE = 0.005
 
 
 def _scored_respondents(spark: SparkSession, data_dir: str, model_dir: str | None) -> DataFrame:
@@ -31,10 +30,9 @@ def roc_auc_by_source(spark: SparkSession, data_dir: str, model_dir: str | None
 
 
 def approx_roc_auc(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """The area under the ROC curve per survey and gender, within 0.005, for routine monitoring."""
+    """The area under the ROC curve per survey and gender, from rounded scores, for routine monitoring."""
     scored = _scored_respondents(spark, data_dir, model_dir).fillna({"gender": "unknown"})
-    scored = scored.withColumn("probability", round_half_even("probability", SCORE_DECIMALS))
-    areas = approximate_roc_auc(scored, "probability", LABEL, ["data_source", "gender"], AUC_TOLERANCE)
+    areas = approximate_roc_auc(scored, "probability", LABEL, ["data_source", "gender"], SCORE_DECIMALS)
     return areas.withColumnRenamed("auc", "auc_estimate")
 
 

@@ -34,7 +34,7 @@ def test_filters_drop_null_and_nan(spark):
 
 
 @pytest.mark.parametrize(("partitions", "window_rows"), [(1, 1000), (7, 20), (3, 0)])
-def test_running_totals_in_one_window_and_in_nested_blocks(spark, partitions, window_rows, monkeypatch):
+def test_running_totals_in_one_window_and_in_ranges(spark, partitions, window_rows, monkeypatch):
     monkeypatch.setattr(ordering, "MAX_WINDOW_ROWS", window_rows)
     rng = random.Random(partitions)
     edges = [-(2**63) + 3, -(2**40), -(2**16), 0, 2**16, 2**40, 2**63 - 3]
@@ -54,6 +54,18 @@ def test_one_large_group_is_numbered_without_gaps(spark):
     assert rows_of(numbered.selectExpr("count(*)", "count_if(number = id + 1001)")) == [(300_000, 300_000)]
 
 
+@pytest.mark.parametrize("position", ["id", "(id - 50000) * 184000000000000", "0"])
+def test_numbering_needs_one_small_table_however_the_keys_are_spaced(spark, monkeypatch, position):
+    tables = []
+    monkeypatch.setattr(ordering, "MAX_WINDOW_ROWS", 10_000)
+    monkeypatch.setattr(ordering, "materialize", lambda df: tables.append(df.checkpoint()) or tables[-1])
+    numbered = number_rows(spark.range(100_000).selectExpr("id", f"{position} AS line"), "line", "number", ties=["id"])
+    assert numbered.where("number = id + 1").count() == 100_000
+    (offsets,) = tables
+    starts = sorted(row["_rows_before"] for row in offsets.collect())
+    assert len(starts) == 16 and np.diff([*starts, 100_000]).max() < 15_000
+
+
 @pytest.mark.parametrize("window_rows", [10_000, 500])
 def test_quantiles_are_exact_for_any_spread_of_values(spark, window_rows, monkeypatch):
     monkeypatch.setattr(ordering, "MAX_WINDOW_ROWS", window_rows)
@@ -135,9 +147,12 @@ def test_roc_area_equals_the_share_of_ordered_pairs(spark):
     assert_same_rows(areas.select("g", "auc"), expected)
 
 
-def test_approximate_roc_area_turns_exact_when_scores_crowd_into_one_bin(spark):
+def test_approximate_roc_area_scores_each_row_once_also_when_scores_crowd(spark):
+    calls = spark.sparkContext.accumulator(0)
+    scored = F.udf(lambda score: calls.add(1) or score, "double")
     df = frame(spark, "g int, s double, y boolean", [(1, 0.5 + n * 1e-8, n >= 5) for n in range(10)])
-    assert_same_rows(metrics.approximate_roc_auc(df, "s", "y", ["g"], 0.005), [(1, 5, 5, 1.0)])
+    assert_same_rows(metrics.approximate_roc_auc(df.withColumn("s", scored("s")), "s", "y", ["g"]), [(1, 5, 5, 1.0)])
+    assert calls.value == 10
 
 
 @pytest.mark.parametrize(("labels", "weights"), [([0, 0, 0, 1], [2 / 3, 2 / 3, 2 / 3, 2.0]), ([1, None], [1.0, None])])
