@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -12,12 +12,22 @@ from pyspark.sql import DataFrame, SparkSession
 from tallygrove.model.forest import Leaves, gini_importances, in_key_order
 from tallygrove.session import run_together
 from tallygrove.sources.schemas import SCHEMAS
-from tallygrove.sources.storage import exists, list_names
-from tallygrove.sources.tables import constant_table, input_path, read_input, stamp_table, table_stamp, write_table
+from tallygrove.sources.storage import exists
+from tallygrove.sources.tables import (
+    constant_table,
+    input_path,
+    next_release,
+    read_input,
+    releases,
+    stamp_table,
+    table_stamp,
+    write_table,
+)
 
 # A model goes to every executor. These limits bound its size, whatever data it was fitted on.
 MAX_ROWS = {"model_features": 100, "forest_nodes": 500_000}
-RELEASE_PREFIX = "release-"
+MODEL_TABLES = tuple(MAX_ROWS)
+CANDIDATE_TABLES = ("candidate_features", "candidate_nodes")
 
 
 @dataclass(frozen=True, eq=False)
@@ -74,9 +84,7 @@ def save_model(
     It is written as a new release, which counts only once it is whole and `check` has accepted it.
     Jobs that load meanwhile, or after a failed save, still get the earlier model.
     """
-    releases = _releases(spark, folder)
-    number = int(releases[0].rpartition(RELEASE_PREFIX)[2]) + 1 if releases else 1
-    release = f"{folder}/{RELEASE_PREFIX}{number:06d}"
+    release = next_release(spark, folder)
     tables = {"model_features": model.feature_table(spark), "forest_nodes": model.node_table(spark)}
     run_together(spark, lambda name: write_table(tables[name].coalesce(1), input_path(release, name)), tables)
     stored = _read_release(spark, release)
@@ -86,14 +94,14 @@ def save_model(
     return stored
 
 
-def load_model(spark: SparkSession, folder: str) -> Model:
+def load_model(spark: SparkSession, folder: str, tables: Sequence[str] = MODEL_TABLES) -> Model:
     """Load the newest whole release in `folder`, or the two model tables that lie directly in it."""
-    return _read_release(spark, _current_release(spark, folder))
+    return _read_release(spark, _current_release(spark, folder), tables)
 
 
 def load_fill_values(spark: SparkSession, folder: str) -> dict[str, float]:
     """Only the model's features, in order, with their fill values."""
-    return _fill_values(_fetch(spark, _current_release(spark, folder), "model_features"))
+    return _fill_values(_fetch(spark, _current_release(spark, folder), "model_features", MAX_ROWS["model_features"]))
 
 
 def saved_by(spark: SparkSession, folder: str, run_id: str | None) -> bool:
@@ -101,19 +109,20 @@ def saved_by(spark: SparkSession, folder: str, run_id: str | None) -> bool:
     return bool(run_id) and table_stamp(spark, _current_release(spark, folder)) == run_id
 
 
-def _read_release(spark: SparkSession, release: str) -> Model:
-    features, nodes = run_together(spark, lambda name: _fetch(spark, release, name), MAX_ROWS)
+def _read_release(spark: SparkSession, release: str, tables: Sequence[str] = MODEL_TABLES) -> Model:
+    limits = dict(zip(tables, MAX_ROWS.values(), strict=True))
+    features, nodes = run_together(spark, lambda name: _fetch(spark, release, name, limits[name]), tables)
     labels = {row["feature"]: row["display_label"] for row in features.to_pylist() if row["display_label"] is not None}
     return Model(_fill_values(features), nodes, labels)
 
 
-def _fetch(spark: SparkSession, release: str, name: str) -> pa.Table:
+def _fetch(spark: SparkSession, release: str, name: str, max_rows: int) -> pa.Table:
     """A model table, refused if it is too large to send to every executor."""
     if not exists(spark, input_path(release, name)):
         raise FileNotFoundError(f"No model in {release}: {name} is missing. Train a model first")
-    table = read_input(spark, release, name).coalesce(1).limit(MAX_ROWS[name] + 1).toArrow()
-    if not 0 < len(table) <= MAX_ROWS[name]:
-        raise ValueError(f"{name} in {release} must have between 1 and {MAX_ROWS[name]} rows")
+    table = read_input(spark, release, name).coalesce(1).limit(max_rows + 1).toArrow()
+    if not 0 < len(table) <= max_rows:
+        raise ValueError(f"{name} in {release} must have between 1 and {max_rows} rows")
     return table
 
 
@@ -124,10 +133,5 @@ def _fill_values(features: pa.Table) -> dict[str, float]:
     return {row["feature"]: row["fill_value"] for row in rows}
 
 
-def _releases(spark: SparkSession, folder: str) -> list[str]:
-    """Newest first, half-written ones included."""
-    return [f"{folder}/{name}" for name in reversed(list_names(spark, folder, RELEASE_PREFIX))]
-
-
 def _current_release(spark: SparkSession, folder: str) -> str:
-    return next((release for release in _releases(spark, folder) if table_stamp(spark, release) is not None), folder)
+    return next((release for release in releases(spark, folder) if table_stamp(spark, release) is not None), folder)

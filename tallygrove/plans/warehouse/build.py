@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from tallygrove.plans.warehouse import population, respondents, staging
 from tallygrove.session import run_together
 from tallygrove.sources.schemas import INT, LONG, RAW_TABLES, STRING, schema_of
 from tallygrove.sources.storage import work_folder
-from tallygrove.sources.tables import VIEW_LAYER, Warehouse, check_input, constant_table
+from tallygrove.sources.tables import VIEW_LAYER, DataDir, Release, Warehouse, check_input, constant_table
 
 # Each relation's layer, and how it is made from the raw tables or from the keyed respondents.
 FROM_RAW_TABLES = {
@@ -34,6 +34,7 @@ STAR = {
     "dim_relationship": ("dimensions", respondents.relationship_dimension),
 }
 FROM_RESPONDENTS = {**STAR, "mart_features": ("marts", respondents.feature_mart)}
+RELATIONS = FROM_RAW_TABLES | FROM_RESPONDENTS
 
 FACT_DIMENSIONS = {
     "dim_person": "person_key",
@@ -55,34 +56,38 @@ def build_warehouse(
 ) -> DataFrame:
     """Publish seven staging views, five dimensions, the fact and the mart, and describe each as published.
 
-    Earlier tables are replaced whole. A restart with the same `run_id` keeps those it had finished.
+    The tables replace earlier ones together, and only once their keys have been checked. A restart
+    with the same `run_id` keeps those it had finished.
     """
     run_together(spark, lambda name: check_input(spark, data_dir, name), RAW_TABLES)
-    warehouse = Warehouse(spark, output_dir or work_folder(spark, "warehouse"), run_id)
-    keyed = _publish_respondents(warehouse, data_dir)
+    with Warehouse(spark, output_dir or work_folder(spark, "warehouse"), run_id).release() as release:
+        relations = publish_layers(release, data_dir)
 
-    def publish(name: str) -> tuple[DataFrame, tuple]:
-        layer, make = (FROM_RAW_TABLES | FROM_RESPONDENTS)[name]
-        inputs = (keyed,) if name in FROM_RESPONDENTS else (spark, data_dir)
-        relation = warehouse.publish(lambda: make(*inputs), layer, name)
-        return relation, (name, layer, "view" if layer == VIEW_LAYER else "table", *_size(relation))
+    def describe(name: str) -> tuple:
+        layer, _ = RELATIONS[name]
+        return name, layer, "view" if layer == VIEW_LAYER else "table", *_size(relations[name])
 
-    names = [*FROM_RAW_TABLES, *FROM_RESPONDENTS]
-    relations, descriptions = zip(*run_together(spark, publish, names), strict=True)
-    check_keys(dict(zip(names, relations, strict=True)))
-    return constant_table(spark, descriptions, SUMMARY)
+    return constant_table(spark, run_together(spark, describe, RELATIONS), SUMMARY)
 
 
-def mart_from_star(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the fact and its three dimensions, and join the published tables into the mart."""
-    warehouse = Warehouse(spark, output_dir or work_folder(spark, "warehouse"))
-    keyed = _publish_respondents(warehouse, data_dir)
+def publish_layers(release: Release, data_dir: DataDir) -> dict[str, DataFrame]:
+    """Write every relation into a release and check the keys."""
+    relations = _publish(release, data_dir, list(RELATIONS))
+    check_keys(relations)
+    return relations
 
-    def publish(name: str) -> DataFrame:
-        layer, make = STAR[name]
-        return warehouse.publish(lambda: make(keyed), layer, name)
 
-    return respondents.join_mart(*run_together(spark, publish, STAR))
+def mart_from_star(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Join the published fact and its three dimensions into the mart, with any corrections made to them since.
+
+    Every fact row stays, with nulls for a dimension row that it lacks. A given warehouse is only
+    read; without one, the star is first published from the raw surveys.
+    """
+    warehouse = Warehouse(spark, warehouse_dir or work_folder(spark, "warehouse"))
+    if not warehouse_dir:
+        with warehouse.release() as release:
+            _publish(release, data_dir, list(STAR))
+    return respondents.join_mart(*(warehouse.read_table(layer, name) for name, (layer, _) in STAR.items()))
 
 
 def check_keys(tables: Mapping[str, DataFrame]) -> None:
@@ -102,11 +107,16 @@ def check_keys(tables: Mapping[str, DataFrame]) -> None:
         raise ValueError("Broken keys: " + "; ".join(f"{count} {kind} in {name}" for name, kind, count in faults))
 
 
-def _publish_respondents(warehouse: Warehouse, data_dir: str) -> DataFrame:
-    """Number the respondents once. The star schema and the mart then each read only their own columns."""
-    return warehouse.publish(
-        lambda: respondents.keyed_respondents(warehouse.spark, data_dir), "intermediate", "respondents"
-    )
+def _publish(release: Release, data_dir: DataDir, names: Sequence[str]) -> dict[str, DataFrame]:
+    """The respondents are numbered once. The star schema and the mart then each read only their own columns."""
+    spark = release.spark
+    keyed = release.publish(lambda: respondents.keyed_respondents(spark, data_dir), "intermediate", "respondents")
+
+    def publish(name: str) -> DataFrame:
+        layer, make = RELATIONS[name]
+        return release.publish(lambda: make(keyed) if name in FROM_RESPONDENTS else make(spark, data_dir), layer, name)
+
+    return dict(zip(names, run_together(spark, publish, names), strict=True))
 
 
 def _size(relation: DataFrame) -> tuple[int, int, int]:

@@ -10,7 +10,7 @@ from tallygrove.functions.text import decade_label
 from tallygrove.operators.distributions import describe_frequencies, frequencies, listing_all
 from tallygrove.operators.joins import lookup_join
 from tallygrove.operators.ordering import number_rows
-from tallygrove.operators.shaping import complete_cases, conform, select_cohort, stack_sources, unchanged
+from tallygrove.operators.shaping import complete_cases, conform, select_cohort, stack_sources, unchanged, without_nan
 from tallygrove.plans.warehouse.staging import stg_court, stg_vital
 from tallygrove.sources.schemas import DOUBLE, FACTORS, INT, LONG, STRING, schema_of
 from tallygrove.sources.tables import read_input
@@ -56,8 +56,17 @@ def context_dimension(court: DataFrame, vital: DataFrame, vital_offset: int = VI
 
 def context_rates(court: DataFrame) -> DataFrame:
     """Per `age_decade`, the unweighted mean share of divorce filings that cite infidelity."""
-    by_decade = infidelity_filings(court).where(F.col("age_group").rlike(DECADE_LABEL))
-    return by_decade.groupBy(F.expr("age_group AS age_decade")).agg(F.expr("avg(filing_rate) AS context_rate"))
+    return _mean_by_decade(infidelity_filings(court), "filing_rate")
+
+
+def published_context_rates(context: DataFrame) -> DataFrame:
+    """`context_rates` from the context dimension."""
+    return _mean_by_decade(without_nan(context).where("stat_type = 'judicial'"), "infidelity_filing_rate")
+
+
+def _mean_by_decade(filings: DataFrame, rate: str) -> DataFrame:
+    by_decade = filings.where(F.col("age_group").rlike(DECADE_LABEL))
+    return by_decade.groupBy(F.expr("age_group AS age_decade")).agg(F.avg(rate).alias("context_rate"))
 
 
 def attach_context(df: DataFrame, rates: DataFrame | None, age: str, row_id: str) -> DataFrame:

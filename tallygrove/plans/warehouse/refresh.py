@@ -52,7 +52,10 @@ class StoredMart:
         return feature_mart(self._scan(list(self._loads())))
 
     def merge(self, delivery: Mapping[str, DataFrame]) -> int:
-        """Add the respondents of raw surveys, given by source name, whose lines are new; return their number."""
+        """Add the respondents of raw surveys, given by source name, whose lines are new; return their number.
+
+        A known line that arrives with other answers is another respondent under a used number, and is refused.
+        """
         loads = self._loads()
         arrived = harmonise(delivery)
         lines = _lines_by_source(arrived)
@@ -68,6 +71,7 @@ class StoredMart:
                 for source, (_, first, last) in lines.items()
             )
             known = self._scan(repeated).where(reduce(or_, in_range))
+            _refuse_reused_lines(arrived, known)
             arrived = arrived.join(known, ["data_source", "line_no"], "left_anti")
             lines = _lines_by_source(arrived)
 
@@ -103,6 +107,13 @@ def merge_delivery(spark: SparkSession, data_dir: str, mart_dir: str) -> DataFra
     return mart.read()
 
 
+def _refuse_reused_lines(arrived: DataFrame, known: DataFrame) -> None:
+    line, answers = ["data_source", "line_no"], F.xxhash64(F.to_json(F.struct(*RESPONDENT.names)))
+    both = arrived.select(*line, answers.alias("new")).join(known.select(*line, answers.alias("old")), line)
+    if clash := both.where("new != old").first():
+        raise ValueError(f"Line {clash.line_no} of {clash.data_source} is already in the mart with other answers")
+
+
 def _lines_by_source(respondents: DataFrame) -> dict[str, Lines]:
     spans = respondents.groupBy("data_source").agg(F.count("*"), F.min("line_no"), F.max("line_no"))
     return {source: Lines(*span) for source, *span in spans.collect()}

@@ -129,7 +129,31 @@ SCHEMAS = {
         weight_neg=DOUBLE,
         weight_pos=DOUBLE,
     ),
+    "star_fact": schema_of(
+        **dict.fromkeys(["infidelity_key", "person_key", "personality_key", "relationship_key"], LONG),
+        had_affair=BOOLEAN,
+        affair_intensity=DOUBLE,
+        dishonesty_score=DOUBLE,
+        infidelity_type=STRING,
+        data_source=STRING,
+    ),
+    "star_dimensions": schema_of(
+        dimension_key=LONG,
+        person=schema_of(
+            **dict.fromkeys(["gender", "age_group", "education_level", "data_source"], STRING),
+            **dict.fromkeys(["age", "education_years", "religiousness", "occupation"], DOUBLE),
+        ),
+        personality=schema_of(**dict.fromkeys(TRAITS, DOUBLE), data_source=STRING),
+        relationship=schema_of(
+            **dict.fromkeys(["years_in_relationship", "num_children"], DOUBLE),
+            **dict.fromkeys(["satisfaction_rating", "love_rating", "desire_rating"], DOUBLE),
+            has_children=BOOLEAN,
+            attachment_style=STRING,
+            data_source=STRING,
+        ),
+    ),
 }
+SCHEMAS |= {"candidate_features": SCHEMAS["model_features"], "candidate_nodes": SCHEMAS["forest_nodes"]}
 
 RAW_TABLES = (
     "marriage_survey",

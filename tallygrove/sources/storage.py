@@ -64,12 +64,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def list_names(spark: SparkSession, folder: str, prefix: str) -> list[str]:
-    """The sorted names in a folder that start with `prefix`; none if the folder is absent."""
-    file_system, pattern = _locate(spark, f"{folder}/{prefix}*")
+def list_names(spark: SparkSession, folder: str, prefix: str, suffix: str = "") -> list[str]:
+    """The sorted names in a folder that have this prefix and suffix; none if the folder is absent."""
+    file_system, pattern = _locate(spark, f"{folder}/{prefix}*{suffix}")
     return sorted(status.getPath().getName() for status in file_system.globStatus(pattern) or ())
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     file_system, location = _locate(spark, path)
     if not file_system.rename(location, _locate(spark, new_path)[1]):

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -12,16 +13,20 @@ from pyspark.sql.types import StructType
 
 from tallygrove.session import run_together
 from tallygrove.sources.schemas import SCHEMAS
-from tallygrove.sources.storage import read_note, write_note
+from tallygrove.sources.storage import exists, list_names, read_note, write_note
 
 VIEW_LAYER = "staging"
+RELEASE_PREFIX = "release-"
 
+# The folder of all input tables, or the folder of each by its name.
+DataDir = str | Mapping[str, str]
 
-def input_path(data_dir: str, name: str) -> str:
-    return f"{data_dir}/{name}.parquet"
 
+def input_path(data_dir: DataDir, name: str) -> str:
+    return f"{data_dir[name] if isinstance(data_dir, Mapping) else data_dir}/{name}.parquet"
 
-def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+
+def read_input(spark: SparkSession, data_dir: DataDir, name: str) -> DataFrame:
     """Scan an input table with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(input_path(data_dir, name))
 
@@ -85,32 +90,79 @@ def table_stamp(spark: SparkSession, path: str) -> str | None:
     return read_note(spark, f"{path}/_STAMP")
 
 
+def releases(spark: SparkSession, folder: str) -> list[str]:
+    """The release folders in `folder`, newest first, unfinished ones included."""
+    return [f"{folder}/{name}" for name in reversed(list_names(spark, folder, RELEASE_PREFIX))]
+
+
+def next_release(spark: SparkSession, folder: str) -> str:
+    numbers = [int(release.rpartition(RELEASE_PREFIX)[2]) for release in releases(spark, folder)]
+    return f"{folder}/{RELEASE_PREFIX}{max(numbers, default=0) + 1:06d}"
+
+
 @dataclass(frozen=True)
-class Warehouse:
-    """Layers of relations under one folder. Staging is published as views, all else as tables."""
+class Release:
+    """The tables that one run writes. Readers of the warehouse see none of them until it is stamped."""
 
     spark: SparkSession
     folder: str
-    run_id: str | None = None
 
     def publish(self, make: Callable[[], DataFrame], layer: str, name: str) -> DataFrame:
-        """Replace a relation and return it as published. A table that this run already wrote is kept."""
+        """Write a relation and return it as written. A table that this run already finished is kept."""
         if layer == VIEW_LAYER:
             make().createOrReplaceTempView(name)
             return self.spark.table(name)
-        path = self._path(layer, name)
-        if self.run_id and table_stamp(self.spark, path) == self.run_id:
-            return self.read_table(layer, name)
-        return write_table(make(), path, stamp=self.run_id or "")
+        path = input_path(f"{self.folder}/{layer}", name)
+        if table_stamp(self.spark, path) is not None:
+            return self.spark.read.parquet(path)
+        return write_table(make(), path, stamp="")
+
+
+@dataclass(frozen=True)
+class Warehouse:
+    """Layers of relations under one folder. Staging is published as views, all else as tables.
+
+    Tables lie in numbered releases, as `<release>/<layer>/<name>.parquet`. The current form of a
+    table is that in the newest stamped release which has it, so nothing is overwritten in place.
+    """
+
+    spark: SparkSession
+    folder: str
+    run_id: str | None = None
+
+    @contextmanager
+    def release(self) -> Iterator[Release]:
+        """What is published in the block becomes current at once when it ends, and not at all if it fails.
+
+        A restart with the same `run_id` goes on in the release that it began.
+        """
+        begun = releases(self.spark, self.folder)[:1]
+        if self.run_id and begun and read_note(self.spark, f"{begun[0]}/_RUN") == self.run_id:
+            folder = begun[0]
+        else:
+            folder = next_release(self.spark, self.folder)
+            write_note(self.spark, f"{folder}/_RUN", self.run_id or "")
+        yield Release(self.spark, folder)
+        if table_stamp(self.spark, folder) is None:
+            stamp_table(self.spark, folder, self.run_id or "")
+
+    def publish(self, make: Callable[[], DataFrame], layer: str, name: str) -> DataFrame:
+        """Replace one relation and return it as published."""
+        with self.release() as release:
+            return release.publish(make, layer, name)
+
+    def table_path(self, layer: str, name: str) -> str | None:
+        """Where a table's current form lies, or None if it was never published."""
+        for release in releases(self.spark, self.folder):
+            path = input_path(f"{release}/{layer}", name)
+            if exists(self.spark, path) and table_stamp(self.spark, release) is not None:
+                return path
+        return None
 
     def read_table(self, layer: str, name: str) -> DataFrame:
-        """Scan a published relation. A half-written table is refused."""
+        """Scan a published relation."""
         if layer == VIEW_LAYER:
             return self.spark.table(name)
-        path = self._path(layer, name)
-        if table_stamp(self.spark, path) is None:
-            raise FileNotFoundError(f"No complete table at {path}: build the warehouse first")
-        return self.spark.read.parquet(path)
-
-    def _path(self, layer: str, name: str) -> str:
-        return input_path(f"{self.folder}/{layer}", name)
+        if path := self.table_path(layer, name):
+            return self.spark.read.parquet(path)
+        raise FileNotFoundError(f"No complete table {layer}/{name} in {self.folder}: build the warehouse first")

@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from tallygrove.session import start_session
+from tallygrove.session import start_session, unless_set
 from tests.odd_tables import odd_tables
 from tests.support import write_inputs
 
@@ -25,14 +25,26 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def no_automatic_broadcasts(spark):
+    with unless_set(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
+def sample_tables(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{scale}"
+
+
 @pytest.fixture(scope="session")
 def small_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -166,7 +166,36 @@ def stored_model(rng):
     return {"model_features": features, "forest_nodes": [node for tree in trees for node in tree]}
 
 
+def candidate_model(rng):
+    """Another forest, with its own feature order and fill values."""
+    features, nodes = stored_model(rng).values()
+    features = [row | {"feature_no": no, "fill_value": 4 - no / 8} for no, row in enumerate(features)]
+    return {"candidate_features": features, "candidate_nodes": nodes}
+
+
+def edited_star(rng, count=90):
+    """Facts with null, dangling and much-shared keys, and dimension rows that are absent, empty or contradictory."""
+    texts = {"age_group": ["18-24", "25-29", "60+", " 60+"], "education_level": ["college", "graduate", "College"]}
+
+    def draw(schema):
+        choices = {"double": [*AGES, *SCORES, 0.5, 12, 16, math.nan], "boolean": [True, False], "string": NOTES}
+        fields = [field for field in schema if not field.name.endswith("_key")]
+        return {f.name: rng.choice([None, *texts.get(f.name, choices[f.dataType.typeName()])]) for f in fields}
+
+    keys, dimensions = range(2**33, 2**33 + count), SCHEMAS["star_dimensions"].fields[1:]
+    facts = [
+        {"infidelity_key": key, **draw(SCHEMAS["star_fact"])}
+        | {f"{field.name}_key": rng.choice([key, key, key, keys[0], keys[1], -key, None]) for field in dimensions}
+        for key in keys
+    ]
+    rows = [
+        {"dimension_key": key, **{f.name: rng.choice([None, {}, *[draw(f.dataType)] * 6]) for f in dimensions}}
+        for key in keys
+    ]
+    return {"star_fact": facts, "star_dimensions": rows}
+
+
 def odd_tables(seed=1):
     rng = random.Random(seed)
     tables = {table: delivery(rng, table) for table in CHOICES if table != "score_requests"}
-    return {**tables, "score_requests": requests(rng), **stored_model(rng)}
+    return {**tables, "score_requests": requests(rng), **stored_model(rng), **candidate_model(rng), **edited_star(rng)}

@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallygrove.sources.schemas import SCHEMAS
+from tallygrove.sources.storage import materialize
 from tallygrove.sources.tables import constant_table
 
 
@@ -38,8 +39,8 @@ def read_rows(folder, name):
 def run_sql(folder, sql):
     with duckdb.connect() as connection:
         for path in Path(folder).glob("*.parquet"):
-            if path.stem in SCHEMAS:
-                connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         return connection.sql(sql).to_arrow_table()
 
 
@@ -84,6 +85,17 @@ def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def snapshot(folder):
+    """Every file under a folder with its content."""
+    return {path: path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def edit_table(warehouse, layer, name, change):
+    """Rewrite a published table in place, as someone correcting it by hand would."""
+    edited = materialize(change(warehouse.read_table(layer, name)))
+    edited.write.mode("overwrite").parquet(warehouse.table_path(layer, name))
+
+
 def pairwise_auc(scores, labels):
     """The ROC area by its definition, from every pair."""
     scores, labels = np.asarray(scores), np.asarray(labels, dtype=bool)

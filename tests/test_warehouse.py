@@ -1,17 +1,27 @@
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tallygrove.cli import main
 from tallygrove.plans import analysis, warehouse
-from tallygrove.plans.warehouse import population, sql, staging
+from tallygrove.plans.warehouse import build, population, respondents, sql, staging
 from tallygrove.plans.warehouse.build import PRIMARY_KEYS, check_keys
 from tallygrove.plans.warehouse.refresh import StoredMart, merge_delivery
 from tallygrove.plans.warehouse.respondents import read_surveys
 from tallygrove.sources import tables
 from tallygrove.sources.tables import Warehouse
 from tests.odd_tables import odd_tables
-from tests.support import assert_matches_sql, frame, plan_of, rows_of, write_inputs
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    edit_table,
+    frame,
+    plan_of,
+    rows_of,
+    snapshot,
+    write_inputs,
+)
 
 
 def stop(*_):
@@ -22,6 +32,28 @@ def test_joined_star_equals_the_mart(spark, odd_dir):
     assert_matches_sql(warehouse.mart_from_star(spark, odd_dir), odd_dir, sql.MART_FEATURES)
 
 
+def test_the_joined_mart_shows_corrections_and_a_failed_rebuild_leaves_them(spark, odd_dir, tmp_path, monkeypatch):
+    published = Warehouse(spark, str(tmp_path))
+    warehouse.build_warehouse(spark, odd_dir, published.folder)
+    corrected = F.expr("if(person_key = 'marriage_1', 123, age)")
+    edit_table(published, "dimensions", "dim_person", lambda rows: rows.withColumn("age", corrected))
+    edit_table(published, "dimensions", "dim_relationship", lambda rows: rows.where("relationship_key != 'couples_2'"))
+    stored = snapshot(tmp_path)
+
+    expected = {row.infidelity_key: row.asDict() for row in published.read_table("marts", "mart_features").collect()}
+    expected["marriage_1"]["age"] = 123.0
+    expected["couples_2"] |= dict.fromkeys(respondents.RELATIONSHIP)
+    expected = [row.values() for row in expected.values()]
+    assert_same_rows(warehouse.mart_from_star(spark, "unused", published.folder), expected)
+    assert snapshot(tmp_path) == stored
+
+    without_people = ("dimensions", lambda keyed: respondents.person_dimension(keyed).limit(0))
+    monkeypatch.setitem(build.RELATIONS, "dim_person", without_people)
+    with pytest.raises(ValueError, match="missing in dim_person"):
+        warehouse.build_warehouse(spark, odd_dir, published.folder)
+    assert_same_rows(warehouse.mart_from_star(spark, "unused", published.folder), expected)
+
+
 def test_staged_statistics(spark, odd_dir):
     assert_matches_sql(staging.stg_court(spark, odd_dir), odd_dir, sql.STG_COURT)
     assert_matches_sql(staging.stg_vital(spark, odd_dir), odd_dir, sql.STG_VITAL)
@@ -49,8 +81,9 @@ def test_a_restart_keeps_finished_tables_and_redoes_half_written_ones(spark, tmp
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(tables, "stamp_table", stop)
         tuesday.publish(lambda: spark.range(5), "facts", "t")
+    assert tuesday.read_table("facts", "t").count() == 3
     with pytest.raises(FileNotFoundError, match="No complete table"):
-        tuesday.read_table("facts", "t")
+        tuesday.read_table("facts", "never_published")
     assert tuesday.publish(lambda: spark.range(5), "facts", "t").count() == 5
 
     tuesday.publish(lambda: spark.range(2), "staging", "some_view")
@@ -94,6 +127,9 @@ def test_a_line_that_comes_late_is_added_without_changing_keys(spark, tmp_path):
         folder = write_inputs(tmp_path / str(lines[0]), {"marriage_survey": [{"line_no": n, "age": n} for n in lines]})
         mart = merge_delivery(spark, folder, str(tmp_path / "mart"))
     assert dict(rows_of(mart.select("infidelity_key", "age"))) == {"marriage_1": 10, "marriage_2": 30, "marriage_3": 20}
+    reused = write_inputs(tmp_path / "reused", {"marriage_survey": [{"line_no": 20, "age": 55}]})
+    with pytest.raises(ValueError, match="Line 20 of marriage is already in the mart with other answers"):
+        merge_delivery(spark, reused, str(tmp_path / "mart"))
 
 
 def test_a_job_runs_from_the_command_line(spark, odd_dir, tmp_path, capsys):
