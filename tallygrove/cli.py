@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from tallygrove.plans import analysis, evaluation, ingest, scoring, synthetic, training, warehouse
-from tallygrove.plans.ingest.raw_layer import load_csv
+from tallygrove.plans.ingest.deliveries import load_delivery
 from tallygrove.plans.warehouse.refresh import merge_delivery
 from tallygrove.session import start_session
 from tallygrove.streaming.catalog import run_stream
@@ -18,35 +18,35 @@ from tallygrove.streaming.catalog import run_stream
 PACKAGES = (ingest, warehouse, training, scoring, evaluation, analysis, synthetic)
 JOBS: list[Callable[..., DataFrame]] = [
     *(getattr(package, name) for package in PACKAGES for name in package.__all__),
-    load_csv,
+    load_delivery,
     merge_delivery,
     run_stream,
 ]
-OPTION_KINDS = {"str": {}, "str | None": {}, "int": {"type": int}, "bool": {"action": "store_true"}}
+OPTION_KINDS = {"str": {}, "int": {"type": int}, "bool": {"action": "store_true"}}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Sequence[Callable[..., DataFrame]]) -> argparse.ArgumentParser:
     """One command per job, with an option for each of its plain parameters."""
     parser = argparse.ArgumentParser(prog="tallygrove", description=__doc__)
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for job in JOBS:
+    for job in jobs:
         about = inspect.getdoc(job)
         command = commands.add_parser(job.__name__, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.set_defaults(job=job)
         command.add_argument("--result-dir", help="a new folder for the result; without one it is shown")
         for name, parameter in inspect.signature(job).parameters.items():
-            if parameter.annotation in OPTION_KINDS:
+            if (kind := parameter.annotation.removesuffix(" | None")) in OPTION_KINDS:
                 command.add_argument(
                     "--" + name.replace("_", "-"),
                     required=parameter.default is parameter.empty,
                     default=argparse.SUPPRESS,
-                    **OPTION_KINDS[parameter.annotation],
+                    **OPTION_KINDS[kind],
                 )
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, jobs: Sequence[Callable[..., DataFrame]] = JOBS) -> None:
+    options = vars(build_parser(jobs).parse_args(argv))
     job, result_dir = options.pop("job"), options.pop("result_dir")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tallygrove").setLevel(logging.INFO)

@@ -9,80 +9,26 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallygrove.functions.coding import translate
 from tallygrove.functions.names import quoted
 from tallygrove.operators.shaping import stack_sources, without_nan
 from tallygrove.session import run_together
-from tallygrove.sources.csv_files import read_csv, read_header, write_csv
-from tallygrove.sources.schemas import INT, RAW_TABLES, SCHEMAS, STRING, schema_of
+from tallygrove.sources.csv_files import write_csv
+from tallygrove.sources.schemas import INT, RAW_TABLES, STRING, schema_of
 from tallygrove.sources.storage import work_folder
-from tallygrove.sources.tables import Warehouse, constant_table, read_input
-
-# The other name under which a column may be delivered.
-DELIVERED_AS = {
-    "line_no": "row_id",
-    "survey_year": "year",
-    "stat_year": "year",
-    "group_name": "group",
-    "stat_source": "source",
-}
-# English names of the Japanese motives and marriage durations in the published statistics.
-MOTIVES = {
-    "不貞行為": "infidelity",
-    "性格が合わない": "personality_mismatch",
-    "暴力を振るう": "domestic_violence",
-    "異常性格": "abnormal_personality",
-    "浪費する": "extravagance",
-    "家庭を捨てて省みない": "family_abandonment",
-    "精神的に虐待する": "psychological_abuse",
-}
-DURATIONS = {
-    "0-4年": "0-4_years",
-    "5-9年": "5-9_years",
-    "10-14年": "10-14_years",
-    "15-19年": "15-19_years",
-    "20-24年": "20-24_years",
-    "25-29年": "25-29_years",
-    "30年以上": "30+_years",
-}
+from tallygrove.sources.tables import constant_table, input_path, read_input, write_table
 
 
 def load_raw_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the raw tables as CSV, load the files as the raw layer, and profile every loaded column."""
     output_dir = output_dir or work_folder(spark, "raw")
-    warehouse = Warehouse(spark, output_dir)
 
     def reload(name: str) -> DataFrame:
         files = write_csv(without_nan(read_input(spark, data_dir, name)), f"{output_dir}/csv/{name}")
-        return warehouse.publish(lambda: files, "raw", name)
+        return write_table(files, input_path(f"{output_dir}/raw", name))
 
     return profile_columns(dict(zip(RAW_TABLES, run_together(spark, reload, RAW_TABLES), strict=True)))
 
 
-def load_csv(spark: SparkSession, table: str, csv_path: str, warehouse_dir: str) -> DataFrame:
-    """Replace one raw table by delivered CSV files; a missing column or a malformed record stops the load.
-
-    Columns are found by name, also by the name their publisher uses. Files without line numbers
-    get them at the scan, and statistics without English labels are translated.
-    """
-    declared, header = SCHEMAS[table], read_header(spark, csv_path)
-    renames = {DELIVERED_AS[name]: name for name in declared.names if name in DELIVERED_AS and name not in header}
-    kinds = {field.name: field.dataType for field in declared}
-    as_delivered = schema_of(**{name: kinds.get(renames.get(name, name), STRING) for name in header})
-    rows = without_nan(read_csv(spark, csv_path, as_delivered)).withColumnsRenamed(renames)
-
-    derived = {
-        "line_no": F.monotonically_increasing_id(),
-        "motive_en": translate("motive", MOTIVES),
-        "group_en": translate("group_name", DURATIONS),
-    }
-    absent = [name for name in declared.names if name not in rows.columns]
-    if missing := [name for name in absent if name not in derived]:
-        raise ValueError(f"The files for {table} have no column {', '.join(missing)}")
-    complete = rows.withColumns({name: derived[name] for name in absent}).select(declared.names)
-    return Warehouse(spark, warehouse_dir).publish(lambda: complete, "raw", table)
-
-
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Exact counts, extremes and text lengths of every column, each of which is read once.
 
