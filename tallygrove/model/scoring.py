@@ -5,12 +5,11 @@ The model is broadcast once, and only the feature columns travel to Python, in A
 
 from __future__ import annotations
 
-import pickle
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,20 +20,67 @@ from tallygrove.model.bundle import Model
 from tallygrove.model.features import fill_gaps
 from tallygrove.model.forest import Scorer
 from tallygrove.model.shapley import Explainer, GridExplainer
+from tallygrove.session import share
 from tallygrove.sources.schemas import DOUBLE, STRING, schema_of
 from tallygrove.sources.tables import constant_table
 
+# An explaining task holds this many records at once, and makes the lookup tables once for all of them.
+RECORDS_PER_PASS = 2**20
 
-def probability_function(spark: SparkSession, model: Model) -> Callable[..., Column]:
-    """A column function from the model's features, in order and without gaps, to the class-1 probability."""
-    scorer = Scorer(model.leaves)
-    return _batch_function(spark, lambda batch: pa.array(scorer(batch)), "double")
+Batches = Iterator[Sequence[pa.Array]]
+
+
+class Variant(NamedTuple):
+    """A model, and the features that are set to a fixed value before it is applied."""
+
+    model: Model
+    fixed: Mapping[str, float] = {}
 
 
 def score(model: Model, df: DataFrame) -> DataFrame:
     """Fill the features' gaps with the model's values and add `probability`."""
-    probability = probability_function(df.sparkSession, model)
-    return fill_gaps(df, model.fill_values).withColumn("probability", probability(*map(as_column, model.features)))
+    scorer = Scorer(model.leaves)
+
+    def apply(batches: Batches) -> Iterator[pa.Array]:
+        return (pa.array(scorer(_matrix(columns))) for columns in batches)
+
+    probability = _model_column(df.sparkSession, apply, "double", model.features)
+    return fill_gaps(df, model.fill_values).withColumn("probability", probability)
+
+
+def score_first_copies(model: Model, df: DataFrame, row_id: str) -> DataFrame:
+    """`score`, but of the rows of one Arrow batch that share `row_id` only the first is scored and kept."""
+    scorer = Scorer(model.leaves)
+
+    def apply(batches: Batches) -> Iterator[pa.Array]:
+        for ids, *columns in batches:
+            firsts, probabilities = np.unique(ids, return_index=True)[1], np.full(len(ids), np.nan)
+            probabilities[firsts] = scorer(_matrix(columns)[:, firsts])
+            yield pa.array(probabilities)
+
+    probability = _model_column(df.sparkSession, apply, "double", [row_id, *model.features])
+    return fill_gaps(df, model.fill_values).withColumn("probability", probability).where("NOT isnan(probability)")
+
+
+def variant_probabilities(spark: SparkSession, variants: Sequence[Variant]) -> Column:
+    """An array with each variant's probability, from one pass through Python.
+
+    It reads the double columns named by the models' features, and each model fills their gaps itself.
+    """
+    features = list(dict.fromkeys(feature for model, _ in variants for feature in model.features))
+    scorers = {model: Scorer(model.leaves) for model in {model for model, _ in variants}}
+    steps = [(scorers[model], model.fill_values, dict(fixed)) for model, fixed in variants]
+
+    def apply(batches: Batches) -> Iterator[pa.Array]:
+        for columns in batches:
+            given, results = dict(zip(features, _matrix(columns), strict=True)), []
+            for scorer, fill_values, fixed in steps:
+                values = given | {name: np.full(len(columns[0]), value) for name, value in fixed.items()}
+                filled = [np.where(np.isnan(values[name]), fill, values[name]) for name, fill in fill_values.items()]
+                results.append(scorer(np.array(filled)))
+            yield _lists(np.column_stack(results).ravel(), len(steps))
+
+    return _model_column(spark, apply, "array<double>", features)
 
 
 def explain(model: Model, df: DataFrame, few_rows: bool = False) -> DataFrame:
@@ -43,10 +89,12 @@ def explain(model: Model, df: DataFrame, few_rows: bool = False) -> DataFrame:
     `few_rows` skips building the lookup tables, which repay their cost from about a thousand rows.
     """
     explainer = Explainer(model.leaves) if few_rows else GridExplainer(model.leaves)
-    contributions = _batch_function(
-        df.sparkSession, lambda batch: _lists(explainer(batch).T.ravel(), len(batch)), "array<double>"
-    )
-    return fill_gaps(df, model.fill_values).withColumn("contributions", contributions(*map(as_column, model.features)))
+
+    def apply(batches: Batches) -> Iterator[pa.Array]:
+        return (_lists(values.ravel(), values.shape[1]) for values in _contributions(explainer, batches))
+
+    contributions = _model_column(df.sparkSession, apply, "array<double>", model.features)
+    return fill_gaps(df, model.fill_values).withColumn("contributions", contributions)
 
 
 def tree_shap(model: Model, df: DataFrame, keep: Sequence[str], few_rows: bool = False) -> DataFrame:
@@ -74,14 +122,17 @@ def with_strongest(model: Model, df: DataFrame, k: int) -> DataFrame:
     """
     explainer, by_name = GridExplainer(model.leaves), np.argsort(model.features).astype(np.int32)
 
-    def rank(batch: np.ndarray) -> pa.Array:
-        contributions = explainer(batch).T
+    def rank(contributions: np.ndarray) -> pa.Array:
         best = by_name[np.argsort(-np.abs(contributions[:, by_name]), kind="stable")[:, :k]]
         fields = [best.ravel(), np.take_along_axis(contributions, best, 1).ravel()]
         return _lists(pa.StructArray.from_arrays(fields, ["feature_no", "contribution"]), best.shape[1])
 
-    strongest = _batch_function(df.sparkSession, rank, "array<struct<feature_no: int, contribution: double>>")
-    return fill_gaps(df, model.fill_values).withColumn("strongest", strongest(*map(as_column, model.features)))
+    def apply(batches: Batches) -> Iterator[pa.Array]:
+        return map(rank, _contributions(explainer, batches))
+
+    entries = "array<struct<feature_no: int, contribution: double>>"
+    strongest = _model_column(df.sparkSession, apply, entries, model.features)
+    return fill_gaps(df, model.fill_values).withColumn("strongest", strongest)
 
 
 def feature_name(model: Model, feature_no: ColumnOrName) -> Column:
@@ -117,26 +168,33 @@ def feature_importance(spark: SparkSession, model: Model) -> DataFrame:
     return constant_table(spark, model.importances.items(), schema_of(feature=STRING, importance=DOUBLE))
 
 
-def _batch_function(spark: SparkSession, apply: Callable[[np.ndarray], pa.Array], result: str) -> Callable[..., Column]:
-    shipped = spark.sparkContext.broadcast(_WithItsCode(apply))
+def _model_column(
+    spark: SparkSession, apply: Callable[[Batches], Iterator[pa.Array]], result: str, columns: Sequence[str]
+) -> Column:
+    shipped = share(spark, apply)
 
     def apply_model(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-        for batch in batches:
-            columns = batch if isinstance(batch, tuple) else (batch,)
-            yield shipped.value(np.array([column.to_numpy() for column in columns]))
+        return shipped.value(batch if isinstance(batch, tuple) else (batch,) for batch in batches)
 
     # Marked so that Catalyst does not copy the call into every expression that uses its result.
-    return F.arrow_udf(apply_model, result).asNondeterministic()
+    return F.arrow_udf(apply_model, result).asNondeterministic()(*map(as_column, columns))
 
 
-class _WithItsCode:
-    """Unpickles as the function it wraps. A broadcast alone would ship only the function's name."""
+def _contributions(explainer: Explainer | GridExplainer, batches: Batches) -> Iterator[np.ndarray]:
+    """Each batch's contributions, with one row per record."""
+    held, records = [], 0
+    for columns in batches:
+        held.append(_matrix(columns))
+        records += len(columns[0])
+        if records >= RECORDS_PER_PASS:
+            yield from map(np.transpose, explainer.explain_all(held))
+            held, records = [], 0
+    if held:
+        yield from map(np.transpose, explainer.explain_all(held))
 
-    def __init__(self, function: Callable):
-        self.function = function
 
-    def __reduce__(self):
-        return pickle.loads, (cloudpickle.dumps(self.function),)
+def _matrix(columns: Sequence[pa.Array]) -> np.ndarray:
+    return np.array([column.to_numpy(zero_copy_only=False) for column in columns])
 
 
 def _lists(values: np.ndarray | pa.Array, length: int) -> pa.Array:

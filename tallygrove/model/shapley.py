@@ -13,7 +13,7 @@ The integrand is a polynomial, so a few Gauss-Legendre points make the integral
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
@@ -22,7 +22,7 @@ from tallygrove.model.forest import Leaves
 LEAVES_AT_ONCE = 128
 RECORDS_AT_ONCE = 128
 GRID_CELLS = 512
-TABLE_BYTES = 192 << 20
+SHARD_BYTES = 4 << 20
 
 # Per feature, the lowest value of each step of a grid.
 Grid = dict[int, list[float]]
@@ -48,6 +48,9 @@ class Explainer:
                 total[:, part] += self.from_leaves(slice(leaf, leaf + LEAVES_AT_ONCE), batch[:, part])
         return total
 
+    def explain_all(self, batches: Sequence[np.ndarray]) -> list[np.ndarray]:
+        return list(map(self, batches))
+
     def from_leaves(self, run: slice, batch: np.ndarray) -> np.ndarray:
         """What some leaves contribute, worked out on arrays of path position by leaf by record."""
         length, records = self.path_length[run].max(), batch.shape[1]
@@ -68,29 +71,42 @@ class GridExplainer:
 
     The thresholds of neighbouring leaves cut the feature space into a small grid, and these leaves
     contribute the same throughout a cell. So the formula is applied once per cell, and a record
-    costs one lookup per grid. Tables beyond `table_bytes` are not kept but made anew for each batch.
+    costs one lookup per grid. All tables of a deep forest would not fit in memory, so they are made
+    one shard at a time, and each shard serves all the batches before the next is made.
     """
 
-    def __init__(self, leaves: Leaves, table_bytes: int = TABLE_BYTES):
+    def __init__(self, leaves: Leaves, shard_bytes: int = SHARD_BYTES):
         self.formula = Explainer(leaves)
-        self.grids = []
-        for run, grid in _runs_with_small_grids(leaves):
-            table_bytes -= 8 * len(grid) * math.prod(map(len, grid.values()))
-            self.grids.append((run, grid, self._tabulate(run, grid) if table_bytes >= 0 else None))
+        self.shard_bytes = shard_bytes
 
     def __call__(self, batch: np.ndarray) -> np.ndarray:
-        total = np.zeros(batch.shape)
-        for run, grid, kept in self.grids:
-            table = self._tabulate(run, grid) if kept is None else kept
-            cell = np.zeros(batch.shape[1], np.min_scalar_type(table.shape[1]))
-            for feature, steps in grid.items():
-                cell *= len(steps)
-                for step in steps[1:]:
-                    cell += batch[feature] >= step
-            cell = cell.astype(np.intp)
-            for feature, contributions in zip(grid, table, strict=True):
-                total[feature] += contributions.take(cell)
-        return total
+        return self.explain_all([batch])[0]
+
+    def explain_all(self, batches: Sequence[np.ndarray]) -> list[np.ndarray]:
+        """The contributions of every batch. Parts are always added in the order of the leaves."""
+        totals = [np.zeros(batch.shape) for batch in batches]
+        for shard in self._shards():
+            for batch, total in zip(batches, totals, strict=True):
+                for grid, table in shard:
+                    cell = np.zeros(batch.shape[1], np.min_scalar_type(table.shape[1]))
+                    for feature, steps in grid.items():
+                        cell *= len(steps)
+                        for step in steps[1:]:
+                            cell += batch[feature] >= step
+                    cell = cell.astype(np.intp)
+                    for feature, contributions in zip(grid, table, strict=True):
+                        total[feature] += contributions.take(cell)
+        return totals
+
+    def _shards(self) -> Iterator[list[tuple[Grid, np.ndarray]]]:
+        shard, size = [], 0
+        for run, grid in _runs_with_small_grids(self.formula):
+            shard.append((grid, self._tabulate(run, grid)))
+            size += shard[-1][1].nbytes
+            if size >= self.shard_bytes:
+                yield shard
+                shard, size = [], 0
+        yield shard
 
     def _tabulate(self, run: slice, grid: Grid) -> np.ndarray:
         corners = np.zeros((self.formula.feature_count, *map(len, grid.values())))
@@ -99,18 +115,19 @@ class GridExplainer:
         return self.formula.from_leaves(run, corners.reshape(len(corners), -1))[list(grid)]
 
 
-def _runs_with_small_grids(leaves: Leaves) -> Iterator[tuple[slice, Grid]]:
+def _runs_with_small_grids(formula: Explainer) -> Iterator[tuple[slice, Grid]]:
     """Extend a run leaf by leaf until the next one would refine its grid beyond `GRID_CELLS`."""
-    after = np.nextafter(leaves.high, np.inf)
+    lows, afters = formula.spans[0].T, np.nextafter(formula.spans[1], np.inf).T
     first, grid = 0, {}
-    for leaf, tested in enumerate(leaves.tested):
+    for leaf, features in enumerate(formula.path):
         own = {
-            feature: sorted({-math.inf, leaves.low.item(leaf, feature), after.item(leaf, feature)} - {math.inf})
-            for feature in tested.nonzero()[0].tolist()
+            feature: sorted({-math.inf, low, after} - {math.inf})
+            for feature, low, after in zip(features.tolist(), lows[leaf].tolist(), afters[leaf].tolist(), strict=True)
+            if low > -math.inf or after < math.inf
         }
         finer = grid | {feature: sorted({*steps, *grid.get(feature, ())}) for feature, steps in own.items()}
         if leaf > first and math.prod(map(len, finer.values())) > GRID_CELLS and finer != grid:
             yield slice(first, leaf), grid
             first, finer = leaf, own
         grid = finer
-    yield slice(first, len(leaves.value)), grid
+    yield slice(first, len(formula.path)), grid

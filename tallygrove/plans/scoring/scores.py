@@ -6,16 +6,16 @@ is not a calibrated statement about any person.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrove.functions.coding import risk_band
 from tallygrove.functions.names import quoted
 from tallygrove.functions.text import format_metric
 from tallygrove.model.bundle import Model, load_model
-from tallygrove.model.scoring import probability_function, score
+from tallygrove.model.scoring import Variant, score, variant_probabilities
 from tallygrove.operators.histories import with_previous
-from tallygrove.plans.scoring.form import REQUEST_TIME, as_features, encode, once_each, read_requests
+from tallygrove.plans.scoring.form import REQUEST_TIME, as_features, once_each, read_requests
 from tallygrove.plans.warehouse.population import attach_context, context_rates
 from tallygrove.plans.warehouse.staging import stg_court
 from tallygrove.sources.tables import read_input, spread
@@ -42,19 +42,16 @@ def request_scores(spark: SparkSession, data_dir: str, model_dir: str | None = N
 def what_if_scores(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """How each request would score at every level of relationship satisfaction, all else unchanged."""
     model = load_model(spark, model_dir or data_dir)
-    probability = probability_function(spark, model)
-
-    def at_level(level: int) -> Column:
-        features = [F.lit(float(level)) if name == "satisfaction_rating" else name for name in model.features]
-        return F.struct(F.lit(level).alias("satisfaction_level"), probability(*features).alias("probability"))
-
-    scored = once_each(encode(read_requests(spark, data_dir), model.fill_values)).select(
+    variants = [*(Variant(model, {"satisfaction_rating": level}) for level in SATISFACTION_LEVELS), Variant(model)]
+    requests = once_each(as_features(read_requests(spark, data_dir), model.features))
+    levels = ", ".join(f"{level}, scores[{place}]" for place, level in enumerate(SATISFACTION_LEVELS))
+    scored = requests.select("request_id", variant_probabilities(spark, variants).alias("scores")).selectExpr(
         "request_id",
-        F.array(*map(at_level, SATISFACTION_LEVELS)).alias("levels"),
-        probability(*model.features).alias("actual_probability"),
+        f"stack({len(SATISFACTION_LEVELS)}, {levels}) AS (satisfaction_level, probability)",
+        "element_at(scores, -1) AS actual_probability",
     )
     band = risk_band("probability")
-    return scored.select("request_id", F.inline_outer("levels"), "actual_probability").select(
+    return scored.select(
         "request_id",
         "satisfaction_level",
         "probability",

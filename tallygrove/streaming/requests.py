@@ -4,19 +4,17 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallygrove.functions.coding import risk_band
 from tallygrove.functions.times import period_start
 from tallygrove.model.bundle import Model
+from tallygrove.model.scoring import score_first_copies
 from tallygrove.operators.histories import merge_visits
-from tallygrove.plans.scoring.form import REQUEST_TIME, once_each
+from tallygrove.plans.scoring.form import REQUEST_TIME, as_features, once_each
 from tallygrove.plans.scoring.scores import score_requests
 from tallygrove.plans.warehouse.population import attach_context
-from tallygrove.sources.schemas import BOOLEAN
 from tallygrove.streaming.jobs import StreamJob, start, start_with_large_state
 from tallygrove.streaming.sinks import SnapshotTable, UpsertTable
 
@@ -28,8 +26,8 @@ def keep_request_scores(
 ) -> StreamJob:
     """Append each request's probability, risk band and population context to the table `scores`, once."""
     spark, path = requests.sparkSession, f"{output_dir}/scores"
-    scored = score_requests(model, requests, "age AS stated_age").select("request_id", "stated_age", "probability")
-    scores = attach_context(first_arrivals(scored), rates, "stated_age", "request_id").select(
+    scored = score_first_arrivals(model, requests, "age AS stated_age")
+    scores = attach_context(scored, rates, "stated_age", "request_id").select(
         "request_id", "probability", risk_band("probability").alias("risk_band"), "context_rate"
     )
     query = start_with_large_state(spark, scores.writeStream.format("parquet").option("path", path), output_dir, every)
@@ -38,10 +36,9 @@ def keep_request_scores(
 
 def keep_hourly_bands(requests: DataFrame, model: Model, output_dir: str, every: str | None = None) -> StreamJob:
     """Keep the table `hourly_bands` current: requests and their mean score per UTC hour and risk band."""
-    scored = score_requests(model, requests, REQUEST_TIME).select("request_id", "request_time", "probability")
     hour, band = period_start("request_time", timedelta(hours=1)), risk_band("probability")
     hourly = (
-        first_arrivals(scored)
+        score_first_arrivals(model, requests, REQUEST_TIME)
         .groupBy(hour.alias("hour_start"), band.alias("risk_band"))
         .agg(F.count("*").alias("request_count"), F.avg("probability").alias("mean_probability"))
     )
@@ -68,8 +65,8 @@ def keep_visits(requests: DataFrame, model: Model, output_dir: str, every: str |
     A request is a visit of its own until it is merged. Unlike a session window with a watermark,
     this lets a request join two stored visits however late it comes.
     """
-    scored = score_requests(model, requests.where("user_id IS NOT NULL"), "user_id", REQUEST_TIME)
-    singles = first_arrivals(scored.select("request_id", "user_id", "request_time", "probability")).selectExpr(
+    scored = score_first_arrivals(model, requests.where("user_id IS NOT NULL"), "user_id", REQUEST_TIME)
+    singles = scored.selectExpr(
         "user_id",
         "request_time AS visit_start",
         "request_time AS visit_end",
@@ -82,19 +79,14 @@ def keep_visits(requests: DataFrame, model: Model, output_dir: str, every: str |
     return StreamJob(start_with_large_state(requests.sparkSession, writer, output_dir, every), table.read)
 
 
-def first_arrivals(requests: DataFrame) -> DataFrame:
-    """Drop replayed copies from a stream, however far apart they come; the state is one key per request.
+def score_first_arrivals(model: Model, requests: DataFrame, *keep: str) -> DataFrame:
+    """`score_requests` without replayed copies, however far apart they come; the state is one key per request.
 
-    A stream's `dropDuplicates` shuffles every copy. Copies are therefore first thinned out within
-    each Arrow batch, so that a much-replayed request does not flood one task.
+    A stream's `dropDuplicates` shuffles every copy. Copies are therefore thinned out within each
+    Arrow batch before it is scored, so that a much-replayed request does not flood one task.
     """
-    return once_each(requests.where(F.arrow_udf(_is_first, BOOLEAN).asNondeterministic()("request_id")))
-
-
-def _is_first(ids: pa.Array) -> pa.Array:
-    first = np.zeros(len(ids), bool)
-    first[np.unique(ids, return_index=True)[1]] = True
-    return pa.array(first)
+    scored = score_first_copies(model, as_features(requests, model.features, *keep), "request_id")
+    return once_each(scored.drop(*model.features))
 
 
 def latest_per_user(scores: DataFrame) -> DataFrame:

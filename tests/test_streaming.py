@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallygrove.plans import analysis, ingest, scoring
 from tallygrove.plans.scoring.sql import SCORED, band
+from tallygrove.plans.warehouse.population import attach_context
 from tallygrove.sources import tables
 from tallygrove.sources.schemas import FACTORS
 from tallygrove.streaming.catalog import run_stream
@@ -18,6 +19,7 @@ from tallygrove.streaming.jobs import LARGE_STATE
 from tallygrove.streaming.sinks import AppendTable, SnapshotTable, UpsertTable
 from tests.odd_tables import odd_tables
 from tests.support import assert_same_rows, frame, input_table, read_rows, rows_of, run_sql, write_inputs
+from tests.test_files import archive_lines
 
 HOUR = 3_600_000_000
 SOURCES = ("marriage", "social", "couples", "trait")
@@ -32,13 +34,21 @@ def interrupted(spark, tmp_path, monkeypatch):
     """Run a stream over three files per table, failing once after a batch is written but not yet committed."""
     data_dir, stamp_table = write_inputs(tmp_path / "in", odd_tables()), tables.stamp_table
 
-    def run(name, arrivals):
+    def run(name, arrivals, stop_at=(tables, "stamp_table", lambda *arguments: stop(stamp_table(*arguments)))):
         def deliver(part):
             for table, rows in arrivals.items():
                 (tmp_path / "in" / table).mkdir(exist_ok=True)
                 pq.write_table(input_table(table, rows[part::3]), f"{data_dir}/{table}/{part}.parquet")
             return run_stream(spark, name, data_dir, str(tmp_path / "out"), files_per_batch=1)
 
+        assert deliver(0).count() > 0
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped by the test"):
+            patch.setattr(*stop_at)
+            deliver(1)
+        return deliver(2)
+
+    return run_stream(spark, name, data_dir, str(tmp_path / "out"), files_per_batch=1)
+
         assert deliver(0).count() > 0
         with monkeypatch.context() as patch:
             patch.setattr(tables, "stamp_table", lambda *arguments: stop(stamp_table(*arguments)))
@@ -65,7 +75,13 @@ def in_time_order(odd_dir):
 def test_request_scores(spark, odd_dir, interrupted, requests):
     expected = scoring.request_scores(spark, odd_dir).join(scoring.request_context(spark, odd_dir), "request_id")
     columns = ["request_id", "probability", "risk_band", "context_rate"]
-    assert_same_rows(interrupted("request_scores", requests), expected.select(columns))
+
+    def failing_in_the_sink(*arguments):
+        failure = F.raise_error("stopped by the test").cast("double")
+        return attach_context(*arguments).withColumn("context_rate", failure)
+
+    stop_at = ("tallygrove.streaming.requests.attach_context", failing_in_the_sink)
+    assert_same_rows(interrupted("request_scores", requests, stop_at), expected.select(columns))
     assert not any(spark.conf.get(key, None) for key in LARGE_STATE)
 
 
@@ -120,6 +136,9 @@ def test_archives(spark, medium_dir, interrupted, tmp_path):
     assert_same_rows(AppendTable(spark, str(tmp_path / "out" / "factor_scores")).read(), scores)
     assert_same_rows(log.select("file_id"), [(f["file_id"],) for f in downloads if f["feed"] == "questionnaire"])
     assert_same_rows(log.where("scored_count > 0").select("file_id", "scored_count"), scores.groupBy("file_id").count())
+    members = [(file["file_id"], *archive_lines(file)) for file in downloads if file["feed"] == "questionnaire"]
+    counted = [(file_id, member, len(lines[1:])) for file_id, member, lines in members if member]
+    assert_same_rows(log.where("status = 'loaded'").select("file_id", "member_name", "line_count"), counted)
     skipped = log.where("status != 'loaded'").drop("file_id").distinct()
     assert_same_rows(skipped, [("no_data", None, 0, 0), ("unreadable", None, 0, 0)])
 
