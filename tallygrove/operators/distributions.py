@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallygrove.functions.names import quoted
 from tallygrove.functions.numeric import floor_to
+from tallygrove.operators.joins import lookup_join
 from tallygrove.operators.ordering import running_totals
 from tallygrove.operators.shaping import stack_sources
 from tallygrove.sources.schemas import DOUBLE, LONG, STRING, schema_of
@@ -51,7 +52,7 @@ def standings(counts: DataFrame, asked: DataFrame, by: Sequence[str]) -> DataFra
     both = counts.withColumn("asked", F.lit(False)).unionByName(probes).where("value IS NOT NULL")
     merged = both.groupBy(*by, "value").agg(F.expr("sum(frequency) AS frequency"), F.expr("bool_or(asked) AS asked"))
     ranked = _ranked(merged, by)
-    placed = ranked.where("asked").join(_summarise(ranked, by, {}), list(by))
+    placed = lookup_join(ranked.where("asked"), _summarise(ranked, by, {}), by, "value")
     return placed.selectExpr(
         *map(quoted, by),
         "value",

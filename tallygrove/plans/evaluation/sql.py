@@ -1,6 +1,6 @@
 """What the evaluation jobs return or estimate, stated independently in DuckDB SQL. Only tests run it."""
 
-from tallygrove.plans.scoring.sql import REQUESTS, band, filled, shapley_values, with_probability
+from tallygrove.plans.scoring.sql import REQUEST_SCORES, REQUESTS, band, filled, shapley_values, with_probability
 from tallygrove.plans.training.sql import FEATURE_LIST, LABELLED
 from tallygrove.plans.warehouse.sql import FEATURES, MART_FEATURES, clean, long_form
 
@@ -110,3 +110,21 @@ SELECT request_day, count(*) AS log_rows, count(DISTINCT user_id) AS users,
         WHERE request_day = today.request_day) AS profiles
 FROM requests today GROUP BY request_day
 """
+
+BY_CANDIDATE = with_probability(
+    filled(REQUESTS, "candidate_features"), "request_id", "candidate_features", "candidate_nodes"
+)
+
+COMPARE_RELEASES = f"""
+WITH bands AS (SELECT unnest(['low', 'mild', 'caution', 'high'])),
+moves AS (
+    SELECT earlier.risk_band AS old_band, {band("later.probability")} AS new_band,
+        earlier.probability AS old_probability, later.probability AS new_probability
+    FROM ({REQUEST_SCORES}) earlier JOIN ({BY_CANDIDATE}) later USING (request_id)
+)
+SELECT old_band, new_band, count(old_probability) AS request_count,
+    request_count / nullif(sum(request_count) OVER (PARTITION BY old_band), 0) AS old_band_share,
+    avg(old_probability) AS mean_old_probability, avg(new_probability) AS mean_new_probability
+FROM (SELECT * FROM bands a(old_band), bands b(new_band)) LEFT JOIN moves USING (old_band, new_band)
+GROUP BY old_band, new_band
+"""

@@ -14,10 +14,11 @@ from tallygrove.model.scoring import feature_name, ranked_rows, score, with_stro
 from tallygrove.plans.scoring.explanations import REASONS, WATERFALL_BARS
 from tallygrove.plans.scoring.form import as_features, once_each, read_requests
 from tallygrove.plans.scoring.profiles import profile_vs_norm
+from tallygrove.plans.scoring.published import published_lookups
 from tallygrove.plans.warehouse.population import attach_context, context_rates
 from tallygrove.plans.warehouse.staging import stg_court
 from tallygrove.sources.storage import exists, materialize, work_folder
-from tallygrove.sources.tables import input_path, write_tables
+from tallygrove.sources.tables import Warehouse, input_path, write_tables
 
 log = logging.getLogger(__name__)
 
@@ -31,16 +32,25 @@ def optional_context_rates(spark: SparkSession, data_dir: str) -> DataFrame | No
 
 
 def assess_requests(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Give each request its probability, risk band, three main reasons and population context.
 
-    Replaces three tables: `scores`, which is returned, `contributions` and `profiles`.
+    Replaces three tables: `scores`, which is returned, `contributions` and `profiles`. With a
+    warehouse, context and norms are those published there; else the raw statistics and the fixed norms.
     """
     model = load_model(spark, model_dir or data_dir)
+    if warehouse_dir:
+        rates, norms = published_lookups(Warehouse(spark, warehouse_dir))
+    else:
+        rates, norms = optional_context_rates(spark, data_dir), None
     requests = once_each(as_features(read_requests(spark, data_dir), model.features, "user_id", "age AS stated_age"))
     assessed = materialize(with_strongest(model, score(model, requests), WATERFALL_BARS).drop(*model.features))
-    scores = attach_context(assessed, optional_context_rates(spark, data_dir), "stated_age", "request_id").select(
+    scores = attach_context(assessed, rates, "stated_age", "request_id").select(
         "request_id",
         "user_id",
         "probability",
@@ -52,7 +62,7 @@ def assess_requests(
     tables = {
         "scores": scores,
         "contributions": ranked_rows(model, assessed, "request_id"),
-        "profiles": profile_vs_norm(spark, data_dir),
+        "profiles": profile_vs_norm(spark, data_dir, norms),
     }
     return write_tables(tables, output_dir or work_folder(spark, "assessment"))["scores"]
 

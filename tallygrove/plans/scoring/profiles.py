@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrove.functions.coding import translate
-from tallygrove.operators.distributions import frequencies, standings
+from tallygrove.operators.distributions import column_moments, frequencies, standings
 from tallygrove.operators.joins import lookup_join
-from tallygrove.operators.shaping import melt, without_nan
+from tallygrove.operators.shaping import melt, stack_sources, without_nan
 from tallygrove.plans.scoring.form import once_each
-from tallygrove.plans.warehouse.population import dim_trait_norms, norm_frequencies
+from tallygrove.plans.warehouse.population import norm_frequencies, norm_populations
 from tallygrove.sources.schemas import TRAITS
 from tallygrove.sources.tables import read_input
 
@@ -28,19 +28,27 @@ NEUTRAL_SCORE = 3.0
 TRAIT_OF_FACTOR = {"neuroticism": "emotionality"}
 
 
+def trait_means(norms: DataFrame | None) -> dict[str, float]:
+    """The mean of each of the six traits that a table of `trait_name` and `mean_score` covers."""
+    if norms is None:
+        return {}
+    named = norms.select(translate("trait_name", TRAIT_OF_FACTOR).alias("trait"), "mean_score")
+    return dict(named.where(F.col("trait").isin(*TRAITS)).dropna().groupBy("trait").avg().collect())
+
+
+def stated_score(df: DataFrame, trait: str) -> str:
+    """SQL for a row's score on a trait, which is neutral where it gives none."""
+    return f"coalesce(nanvl(DOUBLE({trait if trait in df.columns else 'NULL'}), NULL), {NEUTRAL_SCORE}D)"
+
+
 def traits_beside_norms(df: DataFrame, row_id: str, norms: DataFrame | None = None) -> DataFrame:
     """Six rows per row of `df`: each trait's score, its norm and whether the score is above it.
 
     `norms` is a table of `trait_name` and `mean_score`; traits that it lacks keep the default.
     """
-    averages = dict(DEFAULT_NORMS)
-    if norms is not None:
-        named = norms.select(translate("trait_name", TRAIT_OF_FACTOR).alias("trait"), "mean_score")
-        averages.update(named.where(F.col("trait").isin(*TRAITS)).dropna().groupBy("trait").avg().collect())
-
-    given = {name: f"nanvl(DOUBLE({name}), NULL)" for name in df.columns}
+    averages = DEFAULT_NORMS | trait_means(norms)
     rows = ", ".join(
-        f"'{trait}', {number}, coalesce({given.get(trait, 'NULL')}, {NEUTRAL_SCORE}D), DOUBLE('{averages[trait]}')"
+        f"'{trait}', {number}, {stated_score(df, trait)}, DOUBLE('{averages[trait]}')"
         for number, trait in enumerate(TRAITS, 1)
     )
     profile = df.selectExpr(row_id, f"stack({len(TRAITS)}, {rows}) AS (trait, trait_no, score, norm)")
@@ -58,7 +66,9 @@ def profile_vs_norm(spark: SparkSession, data_dir: str, norms: DataFrame | None
 
 def profile_vs_measured_norm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's traits beside the means measured in the survey populations."""
-    return profile_vs_norm(spark, data_dir, dim_trait_norms(spark, data_dir))
+    populations = norm_populations(spark, data_dir)
+    moments = stack_sources(column_moments(scores, scores.columns, "trait_name") for scores in populations)
+    return profile_vs_norm(spark, data_dir, moments.withColumnRenamed("mean", "mean_score"))
 
 
 def profile_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

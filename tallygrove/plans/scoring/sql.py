@@ -10,30 +10,32 @@ def band(score: str) -> str:
     return f"if({score} < 0.15, 'low', if({score} < 0.3, 'mild', if({score} < 0.5, 'caution', 'high')))"
 
 
-def filled(query: str) -> str:
-    """A query's rows with the stored model's fill values in the gaps of its features."""
+def filled(query: str, features: str = "model_features") -> str:
+    """A query's rows with a model's fill values in the gaps of its features."""
     fills = ", ".join(
-        f"coalesce({name}::DOUBLE, (SELECT fill_value FROM model_features WHERE feature = '{name}')) AS {name}"
+        f"coalesce({name}::DOUBLE, (SELECT fill_value FROM {features} WHERE feature = '{name}')) AS {name}"
         for name in FEATURES
     )
     return f"SELECT * REPLACE ({fills}) FROM ({query})"
 
 
-def with_probability(query: str, row_id: str) -> str:
+def with_probability(query: str, row_id: str, features: str = "model_features", nodes: str = "forest_nodes") -> str:
     return f"""
     WITH RECURSIVE records AS MATERIALIZED (SELECT {row_id} AS id, * FROM ({query})),
     cells AS MATERIALIZED (
-        SELECT id, unnest(range({len(FEATURES)})) AS feature_no, unnest([{", ".join(FEATURES)}]) AS value FROM records
+        SELECT id, feature_no, value
+        FROM (SELECT id, unnest({FEATURES}) AS feature, unnest([{", ".join(FEATURES)}]) AS value FROM records)
+        JOIN {features} USING (feature)
     ),
     walk AS (
-        SELECT id, unnest((SELECT list(DISTINCT tree_no) FROM forest_nodes)) AS tree_no, 0 AS node_no FROM records
+        SELECT id, unnest((SELECT list(DISTINCT tree_no) FROM {nodes})) AS tree_no, 0 AS node_no FROM records
         UNION ALL
         SELECT id, tree_no, if(value <= threshold, left_no, right_no)
-        FROM walk JOIN forest_nodes USING (tree_no, node_no) JOIN cells USING (id, feature_no)
+        FROM walk JOIN {nodes} USING (tree_no, node_no) JOIN cells USING (id, feature_no)
     )
     SELECT * FROM records JOIN (
         SELECT id, favg(weight_pos / (weight_neg + weight_pos)) AS probability
-        FROM walk JOIN forest_nodes USING (tree_no, node_no) WHERE feature_no = -1 GROUP BY id
+        FROM walk JOIN {nodes} USING (tree_no, node_no) WHERE feature_no = -1 GROUP BY id
     ) USING (id)
     """
 
@@ -219,3 +221,15 @@ FROM scores LEFT JOIN (
     GROUP BY trait, score
 ) USING (trait, score)
 """
+
+GAPS = ", ".join(
+    f"""coalesce({trait}, 3) - (
+        SELECT avg(value) FROM {NORM_SCORES} WHERE replace(trait_name, 'neuroticism', 'emotionality') = '{trait}'
+    ) AS {trait}_gap"""
+    for trait in TRAITS
+)
+
+SCORE_FROM_WAREHOUSE = f"""
+SELECT request_id, probability, risk_band, context_rate, {GAPS}
+FROM ({REQUESTS}) JOIN ({REQUEST_SCORES}) USING (request_id) JOIN ({REQUEST_CONTEXT}) USING (request_id)
+"""

@@ -2,24 +2,39 @@
 
 import math
 import random
+import tracemalloc
 from dataclasses import replace
 from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tallygrove.model import bundle, forest, scoring
 from tallygrove.model.bundle import Model, load_model, save_model
 from tallygrove.model.features import impute_median, prepare_features
 from tallygrove.model.shapley import Explainer, GridExplainer
 from tallygrove.model.validation import check_same_scores
+from tallygrove.operators import distributions
+from tallygrove.plans import evaluation, warehouse
 from tallygrove.plans import scoring as jobs
 from tallygrove.plans.scoring import sql
 from tallygrove.plans.scoring.form import encode
 from tallygrove.plans.scoring.profiles import traits_beside_norms
 from tallygrove.sources.schemas import SCHEMAS
+from tallygrove.sources.tables import Warehouse
 from tests.odd_tables import odd_tables, random_tree
-from tests.support import assert_matches_sql, assert_same_rows, frame, input_table, plan_of, rows_of, write_inputs
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    edit_table,
+    frame,
+    input_table,
+    plan_of,
+    rows_of,
+    snapshot,
+    write_inputs,
+)
 
 
 def model_of(nodes, fill_values):
@@ -93,6 +108,49 @@ def test_equal_records_get_identical_results_in_any_batch():
         assert np.array_equal(apply(batch)[..., -1:], apply(batch[:, -1:]))
 
 
+def full_tree(rng, tree_no, depth, features):
+    """A tree with every possible node, each of whose paths tests different features."""
+
+    def grow(number, unused, levels):
+        node = {"tree_no": tree_no, "node_no": number, "threshold": rng.random()}
+        if not levels:
+            weights = {"weight_neg": rng.random(), "weight_pos": rng.random()}
+            return [node | weights | {"feature_no": -1, "left_no": -1, "right_no": -1}]
+        node |= {"feature_no": rng.choice(sorted(unused)), "left_no": 2 * number + 1, "right_no": 2 * number + 2}
+        left, right = (grow(node[side], unused - {node["feature_no"]}, levels - 1) for side in ("left_no", "right_no"))
+        return [node | {name: left[0][name] + right[0][name] for name in ("weight_neg", "weight_pos")}, *left, *right]
+
+    return grow(0, set(range(features)), depth)
+
+
+def test_a_forest_with_very_large_tables_is_explained_in_little_memory_and_each_table_is_made_once(monkeypatch):
+    rng, tabulate, made = random.Random(5), GridExplainer._tabulate, []
+    model = model_of([node for no in range(12) for node in full_tree(rng, no, 10, 15)], dict.fromkeys(range(15), 0.0))
+    batches = list(np.random.default_rng(5).random((3, 15, 20)))
+
+    def recording(explainer, run, grid):
+        table = tabulate(explainer, run, grid)
+        made.append((run.start, table.nbytes))
+        return table
+
+    monkeypatch.setattr(GridExplainer, "_tabulate", recording)
+    explainer = GridExplainer(model.leaves)
+    tracemalloc.start()
+    contributions = explainer.explain_all(batches)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert len(made) == len(dict(made)) and sum(dict(made).values()) > 400 << 20 and peak < 20 << 20
+    for batch, values in zip(batches, contributions, strict=True):
+        assert values.sum(axis=0) + model.expected_value == pytest.approx(forest.Scorer(model.leaves)(batch), abs=1e-9)
+
+
+def test_explanations_do_not_depend_on_how_many_records_a_task_holds(spark, worked_example, monkeypatch):
+    rows = spark.range(35_000, numPartitions=1).selectExpr("id", "id % 3 / 2 AS x", "id % 5 / 4 AS y", "0 AS unused")
+    at_once = rows_of(scoring.explain(worked_example, rows))
+    monkeypatch.setattr(scoring, "RECORDS_PER_PASS", 15_000)
+    assert rows_of(scoring.explain(worked_example, rows)) == at_once
+
+
 def test_worked_example(spark, worked_example):
     df = frame(spark, "id int, x double, y int, unused double", [(1, None, 1, 5), (2, 0.5, 1, math.nan)])
     assert worked_example.expected_value == pytest.approx(0.27)
@@ -112,6 +170,52 @@ def test_explanations_need_one_python_pass_and_only_the_shuffle_that_drops_copie
     assert (plan.count("ArrowEvalPython"), plan.count("apply_model"), plan.count("Exchange")) == (1, 1, 1)
 
 
+def test_what_if_scores_need_one_python_pass(spark, odd_dir, no_automatic_broadcasts):
+    plan = plan_of(jobs.what_if_scores(spark, odd_dir))
+    assert (plan.count("ArrowEvalPython"), plan.count("apply_model"), plan.count("Exchange")) == (1, 1, 1)
+
+
+def test_standings_broadcast_their_summary(spark, no_automatic_broadcasts):
+    counts = frame(spark, "trait string, value double, frequency long", [("a", 1, 1), ("a", 3, 1)])
+    plan = plan_of(distributions.standings(counts, counts, ["trait"]))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_measured_norms_need_no_ranking_and_no_join(spark, odd_dir, no_automatic_broadcasts, monkeypatch):
+    monkeypatch.delattr(distributions, "running_totals")
+    assert "Join" not in plan_of(jobs.profile_vs_measured_norm(spark, odd_dir))
+
+
+def test_scoring_follows_the_published_warehouse_and_leaves_it_unchanged(spark, odd_dir, tmp_path):
+    published = Warehouse(spark, f"{tmp_path}/warehouse")
+    tables = {name: odd_tables()[name] for name in ("score_requests", "model_features", "forest_nodes")}
+    data_dir = write_inputs(tmp_path / "in", tables)
+    bare = jobs.score_from_warehouse(spark, data_dir, published.folder)
+    assert rows_of(bare.select("context_rate", "openness_gap").distinct()) == [(None, None)]
+
+    published.publish(lambda: warehouse.dim_context(spark, odd_dir), "dimensions", "dim_context")
+    published.publish(lambda: warehouse.dim_trait_norms(spark, odd_dir), "dimensions", "dim_trait_norms")
+    for name, column in (("dim_context", "infidelity_filing_rate"), ("dim_trait_norms", "mean_score")):
+        edit_table(published, "dimensions", name, lambda rows, column=column: rows.withColumn(column, F.lit(0.25)))
+    stored = snapshot(published.folder)
+    scores = jobs.score_from_warehouse(spark, data_dir, published.folder)
+    assessed = jobs.assess_requests(spark, data_dir, f"{tmp_path}/out", warehouse_dir=published.folder)
+    assert scores.where("request_id = 1").first().emotionality_gap == 2.75
+    for result in (scores, assessed):
+        assert_same_rows(result.select("context_rate").distinct(), [(0.25,), (None,)])
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out/profiles").select("norm").distinct()) == [(0.25,)]
+    assert snapshot(published.folder) == stored
+
+
+def test_moved_requests_are_listed_and_a_model_moves_none_against_itself(spark, odd_dir, tmp_path):
+    moved = []
+    for new_model_dir in (None, odd_dir):
+        moves = evaluation.compare_releases(spark, odd_dir, odd_dir, new_model_dir, str(tmp_path))
+        moved.append(sum(row.request_count for row in moves.collect() if row.old_band != row.new_band))
+        assert spark.read.parquet(f"{tmp_path}/moved_requests").count() == moved[-1]
+    assert moved[0] > 0 == moved[1]
+
+
 def test_a_new_release_replaces_the_model_only_when_it_is_accepted(spark, worked_example, tmp_path):
     folder, newer = str(tmp_path), replace(worked_example, fill_values={"x": 0.1 + 0.2, "y": 9.0, "unused": 0.0})
     rows = frame(spark, "x double, y double, unused double", [(None, 1, 1)])
