@@ -9,11 +9,13 @@ from operator import add
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from tallygrove.functions.names import ColumnOrName, as_column
 
 DECIMAL_NUMBER = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 PLAIN_INTEGER = r"^[+-]?[0-9]+\z"
+NUMBER_PARTS = r"^([+-]?)([0-9]*)\.?([0-9]*)[eE]?(.*)"
 
 
 def to_numeric(column: ColumnOrName) -> Column:
@@ -29,6 +31,20 @@ def to_numeric(column: ColumnOrName) -> Column:
     return F.when(is_digit, F.ascii(text) - float(ord("0"))).when(is_number, number)
 
 
+def to_whole_number(column: ColumnOrName, kind: DataType) -> Column:
+    """Read text as a decimal number that is whole and fits an integer type, such as `1.0` or `1e2`; all else is null.
+
+    This is decided from the digits and the exponent, because a double would round a small fraction away.
+    """
+    text = as_column(column)
+    sign, whole, fraction, exponent = (F.regexp_extract(text, NUMBER_PARTS, part) for part in (1, 2, 3, 4))
+    digits = F.rtrim(F.concat(whole, fraction), F.lit("0"))
+    zeros = F.zeroifnull(exponent.try_cast("double")) + F.length(whole) - F.length(digits)
+    spelled = F.when(zeros.between(0, 18), F.concat(sign, digits, F.repeat(F.lit("0"), zeros.cast("int"))))
+    plain = F.when(text.rlike(PLAIN_INTEGER), text)
+    return plain.when(text.rlike(DECIMAL_NUMBER), F.when(digits == "", "0").otherwise(spelled)).try_cast(kind)
+
+
 def row_mean(columns: Sequence[ColumnOrName]) -> Column:
     """Mean of the non-null values among some columns of a row; null if there are none."""
     if not columns:

@@ -65,6 +65,7 @@ def ingest_questionnaire_archives(
     """Score the ZIP archives in the downloads table, or in `files_dir`, and write the scores as CSV.
 
     Archives that cannot be read or hold no data are listed in `skipped_archives`; the job goes on.
+    `factor_report` holds each factor's row count, mean and standard deviation.
     """
     output_dir = output_dir or work_folder(spark, "questionnaires")
     archives = read_files(spark, files_dir, "*.zip") if files_dir else read_feed(spark, data_dir, FEED)
@@ -73,6 +74,7 @@ def ingest_questionnaire_archives(
         skipped = lines.where("status != 'loaded'").select("file_id", "status")
         for status, count in write_table(skipped, f"{output_dir}/skipped_archives").groupBy("status").count().collect():
             log.warning("Skipped %d archives as %s; see %s/skipped_archives", count, status, output_dir)
-        for factor, rows, mean, std in column_moments(lines.where(has_all_factors()), FACTORS).collect():
+        moments = column_moments(lines.where(has_all_factors()), FACTORS, "factor")
+        for factor, rows, mean, std in write_table(moments, f"{output_dir}/factor_report").collect():
             log.info("%s: %d rows, mean %s, standard deviation %s", factor, rows, mean, std)
     return scores

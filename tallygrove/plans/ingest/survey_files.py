@@ -27,12 +27,16 @@ INFERRED_TYPES = ["empty", "bigint", "double", "string"]
 def ingest_couples_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_dir: str | None = None
 ) -> DataFrame:
-    """Load the couples files in the downloads table, or in `files_dir`, and return the good records."""
+    """Load the couples files in the downloads table, or in `files_dir`, and return the good records.
+
+    `couples_report` holds the numbers of good and bad records and the outcome rate.
+    """
     output_dir = output_dir or work_folder(spark, "couples")
     with cached(_checked_records(spark, data_dir, files_dir, "couples")) as records:
         good = _sort_out(records, output_dir, "couples")
-        rate = f"avg(CAST(had_infidelity != 0 AS INT)) FILTER (WHERE {GOOD})"
-        figures = records.selectExpr(f"count_if({GOOD})", f"count_if({BAD})", rate).first()
+        rate = f"avg(CAST(had_infidelity != 0 AS INT)) FILTER (WHERE {GOOD}) AS outcome_rate"
+        report = records.selectExpr(f"count_if({GOOD}) AS good_records", f"count_if({BAD}) AS bad_records", rate)
+        figures = write_table(report, f"{output_dir}/couples_report").first()
     log.info("Loaded %d couples records and quarantined %d; outcome rate %s", *figures)
     return good
 

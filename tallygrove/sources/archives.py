@@ -73,9 +73,11 @@ def _chunks(content: bytes) -> Iterator[dict]:
         member = next((entry for entry in archive.infolist() if entry.filename.endswith(".csv")), None)
         if member:
             # A checksum fails only at the end, and a damaged archive must give no lines at all.
+            # So only a member that fits one chunk, as most do, is spared a second inflation.
             with archive.open(member) as stream:
+                start = stream.read(CHUNK_BYTES)
                 while stream.read(CHUNK_BYTES):
-                    pass
+                    start = None
     except ARCHIVE_ERRORS:
         yield {"status": "unreadable"}
         return
@@ -84,7 +86,8 @@ def _chunks(content: bytes) -> Iterator[dict]:
         return
 
     chunk = {"status": "loaded", "member_name": member.filename, "first_row_no": 1}
-    with io.TextIOWrapper(archive.open(member), "utf-8-sig", "replace", newline="\n") as stream:
+    inflated = archive.open(member) if start is None else io.BytesIO(start)
+    with io.TextIOWrapper(inflated, "utf-8-sig", "replace", newline="\n") as stream:
         while text := stream.read(CHUNK_BYTES) + stream.readline():
             lines = list(filter(None, text.replace("\r\n", "\n").split("\n")))
             if lines and "header" not in chunk:

@@ -1,29 +1,33 @@
 """Fetched files as rows of `file_id`, `file_name` and `file_bytes`, and the CSV records in them.
 
 Every fetched file has its own header, and a record is known by its position in its file. Spark's
-CSV reader offers neither, so the text is cut into records and cells by column expressions.
+CSV reader offers neither. So a file is only cut into runs of whole records where it is read, and
+column expressions then split and check the cells.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import codecs
+import re
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegralType, StringType, StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, DataType, IntegralType, StringType, StructType
 
 from tallygrove.functions.names import ColumnOrName, as_column, quoted
-from tallygrove.functions.numeric import DECIMAL_NUMBER
+from tallygrove.functions.numeric import DECIMAL_NUMBER, to_whole_number
+from tallygrove.sources.schemas import LONG, STRING, schema_of
 from tallygrove.sources.tables import read_input, spread
 
 RECORDS_PER_RUN = 2000
-MAX_RUNS_PER_FILE = 64
-BYTE_ORDER_MARK = r"^\uFEFF"
+RUN_BYTES = 256 << 10
+RUN = schema_of(file_problem=STRING, header=STRING, first_row_no=LONG, records=ArrayType(STRING))
 QUOTED_TEXT = r'(?:[^"]++|"")*+'
 CELL = rf'(?:"{QUOTED_TEXT}"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
-RECORD = rf"(?!\r?\n|\z){CELL}(?:,{CELL})*+"
-INTEGER_WITH_ZEROS = r"^[+-]?[0-9]+(?:\.0*)?\z"
-WRITTEN_FRACTION = r"\.0*[1-9][0-9]*\z"
+RECORD = re.compile(rf"(?!\r?\n|\Z){CELL}(?:,{CELL})*+".encode())
 
 
 def read_feed(spark: SparkSession, data_dir: str, *feeds: str) -> DataFrame:
@@ -44,18 +48,49 @@ def split_files(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     texts). Every file gives at least one run. If it is not named `.csv` or is not UTF-8, that run
     is empty and has a `file_problem`.
     """
-    text = F.col("file_bytes").cast("string")
-    problem = F.when(~F.col("file_name").endswith(".csv"), "not_csv").when(~F.is_valid_utf8(text), "not_utf8")
-    readable = F.when(F.isnull("file_problem"), F.regexp_replace(text, BYTE_ORDER_MARK, "")).otherwise("")
-    lines = files.withColumn("file_problem", problem).withColumn(
-        "lines", F.regexp_extract_all(readable, F.lit(RECORD), 0)
-    )
-    length = F.expr(f"greatest({RECORDS_PER_RUN}, INT(ceil(size(lines) / {MAX_RUNS_PER_FILE})))")
-    firsts = F.sequence(F.lit(1), F.expr("greatest(size(lines) - 1, 1)"), length)
-    runs = F.transform(firsts, lambda first: F.struct(first, F.slice("lines", first + 1, length)))
-    headed = lines.withColumn("header", F.nvl(split_cells(F.get("lines", 0)), F.array()))
-    cut = headed.select("file_id", *keep, "file_problem", "header", F.inline(runs).alias("first_row_no", "records"))
-    return cut.repartition("file_id", "first_row_no")
+    schema = StructType([*files.select("file_id", *keep).schema, *RUN])
+    arrow_schema = to_arrow_schema(schema)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pending, size = [], 0
+        for batch in batches:
+            for about, content in zip(batch.drop_columns("file_bytes").to_pylist(), batch["file_bytes"], strict=True):
+                for run in _runs(about["file_name"], memoryview(content.as_buffer())):
+                    pending.append(about | run)
+                    size += 1 + len(run.get("header") or "") + sum(map(len, run["records"]))
+                    if size >= RUN_BYTES:
+                        yield pa.RecordBatch.from_pylist(pending, arrow_schema)
+                        pending, size = [], 0
+        yield pa.RecordBatch.from_pylist(pending, arrow_schema)
+
+    runs = files.select("file_id", *keep, "file_name", "file_bytes").mapInArrow(cut, schema)
+    header = F.nvl(split_cells(F.col("header")), F.array())
+    return runs.repartition("file_id", "first_row_no").withColumn("header", header)
+
+
+def _runs(name: str, content: memoryview) -> Iterator[dict]:
+    """A file's records in runs of bounded size. The file itself is never copied."""
+    if not name.endswith(".csv"):
+        yield {"file_problem": "not_csv", "first_row_no": 1, "records": []}
+        return
+    try:
+        pieces = (bytes(content[start : start + RUN_BYTES]) for start in range(0, len(content), RUN_BYTES))
+        for _ in codecs.iterdecode(pieces, "utf-8"):
+            pass
+    except UnicodeDecodeError:
+        yield {"file_problem": "not_utf8", "first_row_no": 1, "records": []}
+        return
+
+    marked = bytes(content[:3]) == codecs.BOM_UTF8
+    records = (match[0].decode() for match in RECORD.finditer(content, 3 * marked))
+    run, size = {"header": next(records, None), "first_row_no": 1, "records": []}, 0
+    for row_no, record in enumerate(records, 1):
+        if len(run["records"]) >= RECORDS_PER_RUN or size >= RUN_BYTES:
+            yield run
+            run, size = run | {"first_row_no": row_no, "records": []}, 0
+        run["records"].append(record)
+        size += len(record)
+    yield run
 
 
 def split_cells(record: Column) -> Column:
@@ -123,11 +158,8 @@ def _as_numbers(cells: Column, kind: DataType) -> Column:
     """Each cell's number, or null if it is not one of that type. An integer may be written `1.0` or `1e2`."""
 
     def parse(cell: Column) -> Column:
-        number = F.when(cell.rlike(DECIMAL_NUMBER), cell.try_cast("double"))
-        if not isinstance(kind, IntegralType):
-            return number.cast(kind)
-        exact = F.substring_index(cell, ".", 1).try_cast(kind)
-        whole = (number % 1 == 0) & ~cell.rlike(WRITTEN_FRACTION)
-        return F.when(cell.rlike(INTEGER_WITH_ZEROS), exact).when(whole, number.try_cast(kind))
+        if isinstance(kind, IntegralType):
+            return to_whole_number(cell, kind)
+        return F.when(cell.rlike(DECIMAL_NUMBER), cell.try_cast(kind))
 
     return F.transform(cells, parse)
