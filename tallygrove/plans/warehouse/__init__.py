@@ -1,6 +1,8 @@
 """From raw surveys and statistics to staging, the star schema and the feature mart."""
 
 from tallygrove.plans.warehouse.build import build_warehouse, mart_from_star
+from tallygrove.plans.warehouse.downloads import downloads_to_warehouse
+from tallygrove.plans.warehouse.edited_star import mart_from_edited_star, star_contradictions, star_key_audit
 from tallygrove.plans.warehouse.population import dim_context, dim_trait_norms
 from tallygrove.plans.warehouse.respondents import (
     dim_person,
@@ -18,9 +20,13 @@ __all__ = [
     "dim_personality",
     "dim_relationship",
     "dim_trait_norms",
+    "downloads_to_warehouse",
     "fct_outcome",
     "mart_features",
+    "mart_from_edited_star",
     "mart_from_star",
+    "star_contradictions",
+    "star_key_audit",
     "stg_couples",
     "stg_factor_scores",
     "stg_marriage",

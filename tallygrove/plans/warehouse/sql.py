@@ -171,3 +171,48 @@ BUILD_WAREHOUSE = stacked(
     """
     for name, (layer, query) in PUBLISHED.items()
 )
+
+DIMENSIONS = ["person", "personality", "relationship"]
+EDITED = {
+    name: clean(f"(SELECT dimension_key AS {name}_key, unnest({name}) FROM star_dimensions WHERE {name} IS NOT NULL)")
+    for name in DIMENSIONS
+}
+
+MART_FROM_EDITED_STAR = f"""
+SELECT infidelity_key, fact.data_source, had_affair, affair_intensity, dishonesty_score,
+    gender, age, age_group, education_level, education_years, religiousness, occupation, {", ".join(TRAITS)},
+    years_in_relationship, has_children, num_children, satisfaction_rating, love_rating, desire_rating, attachment_style
+FROM {clean("star_fact")} fact
+{" ".join(f"LEFT JOIN {rows} USING ({name}_key)" for name, rows in EDITED.items())}
+"""
+
+STAR_KEY_AUDIT = stacked(
+    f"""
+    WITH facts AS (SELECT {name}_key AS id FROM star_fact), held AS (SELECT {name}_key AS id FROM {rows})
+    SELECT '{name}' AS dimension, (SELECT count(*) FROM facts) AS fact_rows,
+        (SELECT count(*) FROM facts WHERE id IS NULL) AS null_keys,
+        (SELECT count(id) FROM facts ANTI JOIN held USING (id)) AS dangling_keys,
+        (SELECT count(*) FROM held) AS dimension_rows,
+        (SELECT count(*) FROM held ANTI JOIN facts USING (id)) AS unused_rows,
+        (SELECT coalesce(max(n), 0) FROM (SELECT count(*) n FROM facts JOIN held USING (id) GROUP BY id))
+            AS most_facts_per_row
+    """
+    for name, rows in EDITED.items()
+)
+
+FOLLOWS_FROM = [
+    ("person", "age_group", "age", AGE_BAND),
+    ("person", "education_level", "education_years", SCHOOLING.partition(" AS ")[0].replace("educ", "education_years")),
+    ("relationship", "has_children", "num_children", "(num_children > 0)"),
+]
+
+STAR_CONTRADICTIONS = stacked(
+    f"""
+    SELECT {name}_key AS dimension_key, '{name}.{field}' AS field, {number} AS number, {expected}::VARCHAR AS expected
+    FROM {EDITED[name]} WHERE {number} IS NOT NULL AND {broken}
+    """
+    for name, field, number, expected, broken in [
+        *((name, field, number, rule, f"{field} != {rule}") for name, field, number, rule in FOLLOWS_FROM),
+        *(("personality", trait, trait, "'1 to 5'", f"({trait} < 1 OR {trait} > 5)") for trait in TRAITS),
+    ]
+)

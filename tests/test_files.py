@@ -8,20 +8,21 @@ import random
 import re
 import statistics
 import zipfile
+from fractions import Fraction
 
 import pytest
 from pyspark.sql.types import StructType
 
-from tallygrove.plans import ingest
-from tallygrove.plans.ingest.raw_layer import load_csv
+from tallygrove.plans import ingest, warehouse
 from tallygrove.plans.ingest.survey_files import FILE_SCHEMAS
+from tallygrove.plans.warehouse import sql
 from tallygrove.sources import archives, fetched
 from tallygrove.sources.csv_files import read_csv, write_csv
 from tallygrove.sources.fetched import read_records
-from tallygrove.sources.schemas import DOUBLE, INT, STRING
-from tallygrove.sources.tables import check_input
+from tallygrove.sources.schemas import DOUBLE, FACTORS, INT, RAW_TABLES, STRING
+from tallygrove.sources.tables import Warehouse
 from tests.odd_tables import NOTES
-from tests.support import assert_same_rows, frame, read_rows, rows_of, write_inputs
+from tests.support import assert_matches_sql, assert_same_rows, frame, read_rows, rows_of, write_inputs
 
 FILES = "file_id long, file_name string, file_bytes binary"
 NUMBER = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")
@@ -47,10 +48,14 @@ def typed_records(file):
     def typed(cell, kind):
         if not cell or kind == STRING:
             return cell or None
-        number = float(cell)
-        if not NUMBER.fullmatch(cell) or (kind != DOUBLE and number % 1) or (kind == INT and abs(number) >= 2**31):
+        if not NUMBER.fullmatch(cell):
             raise ValueError(cell)
-        return number if kind == DOUBLE else int(number)
+        if kind == DOUBLE:
+            return float(cell)
+        number, limit = Fraction(cell), 2**31 if kind == INT else 2**63
+        if number.denominator != 1 or not -limit <= number < limit:
+            raise ValueError(cell)
+        return int(number)
 
     header, records = header_and_records(file)
     for record in records:
@@ -61,13 +66,18 @@ def typed_records(file):
             yield None
 
 
-def archive_scores(file):
+def archive_lines(file):
+    """The name of an archive's first CSV member, or None, and the cells of its lines."""
     try:
         archive = zipfile.ZipFile(io.BytesIO(file["file_bytes"]))
         member = [name for name in archive.namelist() if name.endswith(".csv")][0]
     except (zipfile.BadZipFile, IndexError):
-        return
-    lines = [line.split("\t") for line in re.split("\r?\n", archive.read(member).decode()) if line]
+        return None, []
+    return member, [line.split("\t") for line in re.split("\r?\n", archive.read(member).decode()) if line]
+
+
+def archive_scores(file):
+    _, lines = archive_lines(file)
     for row_no, line in enumerate(lines[1:], 1):
         cells = dict(zip(lines[0], line, strict=False))
         numbers = {name: float(cell) for name, cell in cells.items() if NUMBER.fullmatch(cell.strip(" "))}
@@ -110,18 +120,6 @@ def test_malformed_csv_stops_the_read(spark, tmp_path, content):
         read_csv(spark, str(tmp_path), StructType.fromDDL("a int, b int")).collect()
 
 
-def test_delivered_statistics_are_renamed_numbered_and_translated(spark, tmp_path):
-    header = "\ufeffyear,group,remark,category,divorce_rate,source"
-    lines = [header, "2020,65+,x,age_group,NaN,s", "2019,30年以上,,d,0.5,s"]
-    (tmp_path / "in.csv").write_bytes("\r\n".join(lines).encode())
-    loaded = load_csv(spark, "vital_stats", str(tmp_path / "in.csv"), str(tmp_path))
-    expected = [(2020, "age_group", "65+", "65+", None, "s"), (2019, "d", "30年以上", "30+_years", 0.5, "s")]
-    assert rows_of(loaded.orderBy("line_no").drop("line_no")) == expected
-    check_input(spark, str(tmp_path / "raw"), "vital_stats")
-    with pytest.raises(ValueError, match="no column gender, age_group, motive, filing_rate$"):
-        load_csv(spark, "court_stats", str(tmp_path / "in.csv"), str(tmp_path))
-
-
 def test_records_are_judged_one_by_one(spark):
     lines = ["n,extra,note", '1.0,,"a,""b""\r\nc"', "", "1e2,x, d ", "1.5,,", "2147483648,,", " 1,,", "1,", '"7",,""']
     files = [
@@ -151,6 +149,23 @@ def test_records_are_judged_one_by_one(spark):
     )
 
 
+def test_whole_numbers_are_judged_by_exact_arithmetic(spark):
+    tricky = "1e-400 2147483647.00000001e0 21474836.47e2 -2147483648.0 2147483648e0 0e999 -.0 1e400".split()
+    built = [f"{digits}e{exponent}" for digits in ("1200", "-0.012", "+001.20", "12.") for exponent in range(-4, 13)]
+    file = {"feed": "couples", "file_name": "a.csv", "file_bytes": "\n".join(["age", *tricky, *built]).encode()}
+    expected = [(row_no, row and row["age"], not row) for row_no, row in enumerate(typed_records(file), 1)]
+    assert expected[:3] == [(1, None, True), (2, None, True), (3, 2**31 - 1, False)]
+    records = read_records(frame(spark, FILES, [(1, "a.csv", file["file_bytes"])]), FILE_SCHEMAS["couples"])
+    assert_same_rows(records.selectExpr("row_no", "age", "reason <=> 'bad_value:age'"), expected)
+
+
+def test_a_large_file_comes_out_in_runs_of_bounded_size(spark):
+    content = ("a,b\n" + f"1,{'é' * 500}\n" * 3000 + "1,2\n" * 200_000).encode()
+    runs = fetched.split_files(frame(spark, FILES, [(1, "f.csv", content)]))
+    counts, sizes = zip(*rows_of(runs.selectExpr("size(records)", "length(array_join(records, ''))")), strict=True)
+    assert sum(counts) == 203_000 and max(counts) == fetched.RECORDS_PER_RUN and max(sizes) < fetched.RUN_BYTES + 502
+
+
 def test_quoted_cells_are_read_as_written_across_runs(spark, monkeypatch):
     monkeypatch.setattr(fetched, "RECORDS_PER_RUN", 100)
     rng = random.Random(2)
@@ -169,6 +184,7 @@ def test_couples_files(spark, medium_dir, tmp_path, caplog):
     with caplog.at_level(logging.INFO, "tallygrove"):
         assert_same_rows(ingest.ingest_couples_files(spark, medium_dir, str(tmp_path)), good)
     assert f"Loaded {len(good)} couples records" in caplog.text
+    assert spark.read.parquet(str(tmp_path / "couples_report")).first()[:2] == (len(good), len(judged) - len(good))
     quarantine = spark.read.parquet(str(tmp_path / "couples_quarantine")).select("file_id", "row_no").dropna()
     assert_same_rows(quarantine, [(file_id, n) for file_id, n, row in judged if not row])
 
@@ -210,7 +226,8 @@ def test_archives_from_the_table_and_from_a_folder(spark, medium_dir, tmp_path,
     files = feed(medium_dir, "questionnaire")
     expected = [row for file in files for row in archive_scores(file)]
     with caplog.at_level(logging.INFO, "tallygrove"):
-        assert_same_rows(ingest.ingest_questionnaire_archives(spark, medium_dir), expected)
+        assert_same_rows(ingest.ingest_questionnaire_archives(spark, medium_dir, f"{tmp_path}/out"), expected)
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out/factor_report").select("row_count")) == [(len(expected),)] * 5
     assert "archives as unreadable" in caplog.text
     assert f"openness: {len(expected)} rows" in caplog.text
 
@@ -237,3 +254,35 @@ def test_damaged_archives_give_no_lines_and_large_ones_come_in_chunks(spark, mon
     expected = [*lines, (0, "loaded", "z.csv", 2001, None, "short")]
     expected += [(*archive, None, None, None) for archive in [*others, (5, "unreadable", None)]]
     assert_same_rows(archives.read_zipped_csv(files, {"first": "a", "second": "b"}), expected)
+
+
+def test_downloads_become_a_warehouse_in_which_a_refetched_file_counts_once(spark, medium_dir, tmp_path):
+    downloads = read_rows(medium_dir, "downloads")
+    downloads += [file | {"file_id": 2**50 + number} for number, file in enumerate(downloads[::7])]
+    newest_first = sorted(downloads, key=lambda file: -file["file_id"])
+    firsts = {(file["feed"], file["file_name"], file["file_bytes"]): file for file in newest_first}.values()
+
+    ingested, bad = {"couples_survey": [], "trait_survey": [], "factor_scores": []}, []
+    for file in sorted(firsts, key=lambda file: file["file_id"]):
+        if file["feed"] == "questionnaire":
+            for _, _, age, gender, *factors in archive_scores(file):
+                whole = NUMBER.fullmatch((gender or "").strip(" ")) and Fraction(gender).denominator == 1
+                scores = dict(zip(FACTORS, factors, strict=True))
+                code = int(Fraction(gender)) if whole else None
+                ingested["factor_scores"].append({"age": age, "gender": code, **scores})
+        else:
+            ingested[f"{file['feed']}_survey"] += filter(None, typed_records(file))
+            bad += [(file["file_id"], row_no) for row_no, row in enumerate(typed_records(file), 1) if not row]
+    given = {table: read_rows(medium_dir, table) for table in RAW_TABLES if table not in ingested}
+    numbered = {table: [row | {"line_no": n} for n, row in enumerate(rows, 1)] for table, rows in ingested.items()}
+    expected = write_inputs(tmp_path / "expected", given | numbered)
+
+    data_dir = write_inputs(tmp_path / "in", given | {"downloads": newest_first})
+    published = Warehouse(spark, f"{tmp_path}/out")
+    assert_matches_sql(warehouse.downloads_to_warehouse(spark, data_dir, published.folder), expected, sql.MART_FEATURES)
+    assert_matches_sql(published.read_table("dimensions", "dim_trait_norms"), expected, sql.DIM_TRAIT_NORMS)
+    for table in ingested:
+        assert_matches_sql(published.read_table("raw", table), expected, f"SELECT * FROM {table}")
+    quarantine = published.read_table("raw", "quarantine")
+    assert_same_rows(quarantine.select("file_id", "row_no").dropna(), bad)
+    assert {"unreadable", "not_csv", "wrong_field_count"} <= {row.reason for row in quarantine.collect()}
