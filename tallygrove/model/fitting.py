@@ -19,14 +19,15 @@ from tallygrove.model.features import fill_gaps
 from tallygrove.model.forest import child_rows, in_key_order
 from tallygrove.operators.weighting import balanced_weight, class_sizes
 from tallygrove.session import run_together
-from tallygrove.sources.storage import materialize, work_folder
+from tallygrove.sources.storage import materialize, scratch_folder
 
-# Trees are independent, so the forest is fitted as several groves at once. A grove's split
+# Trees are independent, so the forest is fitted as several groves. A grove's split
 # statistics are small enough to stay in CPU cache, and its pauses between levels overlap the others'.
 TREES_PER_GROVE = 50
 # Every task ships statistics for every open node, so small partitions would mostly shuffle those.
 ROWS_PER_PARTITION = 250_000
 MIN_PARTITIONS = 2
+TASKS_PER_CORE = 2
 
 
 @dataclass(frozen=True)
@@ -61,7 +62,7 @@ def train_forest(
     spark, features, sizes = df.sparkSession, list(fill_values), class_sizes(df, "label")
 
     rows = fill_gaps(df.select(row_id, "label", *features), fill_values)
-    rows = rows.repartition(max(MIN_PARTITIONS, math.ceil(sum(sizes) / ROWS_PER_PARTITION)), row_id).drop(row_id)
+    rows = rows.repartition(_partitions(sum(sizes)), row_id).drop(row_id)
     examples = materialize(rows.sortWithinPartitions(*features, "label")).select(
         array_to_vector(F.array(*features)).alias("features", metadata={"ml_attr": {"num_attrs": len(features)}}),
         F.col("label").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}}),
@@ -82,25 +83,40 @@ def train_forest(
         )
         return _node_table(spark, learner.fit(examples), first_tree)
 
-    groves = run_together(spark, fit_grove, range(0, settings.trees, TREES_PER_GROVE))
+    first_trees = range(0, settings.trees, TREES_PER_GROVE)
+    groves = run_together(spark, fit_grove, first_trees, _groves_at_once(spark, sum(sizes)))
     return Model(dict(fill_values), _with_summed_weights(in_key_order(pa.concat_tables(groves)), settings.max_depth))
 
 
+def fits_at_once(spark: SparkSession, rows: int, settings: ForestSettings) -> int:
+    """How many forests of this many rows it takes to keep the cores busy."""
+    return math.ceil(_groves_at_once(spark, rows) / math.ceil(settings.trees / TREES_PER_GROVE))
+
+
+def _groves_at_once(spark: SparkSession, rows: int) -> int:
+    """Every running grove caches its own copy of the rows, so rows that fill the cluster get one at a time."""
+    return max(1, TASKS_PER_CORE * spark.sparkContext.defaultParallelism // _partitions(rows))
+
+
+def _partitions(rows: int) -> int:
+    return max(MIN_PARTITIONS, math.ceil(rows / ROWS_PER_PARTITION))
+
+
 def _node_table(spark: SparkSession, grove: RandomForestClassificationModel, first_tree: int) -> pa.Table:
     """MLlib shows the class weights at its nodes only in a saved model, so the nodes are read from there."""
-    folder = work_folder(spark, "grove")
-    grove.save(folder)
-    nodes = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
-    return nodes.selectExpr(
-        f"treeID + {first_tree} AS tree_no",
-        "id AS node_no",
-        "split.featureIndex AS feature_no",
-        "coalesce(get(split.leftCategoriesOrThreshold, 0), 0D) AS threshold",
-        "leftChild AS left_no",
-        "rightChild AS right_no",
-        "impurityStats[0] AS weight_neg",
-        "impurityStats[1] AS weight_pos",
-    ).toArrow()
+    with scratch_folder(spark, "grove") as folder:
+        grove.save(f"{folder}/model")
+        nodes = spark.read.parquet(f"{folder}/model/data").select("treeID", "nodeData.*")
+        return nodes.selectExpr(
+            f"treeID + {first_tree} AS tree_no",
+            "id AS node_no",
+            "split.featureIndex AS feature_no",
+            "coalesce(get(split.leftCategoriesOrThreshold, 0), 0D) AS threshold",
+            "leftChild AS left_no",
+            "rightChild AS right_no",
+            "impurityStats[0] AS weight_neg",
+            "impurityStats[1] AS weight_pos",
+        ).toArrow()
 
 
 def _with_summed_weights(nodes: pa.Table, depth: int) -> pa.Table:

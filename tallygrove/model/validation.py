@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallygrove.model.bundle import Model
 from tallygrove.model.features import learn_medians
-from tallygrove.model.fitting import DEFAULT_SETTINGS, ForestSettings, train_forest
+from tallygrove.model.fitting import DEFAULT_SETTINGS, ForestSettings, fits_at_once, train_forest
 from tallygrove.model.scoring import score
 from tallygrove.operators.metrics import DECISION_THRESHOLD, f1_score, roc_auc
 from tallygrove.operators.ordering import number_rows
@@ -19,7 +19,6 @@ from tallygrove.sources.storage import materialize
 
 FOLDS = 5
 MAX_SPLITS = 100
-FITS_AT_ONCE = 2
 
 
 def stratified_folds(df: DataFrame, order_by: str, ties: Sequence[str] = (), k: int = FOLDS) -> DataFrame:
@@ -53,7 +52,8 @@ def held_out_scores(
         model = train_forest(training, fill_values, row_id, settings)
         return materialize(score(model, df.where(F.col(split) == part)).select(row_id, "label", split, "probability"))
 
-    return stack_sources(run_together(df.sparkSession, score_part, parts, FITS_AT_ONCE))
+    at_once = fits_at_once(df.sparkSession, df.count(), settings)
+    return stack_sources(run_together(df.sparkSession, score_part, parts, at_once))
 
 
 def split_metrics(scores: DataFrame, split: str) -> DataFrame:

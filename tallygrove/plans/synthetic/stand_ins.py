@@ -12,7 +12,7 @@ from tallygrove.operators.generation import TableSpec
 from tallygrove.plans.synthetic import specs
 from tallygrove.sources.csv_files import write_csv
 from tallygrove.sources.storage import work_folder
-from tallygrove.sources.tables import read_input
+from tallygrove.sources.tables import read_input, write_table
 
 log = logging.getLogger(__name__)
 
@@ -25,15 +25,22 @@ def generate_table(
     spec: TableSpec = specs.SCORE_REQUESTS,
     as_large_as: str = "score_requests",
     seed: int = SEED,
+    rows: int | None = None,
 ) -> DataFrame:
-    """A table of the columns in `spec`, with as many rows as an input table; by default, form answers."""
-    return generation.generate_table(spark, read_input(spark, data_dir, as_large_as).count(), spec, seed)
+    """A table of the columns in `spec`, by default form answers, with `rows` rows or as many as an input table."""
+    rows = read_input(spark, data_dir, as_large_as).count() if rows is None else rows
+    return generation.generate_table(spark, rows, spec, seed)
 
 
 def synth_social(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED) -> DataFrame:
-    """A stand-in for the population survey, whose outcome rate is a product of risk factors."""
+    """A stand-in for the population survey, whose outcome rate is a product of risk factors.
+
+    `social_report` holds the count and share of each outcome code.
+    """
+    output_dir = output_dir or work_folder(spark, "synthetic")
     rows = _stand_in(spark, data_dir, "social_survey", specs.SOCIAL_SURVEY, output_dir, seed)
-    for _, code, count, share, _ in value_counts(rows, ["evstray"]).collect():
+    report = write_table(value_counts(rows, ["evstray"]), f"{output_dir}/social_report")
+    for _, code, count, share, _ in report.collect():
         log.info("evstray %d: %d rows, share %.3f", code, count, share)
     return rows
 

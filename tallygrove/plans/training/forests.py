@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from dataclasses import replace
 from functools import cached_property
 
@@ -18,7 +19,9 @@ from tallygrove.operators.metrics import DECISION_THRESHOLD
 from tallygrove.operators.ranking import top_k
 from tallygrove.plans.training.preparation import labelled_rows, sample_to_explain, with_folds
 from tallygrove.plans.warehouse.respondents import FEATURES, KEY, mart_features
-from tallygrove.sources.storage import materialize
+from tallygrove.sources.schemas import DOUBLE, STRING, schema_of
+from tallygrove.sources.storage import materialize, work_folder
+from tallygrove.sources.tables import constant_table, write_table
 
 log = logging.getLogger(__name__)
 
@@ -47,17 +50,20 @@ DISPLAY_LABELS = {
 class TrainingSet:
     """A mart's labelled rows, kept in shared storage because fitting reads them many times."""
 
-    def __init__(self, mart: DataFrame, settings: ForestSettings = DEFAULT_SETTINGS):
+    def __init__(
+        self, mart: DataFrame, settings: ForestSettings = DEFAULT_SETTINGS, labels: Mapping[str, str] = DISPLAY_LABELS
+    ):
         self.features = available_features(mart, FEATURES)
         self.rows = materialize(labelled_rows(mart))
         self.settings = settings
+        self.labels = dict(labels)
 
     @cached_property
     def medians(self) -> dict[str, float | None]:
         return learn_medians(self.rows, self.features)
 
     def fit(self) -> Model:
-        return replace(train_forest(self.rows, self.medians, KEY, self.settings), display_labels=DISPLAY_LABELS)
+        return replace(train_forest(self.rows, self.medians, KEY, self.settings), display_labels=self.labels)
 
     def cross_validate(self, medians_per_fold: bool = False) -> DataFrame:
         """Held-out scores on stratified folds. By default all folds share the medians of all rows."""
@@ -78,12 +84,22 @@ def fit_forest(spark: SparkSession, data_dir: str, settings: ForestSettings = DE
 
 
 def cross_validate_forest(
-    spark: SparkSession, data_dir: str, settings: ForestSettings = DEFAULT_SETTINGS, medians_per_fold: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    settings: ForestSettings = DEFAULT_SETTINGS,
+    medians_per_fold: bool = False,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Every training row's held-out score, with the AUC and F1 of its fold."""
+    """Every training row's held-out score, with the AUC and F1 of its fold.
+
+    `validation_report` holds their means and population standard deviations over the folds.
+    """
     scores = TrainingSet(mart_features(spark, data_dir), settings).cross_validate(medians_per_fold)
     metrics = split_metrics(scores, "fold")
-    log.info("Cross-validation: %s", metric_summary(metrics))
+    summary = metric_summary(metrics)
+    log.info("Cross-validation: %s", summary)
+    report = constant_table(spark, summary.items(), schema_of(metric=STRING, value=DOUBLE)).coalesce(1)
+    write_table(report, f"{output_dir or work_folder(spark, 'validation')}/validation_report")
     return scores.join(F.broadcast(metrics), "fold").selectExpr(
         KEY, "label", "fold", "probability", "auc AS fold_auc", "f1 AS fold_f1"
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +14,7 @@ from tallygrove.model.scoring import mean_abs_contributions, score
 from tallygrove.model.validation import check_same_scores, metric_summary, split_metrics
 from tallygrove.operators.metrics import label_balance
 from tallygrove.plans.scoring.form import encode, once_each, read_requests
-from tallygrove.plans.training.forests import TrainingSet
+from tallygrove.plans.training.forests import DISPLAY_LABELS, TrainingSet
 from tallygrove.plans.warehouse.respondents import LABEL, mart_features
 from tallygrove.sources.schemas import DOUBLE, STRING, schema_of
 from tallygrove.sources.storage import work_folder
@@ -33,10 +34,14 @@ def release(training: TrainingSet, model_dir: str, run_id: str | None = None) ->
 
 
 def publish_model(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None, settings: ForestSettings = DEFAULT_SETTINGS
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    settings: ForestSettings = DEFAULT_SETTINGS,
+    display_labels: Mapping[str, str] = DISPLAY_LABELS,
 ) -> DataFrame:
     """Fit a forest, save it for the scoring jobs, and return its nodes as loaded from storage."""
-    training = TrainingSet(mart_features(spark, data_dir), settings)
+    training = TrainingSet(mart_features(spark, data_dir), settings, display_labels)
     return release(training, model_dir or work_folder(spark, "model")).node_table(spark)
 
 
@@ -46,6 +51,7 @@ def train_model(
     model_dir: str | None = None,
     warehouse_dir: str | None = None,
     settings: ForestSettings = DEFAULT_SETTINGS,
+    display_labels: Mapping[str, str] = DISPLAY_LABELS,
 ) -> DataFrame:
     """Cross-validate, fit, explain and save the model, and report on data, medians, folds and features.
 
@@ -55,7 +61,7 @@ def train_model(
         mart = Warehouse(spark, warehouse_dir).read_table("marts", "mart_features")
     else:
         mart = _publish_mart(Warehouse(spark, work_folder(spark, "warehouse")), data_dir)
-    training = TrainingSet(mart, settings)
+    training = TrainingSet(mart, settings, display_labels)
 
     balance = {row.data_source: row for row in label_balance(mart, LABEL, ["data_source"], overall="all").collect()}
     for source, row in sorted(balance.items()):

@@ -49,6 +49,10 @@ def test_population_survey(spark):
     rows = generate(spark, specs.SOCIAL_SURVEY)
     assert_shares(rows.survey_year, dict.fromkeys(range(1991, 2023), 1))
     assert_shares(rows.age, dict(zip(range(18, 90), [1.5] * 12 + [1.8] * 15 + [1.6] * 20 + [0.8] * 25, strict=True)))
+    assert_shares(rows.sex, {1: 45, 2: 55})
+    assert_shares(rows.relig, {1: 25, 2: 5, 3: 2, 4: 55, 5: 13})
+    assert_shares(rows.attend, dict.fromkeys(range(9), 1))
+    assert_shares(rows.xmarsex, {1: 78, 2: 12, 3: 7, 4: 3})
     assert_shares(rows.marital, {1: 45, 2: 3, 3: 15, 4: 15, 5: 22})
     assert_shares(rows.hapmar.dropna(), {1: 63, 2: 30, 3: 7})
     assert_law(rows.educ, NormalDist(13.5, 3).cdf, 0, 20)
@@ -74,7 +78,12 @@ def test_population_survey(spark):
 def test_couples_survey(spark):
     rows = generate(spark, specs.COUPLES_SURVEY)
     assert_law(rows.age, NormalDist(30, 8).cdf, 18, 70)
+    assert_shares(rows.gender, {0: 40, 1: 60})
+    assert_law(rows.relationship_satisfaction, NormalDist(5.2, 1.3).cdf, 1, 7, digits=1)
     assert_law(rows.love, NormalDist(5.5, 1.2).cdf, 1, 7, digits=1)
+    assert_law(rows.desire, NormalDist(4.8, 1.5).cdf, 1, 7, digits=1)
+    assert_law(rows.attachment_anxiety, NormalDist(3.2, 1.2).cdf, 1, 7, digits=1)
+    assert_law(rows.attachment_avoidance, NormalDist(2.8, 1.1).cdf, 1, 7, digits=1)
     assert_law(rows.relationship_length_months, exponential(48), 1, 480)
     assert_mean(rows.had_infidelity, 0.02)
     assert_shares(rows.infidelity_type[rows.had_infidelity == 1], {"in_person": 45, "online": 30, "both": 25})
@@ -135,3 +144,7 @@ def test_generated_requests_are_valid_form_answers(spark, small_dir):
     rows = synthetic.generate_table(spark, small_dir).toArrow().to_pandas()
     assert len(rows) == len(read_rows(small_dir, "score_requests"))
     assert all(rows[field].between(*allowed).all() for field, allowed in FORM_RANGES.items())
+
+
+def test_a_table_of_any_size_needs_no_input(spark):
+    assert synthetic.generate_table(spark, "unused", rows=12_345).count() == 12_345

@@ -4,13 +4,17 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tallygrove.model.bundle import load_model
+from tallygrove.model import fitting
+from tallygrove.model.bundle import Model, load_model
 from tallygrove.model.fitting import ForestSettings, train_forest
+from tallygrove.model.forest import Scorer
 from tallygrove.model.validation import held_out_scores, split_metrics
 from tallygrove.plans import scoring, training
+from tallygrove.plans.scoring.form import FORM_FIELDS
 from tallygrove.plans.training import releases, sql
 from tallygrove.plans.training.forests import TrainingSet
 from tallygrove.plans.warehouse.respondents import FEATURES
+from tallygrove.sources.storage import list_names, shared_folder
 from tests.support import assert_matches_sql, assert_same_rows, pairwise_auc, rows_of, run_sql
 
 SMALL = ForestSettings(trees=10, max_depth=4)
@@ -44,7 +48,7 @@ def test_default_forest_predicts_held_out_rows_and_serves_the_scoring_jobs(spark
 
 
 def test_fitted_forest_scores_every_training_row(spark, small_dir):
-    scored = training.fit_forest(spark, small_dir, SMALL)
+    scored = training.fit_forest(spark, small_dir)
     keys = f"SELECT infidelity_key, label FROM ({sql.TRAINING_MATRIX})"
     assert_matches_sql(scored.select("infidelity_key", "label"), small_dir, keys)
     rows = as_pandas(scored)
@@ -69,14 +73,39 @@ def test_held_out_rows_do_not_leak_into_their_forest(spark):
     assert all(auc < 0.05 for (auc,) in rows_of(split_metrics(scores, "part").select("auc")))
 
 
-def test_each_survey_is_held_out_once(spark, small_dir):
-    held_out = training.source_holdout_validation(spark, small_dir, SMALL)
+def test_each_survey_is_held_out_once(spark, medium_dir):
+    held_out = training.source_holdout_validation(spark, medium_dir)
     sizes = f"""
         SELECT data_source, (sum(count(*)) OVER () - count(*))::BIGINT AS train_rows, count(*) AS test_rows,
             sum(label)::BIGINT AS test_positives
         FROM ({sql.LABELLED}) GROUP BY data_source"""
-    assert_matches_sql(held_out.drop("auc", "f1"), small_dir, sizes)
-    assert dict(rows_of(held_out.select("data_source", "auc")))["marriage"] > 0.55
+    assert_matches_sql(held_out.drop("auc", "f1"), medium_dir, sizes)
+    areas = dict(rows_of(held_out.select("data_source", "auc")))
+    assert 0.40 < areas.pop("trait") < 0.62 and min(areas.values()) > 0.55
+
+
+def test_published_nodes_are_balanced_and_rank_the_training_rows(spark, small_dir):
+    nodes, matrix = training.publish_model(spark, small_dir).toArrow(), run_sql(small_dir, sql.TRAINING_MATRIX)
+    roots = nodes.to_pandas().query("node_no == 0")
+    assert sorted(roots.tree_no) == list(range(200))
+    assert 0.45 < (roots.weight_pos / (roots.weight_neg + roots.weight_pos)).mean() < 0.55
+    scorer = Scorer(Model(dict.fromkeys(FEATURES, 0.0), nodes).leaves)
+    assert pairwise_auc(scorer(np.array([matrix[feature] for feature in FEATURES])), matrix["label"]) >= 0.72
+    assert not list_names(spark, shared_folder(spark), "grove")
+
+
+def test_raw_surveys_give_scores_that_follow_the_main_features(spark, medium_dir):
+    scores = as_pandas(training.raw_to_scores(spark, medium_dir))
+    bands = pd.cut(scores.probability, [0, 0.15, 0.3, 0.5, 2], right=False, labels=["low", "mild", "caution", "high"])
+    assert (scores.risk_band == bands).all()
+    scores = scores.merge(pd.read_parquet(f"{medium_dir}/score_requests.parquet"), on="request_id")
+    assert scores.groupby(list(FORM_FIELDS), dropna=False).probability.nunique().max() == 1
+    for feature, gap in (("honesty_humility", 0.1), ("satisfaction_rating", 0)):
+        assert scores.probability[scores[feature] <= 2].mean() > scores.probability[scores[feature] >= 4].mean() + gap
+
+
+def test_rows_that_fill_the_cluster_are_cached_once(spark):
+    assert fitting._groves_at_once(spark, 10**9) == fitting.fits_at_once(spark, 10**9, ForestSettings()) == 1
 
 
 def test_top_features_are_ranked(spark, small_dir):
