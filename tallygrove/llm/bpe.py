@@ -23,7 +23,8 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallygrove.llm.arrays import blocks, offsets, share
+from tallygrove.llm.arrays import blocks, offsets
+from tallygrove.session import share
 
 # How texts are cut into pieces before merging, as the public 50,000-token byte vocabularies expect.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

@@ -109,7 +109,8 @@ def _seeds(texts: DataFrame, rule: OverlapRule, padding: int) -> DataFrame:
     margin = rule.lead + rule.window
     words = F.array_remove(F.split(F.lower("text"), TOKEN_GAP), "")
     before, after = (F.array_repeat(F.lit(padding).cast("long"), count) for count in (rule.lead, rule.window))
-    padded = texts.select("key", F.concat(before, F.transform(words, lambda word: F.xxhash64(word)), after).alias("all"))
+    hashed = F.transform(words, lambda word: F.xxhash64(word))
+    padded = texts.select("key", F.concat(before, hashed, after).alias("all"))
     chunks = padded.selectExpr(
         "key",
         f"size(all) - {margin} AS length",

@@ -29,6 +29,7 @@ CODE_BLOCKS = 4
 MIN_DIMENSIONS = 64
 # The code is sized so that a vector meets this many unrelated ones, if all are spread evenly.
 CHANCE_MEETINGS = 0.1
+SLACK_DEVIATIONS = 1.5
 SCORES_AT_ONCE = 2**20
 TILE_SIDES = (256, 1024)
 
@@ -39,8 +40,8 @@ def embedding_components(
     """Link the rows (vec_id, embedding, label) of equal label whose cosine is at least `min_cosine`.
 
     Returns `vec_id`, `n_links`, `component_id` (the smallest id reached by links) and `kept`.
-    No link is below the threshold. A vector passes about `filters` filters, and more of them miss
-    fewer links; the default finds over 99% of those at the threshold itself.
+    No link is below the threshold. The caps are sized to hold a vector `filters` times on average,
+    and more of them miss fewer links; the default finds over 99% of those at the threshold itself.
 
     Null labels, and vectors that are null, empty, zero or not finite, link with nothing, and neither
     do vectors of different lengths. Rows without an id are left out, rows that share one count
@@ -76,7 +77,8 @@ def embedding_components(
         degrees = found.groupBy("id").agg(F.sum("links").alias("links"))
         classes = distinct.join(degrees, "id", "left").join(components, "id", "left")
         classes = classes.selectExpr("digest", "nvl(links, 0) + copies - 1 AS links", "nvl(component, id) AS class")
-        placed = rows.select("vec_id").join(vectors.select("vec_id", "digest").join(classes, "digest"), "vec_id", "left")
+        classified = vectors.select("vec_id", "digest").join(classes, "digest")
+        placed = rows.select("vec_id").join(classified, "vec_id", "left")
         result = placed.selectExpr("vec_id", "nvl(links, 0) AS n_links", "nvl(class, vec_id) AS component_id")
         return materialize(result.withColumn("kept", F.expr("vec_id = component_id")))
 
@@ -95,8 +97,9 @@ class ProductCode:
         rotation = np.linalg.qr(random.normal(size=(dimensions, length)))[0]
         self.projection = (codewords @ rotation.reshape(CODE_BLOCKS, block, length)).reshape(-1, length).T
         self.threshold = _cap_height(filters / self.words**CODE_BLOCKS, dimensions)
-        # Twice the standard deviation of the difference between two linked vectors' products with a filter.
-        self.slack = 2 * math.sqrt(2 * (1 - min_cosine) / dimensions) + 1e-9
+        # How much two linked vectors' products with a filter near the threshold typically differ.
+        deviation = math.sqrt((1 - min_cosine**2) * (1 - self.threshold**2) / dimensions)
+        self.slack = SLACK_DEVIATIONS * deviation + 1e-9
 
     def scores(self, units: np.ndarray) -> np.ndarray:
         """Each vector's product with each codeword of each block. A filter's product is a sum of one per block."""

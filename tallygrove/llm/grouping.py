@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallygrove.llm.tables import Keep
+from tallygrove.llm.tables import Keep, sized_for
 
 
 def shared_buckets(postings: DataFrame, member: str) -> DataFrame:
@@ -31,8 +31,9 @@ def connected_components(links: DataFrame, keep: Keep) -> DataFrame:
     a minimum per node and a join, so the neighbours of a hub are never gathered.
     """
     edges = links.toDF("a", "b").where("a <> b").selectExpr("greatest(a, b) AS id", "least(a, b) AS component")
+    edges = keep(edges.distinct())
+    keep = sized_for(keep, 2 * edges.count())
     while True:
-        edges = keep(edges.distinct())
         ends = edges.union(edges.select("component", "id"))
         nodes = keep(ends.groupBy("id").agg(F.min("component").alias("nearest"), F.count("*").alias("degree")))
         if not nodes.where("nearest < id AND degree > 1").count():
@@ -41,4 +42,5 @@ def connected_components(links: DataFrame, keep: Keep) -> DataFrame:
         targets = nodes.selectExpr("id AS component", "least(id, nearest) AS target")
         lifted = keep(edges.join(targets, "component").select("id", "target"))
         lowest = keep(lifted.groupBy("id").agg(F.min("target").alias("component")))
-        edges = lowest.union(lifted.join(lowest, "id").where("target <> component").select("target", "component"))
+        siblings = lifted.join(lowest, "id").where("target <> component").select("target", "component")
+        edges = keep(lowest.union(siblings).distinct())

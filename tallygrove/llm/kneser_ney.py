@@ -25,9 +25,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallygrove.llm.arrays import hash_part, look_up, offsets, runs, share, stream_groups, word_blocks
+from tallygrove.llm.arrays import hash_part, look_up, offsets, runs, stream_groups, word_blocks
 from tallygrove.llm.packets import PACKETS, add_up, deal, gathered, packets_in, summed, unpack
 from tallygrove.llm.tables import Keep
+from tallygrove.session import share
 
 # A key is three word numbers side by side, and its first two choose the shard.
 WORD_BITS = 21

@@ -18,7 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallygrove.llm.arrays import runs, share, text_blocks
+from tallygrove.llm.arrays import runs, text_blocks
+from tallygrove.session import share
 
 UNDETERMINED = "und"
 LETTER = r"\p{L}"

@@ -124,7 +124,8 @@ def _generalise(spellings: DataFrame, rule: TemplateRule, keep: Keep) -> DataFra
     lines = spellings.join(supported.groupBy("leaf", "line_id").agg(F.expr(ordered)), ["leaf", "line_id"])
 
     level = f"sort_array(fields.support, false)[INT(ceil({rule.similarity}BD * size(fields))) - 1] AS level"
-    levelled = keep(lines.selectExpr("leaf", "line_id", "split(line, ' ') AS tokens", "fields", level).where("level > 0"))
+    levelled = lines.selectExpr("leaf", "line_id", "split(line, ' ') AS tokens", "fields", level)
+    levelled = keep(levelled.where("level > 0"))
     constant = "filter(fields, field -> 2 * field.support > level).pos"
     placed = f"""concat(
         transform({constant}, pos -> struct(pos AS pos, tokens[pos] AS token)),

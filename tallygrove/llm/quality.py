@@ -36,7 +36,8 @@ def judge_quality(
         )
         model = train_trigram_model(marked.where("trusted AND NOT held_out").select("doc_id", "text"), keep)
         scores = perplexities(docs.select("doc_id", "text"), model, keep)
-        scored = keep(marked.selectExpr("doc_id", "struct(lang) AS language", "held_out").join(scores, "doc_id", "left"))
+        described = marked.selectExpr("doc_id", "struct(lang) AS language", "held_out")
+        scored = keep(described.join(scores, "doc_id", "left"))
 
         samples = F.expr("explode(if(held_out, array(false, true), array(false))) AS held_out")
         values = scored.select("language", samples, F.col("perplexity").alias("value")).where("value IS NOT NULL")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallygrove.llm.tables import Keep, scratch_tables
+from tallygrove.llm.tables import Keep, scratch_tables, sized_for
 from tallygrove.operators.histories import with_previous
 from tallygrove.sources.storage import materialize
 
@@ -45,6 +45,7 @@ def link_replies(messages: DataFrame) -> DataFrame:
             "xxhash64(role, role IS NULL, text, text IS NULL) AS tie",
         )
         parsed = keep(with_previous(_parse(keyed), "thread", ["slot", "tie"], ["turn"], "number"))
+        keep = sized_for(keep, parsed.selectExpr("nvl(sum(size(passages) + 2), 0)").first()[0])
         tree = keep(
             parsed.join(_quoted_originals(parsed, keep), ["thread", "number"], "left").selectExpr(
                 "thread",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import math
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -17,6 +18,7 @@ from tallygrove.sources.tables import input_path, write_table
 
 Keep = Callable[[DataFrame], DataFrame]
 
+NARROW_ROWS_PER_FILE = 250_000
 STEP_SETTINGS = {
     # A step's result lies in shared storage, so its shuffle files are never read again.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -49,6 +51,12 @@ def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Keep]:
         yield lambda df: write_table(df, f"{folder}/{next(numbers)}")
 
 
+def sized_for(keep: Keep, rows: int) -> Keep:
+    """`keep` for a loop over about this many narrow rows, which would otherwise write many tiny files each turn."""
+    files = math.ceil(rows / NARROW_ROWS_PER_FILE)
+    return lambda df: keep(df.coalesce(max(files, df.sparkSession.sparkContext.defaultParallelism)))
+
+
 def row_key() -> Column:
     """Tells documents apart, and joins them back, even where `doc_id` is null or repeats."""
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallygrove.llm.tables import Keep, attach, scratch_tables
+from tallygrove.llm.tables import Keep, attach, scratch_tables, sized_for
 from tallygrove.sources.storage import materialize
 
 URL_PARTS = r"://([^/?#]*)([^?#]*)"
@@ -71,7 +71,9 @@ def judge_urls(
         labelled = examples.where("bad IS NOT NULL").select(_shape(settings), F.lit(0), F.lit(1), F.expr("INT(bad)"))
         shapes = keep(_totals(seen.union(labelled).toDF("key", *COUNTS), "key"))
         paths = shapes.selectExpr("*", "key.host", "'' AS template")
-        for level in range(shapes.selectExpr("nvl(max(size(key.segments)), 0)").first()[0]):
+        count, depth = shapes.selectExpr("count(*)", "nvl(max(size(key.segments)), 0)").first()
+        keep = sized_for(keep, count)
+        for level in range(depth):
             paths = keep(_descend(paths, level, settings, keep))
         judged = paths.select("key", "host", "template").join(_purities(paths, settings, keep), ["host", "template"])
         judged = materialize(judged)
@@ -133,7 +135,9 @@ def _descend(paths: DataFrame, level: int, settings: TreeSettings, keep: Keep) -
     pooled = "(bad + main.bad) / (labelled + main.labelled)"
     variance = f"{pooled} * (1 - {pooled}) * (1 / labelled + 1 / main.labelled)"
     alike = f"abs(bad / labelled - main.bad / main.labelled) <= {settings.z_score} * sqrt({variance})"
-    merged = branches.join(mains, parent).where(alike).selectExpr(*child, "'~' || main.segment AS merged")
+    joining = branches.join(mains, parent).where(f"segment <> main.segment AND {alike}")
+    both = "explode(array(segment, main.segment)) AS segment"
+    merged = joining.selectExpr(*parent, both, "'~' || main.segment AS merged").distinct()
 
     extended = generalised.join(merged, child, "left")
     extended = extended.withColumn("template", F.expr("template || '/' || nvl(merged, segment)"))

@@ -174,7 +174,8 @@ def _records(page: dict, crawl: uuid.UUID, date: str, layout: Layout) -> Iterato
         "Page-ID": page["page_id"],
     }
     if page["original"] is not None:
-        first |= {"WARC-Type": "revisit", "WARC-Profile": REVISIT_PROFILE, "WARC-Refers-To": record_id(page["original"])}
+        original = record_id(page["original"])
+        first |= {"WARC-Type": "revisit", "WARC-Profile": REVISIT_PROFILE, "WARC-Refers-To": original}
         yield warc_format.record_bytes(first, warc_format.RESPONSE_HEAD)
         return
     block = warc_format.chunked_response(page["payload"], layout.chunk_bytes)
@@ -233,7 +234,8 @@ def _reassemble(segments: Iterator[dict]) -> dict:
     if not problem and last["total_length"] != sum(map(len, blocks)):
         problem = "missing_segment" if last["total_length"] is None else "wrong_total_length"
     block = None if problem else b"".join(blocks)
-    return _decode(first | {"record_id": first["origin"], "segments": len(blocks), "payload": block, "problem": problem})
+    whole = {"record_id": first["origin"], "segments": len(blocks), "payload": block, "problem": problem}
+    return _decode(first | whole)
 
 
 def _decode(row: dict) -> dict:
