@@ -70,6 +70,7 @@ def embedding_components(
 
         postings = keep(distinct.select("id", "scope", "embedding").mapInArrow(decode, "id long, bucket long"))
         members = keep(postings.join(keep(shared_buckets(postings, "id")), "bucket"))
+        members = members.join(keep(_uncovered_buckets(members)), "bucket")
         tiles = _tiles(members, distinct).groupBy("scope", "bucket", "low", "high")
         found = keep(tiles.applyInArrow(lambda tile: _compare(tile, min_cosine), "id long, links long, root long"))
 
@@ -158,16 +159,28 @@ def _postings(batches: Iterable[pa.RecordBatch], make_code) -> Iterator[pa.Recor
                 yield pa.record_batch({"id": block["id"].to_numpy()[rows], "bucket": buckets})
 
 
+def _bucket_lists(members: DataFrame) -> DataFrame:
+    """Each vector's buckets as `entries`, in an order that all agree on: the largest first."""
+    return members.groupBy("id").agg(F.expr("sort_array(collect_list(struct(bucket_size, bucket)), false) AS entries"))
+
+
+def _uncovered_buckets(members: DataFrame) -> DataFrame:
+    """Leave out each bucket whose members all have one other bucket as their first, where they meet anyway."""
+    firsts = _bucket_lists(members).selectExpr("entries[0].bucket AS first", "entries.bucket AS buckets")
+    alike = firsts.selectExpr("first", "explode(buckets) AS bucket").groupBy("bucket")
+    extremes = alike.agg(F.min("first").alias("lowest"), F.max("first").alias("highest"))
+    return extremes.where("lowest < highest OR lowest = bucket").select("bucket")
+
+
 def _tiles(members: DataFrame, vectors: DataFrame) -> DataFrame:
     """Cut each bucket into sides, and send a member to each tile (`low`, `high`) that includes its side.
 
-    `earlier` lists the member's lower buckets, so that a pair counts only in the lowest one it shares.
+    `earlier` lists the member's buckets before this one, so that a pair counts only in the first it shares.
     """
-    lists = members.groupBy("id").agg(F.expr("sort_array(collect_list(struct(bucket, bucket_size))) AS entries"))
     side_rows = f"least(greatest(8 * sqrt(entry.bucket_size), {TILE_SIDES[0]}), {TILE_SIDES[1]})"
     carried = ["id", "copies", "scope", "embedding"]
     return (
-        vectors.join(lists, "id")
+        vectors.join(_bucket_lists(members), "id")
         .selectExpr(*carried, "entries", "entries.bucket AS buckets")
         .selectExpr(*carried, "buckets", "posexplode(entries) AS (place, entry)")
         .selectExpr(

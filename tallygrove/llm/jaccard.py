@@ -78,8 +78,9 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """The rows of `docs` whose id is the smallest of its component, one for each id."""
-    leaders = jaccard_components(docs, width, percent).where("doc_id = component_id").select("doc_id")
-    return one_row_per_id(docs, "doc_id", "text").join(leaders, "doc_id", "left_semi").to(docs.schema)
+    leaders = jaccard_components(docs, width, percent).where("doc_id = component_id")
+    rows = one_row_per_id(docs, "doc_id", "text")
+    return rows.join(leaders, rows["doc_id"] == leaders["component_id"], "left_semi")
 
 
 def _partition_vertically(

@@ -145,10 +145,10 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _sample_cutoffs(examples: DataFrame, sample_size: int) -> dict[str, int]:
-    """For each language, the highest draw that its sample includes."""
-    places = F.dense_rank().over(Window.partitionBy("lang").orderBy("draw"))
-    lowest = examples.select("lang", "draw", places.alias("place")).where(F.col("place") <= sample_size)
-    return dict(lowest.groupBy("lang").agg(F.max("draw")).limit(MAX_MACHINES + 1).collect())
+    """For each language, a draw below which somewhat more than `sample_size` of its different texts lie."""
+    counts = examples.groupBy("lang").agg(F.approx_count_distinct("draw")).limit(MAX_MACHINES + 1).collect()
+    wanted = sample_size * 5 // 4 + 30
+    return {language: min(2**64 * wanted // count, 2**64 - 1) - 2**63 for language, count in counts}
 
 
 def _family_sides(families: Mapping[str, tuple[str, ...]]) -> list[Sides]:
