@@ -31,7 +31,8 @@ def loaded(spark, warehouse, table="marriage_survey"):
 
 
 def test_delivered_statistics_are_renamed_numbered_and_translated(spark, tmp_path):
-    vital = ["\ufeffyear,group,remark,category,divorce_rate,source", "2020,65+,x,age_group,NaN,s", "2019,30年以上,,d,0.5,s"]
+    header = "\ufeffyear,group,remark,category,divorce_rate,source"
+    vital = [header, "2020,65+,x,age_group,NaN,s", "2019,30年以上,,d,0.5,s"]
     court = ["source,year,gender,age_group,motive,filing_rate", "s,2020,male,60+,不貞行為,0.1", ',2021,,all,"a,b",']
     deliver(tmp_path / "in", "vital_stats", {"v.csv": vital})
     receipt = load_delivery(spark, deliver(tmp_path / "in", "court_stats", {"c.csv": court}), str(tmp_path))

@@ -47,17 +47,6 @@ def interrupted(spark, tmp_path, monkeypatch):
             deliver(1)
         return deliver(2)
 
-    return run_stream(spark, name, data_dir, str(tmp_path / "out"), files_per_batch=1)
-
-        assert deliver(0).count() > 0
-        with monkeypatch.context() as patch:
-            patch.setattr(tables, "stamp_table", lambda *arguments: stop(stamp_table(*arguments)))
-            try:
-                deliver(1)
-            except StreamingQueryException as error:
-                assert "stopped by the test" in str(error)
-        return deliver(2)
-
     return run
 
 
