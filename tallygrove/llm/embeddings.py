@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygrove.llm.arrays import mix, offsets
-from tallygrove.llm.grouping import connected_components, shared_buckets
+from tallygrove.llm.grouping import connected_components, lowest_reachable, shared_buckets
 from tallygrove.llm.tables import one_row_per_id, scratch_tables
 from tallygrove.sources.storage import materialize
 
@@ -210,9 +210,6 @@ def _compare(tile: pa.Table, min_cosine: float) -> pa.Table:
         held[holders[here], buckets[here] - first] = 1
         linked &= held @ held.T == 0
 
-    roots = np.arange(len(ids))
-    while not np.array_equal(roots, lowest := np.where(linked, roots, roots[:, None]).min(axis=1)):
-        np.minimum.at(lowest, roots, lowest.copy())
-        roots = lowest[lowest]
+    roots = lowest_reachable(len(ids), *np.nonzero(np.triu(linked)))
     links = linked @ tile["copies"].to_numpy()
     return pa.table({"id": ids[links > 0], "links": links[links > 0], "root": ids[roots][links > 0]})

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygrove.llm.tables import Keep, sized_for
 
+EDGES_AT_ONCE = 1_000_000
+
 
 def shared_buckets(postings: DataFrame, member: str) -> DataFrame:
     """Each `bucket` with two or more members, and its `bucket_size`.
@@ -26,12 +32,13 @@ def shared_buckets(postings: DataFrame, member: str) -> DataFrame:
 def connected_components(links: DataFrame, keep: Keep) -> DataFrame:
     """For links given as two id columns: each `id` with the smallest id it reaches, its `component`.
 
-    The smallest id of a component gets no row. Large-star and small-star steps alternate (Kiveris
-    and others, 2014) until every component is a star, which takes about log n turns. Each step is
-    a minimum per node and a join, so the neighbours of a hub are never gathered.
+    The smallest id of a component gets no row. Each task first shortens the paths among its own
+    edges. Then large-star and small-star steps alternate (Kiveris and others, 2014) until every
+    component is a star, which takes about log n turns. Each step is a minimum per node and a join,
+    so the neighbours of a hub are never gathered.
     """
-    edges = links.toDF("a", "b").where("a <> b").selectExpr("greatest(a, b) AS id", "least(a, b) AS component")
-    edges = keep(edges.distinct())
+    edges = links.toDF("a", "b").where("a <> b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b")
+    edges = keep(edges.distinct().mapInArrow(_contract, "id long, component long"))
     keep = sized_for(keep, 2 * edges.count())
     while True:
         ends = edges.union(edges.select("component", "id"))
@@ -44,3 +51,33 @@ def connected_components(links: DataFrame, keep: Keep) -> DataFrame:
         lowest = keep(lifted.groupBy("id").agg(F.min("target").alias("component")))
         siblings = lifted.join(lowest, "id").where("target <> component").select("target", "component")
         edges = keep(lowest.union(siblings).distinct())
+
+
+def lowest_reachable(nodes: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """For a graph in memory, whose nodes are numbered from 0: the lowest node that each one reaches."""
+    roots = np.arange(nodes)
+    while (apart := first != second).any():
+        first, second = first[apart], second[apart]
+        np.minimum.at(roots, np.maximum(first, second), np.minimum(first, second))
+        while not np.array_equal(roots, further := roots[roots]):
+            roots = further
+        first, second = roots[first], roots[second]
+    return roots
+
+
+def _contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace edges, a bounded number at a time, by stars that connect the same nodes."""
+
+    def stars(edges):
+        ids, ends = np.unique(np.hstack(edges), return_inverse=True)
+        roots = ids[lowest_reachable(len(ids), *ends.reshape(2, -1))]
+        return pa.record_batch({"id": ids[ids != roots], "component": roots[ids != roots]})
+
+    pending = []
+    for batch in batches:
+        pending.append(np.array([column.to_numpy() for column in batch.columns]))
+        if sum(edges.shape[1] for edges in pending) >= EDGES_AT_ONCE:
+            yield stars(pending)
+            pending = []
+    if pending:
+        yield stars(pending)

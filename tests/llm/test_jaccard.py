@@ -7,6 +7,7 @@ from tallygrove.llm import jaccard, jobs, sql
 from tallygrove.llm.grouping import connected_components
 from tallygrove.llm.jaccard import drop_near_duplicates, jaccard_components
 from tallygrove.llm.tables import scratch_tables
+from tallygrove.session import unless_set
 from tests.llm.corpus import Prose, documents, smallest_reachable
 from tests.support import assert_matches_sql, assert_same_rows, frame
 
@@ -87,10 +88,12 @@ def test_job_matches_its_sql(spark, medium_dir):
     assert_matches_sql(jobs.near_duplicate_texts(spark, medium_dir), medium_dir, sql.NEAR_DUPLICATE_TEXTS)
 
 
-def test_connected_components_of_a_long_path_and_a_hub(spark):
+@pytest.mark.parametrize("merge_tasks", ["true", "false"])
+def test_connected_components_of_a_long_path_and_a_hub(spark, merge_tasks):
     path = Prose(3).sample(range(200), 200)
     links = [*zip(path, path[1:], strict=False), *((999, spoke) for spoke in range(300, 400)), (5, 5), (500, 500)]
     expected = smallest_reachable({node for link in links for node in link}, links)
-    with scratch_tables(spark, "test") as keep:
+    tasks = unless_set(spark, {"spark.sql.adaptive.coalescePartitions.enabled": merge_tasks})
+    with tasks, scratch_tables(spark, "test") as keep:
         found = connected_components(frame(spark, "x long, y long", links), keep)
         assert_same_rows(found, [pair for pair in expected.items() if pair[0] != pair[1]])
