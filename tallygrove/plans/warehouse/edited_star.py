@@ -70,7 +70,7 @@ def star_contradictions(spark: SparkSession, data_dir: str) -> DataFrame:
     rules += [(name, name, scale, ~F.col(name).between(*TRAIT_SCALE)) for name in map("personality.{}".format, TRAITS)]
     findings = [
         F.when(
-            broken & ~F.isnan(number),
+            broken & F.isnotnull(number) & ~F.isnan(number),
             F.struct(F.lit(field).alias("field"), F.col(number).alias("number"), expected.alias("expected")),
         )
         for field, number, expected, broken in rules
