@@ -16,14 +16,12 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallygrove.llm.bloom import may_match
 from tallygrove.llm.tables import attach, row_key, scratch_tables
 from tallygrove.sources.storage import materialize
 
 TOKEN_GAP = r"[^\p{L}\p{M}\p{N}]+"
 CHUNK_TOKENS = 512
-FILTER_WORDS = 2**21
-FILTER_SLOT = f"seed & {FILTER_WORDS - 1}"
-FILTER_BITS = " | ".join(f"shiftleft(1L, INT(shiftright(seed, {shift}) & 63))" for shift in (40, 46, 52))
 
 
 @dataclass(frozen=True)
@@ -80,10 +78,8 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule
             .groupBy("seed", F.col("context").alias("item_context"), needed)
             .agg(F.min("key").alias("item_id"))
         )
-        bloom = passages.groupBy(F.expr(f"{FILTER_SLOT} AS slot")).agg(F.expr(f"bit_or({FILTER_BITS}) AS bits"))
-        may_hit = F.expr(f"slot = {FILTER_SLOT} AND (({FILTER_BITS}) & ~bits) = 0")
         doc_seeds = _seeds(docs.select(row_key().alias("key"), "text"), rule, padding=0)
-        hits = _with_context(doc_seeds.join(F.broadcast(bloom), may_hit, "left_semi"), rule).join(passages, "seed")
+        hits = _with_context(may_match(doc_seeds, passages, "seed"), rule).join(passages, "seed")
         overlaps = materialize(_merge_stretches(_verify(hits, rule)))
     return attach(
         docs,

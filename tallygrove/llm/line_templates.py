@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallygrove.llm.bloom import may_match
 from tallygrove.llm.tables import Keep, attach, row_key, scratch_tables
 from tallygrove.sources.storage import materialize
 
@@ -82,7 +83,7 @@ def _mine_templates(docs: DataFrame, rule: TemplateRule, keep: Keep) -> tuple[Da
     recurs = F.col("documents") >= rule.min_documents
     lines = _lines_with_leaves(docs, rule.depth)
     busy = keep(lines.groupBy("leaf").agg(documents).where(recurs).select("leaf"))
-    masked = lines.join(busy, "leaf").withColumn("line", F.array_join(_masked(_tokens()), " "))
+    masked = may_match(lines, busy, "leaf").join(busy, "leaf").withColumn("line", F.array_join(_masked(_tokens()), " "))
     masked = keep(masked.withColumn("line_id", F.xxhash64("line")))
 
     spellings = keep(masked.groupBy("leaf", "line_id", "line").agg(documents))
