@@ -20,6 +20,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallygrove.llm.arrays import by_part, hash_part, look_up, mix, offsets, runs, word_blocks
 from tallygrove.llm.grouping import connected_components, shared_buckets
@@ -39,7 +40,7 @@ MAX_COMMON_SHINGLES = 500_000
 TILE_MEMBERS = 256
 PAIRS_PER_MEMBER = 32
 
-POSTINGS = "part long, grams binary, owners binary"
+POSTINGS = "part long, values binary, owners binary"
 CENSUS = pa.schema(
     {"doc_id": pa.int64(), "size": pa.int64(), "digest": pa.binary(), "gram": pa.int64(), "holders": pa.int64()}
 )
@@ -60,20 +61,15 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
         raise ValueError("width must be positive and percent must lie in 1..100")
     with scratch_tables(docs.sparkSession, "jaccard") as keep:
         texts = one_row_per_id(docs.selectExpr("BIGINT(doc_id) AS doc_id", "STRING(text) AS text"), "doc_id")
-        schema = "doc_id long, size long, digest binary, gram long, holders long"
-        census = keep(texts.mapInArrow(lambda batches: _take_census(batches, width), schema))
+        census = keep(texts.mapInArrow(lambda batches: _take_census(batches, width), from_arrow_schema(CENSUS)))
         sets = census.where("doc_id IS NOT NULL")
         originals = keep(sets.where("size > 0").groupBy("digest", "size").agg(F.min("doc_id").alias("doc_id")))
 
         segments = keep(_partition_vertically(texts, census, originals, width, percent))
         components = _connect(segments, percent, keep).toDF("doc_id", "component")
         classes = originals.join(components, "doc_id", "left").selectExpr("digest", "nvl(component, doc_id) AS class")
-        placed = sets.withColumn("digest", F.expr("if(size > 0, digest, BINARY(STRING(doc_id)))"))
-        return materialize(
-            placed.join(classes, "digest", "left").selectExpr(
-                "doc_id", "size AS n_shingles", "nvl(class, doc_id) AS component_id"
-            )
-        )
+        placed = sets.join(classes, "digest", "left")
+        return materialize(placed.selectExpr("doc_id", "size AS n_shingles", "nvl(class, doc_id) AS component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -293,16 +289,16 @@ def _cut_segments(ranked: pa.Table, sized: pa.Table, percent: int) -> pa.Table:
     )
 
 
-def _pack(parts: np.ndarray, grams: np.ndarray, owners: np.ndarray) -> pa.RecordBatch:
-    """One row per part, holding its postings as two arrays of raw 64-bit integers."""
+def _pack(parts: np.ndarray, values: np.ndarray, owners: np.ndarray) -> pa.RecordBatch:
+    """One row per part, holding its values and their documents as two arrays of raw 64-bit integers."""
     order, occurring, bounds = by_part(parts)
     ends = pa.py_buffer((8 * bounds).astype(np.int32))
     packed = [
-        pa.Array.from_buffers(pa.binary(), len(occurring), [None, ends, pa.py_buffer(values[order])])
-        for values in (grams, owners)
+        pa.Array.from_buffers(pa.binary(), len(occurring), [None, ends, pa.py_buffer(column[order])])
+        for column in (values, owners)
     ]
-    return pa.record_batch([occurring, *packed], names=["part", "grams", "owners"])
+    return pa.record_batch([occurring, *packed], names=["part", "values", "owners"])
 
 
 def _unpack(table: pa.Table) -> list[np.ndarray]:
-    return [np.frombuffer(b"".join(table[name].to_numpy()), np.int64) for name in ("grams", "owners")]
+    return [np.frombuffer(b"".join(table[name].to_numpy()), np.int64) for name in ("values", "owners")]
