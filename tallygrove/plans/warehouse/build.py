@@ -16,13 +16,15 @@ from tallygrove.sources.storage import work_folder
 from tallygrove.sources.tables import VIEW_LAYER, DataDir, Release, Warehouse, check_input, constant_table
 
 # Each relation's layer, and how it is made from the raw tables or from the keyed respondents.
-FROM_RAW_TABLES = {
-    "dim_trait_norms": ("dimensions", population.dim_trait_norms),
-    "dim_context": ("dimensions", population.dim_context),
+SURVEYS = {
     "stg_marriage": (VIEW_LAYER, staging.stg_marriage),
     "stg_social": (VIEW_LAYER, staging.stg_social),
     "stg_couples": (VIEW_LAYER, staging.stg_couples),
     "stg_trait": (VIEW_LAYER, staging.stg_trait),
+}
+FROM_RAW_TABLES = {
+    "dim_trait_norms": ("dimensions", population.dim_trait_norms),
+    "dim_context": ("dimensions", population.dim_context),
     "stg_factor_scores": (VIEW_LAYER, staging.stg_factor_scores),
     "stg_court": (VIEW_LAYER, staging.stg_court),
     "stg_vital": (VIEW_LAYER, staging.stg_vital),
@@ -34,7 +36,7 @@ STAR = {
     "dim_relationship": ("dimensions", respondents.relationship_dimension),
 }
 FROM_RESPONDENTS = {**STAR, "mart_features": ("marts", respondents.feature_mart)}
-RELATIONS = FROM_RAW_TABLES | FROM_RESPONDENTS
+RELATIONS = FROM_RAW_TABLES | SURVEYS | FROM_RESPONDENTS
 
 FACT_DIMENSIONS = {
     "dim_person": "person_key",
@@ -108,13 +110,23 @@ def check_keys(tables: Mapping[str, DataFrame]) -> None:
 
 
 def _publish(release: Release, data_dir: DataDir, names: Sequence[str]) -> dict[str, DataFrame]:
-    """The respondents are numbered once. The star schema and the mart then each read only their own columns."""
+    """Each survey is numbered and written once. Its view, the star schema and the mart all read that table."""
     spark = release.spark
-    keyed = release.publish(lambda: respondents.keyed_respondents(spark, data_dir), "intermediate", "respondents")
+
+    def stage(name: str) -> DataFrame:
+        return release.publish(lambda: SURVEYS[name][1](spark, data_dir), "intermediate", name)
+
+    staged = dict(zip(SURVEYS, run_together(spark, stage, SURVEYS), strict=True))
+    keyed = respondents.from_staged({source: staged[f"stg_{source}"] for source in respondents.DECODERS})
+
+    def relation(name: str) -> DataFrame:
+        _, make = RELATIONS[name]
+        if name in FROM_RAW_TABLES:
+            return make(spark, data_dir)
+        return staged[name] if name in staged else make(keyed)
 
     def publish(name: str) -> DataFrame:
-        layer, make = RELATIONS[name]
-        return release.publish(lambda: make(keyed) if name in FROM_RESPONDENTS else make(spark, data_dir), layer, name)
+        return release.publish(lambda: relation(name), RELATIONS[name][0], name)
 
     return dict(zip(names, run_together(spark, publish, names), strict=True))
 

@@ -118,8 +118,17 @@ def read_surveys(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 def harmonise(surveys: Mapping[str, DataFrame]) -> DataFrame:
     """Stack raw surveys, given by source name, into respondents that have no keys yet."""
-    parts = [conform(DECODERS[source](raw), _shared_columns()[source]) for source, raw in surveys.items()]
-    return stack_sources(parts, RESPONDENT)
+    return _stacked({source: DECODERS[source](raw) for source, raw in surveys.items()})
+
+
+def from_staged(staged: Mapping[str, DataFrame]) -> DataFrame:
+    """Keyed respondents from surveys, given by source name, that are already staged and numbered."""
+    stacked = _stacked({source: rows.withColumnRenamed("record_id", "line_no") for source, rows in staged.items()})
+    return stacked.withColumnRenamed("line_no", "record_id").withColumn(KEY, prefixed_key("data_source", "record_id"))
+
+
+def _stacked(decoded: Mapping[str, DataFrame]) -> DataFrame:
+    return stack_sources([conform(rows, _shared_columns()[source]) for source, rows in decoded.items()], RESPONDENT)
 
 
 def with_keys(respondents: DataFrame, numbers_used: Column | int = 0) -> DataFrame:
