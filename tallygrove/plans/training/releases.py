@@ -18,7 +18,7 @@ from tallygrove.plans.training.forests import DISPLAY_LABELS, TrainingSet
 from tallygrove.plans.warehouse.respondents import LABEL, mart_features
 from tallygrove.sources.schemas import DOUBLE, STRING, schema_of
 from tallygrove.sources.storage import work_folder
-from tallygrove.sources.tables import Warehouse, constant_table
+from tallygrove.sources.tables import Warehouse, constant_table, write_table
 
 log = logging.getLogger(__name__)
 
@@ -56,6 +56,7 @@ def train_model(
     """Cross-validate, fit, explain and save the model, and report on data, medians, folds and features.
 
     Reads the mart published in `warehouse_dir`; without one, the mart is first published from the raw surveys.
+    The label balance of each survey is written beside the model, as `label_report`.
     """
     if warehouse_dir:
         mart = Warehouse(spark, warehouse_dir).read_table("marts", "mart_features")
@@ -63,7 +64,9 @@ def train_model(
         mart = _publish_mart(Warehouse(spark, work_folder(spark, "warehouse")), data_dir)
     training = TrainingSet(mart, settings, display_labels)
 
-    balance = {row.data_source: row for row in label_balance(mart, LABEL, ["data_source"], overall="all").collect()}
+    model_dir = model_dir or work_folder(spark, "model")
+    by_source = write_table(label_balance(mart, LABEL, ["data_source"], overall="all"), f"{model_dir}/label_report")
+    balance = {row.data_source: row for row in by_source.collect()}
     for source, row in sorted(balance.items()):
         log.info("%s: %d rows, %d positive, %d negative", source, row.row_count, row.positives, row.negatives)
     positives, negatives = balance["all"].positives, balance["all"].negatives
@@ -73,7 +76,7 @@ def train_model(
     }
 
     folds = metric_summary(split_metrics(training.cross_validate(), "fold"))
-    model = release(training, model_dir or work_folder(spark, "model"))
+    model = release(training, model_dir)
     about_model = {
         "cv": folds,
         "importance": model.importances,
