@@ -1,7 +1,7 @@
 """Delimited text inside ZIP archives.
 
-Python only inflates the archives, in chunks of lines. Spark spreads the chunks, so that a large
-archive is parsed by many tasks, and cuts the cells.
+Python only inflates the archives, in chunks of lines. Spark cuts the cells. It spreads the chunks
+of a large archive over many tasks first, and parses a small archive where it is read.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tallygrove.sources.fetched import header_positions, pick_cells
 
 CHUNK_BYTES = 256 << 10
+SMALL_ARCHIVE_BYTES = 64 << 10
 CHUNK_SCHEMA = pa.schema(
     [
         ("file_id", pa.int64()),
@@ -42,9 +43,12 @@ def read_zipped_csv(files: DataFrame, columns: Mapping[str, str], separator: str
     (`loaded`, `no_data` or `unreadable`), `member_name`, `row_no` (from 1) and those columns as
     text. An archive without data lines gives one row whose `row_no` is null.
     """
-    pattern = re.escape(separator)
-    chunks = files.select("file_id", "file_bytes").mapInArrow(_inflate, from_arrow_schema(CHUNK_SCHEMA))
-    chunks = chunks.repartition("file_id", "first_row_no")
+    pattern, is_small = re.escape(separator), F.length("file_bytes") <= SMALL_ARCHIVE_BYTES
+    small, large = (
+        files.where(sized).select("file_id", "file_bytes").mapInArrow(_inflate, from_arrow_schema(CHUNK_SCHEMA))
+        for sized in (is_small, ~is_small)
+    )
+    chunks = small.union(large.repartition("file_id", "first_row_no"))
     chunks = chunks.withColumn("positions", header_positions(F.split("header", pattern), list(columns.values())))
     lines = chunks.select("*", F.posexplode_outer("lines")).withColumns(
         {"row_no": F.expr("first_row_no + pos"), "cells": F.split("col", pattern)}

@@ -239,6 +239,7 @@ def test_archives_from_the_table_and_from_a_folder(spark, medium_dir, tmp_path,
 
 def test_damaged_archives_give_no_lines_and_large_ones_come_in_chunks(spark, monkeypatch):
     monkeypatch.setattr(archives, "CHUNK_BYTES", 16)
+    monkeypatch.setattr(archives, "SMALL_ARCHIVE_BYTES", 1000)
     long_member = "\nb\tx\ta\r\n" + "".join(f"{n}\té\t{-n}\tsurplus\r\n\n" for n in range(1, 2001)) + "short"
     contents = [
         zipped({"notes.txt": "", "z.csv": long_member, "a.csv": "a\n0\n"}),
