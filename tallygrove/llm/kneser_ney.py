@@ -17,6 +17,7 @@ import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 
 from tallygrove.llm.arrays import hash_part, look_up, offsets, runs, stream_groups, word_blocks
 from tallygrove.llm.packets import PACKETS, add_up, deal, gathered, packets_in, summed, unpack
-from tallygrove.llm.tables import Keep
+from tallygrove.llm.tables import Keep, scratch_tables
 from tallygrove.session import share
 
 # A key is three word numbers side by side, and its first two choose the shard.
@@ -87,16 +88,16 @@ def train_trigram_model(texts: DataFrame, keep: Keep, max_words: int = 1_000_000
         for _, counts in map(unpack, packets_in(batches)):
             yield pa.record_batch({f"n{count}": [(counts == count).sum()] for count in (1, 2, 3, 4)})
 
-    by_context = keep(stream_groups(texts.mapInArrow(count_in_blocks, PACKETS), ["part"], add_up, PACKETS))
-    rare = by_context.mapInArrow(count_rare, "n1 long, n2 long, n3 long, n4 long").groupBy().sum().first()
-    discounts = _discounts([count or 0 for count in rare])
-
     def discount(batches):
         for keys, counts in map(unpack, packets_in(batches)):
             keys, values = _discounted(keys, counts, discounts)
             yield deal(_shard(keys, shard_count), keys, values.astype(np.float32).view(np.uint32))
 
-    shards = keep(stream_groups(by_context.mapInArrow(discount, PACKETS), ["part"], add_up, PACKETS))
+    with scratch_tables(texts.sparkSession, "trigram-counts") as keep_briefly:
+        counted = keep_briefly(stream_groups(texts.mapInArrow(count_in_blocks, PACKETS), ["part"], add_up, PACKETS))
+        rare = counted.mapInArrow(count_rare, "n1 long, n2 long, n3 long, n4 long").groupBy().sum().first()
+        discounts = _discounts([count or 0 for count in rare])
+        shards = keep(stream_groups(counted.mapInArrow(discount, PACKETS), ["part"], add_up, PACKETS))
     lower_orders = _lower_orders(shards, FIRST_WORD + len(words), left_out + 1)
     return TrigramModel(vocabulary, share(texts.sparkSession, lower_orders), shards, shard_count)
 
@@ -258,21 +259,15 @@ def _replicas(texts: DataFrame, model: TrigramModel, waves: int) -> np.ndarray:
 
 
 def _answer(packets: Iterator[dict], lower: LowerOrders) -> Iterator[Sequence[np.ndarray]]:
-    """Join a shard, which comes first, with the trigrams sent to it: documents, their costs and token counts."""
-    keys = bigrams = continuations = np.zeros(0, np.int64)
-    values = np.zeros(0, np.float32)
-
-    def questions():
-        nonlocal keys, values, bigrams, continuations
-        for packet in packets:
-            if packet["asking"]:
-                yield packet
-            else:
-                keys, bits = unpack(packet)
-                values = bits.astype(np.uint32).view(np.float32)
-                bigrams, continuations = _bigrams(keys)
-
-    for owners, u, v, w in gathered(questions()):
+    """Join a shard, which comes first unless it is empty, with its questions: documents, costs and token counts."""
+    first = next(packets)
+    if first["asking"]:
+        packets = chain([first], packets)
+    keys, bits = np.zeros((2, 0), np.int64) if first["asking"] else unpack(first)
+    values = bits.astype(np.uint32).view(np.float32)
+    bigrams, continuations = _bigrams(keys)
+
+    for owners, u, v, w in gathered(packets):
         wanted, place = np.unique(_key(v, w, u), return_inverse=True)
         context, word = wanted >> 2 * WORD_BITS, wanted >> WORD_BITS & WORD_MASK
         seen = look_up(bigrams, continuations, wanted >> WORD_BITS)
