@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from tallygrove.llm.kneser_ney import perplexities, train_trigram_model
 from tallygrove.llm.tables import one_row_per_id, scratch_tables
-from tallygrove.operators.distributions import describe_frequencies
+from tallygrove.operators.distributions import MAX_SKETCHES
 from tallygrove.operators.joins import lookup_join
 from tallygrove.sources.storage import materialize
 
+QUANTILE_ACCURACY = 10_000
+
 
 def judge_quality(
     docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.98, hold_out_one_in: int = 5, min_held_out: int = 20
@@ -18,9 +20,9 @@ def judge_quality(
     """Score `docs` (doc_id, text, lang) with a trigram model of those whose id is in `trusted_ids`.
 
     A model flatters the texts it has counted, so one trusted text in `hold_out_one_in`, chosen by a
-    hash of the text, is kept from it. A language's `threshold` is the exact `quantile` of the
-    perplexities of its held-out documents, or of all its documents if there are fewer than
-    `min_held_out`. Returns `doc_id`, `lang`, `n_words`, `perplexity`, `threshold` and `kept`.
+    hash of the text, is kept from it. A language's `threshold` is the `quantile` of the perplexities
+    of its held-out documents, or of all its documents if there are fewer than `min_held_out`, to
+    within one rank in 10,000. Returns `doc_id`, `lang`, `n_words`, `perplexity`, `threshold` and `kept`.
 
     A document at the threshold is kept. A null or blank text has no perplexity and is not kept, and
     null is a language of its own. Without trusted text all words are equally likely, so all texts
@@ -31,20 +33,18 @@ def judge_quality(
         docs = docs.selectExpr("BIGINT(doc_id) AS doc_id", "STRING(text) AS text", "lang")
         docs = one_row_per_id(docs, "doc_id", "text")
         trusted_ids = trusted_ids.selectExpr("BIGINT(doc_id) AS doc_id", "true AS trusted").distinct()
-        marked = lookup_join(docs, trusted_ids, ["doc_id"], "doc_id").selectExpr(
-            "*", f"nvl(trusted AND pmod(xxhash64(text), {hold_out_one_in}) = 0, false) AS held_out"
-        )
+        drawn = docs.withColumn("drawn", F.expr(f"pmod(xxhash64(text), {hold_out_one_in}) = 0"))
+        marked = lookup_join(drawn, trusted_ids, ["doc_id"], "doc_id")
+        marked = marked.withColumn("held_out", F.expr("nvl(trusted AND drawn, false)"))
         model = train_trigram_model(marked.where("trusted AND NOT held_out").select("doc_id", "text"), keep)
         scores = perplexities(docs.select("doc_id", "text"), model, keep)
         described = marked.selectExpr("doc_id", "struct(lang) AS language", "held_out")
         scored = keep(described.join(scores, "doc_id", "left"))
 
-        samples = F.expr("explode(if(held_out, array(false, true), array(false))) AS held_out")
-        values = scored.select("language", samples, F.col("perplexity").alias("value")).where("value IS NOT NULL")
-        counts = values.groupBy("language", "held_out", "value").agg(F.count("*").alias("frequency"))
-        quantiles = describe_frequencies(counts, ["language", "held_out"], {"threshold": quantile})
-        usable = quantiles.where(f"NOT held_out OR filled_count >= {min_held_out}")
-        thresholds = usable.groupBy("language").agg(F.max_by("threshold", "held_out").alias("threshold"))
+        sketch = f"percentile_approx(perplexity, {quantile}D, {QUANTILE_ACCURACY})"
+        enough = f"count(perplexity) FILTER (WHERE held_out) >= {max(min_held_out, 1)}"
+        threshold = F.expr(f"if({enough}, {sketch} FILTER (WHERE held_out), {sketch}) AS threshold")
+        thresholds = scored.coalesce(MAX_SKETCHES).groupBy("language").agg(threshold)
         return materialize(
             lookup_join(scored, thresholds, ["language"], "doc_id").selectExpr(
                 "doc_id",

@@ -77,7 +77,7 @@ def test_perplexities_equal_the_textbook_model(spark, monkeypatch, trusted, max_
     assert [row.perplexity for row in found] == pytest.approx(list(map(textbook.perplexity, texts)), rel=1e-6)
 
 
-def test_each_language_has_its_own_exact_quantile_and_odd_rows_are_defined(spark):
+def test_each_language_has_its_own_quantile_and_odd_rows_are_defined(spark):
     texts, junk = natural_texts(3, 120), [Prose(seed).text(seed) for seed in range(5, 15)]
     rows = [(doc, text, "en") for doc, text in enumerate(texts + junk)]
     rows += [(200 + doc, text, None) for doc, text in enumerate(junk)]
@@ -89,7 +89,8 @@ def test_each_language_has_its_own_exact_quantile_and_odd_rows_are_defined(spark
     held_out = {row.doc_id for row in docs.where("doc_id < 120 AND pmod(xxhash64(text), 3) = 0").collect()}
     assert len(judged) == len(rows) - 2
     for doc, sample in ((0, held_out), (200, range(200, 210)), (302, [302])):
-        assert judged[doc].threshold == pytest.approx(np.quantile([judged[other].perplexity for other in sample], 0.9))
+        values = [judged[other].perplexity for other in sample]
+        assert judged[doc].threshold == np.quantile(values, 0.9, method="inverted_cdf")
     assert judged[120].perplexity == judged[200].perplexity and judged[200].kept and judged[302].kept
     assert not any(judged[doc].kept for doc in [*range(120, 130), 300, 301])
     assert (judged[300].n_words, judged[300].perplexity) == (0, None)
