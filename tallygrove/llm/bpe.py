@@ -123,7 +123,7 @@ class ByteBPE:
 
 
 class _Memo(dict):
-    """Results by argument, for short arguments. It starts afresh when full."""
+    """Results by argument, for short arguments. When full it keeps its older half, where the frequent ones are."""
 
     def __init__(self, compute: Callable):
         self.compute = compute
@@ -132,7 +132,8 @@ class _Memo(dict):
         value = self.compute(key)
         if len(key) <= LONGEST_MEMOISED_KEY:
             if len(self) >= MEMO_ENTRIES:
-                self.clear()
+                for _ in range(MEMO_ENTRIES // 2):
+                    self.popitem()
             self[key] = value
         return value
 

@@ -54,7 +54,7 @@ def test_one_very_long_piece_takes_linear_time(tokenizer):
     assert time.process_time() - started < 30
 
 
-def test_a_full_memo_starts_afresh(monkeypatch, expected_ids):
+def test_a_full_memo_changes_nothing(monkeypatch, expected_ids):
     monkeypatch.setattr(bpe, "MEMO_ENTRIES", 10)
     text = Prose(1).text(300)
     assert jobs.load_tokenizer().encode(pa.array([text])).to_pylist() == [expected_ids(text)]
