@@ -18,6 +18,7 @@ QUOTE_MARKS = r"^[ \t]*>[> \t]*"
 # The end of a line that introduces a quotation, in English, German, French and Spanish.
 ATTRIBUTION = r"(?i)(wrote|writes|said|schrieb[^:]{0,80}|a écrit|escribió) ?:\s*$"
 NO_NUMBER = -(2**63)
+IDENTITY = ["thread", "slot", "tie"]
 
 
 def link_replies(messages: DataFrame) -> DataFrame:
@@ -37,25 +38,29 @@ def link_replies(messages: DataFrame) -> DataFrame:
     columns are ignored.
     """
     with scratch_tables(messages.sparkSession, "replies") as keep:
-        rows = messages.selectExpr("BIGINT(conv_id) conv_id", "BIGINT(turn) turn", "role", "text").distinct()
+        rows = messages.selectExpr("BIGINT(conv_id) conv_id", "BIGINT(turn) turn", "role", "text")
         keyed = rows.selectExpr(
             "*",
             f"nvl(conv_id, {NO_NUMBER}) AS thread",
             f"nvl(turn, {NO_NUMBER}) AS slot",
             "xxhash64(role, role IS NULL, text, text IS NULL) AS tie",
         )
-        parsed = keep(with_previous(_parse(keyed), "thread", ["slot", "tie"], ["turn"], "number"))
+        # Texts are stripped where they are read and set aside; only numbers and hashes pass through the joins.
+        parsed = keep(_parse(keyed))
         keep = sized_for(keep, parsed.selectExpr("nvl(sum(size(passages) + 2), 0)").first()[0])
+        different = parsed.select(*IDENTITY, "turn").distinct()
+        numbers = keep(with_previous(different, "thread", ["slot", "tie"], ["turn"], "number"))
         tree = keep(
-            parsed.join(_quoted_originals(parsed, keep), ["thread", "number"], "left").selectExpr(
-                "thread",
+            numbers.join(_quoted_originals(parsed, numbers, keep), ["thread", "number"], "left").selectExpr(
+                *IDENTITY,
                 "number",
                 "nvl(source.number, number - 1) AS parent",
                 "if(source IS NULL, previous.turn, source.turn) AS reply_to",
                 "quote_level",
             )
         )
-        placed = parsed.join(tree, ["thread", "number"]).join(_depth_first(tree, keep), ["thread", "number"])
+        places = tree.join(_depth_first(tree, keep), ["thread", "number"])
+        placed = parsed.drop("passages").dropDuplicates(IDENTITY).join(places, IDENTITY)
         return materialize(
             placed.select("conv_id", "position", "turn", "role", "text", "reply_to", "quote_level", "depth")
         )
@@ -108,9 +113,10 @@ def _parse(messages: DataFrame) -> DataFrame:
     )
 
 
-def _quoted_originals(parsed: DataFrame, keep: Keep) -> DataFrame:
+def _quoted_originals(parsed: DataFrame, numbers: DataFrame, keep: Keep) -> DataFrame:
     """The `source` of each message that has one. A passage has one first writer, so no pairs multiply."""
-    passages = parsed.selectExpr("thread", "number", "turn", "inline(passages)")
+    hashed = parsed.select(*IDENTITY, "passages").dropDuplicates(IDENTITY).join(numbers, IDENTITY)
+    passages = hashed.selectExpr("thread", "number", "turn", "inline(passages)")
     written = passages.where("level = 0").groupBy("thread", "passage")
     originals = keep(written.agg(F.min("number").alias("writer"), F.min_by("turn", "number").alias("writer_turn")))
     traced = passages.where("level > 0").join(originals, ["thread", "passage"]).where("writer < number")
