@@ -122,7 +122,8 @@ def fit_language_model(
     turns = drawn.withColumn("turn", F.row_number().over(Window.partitionBy("machine", "lang").orderBy("draw")))
     places = F.row_number().over(Window.partitionBy("machine", "sign").orderBy("turn", "lang"))
     sample = turns.withColumn("place", places).where(F.col("place") <= sample_size)
-    fitted = sample.groupBy("machine").applyInArrow(_fit_machine, "machine int, weights binary").collect()
+    apart = sample.repartitionById(len(contests), "machine")
+    fitted = apart.groupBy("machine").applyInArrow(_fit_machine, "machine int, weights binary").collect()
     return LanguageModel(learned, {contests[machine]: np.frombuffer(data, np.float32) for machine, data in fitted})
 
 
