@@ -28,6 +28,15 @@ from tallygrove.session import share
 
 # How texts are cut into pieces before merging, as the public 50,000-token byte vocabularies expect.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Code points that became letters or digits after Unicode 16. The usual encoders still split them as symbols.
+RECENT_CODE_POINTS = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8
+    16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128
+    1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED
+    1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+RECENT_CHARACTER = "[%s]" % regex.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), RECENT_CODE_POINTS)
 MAX_TOKENS = 2**20
 MEMO_ENTRIES = 400_000
 LONGEST_MEMOISED_KEY = 64
@@ -58,9 +67,7 @@ class ByteBPE:
         """The token ids of each text. Null counts as empty, and invalid UTF-8 as replacement characters."""
         if self._pieces is None:
             self._build_index()
-        split, ids_of = regex.compile(self.pattern).findall, self._pieces.__getitem__
-        raw = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
-        packed = [b"".join(map(ids_of, split(text.decode(errors="replace"), concurrent=False))) for text in raw]
+        packed = [b"".join(map(self._pieces.__getitem__, pieces)) for pieces in self._split(texts)]
         ids = np.frombuffer(b"".join(packed), np.int32)
         return pa.ListArray.from_arrays(offsets([len(text) // ids.itemsize for text in packed]), ids)
 
@@ -74,6 +81,19 @@ class ByteBPE:
         bounds = offsets(pc.list_value_length(ids).fill_null(0).to_numpy())
         return pc.binary_join(pa.ListArray.from_arrays(bounds, tokens, mask=ids.is_null()), b"")
 
+    def _split(self, texts: pa.Array) -> Iterator[list[str]]:
+        """Each text's matches of the pattern, with letters and digits as Unicode 16 defines them."""
+        pattern = regex.compile(self.pattern)
+        raw = texts.cast(pa.large_binary()).fill_null(b"")
+        recent = pc.match_substring_regex(raw.view(pa.large_string()), RECENT_CHARACTER)
+        for data, has_recent in zip(raw.to_pylist(), recent.to_pylist(), strict=True):
+            text = data.decode(errors="replace")
+            if has_recent:
+                matches = pattern.finditer(regex.sub(RECENT_CHARACTER, "\uffff", text))
+                yield [text[match.start() : match.end()] for match in matches]
+            else:
+                yield pattern.findall(text, concurrent=False)
+
     def _build_index(self) -> None:
         self._automaton = ahocorasick.Automaton()
         # An entry is a token's length, the token, and the entry of the longest token that it starts with.

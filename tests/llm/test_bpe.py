@@ -3,6 +3,7 @@ import time
 
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -47,6 +48,24 @@ def test_any_order_of_ranks_is_followed_even_with_unreachable_tokens(merged, tex
     assert codec.encode(pa.array(texts)).to_pylist() == list(map(library_encoder(codec), texts))
 
 
+def test_every_character_is_split_as_the_library_splits_it():
+    # These tokens merge a letter, digit, symbol or tab with the next byte, which shows whether they share a piece.
+    leads = "a1!\t"
+    merged = [lead.encode() + byte for lead in leads for byte in SINGLE_BYTES]
+    codec = ByteBPE({token: rank for rank, token in enumerate(SINGLE_BYTES + merged)})
+    characters = regex.findall(r"[^\p{Cn}\p{Co}\p{Cs}]", "".join(map(chr, range(0x110000))))
+    texts = [lead + f"\n{lead}".join(characters) for lead in leads]
+    found = codec.encode(pa.array(texts)).to_pylist()
+    assert [ids == expected for ids, expected in zip(found, map(library_encoder(codec), texts))] == [True] * 4
+
+
+def test_invalid_bytes_count_as_replacement_characters(tokenizer, expected_ids):
+    # Made-up texts, corrupted on purpose.
+    damaged = [b"ab\xff c\xe6\x97 d", b"\xf0 " + "\U000323b0's".encode()]
+    expected = [expected_ids(text.decode(errors="replace")) for text in damaged]
+    assert tokenizer.encode(pa.array(damaged).view(pa.string())).to_pylist() == expected
+
+
 def test_one_very_long_piece_takes_linear_time(tokenizer):
     texts = pa.array(["a" * 300_000, "ther" * 75_000, " " * 300_000, "=" * 100_000])
     started = time.process_time()
