@@ -114,8 +114,9 @@ def _seeds(texts: DataFrame, rule: OverlapRule, padding: int) -> DataFrame:
             sequence(0, size(all) - {margin}, {CHUNK_TOKENS}),
             first -> struct(first AS first, slice(all, first + 1, {CHUNK_TOKENS + margin - 1}) AS tokens)))""",
     )
+    # Tokens are hashes already, so shifting each by its place in the mask is enough to combine them.
     hashes = (
-        f"xxhash64({number}, {', '.join(f'tokens[place + {rule.lead + step}]' for step in places)})"
+        " ^ ".join([str(number), *(f"shiftleft(tokens[place + {rule.lead + step}], {step})" for step in places)])
         for number, places in enumerate(rule.places)
     )
     positions = chunks.selectExpr("*", f"explode(sequence(0, size(tokens) - {margin})) AS place")
@@ -134,17 +135,16 @@ def _verify(hits: DataFrame, rule: OverlapRule) -> DataFrame:
     agreeing = " | ".join(f"if(context[{place}] = item_context[{place}], {1 << place}L, 0L)" for place in range(width))
     windows = [f"(agreeing & {(1 << rule.window) - 1 << start}L)" for start in range(rule.lead + 1)]
     covered = " | ".join(f"if(bit_count({window}) >= needed, {window}, 0L)" for window in windows)
-    alignments = hits.groupBy("key", "origin", "needed", F.expr(f"{agreeing} AS agreeing"))
-    return (
-        alignments.agg(F.min("item_id").alias("item_id"))
-        .selectExpr("*", f"{covered} AS covered")
-        .where("covered <> 0")
-        .selectExpr(
-            "key",
-            "item_id",
-            "origin + bit_count((covered & -covered) - 1) AS first",
-            "origin + length(bin(covered)) - 1 AS last",
-        )
+    # A generator's output is computed once. A plain column would be copied into the filter for every window,
+    # and the stage would grow too large to compile.
+    compared = hits.selectExpr("key", "origin", "needed", "item_id", f"explode(array({agreeing})) AS agreeing")
+    confirmed = compared.selectExpr("*", f"{covered} AS covered").where("covered <> 0")
+    alignments = confirmed.groupBy("key", "origin", "needed", "agreeing", "covered")
+    return alignments.agg(F.min("item_id").alias("item_id")).selectExpr(
+        "key",
+        "item_id",
+        "origin + bit_count((covered & -covered) - 1) AS first",
+        "origin + length(bin(covered)) - 1 AS last",
     )
 
 
