@@ -14,6 +14,8 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            # A stage that is too large to compile fails here, instead of quietly running slower.
+            "spark.sql.codegen.fallback": "false",
             # Half an hour off UTC, so that a result that depends on the session's zone shows.
             "spark.sql.session.timeZone": "Asia/Kolkata",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
