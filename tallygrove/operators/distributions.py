@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygrove.functions.names import quoted
@@ -140,17 +140,15 @@ def _name_at_pos(columns: Sequence[str], name: str) -> Column:
 def value_counts(df: DataFrame, columns: Sequence[str], name: str = "column") -> DataFrame:
     """Each coded column's non-null values with their `frequency`, `share` and `frequency_rank`.
 
-    The columns need a common type. Only the counted codes pass through the window.
+    The columns need a common numeric type. Ties rank by value. Ranks are made range by range, so a
+    column may have more different values than one task could sort.
     """
     cells = df.unpivot([], list(columns), name, "value")
     counts = cells.groupBy(name, "value").agg(F.expr("count(*) AS frequency")).dropna(subset="value")
-    question = Window.partitionBy(name)
-    return counts.withColumns(
-        {
-            "share": F.col("frequency") / F.sum("frequency").over(question),
-            "frequency_rank": F.row_number().over(question.orderBy(F.desc("frequency"), "value")),
-        }
-    )
+    placed = counts.selectExpr("*", "1 AS codes", f"{VALUE_POSITION} AS place")
+    ranked = running_totals(placed, -F.col("frequency"), ["codes", "frequency"], [name], ties=["place", "value"])
+    figures = ["frequency / frequency_total AS share", "INT(codes_before + 1) AS frequency_rank"]
+    return ranked.selectExpr(quoted(name), "value", "frequency", *figures)
 
 
 def population_stability(

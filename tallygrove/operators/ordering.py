@@ -9,6 +9,7 @@ are spaced. The rows are shuffled once, and the result does not depend on where
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,8 +60,8 @@ def _accumulate(
     if not by or any(df.schema[name].nullable for name in by):
         # Group keys are never null, so that the join below keeps every row.
         df, by = df.withColumn("_group", F.struct(*by)), ["_group"]
-    whole_numbers = all(isinstance(df.schema[name].dataType, IntegralType) for name in ties)
-    key, rows = range_key(*order if whole_numbers else order[:1]), df.count()
+    whole_numbers = takewhile(lambda name: isinstance(df.schema[name].dataType, IntegralType), ties)
+    key, rows = range_key("_position", *whole_numbers), df.count()
     cuts = range_cuts(df, key, rows, rows / max(MAX_WINDOW_ROWS, 1))
     if not cuts:
         return _in_one_window(df, by, order, amounts)

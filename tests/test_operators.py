@@ -84,6 +84,20 @@ def test_quantiles_are_exact_for_any_spread_of_values(spark, window_rows, monkey
     assert_same_rows(distributions.describe_columns(df, list(columns)), expected)
 
 
+def test_value_counts_are_ranked_in_even_ranges_when_most_counts_tie(spark, monkeypatch):
+    tables = []
+    monkeypatch.setattr(ordering, "MAX_WINDOW_ROWS", 500)
+    monkeypatch.setattr(ordering, "materialize", lambda df: tables.append(df.checkpoint()) or tables[-1])
+    values = [number / 8 for number in range(-1999, 1999)] + [3.0] * 2000 + [-1.5, 0.0, math.inf, -math.inf]
+    df = frame(spark, "x double", [(value,) for value in [*values, None, math.nan]])
+    ranked = sorted(Counter(values).items(), key=lambda entry: (-entry[1], entry[0]))
+    expected = [("x", value, count, count / len(values), rank) for rank, (value, count) in enumerate(ranked, 1)]
+    assert_same_rows(distributions.value_counts(df, ["x"]), expected)
+    starts = sorted(row["codes_before"] for row in tables[-1].collect())
+    assert np.diff([*starts, len(ranked)]).max() < 1000
+    assert distributions.value_counts(df.limit(0), ["x"]).collect() == []
+
+
 def test_moments_and_quartiles_skip_gaps_but_count_their_rows(spark):
     df = frame(spark, "x double, one int, none int", [(1, 5, None), *((x, None, None) for x in (2, 4, 10, math.nan))])
     moments = [("x", 5, 4.25, math.sqrt(16.25)), ("one", 5, 5.0, None), ("none", 5, None, None)]
