@@ -66,7 +66,7 @@ class ByteBPE:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text. Null counts as empty, and invalid UTF-8 as replacement characters."""
         if self._pieces is None:
-            self._build_index()
+            self._pieces = _Memo(_PieceEncoder(self.ranks).encode)
         packed = [b"".join(map(self._pieces.__getitem__, pieces)) for pieces in self._split(texts)]
         ids = np.frombuffer(b"".join(packed), np.int32)
         return pa.ListArray.from_arrays(offsets([len(text) // ids.itemsize for text in packed]), ids)
@@ -94,22 +94,25 @@ class ByteBPE:
             else:
                 yield pattern.findall(text, concurrent=False)
 
-    def _build_index(self) -> None:
-        self._automaton = ahocorasick.Automaton()
+
+class _PieceEncoder:
+    """The automaton and the pair memo. Nothing here refers back to its owner, so all is freed as soon as that is."""
+
+    def __init__(self, ranks: Mapping[str, int]):
+        self._ranks, self._automaton = ranks, ahocorasick.Automaton()
         # An entry is a token's length, the token, and the entry of the longest token that it starts with.
         entries = {}
-        for token in sorted(self.ranks, key=len):
+        for token in sorted(ranks, key=len):
             prefixes = (token[:length] for length in range(len(token) - 1, 0, -1))
             entries[token] = (len(token), token, next(filter(None, map(entries.get, prefixes)), None))
             self._automaton.add_word(token, entries[token])
         self._automaton.make_automaton()
-        self._stable = _Memo(lambda tokens: self._merge("".join(tokens)) == tokens)
-        self._pieces = _Memo(self._encode_piece)
+        self._stable = _Memo(lambda tokens: _merge(ranks, "".join(tokens)) == tokens)
 
-    def _encode_piece(self, piece: str) -> bytes:
+    def encode(self, piece: str) -> bytes:
         data = piece.encode().decode("latin-1")
-        tokens = [data] if data in self.ranks else self._backtrack(data)
-        return array("i", map(self.ranks.__getitem__, tokens)).tobytes()
+        tokens = [data] if data in self._ranks else self._backtrack(data)
+        return array("i", map(self._ranks.__getitem__, tokens)).tobytes()
 
     def _backtrack(self, data: str) -> list[str]:
         # For each position, the longest token that starts there and has not been tried.
@@ -127,19 +130,20 @@ class ByteBPE:
                 position += length
         return tokens
 
-    def _merge(self, data: str) -> tuple[str, ...]:
-        """The merge rules themselves: lowest rank first, leftmost on ties. Used on two tokens' bytes at most."""
-        parts, rank_of = list(data), self.ranks.get
-        ranks = [rank_of(left + right, MAX_TOKENS) for left, right in pairwise(data)]
-        while ranks and (best := min(ranks)) < MAX_TOKENS:
-            place = ranks.index(best)
-            parts[place] += parts.pop(place + 1)
-            del ranks[place]
-            if place:
-                ranks[place - 1] = rank_of(parts[place - 1] + parts[place], MAX_TOKENS)
-            if place < len(ranks):
-                ranks[place] = rank_of(parts[place] + parts[place + 1], MAX_TOKENS)
-        return tuple(parts)
+
+def _merge(vocabulary: Mapping[str, int], data: str) -> tuple[str, ...]:
+    """The merge rules themselves: lowest rank first, leftmost on ties. Used on two tokens' bytes at most."""
+    parts, rank_of = list(data), vocabulary.get
+    ranks = [rank_of(left + right, MAX_TOKENS) for left, right in pairwise(data)]
+    while ranks and (best := min(ranks)) < MAX_TOKENS:
+        place = ranks.index(best)
+        parts[place] += parts.pop(place + 1)
+        del ranks[place]
+        if place:
+            ranks[place - 1] = rank_of(parts[place - 1] + parts[place], MAX_TOKENS)
+        if place < len(ranks):
+            ranks[place] = rank_of(parts[place] + parts[place + 1], MAX_TOKENS)
+    return tuple(parts)
 
 
 class _Memo(dict):
@@ -190,5 +194,6 @@ def _apply(df: DataFrame, tokenizer: ByteBPE, convert: Callable, column: str, ki
         for batch in batches:
             sizes = pc.list_value_length(batch) if pa.types.is_list(batch.type) else pc.binary_length(batch)
             yield from (convert(shared.value, batch[rows]) for rows in blocks(sizes))
+            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(convert_batches, kind)(column)

@@ -1,5 +1,7 @@
+import gc
 import hashlib
 import time
+import tracemalloc
 
 import pyarrow as pa
 import pytest
@@ -79,6 +81,23 @@ def test_a_full_memo_changes_nothing(monkeypatch, expected_ids):
     assert jobs.load_tokenizer().encode(pa.array([text])).to_pylist() == [expected_ids(text)]
 
 
+def test_a_dropped_tokenizer_frees_its_memos_without_the_garbage_collector():
+    codec = ByteBPE({token: rank for rank, token in enumerate(SINGLE_BYTES)})
+    texts = pa.array([Prose(2).text(10_000)])
+    codec.encode(pa.array(["warm"]))
+    gc.disable()
+    tracemalloc.start()
+    try:
+        codec.encode(texts)
+        in_use, _ = tracemalloc.get_traced_memory()
+        del codec
+        left, _ = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+        gc.enable()
+    assert left < in_use / 10
+
+
 def test_tables_round_trip_with_odd_rows_and_no_shuffle(spark, tokenizer, expected_ids):
     rows = [(None, None), (1, ""), (2, "<|endoftext|> it's"), (2, "<|endoftext|> it's"), (3, "très long\n" * 300_000)]
     docs = documents(spark, rows).withColumn("token_ids", F.lit("stale"))
