@@ -19,7 +19,7 @@ from tallygrove.sources.storage import materialize
 
 WILDCARD = "<*>"
 # Tokens that are variable by their form: numbers, dates and ids, mail addresses and links.
-VARIABLE_TOKEN = r"[0-9@]|://"
+VARIABLE_TOKEN = r"(?<![^ ])[^ ]*?(?:[0-9@]|://)[^ ]*"
 
 
 @dataclass(frozen=True)
@@ -83,7 +83,7 @@ def _mine_templates(docs: DataFrame, rule: TemplateRule, keep: Keep) -> tuple[Da
     recurs = F.col("documents") >= rule.min_documents
     lines = _lines_with_leaves(docs, rule.depth)
     busy = keep(lines.groupBy("leaf").agg(documents).where(recurs).select("leaf"))
-    masked = may_match(lines, busy, "leaf").join(busy, "leaf").withColumn("line", F.array_join(_masked(_tokens()), " "))
+    masked = may_match(lines, busy, "leaf").join(busy, "leaf").withColumn("line", _masked(F.col("line")))
     masked = keep(masked.withColumn("line_id", F.xxhash64("line")))
 
     spellings = keep(masked.groupBy("leaf", "line_id", "line").agg(documents))
@@ -95,19 +95,17 @@ def _mine_templates(docs: DataFrame, rule: TemplateRule, keep: Keep) -> tuple[Da
 
 
 def _lines_with_leaves(docs: DataFrame, depth: int) -> DataFrame:
+    """Each `line` with single spaces between its tokens. Counting those is much cheaper than splitting at them."""
     spaced = F.expr(r"replace(replace(text, '\t', ' '), '\r', ' ')")
     lines = docs.select(row_key().alias("key"), spaced.alias("text"))
     lines = lines.select("key", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).where("trim(line) <> ''")
-    leaf = F.xxhash64(F.size("tokens"), _masked(F.slice("tokens", 1, depth)))
-    return lines.withColumn("tokens", _tokens()).select("key", "line_no", "line", leaf.alias("leaf"))
+    lines = lines.withColumn("line", F.expr("trim(if(contains(line, '  '), regexp_replace(line, ' +', ' '), line))"))
+    gaps = F.expr("octet_length(line) - octet_length(replace(line, ' ', ''))")
+    return lines.withColumn("leaf", F.xxhash64(gaps, _masked(F.substring_index("line", " ", depth))))
 
 
-def _tokens() -> Column:
-    return F.array_remove(F.split("line", " "), "")
-
-
-def _masked(tokens: Column) -> Column:
-    return F.transform(tokens, lambda token: F.when(token.rlike(VARIABLE_TOKEN), WILDCARD).otherwise(token))
+def _masked(line: Column) -> Column:
+    return F.regexp_replace(line, VARIABLE_TOKEN, WILDCARD)
 
 
 def _generalise(spellings: DataFrame, rule: TemplateRule, keep: Keep) -> DataFrame:

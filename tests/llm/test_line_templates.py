@@ -71,6 +71,16 @@ def test_the_first_text_can_keep_a_template_and_odd_rows_survive(spark):
     assert_same_rows(drop_template_lines(docs, TemplateRule(min_documents=3), keep_first=True), expected)
 
 
+def test_any_spacing_and_any_token_follow_the_definition(spark):
+    prose = Prose(3)
+    parts = ["a", "é", "日本", "🙂", "7", "@", "://", ":/", "<*>", "\xa0", "\x0b", " ", " ", "  ", "\t", "\r", "\n", "\n"]
+    texts = ["".join(prose.choices(parts, k=30)) for _ in range(400)]
+    texts += [f"{'x' * 200_000}{ending} end\n{prose.text(1)}" for ending in ("", "1") for _ in range(5)]
+    expected = list(enumerate(cleaned_in_memory(texts)))
+    assert sum(cleaned != texts[doc] for doc, cleaned in expected) > 100
+    assert_same_rows(drop_template_lines(documents(spark, texts)).select("doc_id", "text"), expected)
+
+
 def test_empty_table(spark):
     assert drop_template_lines(documents(spark, [])).collect() == []
 
