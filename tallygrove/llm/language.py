@@ -17,9 +17,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallygrove.llm.arrays import runs, text_blocks
 from tallygrove.session import share
+from tallygrove.sources.tables import constant_table
 
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
@@ -108,14 +110,15 @@ def fit_language_model(
     if not contests:
         return LanguageModel(learned, {})
 
-    roles = labelled.sparkSession.createDataFrame(
+    roles = constant_table(
+        labelled.sparkSession,
         [
             (machine, sign, language, cutoffs[language])
             for machine, sides in enumerate(contests)
             for sign, side in zip((1, -1), sides, strict=True)
             for language in side
         ],
-        "machine int, sign int, lang string, cutoff long",
+        StructType.fromDDL("machine int, sign int, lang string, cutoff long"),
     )
     drawn = examples.join(F.broadcast(roles), "lang").where("draw <= cutoff").distinct()
     # A side of several languages takes from each in turn, so that a rare one is not crowded out.
