@@ -86,7 +86,7 @@ def archive_pages(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Write all pages to WARC archives in a new folder, and index what is read back from them."""
     folder = output_dir or work_folder(spark, "archives")
     write_warc(across_cores(read_corpus_table(spark, data_dir, "pages")), folder)
-    return resolve_revisits(read_warc(spark, folder)).drop("url", "segments")
+    return resolve_revisits(read_warc(spark, folder, payloads=False)).drop("url", "segments")
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Writing pages to WARC archives, and reading archives back with their segments reassembled.
 
 Files are written and read by Spark itself, so they may lie on any shared file system and a retried
-task leaves no partial archive. A record's segments may be spread over any files in any order; only
-segments are shuffled, and whole records are decoded where they are read.
+task leaves no partial archive. Each file is read once and streams through its task record by record,
+so its size does not matter. A record's segments may be spread over any files in any order.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from itertools import groupby
+from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -21,13 +23,16 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallygrove.llm import warc_format
 from tallygrove.llm.arrays import BLOCK_BYTES, stream_groups
-from tallygrove.llm.tables import one_row_per_id, scratch_tables
+from tallygrove.llm.tables import STEP_SETTINGS, one_row_per_id, scratch_tables
 from tallygrove.llm.warc_format import Damaged, whole_number
-from tallygrove.session import run_together
-from tallygrove.sources.storage import list_names, materialize, rename
+from tallygrove.session import run_together, unless_set
+from tallygrove.sources.storage import list_names, materialize, rename, work_folder
+from tallygrove.sources.tables import write_table
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 URI_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
+# Where Spark cuts a file into rows. A payload may hold these bytes too, so the pieces are joined again for parsing.
+RECORD_START = "\nWARC/"
 # Header fields and the columns that they are read into.
 TEXT_FIELDS = {
     "record_id": "warc-record-id",
@@ -55,7 +60,7 @@ SEGMENTS = pa.schema([*RECORDS, ("origin", pa.string()), ("number", pa.int64()),
 
 @dataclass(frozen=True)
 class Layout:
-    """Record and file sizes. Their product bounds the file that a reading task holds, 128 MB by default."""
+    """Record and file sizes. The product of the first two bounds a file, at 128 MB before compression by default."""
 
     segment_bytes: int = 16_384
     records_per_file: int = 8_192
@@ -101,35 +106,41 @@ def write_warc(
     run_together(spark, name_archive, list_names(spark, folder, "part-"))
 
 
-def read_warc(spark: SparkSession, path: str) -> DataFrame:
+def read_warc(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
     """One row per logical record of the .warc and .warc.gz files at `path`, with the columns of `RECORDS`.
 
     Continuations are grouped with their origin, put in order and checked against the declared total
     length; a repeated segment counts once. An HTTP response's `payload` is its body without chunked
-    framing, checked against a declared SHA-1 digest. A revisit has no payload of its own.
+    framing, checked against a declared SHA-1 digest. A revisit has no payload of its own. Without
+    `payloads`, they are measured and checked but not kept. The parsed files lie in shared storage.
 
     Damage never stops the job: the record gets a null payload and a `problem`. Where a file breaks
-    off, its earlier records are returned, and one more row names the file and the problem.
+    off or cannot be read on, the records that another follows are returned, and one more row names
+    the file and the problem. So it is for a file that has bytes but no readable record.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(path)
-    files = files.select("path", "content")
 
-    def whole_records(batches):
-        return _in_batches((_decode(row) for row in _scan(batches) if "origin" not in row), RECORDS)
+    def in_batches(rows, schema):
+        wanted = (row if payloads or row.get("origin") else row | {"payload": None} for row in rows)
+        return _in_batches(wanted, schema)
 
-    def segments(batches):
-        return _in_batches((row for row in _scan(batches) if "origin" in row), SEGMENTS)
+    def parse(batches):
+        return in_batches((row if "origin" in row else _decode(row) for row in _scan(batches)), SEGMENTS)
 
-    pieces = files.mapInArrow(segments, from_arrow_schema(SEGMENTS))
+    with unless_set(spark, STEP_SETTINGS):
+        parsed = _pieces(spark, path).mapInArrow(parse, from_arrow_schema(SEGMENTS))
+        parsed = write_table(parsed, work_folder(spark, "records"))
     reassembled = stream_groups(
-        pieces,
+        parsed.where("origin IS NOT NULL"),
         ["origin"],
         lambda group: [_reassemble(group)],
         from_arrow_schema(RECORDS),
         order=["number", "file"],
-        finish=lambda rows: _in_batches(rows, RECORDS),
+        finish=lambda rows: in_batches(rows, RECORDS),
     )
-    return files.mapInArrow(whole_records, from_arrow_schema(RECORDS)).union(reassembled)
+    listed = spark.read.load(path, "binaryFile", pathGlobFilter="*.{warc,warc.gz}").where("length > 0")
+    silent = listed.selectExpr("_metadata.file_path AS file").join(parsed.select("file").distinct(), "file", "anti")
+    records = parsed.where("origin IS NULL").select(*RECORDS.names).union(reassembled)
+    return records.unionByName(silent.withColumn("problem", F.lit("no_records")), allowMissingColumns=True)
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
@@ -202,21 +213,37 @@ def _member(record: bytes, layout: Layout) -> bytes:
     return member + _member(b"", layout) if member[-1] else member[:-1]
 
 
+def _pieces(spark: SparkSession, path: str) -> DataFrame:
+    """Each `file`, inflated, as consecutive rows of one partition, with about one record in each `piece`.
+
+    Spark never splits a compressed file. A plain one it may split, so its pieces are brought together again.
+    """
+
+    def cut(pattern):
+        text = spark.read.option("ignoreCorruptFiles", True).text(path, lineSep=RECORD_START, pathGlobFilter=pattern)
+        place = "struct(_metadata.file_block_start, monotonically_increasing_id()) AS place"
+        return text.selectExpr("_metadata.file_path AS file", "BINARY(value) AS piece", place)
+
+    plain = cut("*.warc").repartition("file").sortWithinPartitions("file", "place")
+    return cut("*.warc.gz").drop("place").union(plain.drop("place"))
+
+
 def _scan(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     """Each physical record as a row whose `payload` is still the raw block. Segments have an `origin`."""
-    for batch in batches:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
-            try:
-                for fields, block in warc_format.parse_records(content.as_py()):
-                    row = {column: fields.get(name) for column, name in TEXT_FIELDS.items()}
-                    row |= {"file": path, "page_id": whole_number(fields.get("page-id")), "payload": block}
-                    if "warc-segment-number" in fields or row["record_type"] == "continuation":
-                        row["origin"] = fields.get("warc-segment-origin-id") or row["record_id"] or path
-                        row["number"] = whole_number(fields.get("warc-segment-number"))
-                        row["total_length"] = whole_number(fields.get("warc-segment-total-length"))
-                    yield row | {"segments": 1}
-            except Damaged as damage:
-                yield {"file": path, "payload": None, "problem": str(damage)}
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for path, group in groupby(rows, itemgetter("file")):
+        pieces = (RECORD_START.encode() + row["piece"] if place else row["piece"] for place, row in enumerate(group))
+        try:
+            for fields, block in warc_format.parse_records(pieces):
+                row = {column: fields.get(name) for column, name in TEXT_FIELDS.items()}
+                row |= {"file": path, "page_id": whole_number(fields.get("page-id")), "payload": block}
+                if "warc-segment-number" in fields or row["record_type"] == "continuation":
+                    row["origin"] = fields.get("warc-segment-origin-id") or row["record_id"] or path
+                    row["number"] = whole_number(fields.get("warc-segment-number"))
+                    row["total_length"] = whole_number(fields.get("warc-segment-total-length"))
+                yield row | {"segments": 1}
+        except Damaged as damage:
+            yield {"file": path, "payload": None, "problem": str(damage)}
 
 
 def _reassemble(segments: Iterator[dict]) -> dict:
@@ -235,7 +262,7 @@ def _reassemble(segments: Iterator[dict]) -> dict:
         problem = "missing_segment" if last["total_length"] is None else "wrong_total_length"
     block = None if problem else b"".join(blocks)
     whole = {"record_id": first["origin"], "segments": len(blocks), "payload": block, "problem": problem}
-    return _decode(first | whole)
+    return _decode(first | whole | {"origin": None})
 
 
 def _decode(row: dict) -> dict:

@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 import base64
-import gzip
 import hashlib
 import io
 import re
-import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
 RESPONSE_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n"
 CHUNK_START = re.compile(rb"([0-9A-Fa-f]{1,15})[ \t]*(?:;[^\r\n]*)?\r\n")
@@ -58,27 +56,48 @@ def record_bytes(fields: Mapping[str, object], block: bytes) -> bytes:
     return b"WARC/1.1\r\n%b\r\n%b\r\n\r\n" % (head.encode(), block)
 
 
-def parse_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """The fields, named in lower case, and the block of each record. Gzip is inflated as it is read."""
-    stream = io.BytesIO(archive)
-    if archive[:2] == b"\x1f\x8b":
-        stream = gzip.GzipFile(fileobj=stream)
-    try:
-        for version in filter(bytes.strip, stream):
-            if not version.startswith(b"WARC/"):
-                raise Damaged("bad_record_start")
-            fields, name = {}, None
-            while line := stream.readline().decode(errors="replace").rstrip("\r\n"):
-                if line[0] in " \t" and name:
-                    fields[name] = f"{fields[name]} {line.strip()}".strip()
-                else:
-                    name, _, value = line.partition(":")
-                    fields[name := name.lower()] = value.strip()
-            length = whole_number(fields.get("content-length"))
-            if length is None or not 0 <= length <= MAX_BLOCK_BYTES:
-                raise Damaged("bad_content_length")
-            if len(block := stream.read(length)) < length:
-                raise Damaged("truncated_archive")
-            yield fields, block
-    except (EOFError, gzip.BadGzipFile, zlib.error) as error:
-        raise Damaged("truncated_archive") from error
+def parse_records(pieces: Iterable[bytes]) -> Iterator[tuple[dict[str, str], bytes]]:
+    """The fields, named in lower case, and the block of each record of an archive that arrives cut anywhere."""
+    stream = io.BufferedReader(_Concatenation(pieces))
+    line = b"\n"
+    for line in stream:
+        if not line.strip():
+            continue
+        if not line.startswith(b"WARC/"):
+            raise Damaged("bad_record_start")
+        fields = _read_fields(stream)
+        length = whole_number(fields.get("content-length"))
+        if length is None or not 0 <= length <= MAX_BLOCK_BYTES:
+            raise Damaged("bad_content_length")
+        if len(block := stream.read(length)) < length:
+            raise Damaged("truncated_archive")
+        yield fields, block
+    if not line.endswith(b"\n"):
+        raise Damaged("truncated_archive")
+
+
+def _read_fields(stream: io.BufferedReader) -> dict[str, str]:
+    fields, name = {}, None
+    while line := stream.readline().decode(errors="replace").rstrip("\r\n"):
+        if line[0] in " \t" and name:
+            fields[name] = f"{fields[name]} {line.strip()}".strip()
+        else:
+            name, _, value = line.partition(":")
+            fields[name := name.lower()] = value.strip()
+    return fields
+
+
+class _Concatenation(io.RawIOBase):
+    """Consecutive pieces as one readable file, of which only the current piece is held."""
+
+    def __init__(self, pieces: Iterable[bytes]):
+        self.pieces, self.rest = filter(None, pieces), memoryview(b"")
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer) -> int:
+        piece = self.rest or memoryview(next(self.pieces, b""))
+        size = min(len(buffer), len(piece))
+        buffer[:size], self.rest = piece[:size], piece[size:]
+        return size

@@ -3,12 +3,14 @@
 import base64
 import gzip
 import hashlib
+import itertools
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallygrove.llm import jobs, sql, warc_format
 from tallygrove.llm.warc import Layout, read_warc, resolve_revisits, write_warc
+from tallygrove.session import unless_set
 from tests.llm.corpus import Prose
 from tests.support import assert_matches_sql, assert_same_rows, frame
 
@@ -95,6 +97,37 @@ def test_scattered_segments_are_reassembled_and_damage_is_reported(spark, tmp_pa
     assert resolve_revisits(records).where("record_type = 'revisit'").first().problem == "missing_original"
 
 
+def test_binary_payloads_survive_however_a_file_is_split(spark, tmp_path):
+    prose = Prose(3)
+    parts = [b"\nWARC/", b"\nWARC", b"\r\n\r\n", b"\n", b"\xff\x00", record(b"nested")]
+    blocks = {f"<{n}>": b"".join(prose.choices(parts, k=n % 9)) + prose.randbytes(n % 5) for n in range(300)}
+    archive = b"".join(record(block, Type="resource", Record_ID=name) for name, block in blocks.items())
+    (tmp_path / "plain é.warc").write_bytes(archive)
+    (tmp_path / "one member.warc.gz").write_bytes(gzip.compress(archive))
+    with unless_set(spark, {"spark.sql.files.maxPartitionBytes": "997"}):
+        records = read_warc(spark, str(tmp_path)).select("record_id", "payload", "problem")
+    assert_same_rows(records, [(name, block, None) for name, block in blocks.items()] * 2)
+
+
+def test_a_compressed_file_that_breaks_off_at_any_byte_is_reported(spark, tmp_path):
+    members = [gzip.compress(record(b"a\nWARC/b", Type="resource", Record_ID=f"<{n}>")) for n in range(3)]
+    ends = list(itertools.accumulate(map(len, members)))
+    for size in range(ends[-1] + 1):
+        (tmp_path / f"{size}.warc.gz").write_bytes(b"".join(members)[:size])
+    files = read_warc(spark, str(tmp_path), payloads=False).groupBy(F.regexp_extract("file", r"(\d+)\.warc", 1))
+    counted = files.agg(F.count("payload_digest"), F.count("problem"), F.count("payload")).collect()
+    assert sorted(int(row[0]) for row in counted) == list(range(1, ends[-1] + 1))
+    for size, records, problems, payloads in counted:
+        whole = sum(end <= int(size) for end in ends)
+        assert (size, problems, payloads) == (size, int(size) not in ends, 0)
+        assert whole - problems <= records <= whole
+
+
+def test_an_archive_is_parsed_without_waiting_for_its_end():
+    endless = (bytes([byte]) for byte in itertools.cycle(record(BLOCK)))
+    assert [block for _, block in itertools.islice(warc_format.parse_records(endless), 3)] == [BLOCK] * 3
+
+
 @pytest.mark.parametrize("body", [b"", b"5\r\nHel", b"5\r\nHello\r\n", b"-1\r\n\r\n", b"zz\r\n"])
 def test_broken_chunk_framing_is_refused(body):
     with pytest.raises(warc_format.Damaged):
