@@ -7,6 +7,7 @@ from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
@@ -78,6 +79,17 @@ def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(opens))
 
 
+def row_order(*columns: np.ndarray) -> np.ndarray:
+    """An order that sorts rows by the first column, then by the next. One sort of ranks is faster than `lexsort`."""
+    keys, span = 0, 1
+    for column in columns:
+        ranks, values = pd.factorize(column, sort=True)
+        if span * len(values) >= 2**63:
+            keys, span = pd.factorize(keys, sort=True)[0], len(keys)
+        keys, span = keys * len(values) + ranks, span * len(values)
+    return np.argsort(keys)
+
+
 def by_part(parts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The stable order that groups rows by part number, the parts that occur and their bounds in that order."""
     order = np.argsort(parts.astype(np.min_scalar_type(parts.max(initial=0))), kind="stable")

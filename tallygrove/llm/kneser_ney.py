@@ -1,14 +1,16 @@
 """A sharded trigram language model with interpolated modified Kneser-Ney smoothing (Chen and Goodman, 1998).
 
-Only tables with one entry per word are broadcast, and the vocabulary is bounded. All trigram counts
-stay in shards, chosen by a pair of words, and nothing is pruned. The shard of (v, w) holds
+Words are told apart by their hashes. All counts stay in shards, chosen by a pair of words, and no
+word or n-gram is pruned. The shard of (v, w) holds
 
-- every trigram (u, v, w), whose number is also the continuation count of the bigram, and
-- the weight that the context (v, w) leaves to the bigram distribution.
+- every trigram (u, v, w), whose number is also the continuation count of the bigram,
+- the weight that the context (v, w) leaves to the bigram distribution, and
+- the counts of the words v and w. Those of w are also in the shard of (NO_WORD, w).
 
-With P(w | u, v) = weight(u, v) * (surplus(u, v, w) + P(w | v)), a text's product of probabilities
-can be regrouped so that each token needs one shard only. Scoring is then a single join of a
-corpus's trigrams with the shards, and a sum per document. Both sides travel as compressed arrays.
+With P(w | u, v) = weight(u, v) * weight(v) * P(w) * (1 + gain(u, v, w)), where the gain is zero unless
+(v, w) was seen, a text's product of probabilities can be regrouped into one factor per word and one
+per trigram, each of which needs one shard only. Scoring is then a join of a corpus's words and
+trigrams with the shards, and a sum per document. Both sides travel as compressed arrays.
 """
 
 from __future__ import annotations
@@ -16,8 +18,9 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from itertools import chain
+from functools import partial, reduce
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -26,16 +29,15 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallygrove.llm.arrays import hash_part, look_up, offsets, runs, stream_groups, word_blocks
-from tallygrove.llm.packets import PACKETS, add_up, deal, gathered, packets_in, summed, unpack
+from tallygrove.llm.arrays import hash_part, look_up, mix, offsets, runs, stream_groups, word_blocks
+from tallygrove.llm.packets import PACKETS, add_up, deal, gathered, packets_in, sum_by_key, summed, unpack
 from tallygrove.llm.tables import Keep, scratch_tables
-from tallygrove.session import share
 
-# A key is three word numbers side by side, and its first two choose the shard.
-WORD_BITS = 21
-WORD_MASK = 2**WORD_BITS - 1
-START, END, UNKNOWN, FIRST_WORD = 0, 1, 2, 3
-CONTEXT_MARK = WORD_MASK
+# A word's code is its hash with the sign bit set or, if it is frequent, a short number from FIRST_WORD on.
+START, END, NO_WORD, FIRST_WORD = 0, 1, 2, 3
+SIGN_BIT = -(2**63)
+# The kinds of packet that meet in a shard, in the order in which they are read.
+TRIGRAMS, WORDS, QUESTIONS = 0, 1, 2
 FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 # Logarithms are summed as whole multiples of this, so that a sum does not depend on its order.
 LOG_UNIT = 2.0**-24
@@ -45,79 +47,86 @@ LOOKUPS_PER_TASK = 20_000_000
 DOCUMENTS_PER_PART = 100_000
 LOAD_SAMPLE = 0.01
 
-WORD_COUNTS = ("total", "n1", "n2", "n3", "n4", "followers", "predecessors")
+SCORING_COUNTS = ("predecessors", "followers", "total", "n1", "n2")
+WORD_COUNTS = (*SCORING_COUNTS, "n3", "n4")
 
 
 @dataclass(frozen=True)
 class LowerOrders:
-    """By word number: the unigram probability, and the bigram total and weight of the word as a context."""
+    """What all words have in common: the discounts, the number of bigrams, and an unseen word's probability."""
 
-    unigram: np.ndarray
-    total: np.ndarray
-    weight: np.ndarray
-    discounts: np.ndarray
-    unknown_words: int
+    bigram_discounts: np.ndarray
+    unigram_discounts: np.ndarray
+    bigrams: int
+    unseen: float
 
 
 @dataclass(frozen=True)
 class TrigramModel:
-    vocabulary: Broadcast
-    lower_orders: Broadcast
-    shards: DataFrame
+    frequent_words: Broadcast
+    lower_orders: LowerOrders
+    trigrams: DataFrame
+    words: DataFrame
     shard_count: int
 
 
-def train_trigram_model(texts: DataFrame, keep: Keep, max_words: int = 1_000_000) -> TrigramModel:
-    """Count all trigrams of `texts` (doc_id, text). Each text is one sequence, with start and end marks.
+def train_trigram_model(texts: DataFrame, keep: Keep, short_codes: int = 1_000_000) -> TrigramModel:
+    """Count all words and trigrams of `texts` (doc_id, text). Each text is one sequence, with start and end marks.
 
-    If there are more than `max_words` different words, the rarest share the unknown word's probability.
+    Up to `short_codes` frequent words travel as small numbers, which compress better than hashes.
+    That only saves space: every word has its own counts, and no score depends on it.
     """
-    if not 0 <= max_words < CONTEXT_MARK - FIRST_WORD:
-        raise ValueError(f"max_words must be below {CONTEXT_MARK - FIRST_WORD}")
+    if short_codes < 0:
+        raise ValueError("short_codes must not be negative")
     context = texts.sparkSession.sparkContext
-    words, left_out, tokens = _vocabulary(texts, max_words, keep)
-    vocabulary = context.broadcast(words)
+    words, tokens = _frequent_words(texts, short_codes)
+    frequent = context.broadcast(words)
     shard_count = max(2 * context.defaultParallelism, math.ceil(tokens / TOKENS_PER_SHARD))
+    merge = partial(add_up, key_rows=3)
 
     def count_in_blocks(batches):
-        for _, u, v, w in _trigrams(batches, vocabulary.value):
-            keys, counts = np.unique(_key(u, v, w)[w != START], return_counts=True)
-            yield deal(_shard(keys, shard_count), keys, counts)
+        for _, u, v, w in _trigrams(batches, frequent.value):
+            u, v, w, counts = sum_by_key(np.array([u, v, w, np.ones_like(w)]).compress(w != START, axis=1), 3)
+            yield deal(_shard(u, v, shard_count), u, v, w, counts)
 
     def count_rare(batches):
-        for _, counts in map(unpack, packets_in(batches)):
+        for *_, counts in map(unpack, packets_in(batches)):
             yield pa.record_batch({f"n{count}": [(counts == count).sum()] for count in (1, 2, 3, 4)})
 
     def discount(batches):
-        for keys, counts in map(unpack, packets_in(batches)):
-            keys, values = _discounted(keys, counts, discounts)
-            yield deal(_shard(keys, shard_count), keys, values.astype(np.float32).view(np.uint32))
-
-    with scratch_tables(texts.sparkSession, "trigram-counts") as keep_briefly:
-        counted = keep_briefly(stream_groups(texts.mapInArrow(count_in_blocks, PACKETS), ["part"], add_up, PACKETS))
-        rare = counted.mapInArrow(count_rare, "n1 long, n2 long, n3 long, n4 long").groupBy().sum().first()
-        discounts = _discounts([count or 0 for count in rare])
-        shards = keep(stream_groups(counted.mapInArrow(discount, PACKETS), ["part"], add_up, PACKETS))
-    lower_orders = _lower_orders(shards, FIRST_WORD + len(words), left_out + 1)
-    return TrigramModel(vocabulary, share(texts.sparkSession, lower_orders), shards, shard_count)
+        for table in map(unpack, packets_in(batches)):
+            v, w, u, bits = _discounted(table, discounts)
+            yield deal(_shard(v, w, shard_count), v, w, u, bits)
+
+    with scratch_tables(texts.sparkSession, "discounted-trigrams") as keep_discounted:
+        with scratch_tables(texts.sparkSession, "trigram-counts") as keep_counted:
+            counted = keep_counted(stream_groups(texts.mapInArrow(count_in_blocks, PACKETS), ["part"], merge, PACKETS))
+            rare = counted.mapInArrow(count_rare, "n1 long, n2 long, n3 long, n4 long").groupBy().sum().first()
+            discounts = _discounts([count or 0 for count in rare])
+            # Set aside, so that the space of the counts is free before the next shuffle.
+            discounted = keep_discounted(counted.mapInArrow(discount, PACKETS))
+        trigrams = keep(stream_groups(discounted, ["part"], merge, PACKETS))
+    words, lower_orders = _lower_orders(trigrams, shard_count, keep)
+    return TrigramModel(frequent, lower_orders, trigrams, words, shard_count)
 
 
 def perplexities(texts: DataFrame, model: TrigramModel, keep: Keep, waves: int = 4) -> DataFrame:
     """The `perplexity` of every text (doc_id, text) that has a word, over its words and its end.
 
-    The corpus is scored in `waves` equal slices, one after another, which bounds the shuffle space in
+    The shards are asked in `waves` equal slices, one after another, which bounds the shuffle space in
     use. A shard that is asked very often, as for a common phrase, is served by several replicas.
     """
-    vocabulary, lower_orders, shard_count = model.vocabulary, model.lower_orders, model.shard_count
+    frequent, lower_orders, shard_count = model.frequent_words, model.lower_orders, model.shard_count
     context = texts.sparkSession.sparkContext
-    replicas = _replicas(texts, model, waves)
-    parts = max(2 * context.defaultParallelism, math.ceil(texts.count() / waves / DOCUMENTS_PER_PART))
+    replicas = _replicas(texts, model)
+    parts = max(2 * context.defaultParallelism, math.ceil(texts.count() / DOCUMENTS_PER_PART))
 
-    def ask(batches):
-        for owners, u, v, w in _trigrams(batches, vocabulary.value):
-            keys = _key(v, w, u)
-            shards = _shard(keys, shard_count)
-            yield deal(shards + shard_count * hash_part(owners, replicas[shards]), owners, u, v, w)
+    def ask(wave, batches):
+        for owners, u, v, w in _questions(batches, frequent.value):
+            shards = _shard(v, w, shard_count)
+            due = np.flatnonzero(shards % waves == wave)
+            owners, shards = owners[due], shards[due]
+            yield deal(shards + shard_count * hash_part(owners, replicas[shards]), owners, u[due], v[due], w[due])
 
     def replicate(batches):
         for shard in packets_in(batches):
@@ -125,64 +134,78 @@ def perplexities(texts: DataFrame, model: TrigramModel, keep: Keep, waves: int =
                 yield pa.RecordBatch.from_pylist([shard | {"part": shard["part"] + shard_count * replica}])
 
     def answer(packets):
-        for owners, costs, tokens in _answer(packets, lower_orders.value):
+        for owners, costs, tokens in _answer(packets, lower_orders):
             yield deal(hash_part(owners, parts), owners, costs, tokens)
 
     def conclude(packets):
-        ids, costs, tokens = summed(packets)
-        perplexity = np.exp(costs * LOG_UNIT / tokens)
-        return [pa.record_batch({"doc_id": ids, "n_words": tokens - 1, "perplexity": perplexity})]
+        return [pa.record_batch(list(summed(packets)), names=["doc_id", "cost", "tokens"])]
 
-    stored = model.shards.mapInArrow(replicate, PACKETS).withColumn("asking", F.lit(False))
-    scores = []
+    sums = []
     for wave in range(waves):
-        asked = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(waves)) == wave).mapInArrow(ask, PACKETS)
-        joined = stored.union(asked.withColumn("asking", F.lit(True)))
-        answers = stream_groups(joined, ["part"], answer, PACKETS, order=["asking"])
-        scores.append(keep(stream_groups(answers, ["part"], conclude, "doc_id long, n_words long, perplexity double")))
-    return reduce(DataFrame.union, scores)
+        joined = texts.mapInArrow(partial(ask, wave), PACKETS).withColumn("kind", F.lit(QUESTIONS))
+        for kind, table in ((TRIGRAMS, model.trigrams), (WORDS, model.words)):
+            stored = table.where(F.col("part") % waves == wave).mapInArrow(replicate, PACKETS)
+            joined = joined.union(stored.withColumn("kind", F.lit(kind)))
+        answers = stream_groups(joined, ["part"], answer, PACKETS, order=["kind"])
+        sums.append(keep(stream_groups(answers, ["part"], conclude, "doc_id long, cost long, tokens long")))
+    perplexity = F.exp(F.sum("cost") * LOG_UNIT / F.sum("tokens"))
+    by_text = reduce(DataFrame.union, sums).groupBy("doc_id")
+    return by_text.agg((F.sum("tokens") - 1).alias("n_words"), perplexity.alias("perplexity"))
 
 
-def _vocabulary(texts: DataFrame, max_words: int, keep: Keep) -> tuple[pd.Index, int, int]:
-    """The hashes of the most frequent words in order, how many words are left out, and the number of tokens."""
+def _frequent_words(texts: DataFrame, limit: int) -> tuple[pd.Index, int]:
+    """The hashes of at most `limit` of the most frequent words in order, and the number of tokens."""
 
     def count_words(batches):
         for _, _, words in word_blocks(batches):
             yield pa.record_batch(list(np.unique(words.view(np.int64), return_counts=True)), names=["word", "uses"])
 
     counts = texts.mapInArrow(count_words, "word long, uses long").groupBy("word").agg(F.sum("uses").alias("uses"))
-    counts = keep(counts)
-    # There are fewer different counts than the square root of twice the number of tokens.
-    histogram = counts.groupBy("uses").count().toArrow().sort_by([("uses", "descending")])
-    uses, words = histogram["uses"].to_numpy(), histogram["count"].to_numpy()
-    too_rare = int(uses[words.cumsum() > max_words].max(initial=0))
-    chosen = counts.where(F.col("uses") > too_rare).toArrow().sort_by([("uses", "descending"), ("word", "ascending")])
-    return pd.Index(chosen["word"].to_numpy()), int(words.sum()) - len(chosen), int(uses @ words)
+    with scratch_tables(texts.sparkSession, "word-uses") as keep:
+        counts = keep(counts)
+        # There are fewer different counts than the square root of twice the number of tokens.
+        histogram = counts.groupBy("uses").count().toArrow().sort_by([("uses", "descending")])
+        uses, words = histogram["uses"].to_numpy(), histogram["count"].to_numpy()
+        chosen = counts.where(F.col("uses") > int(uses[words.cumsum() > limit].max(initial=0))).toArrow()
+    chosen = chosen.sort_by([("uses", "descending"), ("word", "ascending")])
+    return pd.Index(chosen["word"].to_numpy()), int(uses @ words)
 
 
-def _trigrams(batches: Iterable[pa.RecordBatch], vocabulary: pd.Index) -> Iterator[Sequence[np.ndarray]]:
-    """Per block: the document and the three word numbers of each trigram.
+def _trigrams(batches: Iterable[pa.RecordBatch], frequent: pd.Index) -> Iterator[Sequence[np.ndarray]]:
+    """Per block: the document and the three word codes of each trigram.
 
     A text's first trigram is all start marks. It predicts nothing, and stands for the opening context.
     """
     for ids, counts, words in word_blocks(batches):
-        ids, counts = ids[counts > 0], counts[counts > 0]
+        ids, counts, words = ids[counts > 0], counts[counts > 0], words.view(np.int64)
         bounds = offsets(counts + 2)
         w = np.full(bounds[-1], START, np.int64)
         places = np.arange(len(words)) + 2 * np.repeat(np.arange(len(ids)), counts) + 1
-        w[places] = vocabulary.get_indexer(words.view(np.int64)) + FIRST_WORD
+        ranks = frequent.get_indexer(words)
+        w[places] = np.where(ranks < 0, words | SIGN_BIT, ranks + FIRST_WORD)
         w[bounds[1:] - 1] = END
         v = np.where(w == START, START, np.roll(w, 1))
         u = np.where(v == START, START, np.roll(v, 1))
         yield np.repeat(ids, counts + 2), u, v, w
 
 
-def _key(first: np.ndarray, second: np.ndarray, third: np.ndarray) -> np.ndarray:
-    return (first << WORD_BITS | second) << WORD_BITS | third
+def _questions(batches: Iterable[pa.RecordBatch], frequent: pd.Index) -> Iterator[Sequence[np.ndarray]]:
+    """Per block: each trigram as (document, u, v, w), and then each text's words as (document, uses, NO_WORD, w)."""
+    for owners, u, v, w in _trigrams(batches, frequent):
+        yield owners, u, v, w
+        numbers, words = pd.factorize(w)
+        pairs, uses = np.unique((np.cumsum(w == START) - 1) * len(words) + numbers, return_counts=True)
+        text, number = np.divmod(pairs, len(words))
+        yield owners[w == START][text], uses, np.full_like(uses, NO_WORD), words[number]
+
+
+def _key(first: np.ndarray, second: np.ndarray | int) -> np.ndarray:
+    """A 64-bit hash of two codes, or of a key and a further code."""
+    return mix(~first).view(np.int64) + second
 
 
-def _shard(keys: np.ndarray, shard_count: int) -> np.ndarray:
-    return hash_part(keys >> WORD_BITS, shard_count)
+def _shard(v: np.ndarray, w: np.ndarray, shard_count: int) -> np.ndarray:
+    return hash_part(_key(v, w), shard_count)
 
 
 def _discounts(seen: Sequence[int]) -> np.ndarray:
@@ -195,87 +218,133 @@ def _discounts(seen: Sequence[int]) -> np.ndarray:
     return np.array(FALLBACK_DISCOUNTS)
 
 
-def _discounted(keys: np.ndarray, counts: np.ndarray, discounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """From all trigrams of some contexts: each one's surplus under (v, w, u), and each context's log weight."""
-    starts, lengths = runs(keys >> WORD_BITS)
+def _discounted(table: np.ndarray, discounts: np.ndarray) -> np.ndarray:
+    """From all trigrams of some contexts: surpluses under (v, w, u) and log weights under (u, v, NO_WORD), as bits."""
+    u, v, w, counts = table
+    starts, lengths = runs(u, v)
     taken = discounts[np.minimum(counts, 3)]
     freed = np.add.reduceat(taken, starts)
-    rotated = (keys & 2 ** (2 * WORD_BITS) - 1) << WORD_BITS | keys >> 2 * WORD_BITS
-    keys = np.concatenate([rotated, keys[starts] | CONTEXT_MARK])
+    keys = np.hstack([[v, w, u], [u[starts], v[starts], np.full_like(starts, NO_WORD)]])
     values = np.concatenate([(counts - taken) / freed.repeat(lengths), np.log(freed / np.add.reduceat(counts, starts))])
-    order = np.argsort(keys)
-    return keys[order], values[order]
+    return sum_by_key(np.vstack([keys, values.astype(np.float32).view(np.uint32)]), 3)
 
 
-def _bigrams(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A shard's bigrams with their continuation counts: after how many different words each was seen."""
-    pairs = keys[keys & WORD_MASK != CONTEXT_MARK] >> WORD_BITS
-    starts, lengths = runs(pairs)
-    return pairs[starts], lengths
+def _bigrams(shard: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A shard's bigrams (v, w) with their continuation counts: after how many different words each was seen."""
+    v, w = shard[:2].compress(shard[2] != NO_WORD, axis=1)
+    starts, lengths = runs(v, w)
+    return v[starts], w[starts], lengths
 
 
-def _lower_orders(shards: DataFrame, size: int, unknown_words: int) -> LowerOrders:
+def _lower_orders(trigrams: DataFrame, shard_count: int, keep: Keep) -> tuple[DataFrame, LowerOrders]:
+    """Each word's counts, in packets for the shards that need them, and what follows from all words together."""
+    fields = ["part", "word", *WORD_COUNTS]
+
     def count_by_word(batches):
-        sums = np.zeros((len(WORD_COUNTS), size), np.int64)
-        for keys, _ in map(unpack, packets_in(batches)):
-            pairs, counts = _bigrams(keys)
-            amounts = [counts, counts == 1, counts == 2, counts == 3, counts == 4, counts > 0]
-            for column, amount in zip(sums[:-1], amounts, strict=True):
-                np.add.at(column, pairs >> WORD_BITS, amount.astype(np.int64))
-            np.add.at(sums[-1], pairs & WORD_MASK, 1)
-        words = np.flatnonzero(sums.any(axis=0))
-        yield pa.record_batch([words, *(column[words] for column in sums)], names=["word", *WORD_COUNTS])
-
-    partial = shards.mapInArrow(count_by_word, ", ".join(f"{name} long" for name in ("word", *WORD_COUNTS)))
-    table = partial.groupBy("word").agg(*(F.sum(name).alias(name) for name in WORD_COUNTS)).toArrow()
-
-    def by_word(name):
-        return np.bincount(table["word"].to_numpy(), table[name].to_numpy(), size)
-
-    discounts = _discounts([by_word(f"n{count}").sum() for count in (1, 2, 3, 4)])
-    total, once, twice = by_word("total"), by_word("n1"), by_word("n2")
-    freed = discounts[1] * once + discounts[2] * twice + discounts[3] * (by_word("followers") - once - twice)
-    weight = np.divide(freed, total, out=np.ones(size), where=total > 0)
-
-    seen = by_word("predecessors").astype(np.int64)
-    taken = _discounts([(seen == count).sum() for count in (1, 2, 3, 4)])[np.minimum(seen, 3)]
-    unigram = (seen - taken) / max(seen.sum(), 1)
-    unigram[END:] += (1 - unigram.sum()) / (size - 1)
-    return LowerOrders(unigram, np.maximum(total, 1), weight, discounts, unknown_words)
-
-
-def _replicas(texts: DataFrame, model: TrigramModel, waves: int) -> np.ndarray:
+        for shard in packets_in(batches):
+            v, w, counts = _bigrams(unpack(shard))
+            numbers, words = pd.factorize(np.concatenate([v, w]), sort=True)
+            v, w = np.split(numbers, 2)
+            amounts = [(w, None), (v, None), (v, counts), *((v, counts == count) for count in (1, 2, 3, 4))]
+            sums = [np.bincount(word, amount, len(words)).astype(np.int64) for word, amount in amounts]
+            yield pa.record_batch([np.full_like(words, shard["part"]), words, *sums], names=fields)
+
+    def pack(batches):
+        for batch in batches:
+            parts, words, *counts = (column.to_numpy() for column in batch.columns)
+            own = _shard(np.full_like(words, NO_WORD), words, shard_count)
+            yield deal(np.where(parts < 0, own, parts), words, *counts)
+
+    with scratch_tables(trigrams.sparkSession, "word-counts") as keep_briefly:
+        by_shard = keep_briefly(trigrams.mapInArrow(count_by_word, ", ".join(f"{name} long" for name in fields)))
+        words = keep_briefly(by_shard.groupBy("word").agg(*(F.sum(name).alias(name) for name in WORD_COUNTS)))
+        needed = by_shard.select("part", "word").join(words, "word").unionByName(words.withColumn("part", F.lit(-1)))
+        needed = needed.select("part", "word", *SCORING_COUNTS).sortWithinPartitions("part", "word")
+        packets = keep(needed.mapInArrow(pack, PACKETS))
+        different, predicted, bigrams, *rare = words.selectExpr(
+            f"count_if(word NOT IN ({START}, {END}))",
+            "count_if(predecessors > 0)",
+            "nvl(sum(predecessors), 0)",
+            *(f"count_if(predecessors = {count})" for count in (1, 2, 3, 4)),
+            *(f"nvl(sum(n{count}), 0)" for count in (1, 2, 3, 4)),
+        ).first()
+    discounts = _discounts(rare[:4])
+    left = _freed(discounts, predicted, *rare[:2]) / bigrams if bigrams else 1
+    # What the discounts leave is shared by the words, the end mark and the unseen word.
+    return packets, LowerOrders(_discounts(rare[4:]), discounts, max(bigrams, 1), left / (different + 2))
+
+
+def _freed(discounts: np.ndarray, different: np.ndarray, once: np.ndarray, twice: np.ndarray) -> np.ndarray:
+    return discounts[1] * once + discounts[2] * twice + discounts[3] * (different - once - twice)
+
+
+def _replicas(texts: DataFrame, model: TrigramModel) -> np.ndarray:
     """How many tasks serve each shard, from its load in a sample. This decides only where work is done."""
-    vocabulary, shard_count = model.vocabulary, model.shard_count
+    frequent, shard_count = model.frequent_words, model.shard_count
 
     def count_lookups(batches):
-        for _, u, v, w in _trigrams(batches, vocabulary.value):
-            loads = np.unique(_shard(_key(v, w, u), shard_count), return_counts=True)
+        for _, _, v, w in _questions(batches, frequent.value):
+            loads = np.unique(_shard(v, w, shard_count), return_counts=True)
             yield pa.record_batch(list(loads), names=["shard", "load"])
 
     sample = texts.sample(LOAD_SAMPLE, seed=0).mapInArrow(count_lookups, "shard long, load long")
     shards, loads = (column.to_numpy() for column in sample.groupBy("shard").sum("load").toArrow().columns)
-    return 1 + (np.bincount(shards, loads, shard_count) / LOAD_SAMPLE / waves // LOOKUPS_PER_TASK).astype(np.int64)
+    return 1 + (np.bincount(shards, loads, shard_count) / LOAD_SAMPLE // LOOKUPS_PER_TASK).astype(np.int64)
+
+
+def _log_factors(shard: np.ndarray, word_counts: np.ndarray, lower: LowerOrders) -> list[Sequence[np.ndarray]]:
+    """For a shard's words, bigrams and trigrams: sorted keys, and what knowing each adds to a log probability."""
+    words, predecessors, followers, total, once, twice = word_counts
+    unigram = (predecessors - lower.unigram_discounts[np.minimum(predecessors, 3)]) / lower.bigrams + lower.unseen
+    freed = _freed(lower.bigram_discounts, followers, once, twice)
+    weight = np.divide(freed, total, out=np.ones(len(words)), where=total > 0)
+
+    v, w, u, bits = shard
+    values, is_trigram = bits.astype(np.uint32).view(np.float32), u != NO_WORD
+    starts, lengths = runs(v, w)
+    context, word = map(pd.Index(words).get_indexer, (v[starts], w[starts]))
+    seen = np.add.reduceat(is_trigram, starts, dtype=np.int64)
+    # The opening context has a weight without being a bigram.
+    known, backed_off, bigram = seen > 0, np.ones(len(seen)), np.ones(len(seen))
+    context, word, seen = context[known], word[known], seen[known]
+    backed_off[known] = weight[context] * unigram[word]
+    bigram[known] = backed_off[known] + (seen - lower.bigram_discounts[np.minimum(seen, 3)]) / total[context]
+
+    pairs = _key(v, w)
+    tables = [
+        (words, np.log(weight * unigram / lower.unseen)),
+        (pairs[starts], np.log(bigram / backed_off) + np.add.reduceat(values * ~is_trigram, starts)),
+        (_key(pairs, u)[is_trigram], np.log1p(values[is_trigram] / bigram.repeat(lengths)[is_trigram])),
+    ]
+    return [(keys[order := np.argsort(keys)], logs[order]) for keys, logs in tables]
 
 
 def _answer(packets: Iterator[dict], lower: LowerOrders) -> Iterator[Sequence[np.ndarray]]:
     """Join a shard, which comes first unless it is empty, with its questions: documents, costs and token counts."""
-    first = next(packets)
-    if first["asking"]:
-        packets = chain([first], packets)
-    keys, bits = np.zeros((2, 0), np.int64) if first["asking"] else unpack(first)
-    values = bits.astype(np.uint32).view(np.float32)
-    bigrams, continuations = _bigrams(keys)
-
-    for owners, u, v, w in gathered(packets):
-        wanted, place = np.unique(_key(v, w, u), return_inverse=True)
-        context, word = wanted >> 2 * WORD_BITS, wanted >> WORD_BITS & WORD_MASK
-        seen = look_up(bigrams, continuations, wanted >> WORD_BITS)
-        bigram = (seen - lower.discounts[np.minimum(seen, 3)]) / lower.total[context]
-        factor = look_up(keys, values, wanted) + bigram + lower.weight[context] * lower.unigram[word]
-        factor[word == UNKNOWN] /= lower.unknown_words
-        factor[word == START] = 1
-        logs = np.log(factor) + look_up(keys, values, wanted | CONTEXT_MARK)
-        costs = np.rint(-logs / LOG_UNIT).astype(np.int64)[place]
-        starts, _ = runs(owners)
-        yield owners[starts], np.add.reduceat(costs, starts), np.add.reduceat(w != START, starts, dtype=np.int64)
+
+    def cost(logs):
+        return np.rint(-logs / LOG_UNIT).astype(np.int64)
+
+    def costs_in(table, keys):
+        wanted, place = np.unique(keys, return_inverse=True)
+        return cost(look_up(*table, wanted))[place]
+
+    shard, word_counts = np.zeros((4, 0), np.int64), np.zeros((1 + len(SCORING_COUNTS), 0), np.int64)
+    for kind, group in groupby(packets, itemgetter("kind")):
+        if kind == TRIGRAMS:
+            shard = unpack(next(group))
+        elif kind == WORDS:
+            # A word comes twice if it is asked for here and is also in one of the bigrams.
+            word_counts = np.hstack(list(map(unpack, group)))
+            word_counts = word_counts.take(np.unique(word_counts[0], return_index=True)[1], axis=1)
+        else:
+            words, bigrams, trigrams = _log_factors(shard, word_counts, lower)
+            for owners, u, v, w in gathered(group):
+                alone = v == NO_WORD
+                tokens = np.where(alone & (w != START), u, 0)
+                costs = tokens * cost(np.log(lower.unseen))
+                costs[alone] += u[alone] * costs_in(words, w[alone])
+                pairs = _key(v[~alone], w[~alone])
+                costs[~alone] += costs_in(bigrams, pairs) + costs_in(trigrams, _key(pairs, u[~alone]))
+                starts, _ = runs(owners)
+                yield sum_by_key(np.vstack([owners[starts], np.add.reduceat([costs, tokens], starts, axis=1)]), 1)

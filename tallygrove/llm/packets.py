@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 
-from tallygrove.llm.arrays import by_part, runs
+from tallygrove.llm.arrays import by_part, row_order, runs
 
 PACKETS = "part long, entries long, data binary"
 ENTRIES_AT_ONCE = 500_000
@@ -65,19 +65,23 @@ def gathered(packets: Iterable[dict]) -> Iterator[np.ndarray]:
         yield np.hstack(pending)
 
 
-def summed(packets: Iterable[dict]) -> np.ndarray:
-    """Sum the other rows by the first, in order. Memory follows the different keys, not the packets."""
+def sum_by_key(table: np.ndarray, key_rows: int) -> np.ndarray:
+    """Sum the other rows by the first `key_rows`, in order."""
+    table = table.take(row_order(*table[:key_rows]), axis=1)
+    starts, _ = runs(*table[:key_rows])
+    return np.vstack([table[:key_rows].take(starts, axis=1), np.add.reduceat(table[key_rows:], starts, axis=1)])
+
+
+def summed(packets: Iterable[dict], key_rows: int = 1) -> np.ndarray:
+    """`sum_by_key` over all packets. Memory follows the different keys, not the packets."""
     total = None
     for table in gathered(packets):
-        table = table if total is None else np.hstack([total, table])
-        table = table.take(np.argsort(table[0]), axis=1)
-        starts, _ = runs(table[0])
-        total = np.vstack([table[0, starts], np.add.reduceat(table[1:], starts, axis=1)])
+        total = sum_by_key(table if total is None else np.hstack([total, table]), key_rows)
     return total
 
 
-def add_up(packets: Iterator[dict]) -> list[pa.RecordBatch]:
+def add_up(packets: Iterator[dict], key_rows: int) -> list[pa.RecordBatch]:
     """Merge one part's packets into one."""
     first = next(packets)
-    table = summed(chain([first], packets))
+    table = summed(chain([first], packets), key_rows)
     return [pa.record_batch({"part": [first["part"]], "entries": [table.shape[1]], "data": [_pack(table)]})]

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallygrove.llm import jobs, kneser_ney, packets
+from tallygrove.llm.arrays import row_order
 from tallygrove.llm.kneser_ney import perplexities, train_trigram_model
 from tallygrove.llm.quality import judge_quality
 from tallygrove.llm.tables import scratch_tables
@@ -18,11 +19,8 @@ SCHEMA = "doc_id long, text string, lang string"
 class TextbookModel:
     """Interpolated modified Kneser-Ney, order by order, in dictionaries."""
 
-    def __init__(self, texts, max_words):
-        uses = Counter(word for text in texts for word in text.split())
-        too_rare = [*sorted(uses.values(), reverse=True)[max_words:], 0][0]
-        self.words = {word for word, count in uses.items() if count > too_rare}
-        self.unknown_words = len(uses) - len(self.words) + 1
+    def __init__(self, texts):
+        self.words = {word for text in texts for word in text.split()}
         counts = Counter(gram for text in texts for gram in self.trigrams(text))
         self.followers, self.discounts = defaultdict(dict), {}
         for order in (3, 2, 1):
@@ -47,8 +45,7 @@ class TextbookModel:
         return (count - discounts[min(count, 3)] + freed * lower) / sum(seen.values())
 
     def perplexity(self, text):
-        grams = self.trigrams(text)
-        shares = [self.probability(gram) / (self.unknown_words if gram[2] == "<unk>" else 1) for gram in grams]
+        shares = [self.probability(gram) for gram in self.trigrams(text)]
         return math.exp(-np.mean(np.log(shares)))
 
 
@@ -59,19 +56,21 @@ def natural_texts(seed, count):
     return [" ".join(prose.choices(words, weights, k=prose.randint(1, 80))) for _ in range(count)]
 
 
-@pytest.mark.parametrize(("trusted", "max_words", "waves"), [(150, 10_000, 3), (150, 40, 1), (1, 10_000, 1)])
-def test_perplexities_equal_the_textbook_model(spark, monkeypatch, trusted, max_words, waves):
+@pytest.mark.parametrize(
+    ("trusted", "short_codes", "waves"), [(150, 10_000, 3), (150, 40, 1), (150, 0, 1), (1, 10_000, 1)]
+)
+def test_perplexities_equal_the_textbook_model(spark, monkeypatch, trusted, short_codes, waves):
     monkeypatch.setattr(kneser_ney, "LOAD_SAMPLE", 0.5)
     monkeypatch.setattr(kneser_ney, "LOOKUPS_PER_TASK", 40)
     training = natural_texts(1, trusted)
     texts = [*natural_texts(2, 40), training[0], training[0].upper(), "never seen before"]
-    textbook = TextbookModel(training, max_words)
+    textbook = TextbookModel(training)
     context = textbook.trigrams(training[0])[1][1:]
     outcomes = [*textbook.words, "<unk>", "</s>"]
     assert sum(textbook.probability((*context, word)) for word in outcomes) == pytest.approx(1)
 
     with scratch_tables(spark, "test") as keep:
-        model = train_trigram_model(documents(spark, [*training, None, " "]), keep, max_words)
+        model = train_trigram_model(documents(spark, [*training, None, " "]), keep, short_codes)
         found = perplexities(documents(spark, [*texts, None, ""]), model, keep, waves).orderBy("doc_id").collect()
     assert [row.n_words for row in found] == [len(text.split()) for text in texts]
     assert [row.perplexity for row in found] == pytest.approx(list(map(textbook.perplexity, texts)), rel=1e-6)
@@ -103,6 +102,12 @@ def test_no_trusted_text_and_no_documents(spark):
     assert [row.kept for row in judged.collect()] == [True, True]
 
 
+def test_rows_are_ordered_where_their_ranks_do_not_fit_in_one_integer():
+    columns = np.random.default_rng(0).integers(-(2**63), 2**63, (6, 5_000))
+    columns[:3, ::2] = columns[:3, 1::2]
+    assert np.array_equal(row_order(*columns), np.lexsort(columns[::-1]))
+
+
 def test_packets_keep_any_integers():
     columns = np.array([[2**63 - 1, -(2**63), 5, 5], [0, 0, 0, 0], [-1, 256, 2**40, 7]])
     dealt = packets.deal(np.array([70_000, 70_000, 3, 70_000]), *columns).to_pylist()
