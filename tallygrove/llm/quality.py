@@ -15,20 +15,24 @@ QUANTILE_ACCURACY = 10_000
 
 
 def judge_quality(
-    docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.98, hold_out_one_in: int = 5, min_held_out: int = 20
+    docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.98, hold_out_one_in: int = 5, pooled_weight: int = 20
 ) -> DataFrame:
     """Score `docs` (doc_id, text, lang) with a trigram model of those whose id is in `trusted_ids`.
 
     A model flatters the texts it has counted, so one trusted text in `hold_out_one_in`, chosen by a
-    hash of the text, is kept from it. A language's `threshold` is the `quantile` of the perplexities
-    of its held-out documents, or of all its documents if there are fewer than `min_held_out`, to
-    within one rank in 10,000. Returns `doc_id`, `lang`, `n_words`, `perplexity`, `threshold` and `kept`.
+    hash of the text, is kept from it. Only these held-out documents set thresholds, so no amount of
+    junk can raise one. A language's `threshold` is the geometric mean of the `quantile` of their
+    perplexities in that language, weighted by their number, and of the same quantile over all
+    languages, weighted by `pooled_weight`. Quantiles are right to within one rank in 10,000.
+    Returns `doc_id`, `lang`, `n_words`, `perplexity`, `threshold` and `kept`.
 
     A document at the threshold is kept. A null or blank text has no perplexity and is not kept, and
-    null is a language of its own. Without trusted text all words are equally likely, so all texts
-    tie. Rows without an id are left out, rows that share one count once, with the greatest text,
-    and other columns are ignored.
+    null is a language of its own. Without any held-out text there is no threshold, and every text
+    that has a word is kept. Rows without an id are left out, rows that share one count once, with
+    the greatest text, and other columns are ignored.
     """
+    if pooled_weight <= 0:
+        raise ValueError("pooled_weight must be positive")
     with scratch_tables(docs.sparkSession, "quality") as keep:
         docs = docs.selectExpr("BIGINT(doc_id) AS doc_id", "STRING(text) AS text", "lang")
         docs = one_row_per_id(docs, "doc_id", "text")
@@ -42,9 +46,11 @@ def judge_quality(
         scored = keep(described.join(scores, "doc_id", "left"))
 
         sketch = f"percentile_approx(perplexity, {quantile}D, {QUANTILE_ACCURACY})"
-        enough = f"count(perplexity) FILTER (WHERE held_out) >= {max(min_held_out, 1)}"
-        threshold = F.expr(f"if({enough}, {sketch} FILTER (WHERE held_out), {sketch}) AS threshold")
-        thresholds = scored.coalesce(MAX_SKETCHES).groupBy("language").agg(threshold)
+        samples = scored.coalesce(MAX_SKETCHES).selectExpr("language", "if(held_out, perplexity, NULL) AS perplexity")
+        pooled = F.lit(samples.selectExpr(sketch).first()[0]).cast("double")
+        own_share = F.count("perplexity") / (F.count("perplexity") + pooled_weight)
+        threshold = pooled * F.pow(F.nvl(F.expr(sketch), pooled) / pooled, own_share)
+        thresholds = samples.groupBy("language").agg(threshold.alias("threshold"))
         return materialize(
             lookup_join(scored, thresholds, ["language"], "doc_id").selectExpr(
                 "doc_id",
@@ -52,6 +58,6 @@ def judge_quality(
                 "nvl(n_words, 0) AS n_words",
                 "perplexity",
                 "threshold",
-                "nvl(perplexity <= threshold, false) AS kept",
+                "nvl(perplexity <= threshold, perplexity IS NOT NULL) AS kept",
             )
         )

@@ -76,7 +76,7 @@ def test_perplexities_equal_the_textbook_model(spark, monkeypatch, trusted, shor
     assert [row.perplexity for row in found] == pytest.approx(list(map(textbook.perplexity, texts)), rel=1e-6)
 
 
-def test_each_language_has_its_own_quantile_and_odd_rows_are_defined(spark):
+def test_only_trusted_text_sets_thresholds_and_odd_rows_are_defined(spark):
     texts, junk = natural_texts(3, 120), [Prose(seed).text(seed) for seed in range(5, 15)]
     rows = [(doc, text, "en") for doc, text in enumerate(texts + junk)]
     rows += [(200 + doc, text, None) for doc, text in enumerate(junk)]
@@ -87,14 +87,29 @@ def test_each_language_has_its_own_quantile_and_odd_rows_are_defined(spark):
 
     held_out = {row.doc_id for row in docs.where("doc_id < 120 AND pmod(xxhash64(text), 3) = 0").collect()}
     assert len(judged) == len(rows) - 2
-    for doc, sample in ((0, held_out), (200, range(200, 210)), (302, [302])):
-        values = [judged[other].perplexity for other in sample]
+    values = [judged[other].perplexity for other in held_out]
+    for doc in (0, 200, 302):
         assert judged[doc].threshold == np.quantile(values, 0.9, method="inverted_cdf")
-    assert judged[120].perplexity == judged[200].perplexity and judged[200].kept and judged[302].kept
-    assert not any(judged[doc].kept for doc in [*range(120, 130), 300, 301])
+    assert judged[120].perplexity == judged[200].perplexity and judged[302].kept
+    assert not any(judged[doc].kept for doc in [*range(120, 130), *range(200, 210), 300, 301])
     assert (judged[300].n_words, judged[300].perplexity) == (0, None)
 
 
+def test_a_language_with_few_trusted_texts_leans_on_the_others_and_loses_its_junk(spark):
+    rows = [(doc, text, "de" if doc < 20 else "en") for doc, text in enumerate(natural_texts(3, 120))]
+    rows += [(200 + seed, Prose(seed).text(20), "de") for seed in range(5, 45)]
+    docs = frame(spark, SCHEMA, rows)
+    judged = judge_quality(docs, docs.where("doc_id < 120"), hold_out_one_in=3).collect()
+
+    held_out = {row.doc_id for row in docs.where("doc_id < 120 AND pmod(xxhash64(text), 3) = 0").collect()}
+    pooled = np.quantile([row.perplexity for row in judged if row.doc_id in held_out], 0.98, method="inverted_cdf")
+    for lang, threshold in {(row.lang, row.threshold) for row in judged}:
+        own = [row.perplexity for row in judged if row.doc_id in held_out and row.lang == lang]
+        logs = np.log([np.quantile(own, 0.98, method="inverted_cdf"), pooled])
+        assert threshold == pytest.approx(np.exp(np.average(logs, weights=[len(own), 20])))
+    assert not any(row.kept for row in judged if row.doc_id >= 200)
+
+
 def test_no_trusted_text_and_no_documents(spark):
     nobody = frame(spark, "doc_id long", [])
     assert judge_quality(frame(spark, SCHEMA, []), nobody).collect() == []
