@@ -28,11 +28,15 @@ class TemplateRule:
 
     The tree branches on `depth` leading tokens. A template must keep at least the share
     `similarity` of a line's tokens, not counting those that are variable by their form.
+
+    A line of more than `long_line` tokens is not repeated by chance, so it already recurs when two
+    different texts have it token for token.
     """
 
     min_documents: int = 5
     depth: int = 2
     similarity: float = 0.7
+    long_line: int = 50
 
     def __post_init__(self):
         if self.min_documents < 2 or self.depth < 1 or not 0 < self.similarity <= 1:
@@ -44,14 +48,16 @@ def drop_template_lines(docs: DataFrame, rule: TemplateRule = TemplateRule(), ke
 
     Exact copies of a text count as one document and are treated alike. With `keep_first`, the text
     with the smallest id keeps a template's lines, so that a much-copied document survives once.
+    A repeated long line without a recurring template always stays in the text with the smallest id.
 
     Every row is returned, also if its id is null or repeats. A null text stays null. Blank lines,
-    lines of variable tokens alone and the spelling of all kept lines are left as they are.
+    short lines of variable tokens alone and the spelling of all kept lines are left as they are.
     """
     with scratch_tables(docs.sparkSession, "line-templates") as keep:
         lines, templates = _mine_templates(docs, rule, keep)
         recurring = lines.join(templates, ["leaf", "template_id"])
         doomed = recurring.where("key.text_hash <> first.text_hash") if keep_first else recurring
+        doomed = doomed.select("key", "line_no").union(_copied_long_lines(docs, rule, keep))
         dropped = materialize(doomed.groupBy("key").agg(F.collect_set("line_no").alias("line_nos")))
 
     marked = attach(docs, dropped, lines_dropped=dropped["line_nos"])
@@ -81,7 +87,7 @@ def _mine_templates(docs: DataFrame, rule: TemplateRule, keep: Keep) -> tuple[Da
     """
     documents = F.count_distinct("key.text_hash").alias("documents")
     recurs = F.col("documents") >= rule.min_documents
-    lines = _lines_with_leaves(docs, rule.depth)
+    lines = _lines_with_leaves(docs, rule.depth).drop("tokens")
     busy = keep(lines.groupBy("leaf").agg(documents).where(recurs).select("leaf"))
     masked = may_match(lines, busy, "leaf").join(busy, "leaf").withColumn("line", _masked(F.col("line")))
     masked = keep(masked.withColumn("line_id", F.xxhash64("line")))
@@ -94,6 +100,16 @@ def _mine_templates(docs: DataFrame, rule: TemplateRule, keep: Keep) -> tuple[Da
     return assigned, keep(counted.join(spelled, ["leaf", "template_id"]))
 
 
+def _copied_long_lines(docs: DataFrame, rule: TemplateRule, keep: Keep) -> DataFrame:
+    """The `key` and `line_no` of each long line that another text has first. Only hashes are shuffled."""
+    lines = _lines_with_leaves(docs, rule.depth).where(F.col("tokens") > rule.long_line)
+    lines = keep(lines.select("key", "line_no", F.xxhash64("line").alias("line_id")))
+    copied = keep(lines.groupBy("line_id").count().where("count > 1").select("line_id"))
+    lines = keep(lines.join(copied, "line_id"))
+    firsts = keep(lines.groupBy("line_id").agg(F.min("key").alias("first")))
+    return lines.join(firsts, "line_id").where("key.text_hash <> first.text_hash").select("key", "line_no")
+
+
 def _lines_with_leaves(docs: DataFrame, depth: int) -> DataFrame:
     """Each `line` with single spaces between its tokens. Counting those is much cheaper than splitting at them."""
     spaced = F.expr(r"replace(replace(text, '\t', ' '), '\r', ' ')")
@@ -101,7 +117,8 @@ def _lines_with_leaves(docs: DataFrame, depth: int) -> DataFrame:
     lines = lines.select("key", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).where("trim(line) <> ''")
     lines = lines.withColumn("line", F.expr("trim(if(contains(line, '  '), regexp_replace(line, ' +', ' '), line))"))
     gaps = F.expr("octet_length(line) - octet_length(replace(line, ' ', ''))")
-    return lines.withColumn("leaf", F.xxhash64(gaps, _masked(F.substring_index("line", " ", depth))))
+    leaf = F.xxhash64(gaps, _masked(F.substring_index("line", " ", depth)))
+    return lines.withColumns({"leaf": leaf, "tokens": gaps + 1})
 
 
 def _masked(line: Column) -> Column:

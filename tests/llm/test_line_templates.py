@@ -12,17 +12,22 @@ from tests.support import assert_same_rows, read_rows
 
 
 def cleaned_in_memory(texts):
-    """Each text without its recurring lines, by the definition and the default rule."""
+    """Each text without its recurring lines, by the definition and the default rule. Texts come in id order."""
+
+    def tokens(line):
+        return tuple(re.findall("[^ \t\r]+", line))
 
     def masked(line):
-        return tuple("<*>" if re.search("[0-9@]|://", token) else token for token in re.findall("[^ \t\r]+", line))
+        return tuple("<*>" if re.search("[0-9@]|://", token) else token for token in tokens(line))
 
     def fields(line):
         return [(len(line), line[:2], place, token) for place, token in enumerate(line) if token != "<*>"]
 
     holders, support, template_of, users = defaultdict(set), Counter(), {}, defaultdict(set)
+    first = {}
     for text in texts:
         for line in text.split("\n"):
+            first.setdefault(tokens(line), text)
             holders[masked(line)].add(text)
     for line, held in holders.items():
         support.update(dict.fromkeys(fields(line), len(held)))
@@ -33,7 +38,11 @@ def cleaned_in_memory(texts):
             template_of[line] = frozenset(field for field, count in counts.items() if 2 * count > level)
             users[template_of[line]] |= held
     recurring = {line for line, template in template_of.items() if len(users[template]) >= 5}
-    return ["\n".join(line for line in text.split("\n") if masked(line) not in recurring) for text in texts]
+
+    def stays(line, text):
+        return masked(line) not in recurring and (len(tokens(line)) <= 50 or first[tokens(line)] == text)
+
+    return ["\n".join(line for line in text.split("\n") if stays(line, text)) for text in texts]
 
 
 def pages(prose):
@@ -71,6 +80,15 @@ def test_the_first_text_can_keep_a_template_and_odd_rows_survive(spark):
     assert_same_rows(drop_template_lines(docs, TemplateRule(min_documents=3), keep_first=True), expected)
 
 
+def test_a_long_line_of_two_texts_stays_only_in_the_first(spark):
+    prose = Prose(4)
+    long, shorter = prose.text(51), prose.text(50)
+    original = f"{long}\n{shorter}\na"
+    texts = [original, f"b\n{shorter}\n{long.replace(' ', '  ')}", original]
+    expected = [(0, original, 0), (1, f"b\n{shorter}", 1), (2, original, 0)]
+    assert_same_rows(drop_template_lines(documents(spark, texts)), expected)
+
+
 def test_any_spacing_and_any_token_follow_the_definition(spark):
     prose = Prose(3)
     parts = ["a", "é", "日本", "🙂", "7", "@", "://", ":/", "<*>", "\xa0", "\x0b", " ", " ", "  ", "\t", "\r", "\n", "\n"]
@@ -86,6 +104,6 @@ def test_empty_table(spark):
 
 
 def test_job_equals_the_definition(spark, medium_dir):
-    docs = read_rows(medium_dir, "documents")
+    docs = sorted(read_rows(medium_dir, "documents"), key=lambda doc: doc["doc_id"])
     expected = list(zip((doc["doc_id"] for doc in docs), cleaned_in_memory([doc["text"] for doc in docs]), strict=True))
     assert_same_rows(jobs.without_boilerplate(spark, medium_dir).select("doc_id", "text"), expected)
