@@ -10,6 +10,8 @@ from __future__ import annotations
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import cycle
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,15 +43,14 @@ class TreeSettings:
     """How path templates are formed and judged.
 
     A segment with fewer than `min_urls` URLs below it is variable. Branches with `min_labels` labels
-    merge unless their shares of bad URLs differ by more than `z_score` standard errors. Segments
-    beyond `max_depth` become one `**`. A template with `min_labels` labels is rejected if its bad
+    merge unless their shares of bad URLs differ by more than `z_score` standard errors. Paths
+    are followed to their last segment. A template with `min_labels` labels is rejected if its bad
     share, after adding `smoothing` labels at its host's rate, is at least `max_purity`.
     """
 
     min_urls: int = 5
     min_labels: int = 5
     z_score: float = 1.96
-    max_depth: int = 6
     smoothing: float = 4.0
     max_purity: float = 0.7
 
@@ -67,23 +68,18 @@ def judge_urls(
     and is allowed. Without examples no template is rejected.
     """
     with scratch_tables(pages.sparkSession, "url-templates") as keep:
-        seen = pages.select(_shape(settings).alias("key"), F.lit(1).alias("urls"), F.lit(0), F.lit(0))
-        labelled = examples.where("bad IS NOT NULL").select(_shape(settings), F.lit(0), F.lit(1), F.expr("INT(bad)"))
+        seen = pages.select(_shape().alias("key"), F.lit(1).alias("urls"), F.lit(0), F.lit(0))
+        labelled = examples.where("bad IS NOT NULL").select(_shape(), F.lit(0), F.lit(1), F.expr("INT(bad)"))
         shapes = keep(_totals(seen.union(labelled).toDF("key", *COUNTS), "key"))
-        paths = shapes.selectExpr("*", "key.host", "'' AS template")
-        count, depth = shapes.selectExpr("count(*)", "nvl(max(size(key.segments)), 0)").first()
-        keep = sized_for(keep, count)
-        for level in range(depth):
-            paths = keep(_descend(paths, level, settings, keep))
+        keep = sized_for(keep, shapes.count())
+        paths = _with_templates(shapes, settings, keep)
         judged = paths.select("key", "host", "template").join(_purities(paths, settings, keep), ["host", "template"])
         judged = materialize(judged)
 
     host, path = _host_and_path()
     located = pages.withColumns({"host": host, "path": path, "rule": F.lit(None)})
     learned = F.when(judged["rejected"], "block").otherwise("allow")
-    placed = attach(
-        located, judged, _shape(settings), verdict=learned, template=judged["template"], purity=judged["purity"]
-    )
+    placed = attach(located, judged, _shape(), verdict=learned, template=judged["template"], purity=judged["purity"])
     ruled = placed.withColumn("rule", _longest_rule(rules))
     return ruled.withColumns({"rule": F.col("rule.name"), "verdict": F.nvl("rule.verdict", "verdict")})
 
@@ -104,26 +100,51 @@ def _longest_rule(rules: Sequence[Rule]) -> Column:
     return F.coalesce(*fitting, F.lit(None).cast("struct<name: string, verdict: string>"))
 
 
-def _shape(settings: TreeSettings) -> Column:
+def _shape() -> Column:
     """A URL's host and path segments, with the parts that are variable by their form replaced."""
     host, path = _host_and_path()
     segments = F.array_remove(F.split(F.regexp_replace(path, VARIABLE_PART, "*"), "/"), "")
-    bounded = F.transform(
-        F.slice(segments, 1, settings.max_depth + 1),
-        lambda segment, level: F.when(level < settings.max_depth, segment).otherwise("**"),
-    )
-    return F.struct(host.alias("host"), bounded.alias("segments"))
+    return F.struct(host.alias("host"), segments.alias("segments"))
 
 
 def _totals(df: DataFrame, *keys: str) -> DataFrame:
     return df.groupBy(*keys).agg(*(F.sum(count).alias(count) for count in COUNTS))
 
 
-def _descend(paths: DataFrame, level: int, settings: TreeSettings, keep: Keep) -> DataFrame:
-    """Extend by one segment the template of every path that is long enough."""
+def _with_templates(shapes: DataFrame, settings: TreeSettings, keep: Keep) -> DataFrame:
+    """Move the `rest` of each path into its `template`. Finished paths take no part in later steps."""
+    paths = shapes.selectExpr("*", "key.host", "'' AS template", "key.segments AS rest")
+    finished = []
+    for step in cycle([_descend, _skip_to_fork]):
+        finished.append(paths.where("size(rest) = 0"))
+        paths = paths.where("size(rest) > 0")
+        if paths.isEmpty():
+            return reduce(DataFrame.unionByName, finished)
+        paths = keep(step(paths, settings, keep))
+
+
+def _skip_to_fork(paths: DataFrame, settings: TreeSettings, keep: Keep) -> DataFrame:
+    """Take at once the segments that leave no choice, so that the number of steps follows forks, not length.
+
+    In a branch with too few URLs all segments are variable. In any other, those that all its paths share are fixed.
+    """
+    parent = ["host", "template"]
+    thin = F.greatest(F.sum("urls"), F.sum("labelled")) < settings.min_urls
+    shared = F.expr("INT(array_position(zip_with(min(rest), max(rest), (a, b) -> a <=> b) || array(false), false)) - 1")
+    branches = keep(paths.groupBy(*parent).agg(thin.alias("thin"), shared.alias("shared")))
+    taken = "if(thin, array_repeat('*', size(rest)), slice(rest, 1, shared))"
+    moved = {
+        "template": F.expr(f"concat_ws('/', template, {taken})"),
+        "rest": F.expr("slice(rest, shared + 1, if(thin, 0, size(rest)))"),
+    }
+    return paths.join(branches, parent).withColumns(moved).select(*paths.columns)
+
+
+def _descend(paths: DataFrame, settings: TreeSettings, keep: Keep) -> DataFrame:
+    """Extend the template of every path by one segment."""
     parent = ["host", "template"]
     child = [*parent, "segment"]
-    deeper = paths.withColumn("segment", F.get("key.segments", level)).where("segment IS NOT NULL")
+    deeper = paths.withColumns({"segment": F.expr("rest[0]"), "rest": F.expr("slice(rest, 2, size(rest))")})
     fixed = _totals(deeper, *child).where(F.greatest("urls", "labelled") >= settings.min_urls)
     marked = deeper.join(keep(fixed.select(*child, F.lit(True).alias("fixed"))), child, "left")
     generalised = keep(marked.withColumn("segment", F.expr("if(fixed, segment, '*')")))
@@ -141,7 +162,7 @@ def _descend(paths: DataFrame, level: int, settings: TreeSettings, keep: Keep) -
 
     extended = generalised.join(merged, child, "left")
     extended = extended.withColumn("template", F.expr("template || '/' || nvl(merged, segment)"))
-    return paths.where(F.size("key.segments") <= level).unionByName(extended.select(*paths.columns))
+    return extended.select(*paths.columns)
 
 
 def _purities(paths: DataFrame, settings: TreeSettings, keep: Keep) -> DataFrame:

@@ -5,12 +5,10 @@ from urllib.parse import urlsplit
 from pyspark.sql import functions as F
 
 from tallygrove.llm import jobs
-from tallygrove.llm.urls import Rule, TreeSettings, judge_urls
+from tallygrove.llm.urls import Rule, judge_urls
 from tests.llm.corpus import Prose
 from tests.support import assert_same_rows, frame, read_rows
 
-SHALLOW = TreeSettings(max_depth=1)
-
 
 def urls(spark, values):
     return frame(spark, "url string", [(url,) for url in values])
@@ -47,6 +45,19 @@ def test_templates_generalise_merge_and_are_rejected_by_smoothed_purity(spark, o
     assert_same_rows([(row.purity,) for row in judged if row.template == "/few/*"], [((5 + 4 * host_rate) / (5 + 4),)])
 
 
+def test_urls_that_differ_only_deep_in_the_path_are_told_apart(spark, only_dataframe_functions):
+    stem = "/x" * 300
+    known = [(f"http://a.org{stem}/{kind}/{n}", kind == "casino") for kind in ("casino", "news") for n in range(20)]
+    expected = [
+        (f"http://a.org{stem}/casino/77", f"{stem}/casino/*", "block"),
+        (f"http://a.org{stem}/news/77", f"{stem}/news/*", "allow"),
+        (f"http://a.org{stem}/rare/y/z", f"{stem}/*/*/*", "allow"),
+        (f"http://a.org{stem}", stem, "allow"),
+    ]
+    judged = judge_urls(urls(spark, [row[0] for row in expected]), examples(spark, known))
+    assert_same_rows(judged.select("url", "template", "verdict"), expected)
+
+
 def test_hosts_paths_and_the_longest_rule(spark):
     long = "/en/" + "x/" * 100_000
     expected = [
@@ -64,7 +75,7 @@ def test_hosts_paths_and_the_longest_rule(spark):
     ]
     pages = urls(spark, [row[0] for row in expected]).withColumns(dict.fromkeys(["key", "host", "verdict"], F.lit(1)))
     unusable = examples(spark, [(None, True)] * 50 + [("http://magnet/x", None)])
-    judged = judge_urls(pages, unusable, jobs.URL_RULES, SHALLOW)
+    judged = judge_urls(pages, unusable, jobs.URL_RULES)
     assert_same_rows(judged.where("key = 1").select("url", "host", "path", "rule", "verdict"), expected)
 
 
