@@ -1,34 +1,48 @@
-"""Fitting the class-balanced random forest with MLlib."""
+"""Fitting the class-balanced random forest, level by level.
+
+Spark counts the rows per combination of label and feature bins. For each level, tasks count their
+share of every tree's bootstrap sample by node and bin, a shuffle sums those histograms per tree, and
+only the chosen splits reach the driver.
+"""
 
 from __future__ import annotations
 
 import math
 import random
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tallygrove.model.binning import bin_count, candidate_thresholds, code_type, count_cells, pack_blocks
 from tallygrove.model.bundle import MAX_ROWS, Model
-from tallygrove.model.features import fill_gaps
-from tallygrove.model.forest import child_rows, in_key_order
-from tallygrove.operators.weighting import balanced_weight, class_sizes
+from tallygrove.model.histograms import Block, best_splits, open_nodes
+from tallygrove.operators.weighting import class_sizes, class_weights
 from tallygrove.session import run_together
-from tallygrove.sources.storage import materialize, scratch_folder
+from tallygrove.sources.schemas import DOUBLE, LONG, schema_of
+from tallygrove.sources.storage import cached, materialize
 
-# Trees are independent, so the forest is fitted as several groves. A grove's split
-# statistics are small enough to stay in CPU cache, and its pauses between levels overlap the others'.
+# Trees are independent, so the forest is fitted as several groves, whose pauses between levels overlap.
 TREES_PER_GROVE = 50
 # Every task ships statistics for every open node, so small partitions would mostly shuffle those.
 ROWS_PER_PARTITION = 250_000
 MIN_PARTITIONS = 2
 TASKS_PER_CORE = 2
 
+SPLITS = schema_of(
+    tree=LONG, node=LONG, test=LONG, left_neg=DOUBLE, left_pos=DOUBLE, right_neg=DOUBLE, right_pos=DOUBLE
+)
+NODES = pa.schema(
+    {
+        **dict.fromkeys(["tree_no", "node_no", "feature_no"], pa.int32()),
+        "threshold": pa.float64(),
+        **dict.fromkeys(["left_no", "right_no"], pa.int32()),
+        **dict.fromkeys(["weight_neg", "weight_pos"], pa.float64()),
+    }
+)
+
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -51,41 +65,31 @@ DEFAULT_SETTINGS = ForestSettings()
 def train_forest(
     df: DataFrame, fill_values: Mapping[str, float | None], row_id: str, settings: ForestSettings = DEFAULT_SETTINGS
 ) -> Model:
-    """Fit on every row of `df`, which has a 0/1 `label` and the features that `fill_values` lists.
+    """Fit on every row of `df`, which has `row_id`, a 0/1 `label` and the features that `fill_values` lists.
 
     Rows are placed and ordered by their content, so the same rows and seed give the same bootstrap
-    samples on any cluster, also when a task is retried.
+    samples on any cluster, also when a task is retried. `df` is read three times.
     """
     empty = [feature for feature, value in fill_values.items() if value is None]
     if empty:
         raise ValueError(f"Cannot fit a forest: no labelled row has a value for {', '.join(empty)}")
-    spark, features, sizes = df.sparkSession, list(fill_values), class_sizes(df, "label")
+    spark, rows = df.sparkSession, df.select(row_id, "label", *fill_values)
+    sizes = class_sizes(rows, "label")
+    if not any(sizes):
+        raise ValueError("Cannot fit a forest without labelled rows")
 
-    rows = fill_gaps(df.select(row_id, "label", *features), fill_values)
-    rows = rows.repartition(_partitions(sum(sizes)), row_id).drop(row_id)
-    examples = materialize(rows.sortWithinPartitions(*features, "label")).select(
-        array_to_vector(F.array(*features)).alias("features", metadata={"ml_attr": {"num_attrs": len(features)}}),
-        F.col("label").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}}),
-        balanced_weight("label", sizes).alias("weight"),
-    )
+    thresholds = candidate_thresholds(rows, fill_values, settings.max_bins)
+    with cached(count_cells(rows, fill_values, thresholds)) as cells:
+        cell_count = cells.count()
+        blocks = materialize(pack_blocks(cells, cell_count, _partitions(cell_count)))
 
     def fit_grove(first_tree: int) -> pa.Table:
-        learner = RandomForestClassifier(
-            numTrees=min(TREES_PER_GROVE, settings.trees - first_tree),
-            maxDepth=settings.max_depth,
-            minInstancesPerNode=settings.min_leaf_rows,
-            maxBins=settings.max_bins,
-            featureSubsetStrategy=str(math.isqrt(len(features))),
-            weightCol="weight",
-            seed=random.Random(f"{settings.seed}/{first_tree}").getrandbits(31),
-            cacheNodeIds=True,
-            checkpointInterval=-1,
-        )
-        return _node_table(spark, learner.fit(examples), first_tree)
+        trees = range(first_tree, min(first_tree + TREES_PER_GROVE, settings.trees))
+        return _grow(blocks, trees, thresholds, np.array(class_weights(sizes)), settings)
 
     first_trees = range(0, settings.trees, TREES_PER_GROVE)
-    groves = run_together(spark, fit_grove, first_trees, _groves_at_once(spark, sum(sizes)))
-    return Model(dict(fill_values), _with_summed_weights(in_key_order(pa.concat_tables(groves)), settings.max_depth))
+    groves = run_together(spark, fit_grove, first_trees, _groves_at_once(spark, cell_count))
+    return Model(dict(fill_values), pa.concat_tables(groves))
 
 
 def fits_at_once(spark: SparkSession, rows: int, settings: ForestSettings) -> int:
@@ -94,7 +98,7 @@ def fits_at_once(spark: SparkSession, rows: int, settings: ForestSettings) -> in
 
 
 def _groves_at_once(spark: SparkSession, rows: int) -> int:
-    """Every running grove caches its own copy of the rows, so rows that fill the cluster get one at a time."""
+    """Every running grove holds its own copy of the rows, so rows that fill the cluster get one at a time."""
     return max(1, TASKS_PER_CORE * spark.sparkContext.defaultParallelism // _partitions(rows))
 
 
@@ -102,32 +106,85 @@ def _partitions(rows: int) -> int:
     return max(MIN_PARTITIONS, math.ceil(rows / ROWS_PER_PARTITION))
 
 
-def _node_table(spark: SparkSession, grove: RandomForestClassificationModel, first_tree: int) -> pa.Table:
-    """MLlib shows the class weights at its nodes only in a saved model, so the nodes are read from there."""
-    with scratch_folder(spark, "grove") as folder:
-        grove.save(f"{folder}/model")
-        nodes = spark.read.parquet(f"{folder}/model/data").select("treeID", "nodeData.*")
-        return nodes.selectExpr(
-            f"treeID + {first_tree} AS tree_no",
-            "id AS node_no",
-            "split.featureIndex AS feature_no",
-            "coalesce(get(split.leftCategoriesOrThreshold, 0), 0D) AS threshold",
-            "leftChild AS left_no",
-            "rightChild AS right_no",
-            "impurityStats[0] AS weight_neg",
-            "impurityStats[1] AS weight_pos",
-        ).toArrow()
-
-
-def _with_summed_weights(nodes: pa.Table, depth: int) -> pa.Table:
-    """Make inner weights the exact sums of their children's.
-
-    MLlib finds a right child's weights by subtraction, which leaves rounding errors, also below zero.
-    """
-    (left, right), inner = child_rows(nodes), nodes["feature_no"].to_numpy() >= 0
-    for name in ("weight_neg", "weight_pos"):
-        weights = nodes[name].to_numpy().clip(0)
-        for _ in range(depth):
-            weights = np.where(inner, weights[left] + weights[right], weights)
-        nodes = nodes.set_column(nodes.column_names.index(name), name, pa.array(weights))
-    return nodes
+def _grow(
+    blocks: DataFrame, trees: range, thresholds: Sequence[np.ndarray], weights: np.ndarray, settings: ForestSettings
+) -> pa.Table:
+    """The nodes of some trees, from one Spark job per level."""
+    room = 2 ** (settings.max_depth + 1)
+    tests = {tree: np.full(room, -1, np.int32) for tree in trees}
+    draws = {tree: np.zeros((room, 2)) for tree in trees}
+    growing = trees
+    for depth in range(max(settings.max_depth, 1)):
+        known = {tree: tests[tree][: 2**depth] for tree in growing}
+        splits = _level_splits(blocks, known, thresholds, weights, settings).toArrow()
+        growing = set()
+        for tree, node, test, *sides in zip(*(column.to_numpy().tolist() for column in splits.columns), strict=True):
+            draws[tree][node] = sides[0] + sides[2], sides[1] + sides[3]
+            if test >= 0 and depth < settings.max_depth:
+                tests[tree][node], draws[tree][2 * node], draws[tree][2 * node + 1] = test, sides[:2], sides[2:]
+                growing.add(tree)
+        if not growing:
+            break
+    return pa.concat_tables(_node_table(tree, tests[tree], draws[tree] * weights, thresholds) for tree in trees)
+
+
+def _level_splits(
+    blocks: DataFrame,
+    tests: Mapping[int, np.ndarray],
+    thresholds: Sequence[np.ndarray],
+    weights: np.ndarray,
+    settings: ForestSettings,
+) -> DataFrame:
+    """The best `test` for each `tree` and open `node` below `tests`, with the draws of each label on both its sides."""
+    features, bins, code = len(thresholds), bin_count(thresholds), code_type(thresholds)
+    seed, min_leaf_rows = random.Random(settings.seed).getrandbits(32), settings.min_leaf_rows
+
+    def tried(tree: int) -> np.ndarray:
+        lots = np.random.default_rng([seed, tree, 0, len(tests[tree])]).random((features, len(open_nodes(tests[tree]))))
+        return lots.argsort(axis=0)[: math.isqrt(features)]
+
+    def count(batches):
+        held = {}
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            codes = np.frombuffer(row["cells"], code).reshape(-1, features)
+            held[row["block"]] = Block(codes, np.frombuffer(row["counts"], np.int64), bins)
+        for tree in tests if held else ():
+            total, candidates = 0, tried(tree)
+            for number, block in held.items():
+                draws = block.draws(np.random.default_rng([seed, tree, 1, number]))
+                total += block.histogram(draws, tests[tree], candidates)
+            slots = np.flatnonzero(total > 0).astype(np.int32)
+            yield pa.record_batch({"tree": [tree], "slots": [slots.tobytes()], "draws": [total.take(slots).tobytes()]})
+
+    def choose(batches):
+        totals = {}
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            if row["tree"] not in totals:
+                totals[row["tree"]] = np.zeros((*tried(row["tree"]).shape, bins, 2))
+            totals[row["tree"]].reshape(-1)[np.frombuffer(row["slots"], np.int32)] += np.frombuffer(row["draws"])
+        splits = []
+        for tree, total in totals.items():
+            best, left, right = best_splits(total, tried(tree), weights, min_leaf_rows)
+            splits.append([np.full_like(best, tree), open_nodes(tests[tree]), best, *left.T, *right.T])
+        if splits:
+            yield pa.record_batch(list(map(np.concatenate, zip(*splits, strict=True))), SPLITS.names)
+
+    histograms = blocks.mapInArrow(count, "tree long, slots binary, draws binary")
+    return histograms.repartition("tree").mapInArrow(choose, SPLITS)
+
+
+def _node_table(tree: int, tests: np.ndarray, weights: np.ndarray, thresholds: Sequence[np.ndarray]) -> pa.Table:
+    """A tree's stored form. Sibling leaves that favour the same class are merged, and inner weights are exact sums."""
+    tests, weights = tests.copy(), weights.copy()
+    for depth in reversed(range(len(tests).bit_length() - 2)):
+        parents = 2**depth + np.flatnonzero(tests[2**depth : 2 ** (depth + 1)] >= 0)
+        left, right = 2 * parents, 2 * parents + 1
+        weights[parents] = weights[left] + weights[right]
+        alike = weights[left].argmax(axis=1) == weights[right].argmax(axis=1)
+        tests[parents[alike & (tests[left] < 0) & (tests[right] < 0)]] = -1
+    nodes = np.concatenate([[1], np.flatnonzero(tests[np.arange(len(tests)) // 2] >= 0)])
+    inner, (feature, cut) = tests[nodes] >= 0, np.divmod(tests[nodes], bin_count(thresholds))
+    threshold = [thresholds[number][place] if number >= 0 else 0.0 for number, place in zip(feature, cut, strict=True)]
+    children = (np.where(inner, nodes.searchsorted(2 * nodes + side), -1) for side in (0, 1))
+    columns = [np.full_like(nodes, tree), np.arange(len(nodes)), feature, threshold, *children, *weights[nodes].T]
+    return pa.table(columns, NODES.names).cast(NODES)

@@ -27,11 +27,17 @@ def class_sizes(df: DataFrame, label: str) -> ClassSizes:
     return ClassSizes(*label_counts(df, label).select(*ClassSizes._fields).first())
 
 
+def class_weights(sizes: ClassSizes) -> tuple[float, float]:
+    """The weight of a negative and of a positive row: rows / (classes * rows of its class)."""
+    per_class = sum(sizes) / (2 if all(sizes) else 1)
+    return per_class / max(sizes.negatives, 1), per_class / max(sizes.positives, 1)
+
+
 def balanced_weight(label: str, sizes: ClassSizes) -> Column:
     """A row's weight, rows / (classes * rows of its class), which makes both classes count equally."""
-    per_class = sum(sizes) / (2 if all(sizes) else 1)
+    negative, positive = class_weights(sizes)
     truth = F.col(label).cast("boolean")
-    return F.when(truth, per_class / max(sizes.positives, 1)).when(~truth, per_class / max(sizes.negatives, 1))
+    return F.when(truth, positive).when(~truth, negative)
 
 
 def rake(
