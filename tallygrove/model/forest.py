@@ -13,6 +13,9 @@ import pyarrow as pa
 
 CACHE_BYTES = 2**20
 LEAVES_PER_INDEX = 4096
+# These bound the memory of a path index: a value per possible path, and a bit per record and different test.
+MAX_PATHS = 2**20
+MAX_TESTS = 2**13
 
 
 def in_key_order(nodes: pa.Table) -> pa.Table:
@@ -49,6 +52,8 @@ class Leaves:
     low: np.ndarray
     high: np.ndarray
     share: np.ndarray
+    nodes: pa.Table
+    depth: int
 
     @classmethod
     def of(cls, nodes: pa.Table, feature_count: int) -> Leaves:
@@ -58,12 +63,12 @@ class Leaves:
         cover = column["weight_neg"] + column["weight_pos"]
 
         node = np.flatnonzero(column["node_no"] == 0)
-        tree_count = len(node)
+        tree_count, depth = len(node), 0
         low, high, share = (np.full((len(node), feature_count), start) for start in (-np.inf, np.inf, 1.0))
         while (inner := column["feature_no"][node] >= 0).any():
             if len(node) > len(nodes):
                 raise ValueError("The forest's nodes do not form trees")
-            parent = node[inner]
+            parent, depth = node[inner], depth + 1
             feature, threshold = column["feature_no"][parent], column["threshold"][parent]
             first = np.flatnonzero(inner) + np.arange(len(parent))
             node, low, high, share = (a.repeat(1 + inner, axis=0) for a in (node, low, high, share))
@@ -72,7 +77,7 @@ class Leaves:
             low[first + 1, feature] = np.maximum(low[first + 1, feature], np.nextafter(threshold, np.inf))
             for child in (first, first + 1):
                 share[child, feature] *= cover[node[child]] / cover[parent]
-        return cls(tree_count, column["weight_pos"][node] / cover[node], low, high, share)
+        return cls(tree_count, column["weight_pos"][node] / cover[node], low, high, share, nodes, depth)
 
     @property
     def tested(self) -> np.ndarray:
@@ -90,6 +95,10 @@ class Scorer:
 
     def __init__(self, leaves: Leaves):
         self.tree_count = leaves.tree_count
+        if len(leaves.value) > LEAVES_PER_INDEX and leaves.tree_count * 2**leaves.depth <= MAX_PATHS:
+            self.indexes = [_PathIndex(leaves.nodes)]
+            if len(self.indexes[0].tests) <= MAX_TESTS:
+                return
         runs = [slice(first, first + LEAVES_PER_INDEX) for first in range(0, len(leaves.value), LEAVES_PER_INDEX)]
         self.indexes = [_LeafIndex(leaves.value[run], leaves.low[run], leaves.high[run]) for run in runs]
 
@@ -97,6 +106,43 @@ class Scorer:
         return sum(index.total(batch) for index in self.indexes) / self.tree_count
 
 
+class _PathIndex:
+    """Sends bit sets of records down each tree, and looks up a record's leaf value by the turns it took.
+
+    A node costs one bit per record, so a forest with many leaves is scored far faster than by `_LeafIndex`.
+    """
+
+    def __init__(self, nodes: pa.Table):
+        column = {name: nodes[name].to_numpy() for name in nodes.column_names}
+        (left, right), inner = child_rows(nodes), column["feature_no"] >= 0
+        shares = column["weight_pos"] / (column["weight_neg"] + column["weight_pos"])
+        asked = np.column_stack([column["feature_no"].clip(0), np.where(inner, column["threshold"], 0)])
+        self.tests, test_of = np.unique(asked, axis=0, return_inverse=True)
+        self.trees = []
+        for root in np.flatnonzero(column["node_no"] == 0):
+            node, path, values, levels = np.array([root]), np.array([0]), shares[[root]], []
+            while len(going := np.flatnonzero(inner[node])):
+                node, path = node[going], path[going]
+                levels.append((going, test_of[node]))
+                node, path = np.concatenate([left[node], right[node]]), np.concatenate([2 * path, 2 * path + 1])
+                values = values.repeat(2)
+                values[path] = shares[node]
+            self.trees.append((levels, values))
+
+    def total(self, batch: np.ndarray) -> np.ndarray:
+        above = np.array([np.packbits(batch[int(feature)] > threshold) for feature, threshold in self.tests])
+        totals, everyone = np.zeros(batch.shape[1]), np.full_like(above[:1], 255)
+        for levels, values in self.trees:
+            members, path = everyone, np.zeros(len(totals), np.min_scalar_type(len(values) - 1))
+            for going, tests in levels:
+                members = members.take(going, axis=0)
+                right = members & above.take(tests, axis=0)
+                path += path + np.unpackbits(np.bitwise_or.reduce(right), count=len(path))
+                members = np.concatenate([members ^ right, right])
+            totals += values.take(path)
+        return totals
+
+
 class _LeafIndex:
     """Finds a record's leaves by intersecting, over the features, bit sets of the leaves that admit its value.
 

@@ -123,6 +123,18 @@ def full_tree(rng, tree_no, depth, features):
     return grow(0, set(range(features)), depth)
 
 
+def test_a_forest_with_many_leaves_is_scored_by_paths_as_by_leaves(monkeypatch):
+    rng = random.Random(6)
+    nodes = [node for no in range(5) for node in full_tree(rng, no, 10, 15)]
+    leaves, batch = model_of(nodes, dict.fromkeys(range(15), 0.0)).leaves, np.random.default_rng(6).random((15, 1001))
+    with monkeypatch.context() as patch:
+        patch.delattr(forest, "_LeafIndex")
+        by_paths = forest.Scorer(leaves)
+    assert np.array_equal(by_paths(batch)[-1:], by_paths(batch[:, -1:]))
+    monkeypatch.setattr(forest, "MAX_TESTS", 10)
+    assert by_paths(batch) == pytest.approx(forest.Scorer(leaves)(batch), abs=1e-14)
+
+
 def test_a_forest_with_very_large_tables_is_explained_in_little_memory_and_each_table_is_made_once(monkeypatch):
     rng, tabulate, made = random.Random(5), GridExplainer._tabulate, []
     model = model_of([node for no in range(12) for node in full_tree(rng, no, 10, 15)], dict.fromkeys(range(15), 0.0))
