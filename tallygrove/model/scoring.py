@@ -5,6 +5,7 @@ The model is broadcast once, and only the feature columns travel to Python, in A
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
@@ -24,8 +25,9 @@ from tallygrove.session import share
 from tallygrove.sources.schemas import DOUBLE, STRING, schema_of
 from tallygrove.sources.tables import constant_table
 
-# An explaining task holds this many records at once, and makes the lookup tables once for all of them.
+# Where a forest's lookup tables are too large to keep, a task makes them once for this many records.
 RECORDS_PER_PASS = 2**20
+STRONGEST = "array<struct<feature_no: int, contribution: double>>"
 
 Batches = Iterator[Sequence[pa.Array]]
 
@@ -120,19 +122,27 @@ def with_strongest(model: Model, df: DataFrame, k: int) -> DataFrame:
 
     They are ranked where they are computed, so no window and no shuffle is needed.
     """
-    explainer, by_name = GridExplainer(model.leaves), np.argsort(model.features).astype(np.int32)
+    strongest = _model_column(df.sparkSession, _ranking(model, k), STRONGEST, model.features)
+    return fill_gaps(df, model.fill_values).withColumn("strongest", strongest)
 
-    def rank(contributions: np.ndarray) -> pa.Array:
-        best = by_name[np.argsort(-np.abs(contributions[:, by_name]), kind="stable")[:, :k]]
-        fields = [best.ravel(), np.take_along_axis(contributions, best, 1).ravel()]
-        return _lists(pa.StructArray.from_arrays(fields, ["feature_no", "contribution"]), best.shape[1])
+
+def score_with_strongest(model: Model, df: DataFrame, k: int) -> DataFrame:
+    """`score` and `with_strongest` in one pass, so that a task needs one Python worker instead of two."""
+    scorer, ranking = Scorer(model.leaves), _ranking(model, k)
 
     def apply(batches: Batches) -> Iterator[pa.Array]:
-        return map(rank, _contributions(explainer, batches))
+        waiting = deque()
 
-    entries = "array<struct<feature_no: int, contribution: double>>"
-    strongest = _model_column(df.sparkSession, apply, entries, model.features)
-    return fill_gaps(df, model.fill_values).withColumn("strongest", strongest)
+        def scored(columns: Sequence[pa.Array]) -> Sequence[pa.Array]:
+            waiting.append(pa.array(scorer(_matrix(columns))))
+            return columns
+
+        for strongest in ranking(map(scored, batches)):
+            yield pa.StructArray.from_arrays([waiting.popleft(), strongest], ["probability", "strongest"])
+
+    both = _model_column(df.sparkSession, apply, f"struct<probability: double, strongest: {STRONGEST}>", model.features)
+    assessed = fill_gaps(df, model.fill_values).withColumn("probability", both)
+    return assessed.withColumns({name: F.col("probability")[name] for name in ("probability", "strongest")})
 
 
 def feature_name(model: Model, feature_no: ColumnOrName) -> Column:
@@ -180,17 +190,23 @@ def _model_column(
     return F.arrow_udf(apply_model, result).asNondeterministic()(*map(as_column, columns))
 
 
+def _ranking(model: Model, k: int) -> Callable[[Batches], Iterator[pa.Array]]:
+    explainer, by_name = GridExplainer(model.leaves), np.argsort(model.features).astype(np.int32)
+
+    def rank(contributions: np.ndarray) -> pa.Array:
+        best = by_name[np.argsort(-np.abs(contributions[:, by_name]), kind="stable")[:, :k]]
+        fields = [best.ravel(), np.take_along_axis(contributions, best, 1).ravel()]
+        return _lists(pa.StructArray.from_arrays(fields, ["feature_no", "contribution"]), best.shape[1])
+
+    return lambda batches: map(rank, _contributions(explainer, batches))
+
+
 def _contributions(explainer: Explainer | GridExplainer, batches: Batches) -> Iterator[np.ndarray]:
     """Each batch's contributions, with one row per record."""
-    held, records = [], 0
-    for columns in batches:
-        held.append(_matrix(columns))
-        records += len(columns[0])
-        if records >= RECORDS_PER_PASS:
-            yield from map(np.transpose, explainer.explain_all(held))
-            held, records = [], 0
-    if held:
-        yield from map(np.transpose, explainer.explain_all(held))
+    matrices = map(_matrix, batches)
+    if isinstance(explainer, Explainer):
+        return map(np.transpose, map(explainer, matrices))
+    return map(np.transpose, explainer.explain_each(matrices, RECORDS_PER_PASS))
 
 
 def _matrix(columns: Sequence[pa.Array]) -> np.ndarray:

@@ -13,7 +13,8 @@ The integrand is a polynomial, so a few Gauss-Legendre points make the integral
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain, islice
 
 import numpy as np
 
@@ -23,9 +24,11 @@ LEAVES_AT_ONCE = 128
 RECORDS_AT_ONCE = 128
 GRID_CELLS = 512
 SHARD_BYTES = 4 << 20
+KEPT_SHARDS = 8
 
 # Per feature, the lowest value of each step of a grid.
 Grid = dict[int, list[float]]
+Shard = list[tuple[Grid, np.ndarray]]
 
 
 class Explainer:
@@ -48,9 +51,6 @@ class Explainer:
                 total[:, part] += self.from_leaves(slice(leaf, leaf + LEAVES_AT_ONCE), batch[:, part])
         return total
 
-    def explain_all(self, batches: Sequence[np.ndarray]) -> list[np.ndarray]:
-        return list(map(self, batches))
-
     def from_leaves(self, run: slice, batch: np.ndarray) -> np.ndarray:
         """What some leaves contribute, worked out on arrays of path position by leaf by record."""
         length, records = self.path_length[run].max(), batch.shape[1]
@@ -84,8 +84,30 @@ class GridExplainer:
 
     def explain_all(self, batches: Sequence[np.ndarray]) -> list[np.ndarray]:
         """The contributions of every batch. Parts are always added in the order of the leaves."""
+        return self._look_up(self._shards(), batches)
+
+    def explain_each(self, batches: Iterable[np.ndarray], records_per_pass: int) -> Iterator[np.ndarray]:
+        """`explain_all` for any number of batches.
+
+        Tables of a few shards are kept, and each batch is explained as it comes. Larger ones are made
+        again for every `records_per_pass` records, which are held meanwhile.
+        """
+        batches = iter(batches)
+        for first in batches:
+            shards = self._shards()
+            kept = list(islice(shards, KEPT_SHARDS))
+            if len(kept) < KEPT_SHARDS:
+                yield from (self._look_up(kept, [batch])[0] for batch in chain([first], batches))
+                return
+            held, records = [first], first.shape[1]
+            while records < records_per_pass and (batch := next(batches, None)) is not None:
+                held.append(batch)
+                records += batch.shape[1]
+            yield from self._look_up(chain(kept, shards), held)
+
+    def _look_up(self, shards: Iterable[Shard], batches: Sequence[np.ndarray]) -> list[np.ndarray]:
         totals = [np.zeros(batch.shape) for batch in batches]
-        for shard in self._shards():
+        for shard in shards:
             for batch, total in zip(batches, totals, strict=True):
                 for grid, table in shard:
                     cell = np.zeros(batch.shape[1], np.min_scalar_type(table.shape[1]))
@@ -98,7 +120,7 @@ class GridExplainer:
                         total[feature] += contributions.take(cell)
         return totals
 
-    def _shards(self) -> Iterator[list[tuple[Grid, np.ndarray]]]:
+    def _shards(self) -> Iterator[Shard]:
         shard, size = [], 0
         for run, grid in _runs_with_small_grids(self.formula):
             shard.append((grid, self._tabulate(run, grid)))

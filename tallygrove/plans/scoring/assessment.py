@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallygrove.functions.coding import risk_band
 from tallygrove.model.bundle import Model, load_model
-from tallygrove.model.scoring import feature_name, ranked_rows, score, with_strongest
+from tallygrove.model.scoring import feature_name, ranked_rows, score_with_strongest
 from tallygrove.plans.scoring.explanations import REASONS, WATERFALL_BARS
 from tallygrove.plans.scoring.form import as_features, once_each, read_requests
 from tallygrove.plans.scoring.profiles import profile_vs_norm
@@ -49,7 +49,7 @@ def assess_requests(
     else:
         rates, norms = optional_context_rates(spark, data_dir), None
     requests = once_each(as_features(read_requests(spark, data_dir), model.features, "user_id", "age AS stated_age"))
-    assessed = materialize(with_strongest(model, score(model, requests), WATERFALL_BARS).drop(*model.features))
+    assessed = materialize(score_with_strongest(model, requests, WATERFALL_BARS).drop(*model.features))
     scores = attach_context(assessed, rates, "stated_age", "request_id").select(
         "request_id",
         "user_id",
