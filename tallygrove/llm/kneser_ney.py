@@ -43,6 +43,8 @@ FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 LOG_UNIT = 2.0**-24
 
 TOKENS_PER_SHARD = 500_000
+# Working arrays take many times the space of their entries, so shards and questions are worked on in slices.
+ENTRIES_PER_SLICE = 100_000
 LOOKUPS_PER_TASK = 20_000_000
 DOCUMENTS_PER_PART = 100_000
 LOAD_SAMPLE = 0.01
@@ -299,24 +301,37 @@ def _log_factors(shard: np.ndarray, word_counts: np.ndarray, lower: LowerOrders)
     freed = _freed(lower.bigram_discounts, followers, once, twice)
     weight = np.divide(freed, total, out=np.ones(len(words)), where=total > 0)
 
-    v, w, u, bits = shard
-    values, is_trigram = bits.astype(np.uint32).view(np.float32), u != NO_WORD
-    starts, lengths = runs(v, w)
-    context, word = map(pd.Index(words).get_indexer, (v[starts], w[starts]))
-    seen = np.add.reduceat(is_trigram, starts, dtype=np.int64)
-    # The opening context has a weight without being a bigram.
-    known, backed_off, bigram = seen > 0, np.ones(len(seen)), np.ones(len(seen))
-    context, word, seen = context[known], word[known], seen[known]
-    backed_off[known] = weight[context] * unigram[word]
-    bigram[known] = backed_off[known] + (seen - lower.bigram_discounts[np.minimum(seen, 3)]) / total[context]
-
-    pairs = _key(v, w)
-    tables = [
-        (words, np.log(weight * unigram / lower.unseen)),
-        (pairs[starts], np.log(bigram / backed_off) + np.add.reduceat(values * ~is_trigram, starts)),
-        (_key(pairs, u)[is_trigram], np.log1p(values[is_trigram] / bigram.repeat(lengths)[is_trigram])),
-    ]
-    return [(keys[order := np.argsort(keys)], logs[order]) for keys, logs in tables]
+    index = pd.Index(words)
+    bigram_tables, trigram_tables = [], []
+    for v, w, u, bits in _whole_pairs(shard):
+        values, is_trigram = bits.astype(np.uint32).view(np.float32), u != NO_WORD
+        starts, lengths = runs(v, w)
+        context, word = map(index.get_indexer, (v[starts], w[starts]))
+        seen = np.add.reduceat(is_trigram, starts, dtype=np.int64)
+        # The opening context has a weight without being a bigram.
+        known, backed_off, bigram = seen > 0, np.ones(len(seen)), np.ones(len(seen))
+        context, word, seen = context[known], word[known], seen[known]
+        backed_off[known] = weight[context] * unigram[word]
+        bigram[known] = backed_off[known] + (seen - lower.bigram_discounts[np.minimum(seen, 3)]) / total[context]
+
+        pairs = _key(v, w)
+        pair_logs = np.log(bigram / backed_off) + np.add.reduceat(values * ~is_trigram, starts)
+        gains = values[is_trigram] / bigram.repeat(lengths)[is_trigram]
+        bigram_tables.append((pairs[starts], pair_logs))
+        trigram_tables.append((_key(pairs, u)[is_trigram], np.log1p(gains)))
+
+    def in_key_order(pieces):
+        keys, logs = map(np.concatenate, zip(*pieces, strict=True))
+        pieces.clear()
+        return keys[order := np.argsort(keys)], logs[order]
+
+    return list(map(in_key_order, ([(words, np.log(weight * unigram / lower.unseen))], bigram_tables, trigram_tables)))
+
+
+def _whole_pairs(shard: np.ndarray) -> list[np.ndarray]:
+    """A shard in slices of about `ENTRIES_PER_SLICE`, cut only between different pairs of words."""
+    starts, _ = runs(*shard[:2])
+    return np.split(shard, starts[runs(starts // ENTRIES_PER_SLICE)[0][1:]], axis=1)
 
 
 def _answer(packets: Iterator[dict], lower: LowerOrders) -> Iterator[Sequence[np.ndarray]]:
@@ -339,7 +354,8 @@ def _answer(packets: Iterator[dict], lower: LowerOrders) -> Iterator[Sequence[np
             word_counts = word_counts.take(np.unique(word_counts[0], return_index=True)[1], axis=1)
         else:
             words, bigrams, trigrams = _log_factors(shard, word_counts, lower)
-            for owners, u, v, w in gathered(group):
+            shard = word_counts = None
+            for owners, u, v, w in gathered(group, ENTRIES_PER_SLICE):
                 alone = v == NO_WORD
                 tokens = np.where(alone & (w != START), u, 0)
                 costs = tokens * cost(np.log(lower.unseen))

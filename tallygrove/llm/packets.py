@@ -52,13 +52,13 @@ def packets_in(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     return (packet for batch in batches for packet in batch.to_pylist())
 
 
-def gathered(packets: Iterable[dict]) -> Iterator[np.ndarray]:
+def gathered(packets: Iterable[dict], entries: int = ENTRIES_AT_ONCE) -> Iterator[np.ndarray]:
     """The packets' rows, joined into tables of bounded size."""
     pending, size = [], 0
     for packet in packets:
         pending.append(unpack(packet))
         size += packet["entries"]
-        if size >= ENTRIES_AT_ONCE:
+        if size >= entries:
             table, pending, size = np.hstack(pending), [], 0
             yield table
     if pending:
@@ -67,16 +67,22 @@ def gathered(packets: Iterable[dict]) -> Iterator[np.ndarray]:
 
 def sum_by_key(table: np.ndarray, key_rows: int) -> np.ndarray:
     """Sum the other rows by the first `key_rows`, in order."""
-    table = table.take(row_order(*table[:key_rows]), axis=1)
-    starts, _ = runs(*table[:key_rows])
-    return np.vstack([table[:key_rows].take(starts, axis=1), np.add.reduceat(table[key_rows:], starts, axis=1)])
+    order = row_order(*table[:key_rows])
+    starts, _ = runs(*(keys[order] for keys in table[:key_rows]))
+    sums = table.take(order[starts], axis=1)
+    for row in range(key_rows, len(table)):
+        sums[row] = np.add.reduceat(table[row, order], starts)
+    return sums
 
 
 def summed(packets: Iterable[dict], key_rows: int = 1) -> np.ndarray:
     """`sum_by_key` over all packets. Memory follows the different keys, not the packets."""
     total = None
     for table in gathered(packets):
-        total = sum_by_key(table if total is None else np.hstack([total, table]), key_rows)
+        if total is not None:
+            table, total = np.hstack([total, table]), None
+        total = sum_by_key(table, key_rows)
+        del table
     return total
 
 

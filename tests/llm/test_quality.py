@@ -1,4 +1,5 @@
 import math
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -131,6 +132,31 @@ def test_packets_keep_any_integers():
     assert packets.unpack(packets.deal(np.array([0]), np.array([0])).to_pylist()[0]).tolist() == [[0]]
 
 
+def answer_full_shard():
+    """The costs and token counts per document from a shard of 900,000 entries, and the peak memory in bytes."""
+    rng = np.random.default_rng(0)
+    shard = packets.sum_by_key(np.vstack([rng.integers(3, 2_000, (3, 900_000)), np.ones(900_000, np.int64)]), 3)
+    shard[3] = np.float32(0.5).view(np.uint32)
+    words = np.vstack([np.arange(2_000), np.tile([[9], [9], [30], [2], [1]], 2_000)])
+    questions = np.vstack([np.arange(shard.shape[1]) // 500, shard[[2, 0, 1]]])
+    tables = [(kneser_ney.TRIGRAMS, shard), (kneser_ney.WORDS, words)]
+    tables += [(kneser_ney.QUESTIONS, table) for table in np.array_split(questions, 90, axis=1)]
+    sent = [packets.deal(np.zeros_like(table[0]), *table).to_pylist()[0] | {"kind": kind} for kind, table in tables]
+    discounts = np.array(kneser_ney.FALLBACK_DISCOUNTS)
+    tracemalloc.start()
+    answers = list(kneser_ney._answer(iter(sent), kneser_ney.LowerOrders(discounts, discounts, 10**6, 1e-7)))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    return packets.sum_by_key(np.hstack(answers), 1), peak
+
+
+def test_a_full_shard_is_answered_in_little_memory_and_slices_change_no_cost(monkeypatch):
+    sliced, peak = answer_full_shard()
+    assert peak < 100 << 20
+    monkeypatch.setattr(kneser_ney, "ENTRIES_PER_SLICE", 10**9)
+    assert np.array_equal(sliced, answer_full_shard()[0])
+
+
 def test_job_keeps_good_documents_that_it_never_counted_and_rejects_most_poor_ones(spark, medium_dir):
     kept = dict(jobs.document_quality(spark, medium_dir).select("doc_id", "kept").collect())
     labels = read_rows(medium_dir, "labels")
