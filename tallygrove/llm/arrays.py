@@ -49,6 +49,9 @@ def word_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray,
             is_word = pc.binary_length(pieces).to_numpy() > 0
             counts = np.bincount(pc.list_parent_indices(lists).to_numpy()[is_word], minlength=len(lists))
             yield batch["doc_id"][rows].to_numpy(), counts, hashes[coded.indices.to_numpy()[is_word]]
+            del lists, pieces, coded
+    # Arrow would keep this memory for the worker's next tasks, whose NumPy arrays cannot use it.
+    pa.default_memory_pool().release_unused()
 
 
 def mix(values: np.ndarray) -> np.ndarray:

@@ -19,7 +19,7 @@ import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -43,7 +43,7 @@ FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 LOG_UNIT = 2.0**-24
 
 TOKENS_PER_SHARD = 500_000
-# Working arrays take many times the space of their entries, so shards and questions are worked on in slices.
+# Working arrays take many times the space of their entries, so shards are stored and worked on in slices.
 ENTRIES_PER_SLICE = 100_000
 LOOKUPS_PER_TASK = 20_000_000
 DOCUMENTS_PER_PART = 100_000
@@ -84,7 +84,7 @@ def train_trigram_model(texts: DataFrame, keep: Keep, short_codes: int = 1_000_0
     words, tokens = _frequent_words(texts, short_codes)
     frequent = context.broadcast(words)
     shard_count = max(2 * context.defaultParallelism, math.ceil(tokens / TOKENS_PER_SHARD))
-    merge = partial(add_up, key_rows=3)
+    merge = partial(add_up, key_rows=3, cut=_whole_pairs)
 
     def count_in_blocks(batches):
         for _, u, v, w in _trigrams(batches, frequent.value):
@@ -243,13 +243,13 @@ def _lower_orders(trigrams: DataFrame, shard_count: int, keep: Keep) -> tuple[Da
     fields = ["part", "word", *WORD_COUNTS]
 
     def count_by_word(batches):
-        for shard in packets_in(batches):
-            v, w, counts = _bigrams(unpack(shard))
+        for part, slices in groupby(packets_in(batches), itemgetter("part")):
+            v, w, counts = map(np.concatenate, zip(*map(_bigrams, map(unpack, slices)), strict=True))
             numbers, words = pd.factorize(np.concatenate([v, w]), sort=True)
             v, w = np.split(numbers, 2)
             amounts = [(w, None), (v, None), (v, counts), *((v, counts == count) for count in (1, 2, 3, 4))]
             sums = [np.bincount(word, amount, len(words)).astype(np.int64) for word, amount in amounts]
-            yield pa.record_batch([np.full_like(words, shard["part"]), words, *sums], names=fields)
+            yield pa.record_batch([np.full_like(words, part), words, *sums], names=fields)
 
     def pack(batches):
         for batch in batches:
@@ -294,16 +294,16 @@ def _replicas(texts: DataFrame, model: TrigramModel) -> np.ndarray:
     return 1 + (np.bincount(shards, loads, shard_count) / LOAD_SAMPLE // LOOKUPS_PER_TASK).astype(np.int64)
 
 
-def _log_factors(shard: np.ndarray, word_counts: np.ndarray, lower: LowerOrders) -> list[Sequence[np.ndarray]]:
+def _log_factors(shard: list[dict], word_counts: np.ndarray, lower: LowerOrders) -> list[Sequence[np.ndarray]]:
     """For a shard's words, bigrams and trigrams: sorted keys, and what knowing each adds to a log probability."""
     words, predecessors, followers, total, once, twice = word_counts
     unigram = (predecessors - lower.unigram_discounts[np.minimum(predecessors, 3)]) / lower.bigrams + lower.unseen
     freed = _freed(lower.bigram_discounts, followers, once, twice)
     weight = np.divide(freed, total, out=np.ones(len(words)), where=total > 0)
 
-    index = pd.Index(words)
+    index, tables = pd.Index(words), map(unpack, shard) if shard else [np.zeros((4, 0), np.int64)]
     bigram_tables, trigram_tables = [], []
-    for v, w, u, bits in _whole_pairs(shard):
+    for v, w, u, bits in chain.from_iterable(map(_whole_pairs, tables)):
         values, is_trigram = bits.astype(np.uint32).view(np.float32), u != NO_WORD
         starts, lengths = runs(v, w)
         context, word = map(index.get_indexer, (v[starts], w[starts]))
@@ -344,10 +344,10 @@ def _answer(packets: Iterator[dict], lower: LowerOrders) -> Iterator[Sequence[np
         wanted, place = np.unique(keys, return_inverse=True)
         return cost(look_up(*table, wanted))[place]
 
-    shard, word_counts = np.zeros((4, 0), np.int64), np.zeros((1 + len(SCORING_COUNTS), 0), np.int64)
+    shard, word_counts = [], np.zeros((1 + len(SCORING_COUNTS), 0), np.int64)
     for kind, group in groupby(packets, itemgetter("kind")):
         if kind == TRIGRAMS:
-            shard = unpack(next(group))
+            shard = list(group)
         elif kind == WORDS:
             # A word comes twice if it is asked for here and is also in one of the bigrams.
             word_counts = np.hstack(list(map(unpack, group)))

@@ -6,17 +6,26 @@ column per entry.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import io
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 
-from tallygrove.llm.arrays import by_part, row_order, runs
+from tallygrove.llm.arrays import BLOCK_BYTES, by_part, row_order, runs
 
 PACKETS = "part long, entries long, data binary"
 ENTRIES_AT_ONCE = 500_000
+SHORT_BYTES = 3
+# Spark holds whole batches, and the whole pages that it compresses, outside its heap.
+PACKET_SETTINGS = {
+    # A batch ends after the row that passes this size, and should still be one block.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(BLOCK_BYTES * 7 // 8),
+    # Packets are compressed already.
+    "spark.sql.parquet.compression.codec": "uncompressed",
+}
 
 
 def deal(parts: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
@@ -28,22 +37,39 @@ def deal(parts: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
 
 
 def _pack(table: np.ndarray) -> bytes:
-    """Compress rows of integers, byte plane by byte plane. The first row is stored as its steps."""
-    table = np.array(table, "<i8")
-    table[0, 1:] = np.diff(table[0])
-    used = np.bitwise_or.reduce(table, axis=1).view(np.uint8).reshape(-1, 8) > 0
-    planes = table.view(np.uint8).reshape(len(table), -1, 8).transpose(0, 2, 1)[used]
-    packer = zstandard.ZstdCompressor(level=1).compressobj(planes.size)
+    """Compress rows of integers, byte plane by byte plane. The first row is stored as its steps.
+
+    Bytes beyond `SHORT_BYTES` are stored only for the entries that have any, so a few hashes do not widen a row.
+    """
+    masks, planes = [], []
+    for row in [np.diff(table[0], prepend=0), *table[1:]]:
+        values = np.ascontiguousarray(row, "<i8").view("<u8")
+        used = np.bitwise_or.reduce(values, keepdims=True).view(np.uint8) > 0
+        masks.append(used)
+        for byte, is_used in enumerate(used.tolist()):
+            if byte == SHORT_BYTES and used[byte:].any():
+                wide = values >= 256**SHORT_BYTES
+                planes.append(np.packbits(wide))
+                values = values.compress(wide)
+            if is_used:
+                planes.append(values.view(np.uint8)[byte::8].copy())
+    packer = zstandard.ZstdCompressor(level=1).compressobj(sum(map(len, planes)))
     blocks = [packer.compress(plane) + packer.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
-    return b"".join([bytes([len(table)]), np.packbits(used).tobytes(), *blocks, packer.flush()])
+    return b"".join([bytes([len(table)]), np.packbits(masks).tobytes(), *blocks, packer.flush()])
 
 
 def unpack(packet: dict) -> np.ndarray:
-    data, rows = packet["data"], packet["data"][0]
-    used = np.unpackbits(np.frombuffer(data, np.uint8, rows, 1)).reshape(rows, 8) > 0
-    planes = np.frombuffer(zstandard.decompress(data[1 + rows :]), np.uint8).reshape(-1, packet["entries"])
-    table = np.zeros((rows, packet["entries"]), "<i8")
-    table.view(np.uint8).reshape(rows, -1, 8).transpose(0, 2, 1)[used] = planes
+    data, rows, entries = packet["data"], packet["data"][0], packet["entries"]
+    masks = np.unpackbits(np.frombuffer(data, np.uint8, rows, 1)).reshape(rows, 8).tolist()
+    planes, table = io.BytesIO(zstandard.decompress(data[1 + rows :])), np.zeros((rows, entries), "<i8")
+    for octets, used in zip(table.view(np.uint8), masks, strict=True):
+        places, count = slice(None), entries
+        for byte, is_used in enumerate(used):
+            if byte == SHORT_BYTES and any(used[byte:]):
+                wide = np.unpackbits(np.frombuffer(planes.read((entries + 7) // 8), np.uint8))
+                count = len(places := np.flatnonzero(wide.view(bool)))
+            if is_used:
+                octets[byte::8][places] = np.frombuffer(planes.read(count), np.uint8)
     np.cumsum(table[0], out=table[0])
     return table
 
@@ -68,7 +94,7 @@ def gathered(packets: Iterable[dict], entries: int = ENTRIES_AT_ONCE) -> Iterato
 def sum_by_key(table: np.ndarray, key_rows: int) -> np.ndarray:
     """Sum the other rows by the first `key_rows`, in order."""
     order = row_order(*table[:key_rows])
-    starts, _ = runs(*(keys[order] for keys in table[:key_rows]))
+    starts = runs(*(keys[order] for keys in table[:key_rows]))[0]
     sums = table.take(order[starts], axis=1)
     for row in range(key_rows, len(table)):
         sums[row] = np.add.reduceat(table[row, order], starts)
@@ -86,8 +112,10 @@ def summed(packets: Iterable[dict], key_rows: int = 1) -> np.ndarray:
     return total
 
 
-def add_up(packets: Iterator[dict], key_rows: int) -> list[pa.RecordBatch]:
-    """Merge one part's packets into one."""
+def add_up(
+    packets: Iterator[dict], key_rows: int, cut: Callable[[np.ndarray], Iterable[np.ndarray]]
+) -> Iterator[pa.RecordBatch]:
+    """Merge one part's packets, and pack each slice that `cut` makes, so that no reader needs the whole part."""
     first = next(packets)
-    table = summed(chain([first], packets), key_rows)
-    return [pa.record_batch({"part": [first["part"]], "entries": [table.shape[1]], "data": [_pack(table)]})]
+    for table in cut(summed(chain([first], packets), key_rows)):
+        yield pa.record_batch({"part": [first["part"]], "entries": [table.shape[1]], "data": [_pack(table)]})

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygrove.llm.kneser_ney import perplexities, train_trigram_model
+from tallygrove.llm.packets import PACKET_SETTINGS
 from tallygrove.llm.tables import one_row_per_id, scratch_tables
 from tallygrove.operators.distributions import MAX_SKETCHES
 from tallygrove.operators.joins import lookup_join
+from tallygrove.session import unless_set
 from tallygrove.sources.storage import materialize
 
 QUANTILE_ACCURACY = 10_000
@@ -33,7 +35,7 @@ def judge_quality(
     """
     if pooled_weight <= 0:
         raise ValueError("pooled_weight must be positive")
-    with scratch_tables(docs.sparkSession, "quality") as keep:
+    with unless_set(docs.sparkSession, PACKET_SETTINGS), scratch_tables(docs.sparkSession, "quality") as keep:
         docs = docs.selectExpr("BIGINT(doc_id) AS doc_id", "STRING(text) AS text", "lang")
         docs = one_row_per_id(docs, "doc_id", "text")
         trusted_ids = trusted_ids.selectExpr("BIGINT(doc_id) AS doc_id", "true AS trusted").distinct()

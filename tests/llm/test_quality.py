@@ -157,6 +157,30 @@ def test_a_full_shard_is_answered_in_little_memory_and_slices_change_no_cost(mon
     assert np.array_equal(sliced, answer_full_shard()[0])
 
 
+def test_a_few_hashes_do_not_widen_a_packet_of_short_codes():
+    rng = np.random.default_rng(0)
+    codes = rng.integers(0, 256, (2, 20_000))
+    codes[0], codes[1, rng.choice(20_000, 2_000, replace=False)] = 0, rng.integers(-(2**63), 0, 2_000)
+    (packet,) = packets.deal(codes[0], *codes).to_pylist()
+    assert np.array_equal(packets.unpack(packet), codes)
+    assert len(packet["data"]) < 1.25 * (18_000 + 8 * 2_000)
+
+
+def test_shards_are_stored_in_slices_that_change_no_perplexity(spark, monkeypatch):
+    texts = frame(spark, "doc_id long, text string", list(enumerate(natural_texts(3, 120))))
+
+    def fitted():
+        with scratch_tables(spark, "slices") as keep:
+            model = kneser_ney.train_trigram_model(texts, keep)
+            scores = sorted(kneser_ney.perplexities(texts, model, keep, waves=1).collect())
+            return model.trigrams.count() / model.shard_count, scores
+
+    _, whole = fitted()
+    monkeypatch.setattr(kneser_ney, "ENTRIES_PER_SLICE", 10)
+    packets_per_shard, sliced = fitted()
+    assert packets_per_shard > 2 and sliced == whole
+
+
 def test_job_keeps_good_documents_that_it_never_counted_and_rejects_most_poor_ones(spark, medium_dir):
     kept = dict(jobs.document_quality(spark, medium_dir).select("doc_id", "kept").collect())
     labels = read_rows(medium_dir, "labels")
