@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 import random
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallygrove.model.binning import bin_count, candidate_thresholds, code_type, count_cells, pack_blocks
 from tallygrove.model.bundle import MAX_ROWS, Model
-from tallygrove.model.histograms import Block, best_splits, open_nodes
+from tallygrove.model.histograms import Block, Bootstrap, best_splits, open_nodes
 from tallygrove.operators.weighting import class_sizes, class_weights
 from tallygrove.session import run_together
 from tallygrove.sources.schemas import DOUBLE, LONG, schema_of
@@ -28,8 +28,10 @@ from tallygrove.sources.storage import cached, materialize
 TREES_PER_GROVE = 50
 # Every task ships statistics for every open node, so small partitions would mostly shuffle those.
 ROWS_PER_PARTITION = 250_000
+# Once every core has a partition, they grow to this size before there are more of them.
+MAX_ROWS_PER_PARTITION = 1_000_000
 MIN_PARTITIONS = 2
-TASKS_PER_CORE = 2
+TASKS_PER_CORE = 4
 
 SPLITS = schema_of(
     tree=LONG, node=LONG, test=LONG, left_neg=DOUBLE, left_pos=DOUBLE, right_neg=DOUBLE, right_pos=DOUBLE
@@ -81,7 +83,7 @@ def train_forest(
     thresholds = candidate_thresholds(rows, fill_values, settings.max_bins)
     with cached(count_cells(rows, fill_values, thresholds)) as cells:
         cell_count = cells.count()
-        blocks = materialize(pack_blocks(cells, cell_count, _partitions(cell_count)))
+        blocks = materialize(pack_blocks(cells, cell_count, _partitions(spark, cell_count)))
 
     def fit_grove(first_tree: int) -> pa.Table:
         trees = range(first_tree, min(first_tree + TREES_PER_GROVE, settings.trees))
@@ -99,11 +101,39 @@ def fits_at_once(spark: SparkSession, rows: int, settings: ForestSettings) -> in
 
 def _groves_at_once(spark: SparkSession, rows: int) -> int:
     """Every running grove holds its own copy of the rows, so rows that fill the cluster get one at a time."""
-    return max(1, TASKS_PER_CORE * spark.sparkContext.defaultParallelism // _partitions(rows))
+    return max(1, TASKS_PER_CORE * spark.sparkContext.defaultParallelism // _partitions(spark, rows))
 
 
-def _partitions(rows: int) -> int:
-    return max(MIN_PARTITIONS, math.ceil(rows / ROWS_PER_PARTITION))
+def _partitions(spark: SparkSession, rows: int) -> int:
+    """Beyond one per core, a multiple of the cores, so that no level ends with a few tasks running alone."""
+    cores = spark.sparkContext.defaultParallelism
+    waves = math.ceil(rows / (cores * MAX_ROWS_PER_PARTITION))
+    return max(MIN_PARTITIONS, min(math.ceil(rows / ROWS_PER_PARTITION), waves * cores))
+
+
+def _seed(settings: ForestSettings) -> int:
+    return random.Random(settings.seed).getrandbits(32)
+
+
+def _with_draws(blocks: DataFrame, trees: range, seed: int) -> DataFrame:
+    """Add `shared`: per tree, the draws of the cells with several rows, which are too slow to make on every level."""
+
+    def draw(batches):
+        for row in _rows_in(batches):
+            bootstrap = Bootstrap(np.frombuffer(row["counts"], np.int64))
+            shared = np.array([bootstrap.shared_draws(_sampler(seed, tree, row["block"])) for tree in trees])
+            yield pa.RecordBatch.from_pylist([row | {"shared": shared.tobytes(), "shared_type": shared.dtype.str}])
+
+    return blocks.mapInArrow(draw, "block long, cells binary, counts binary, shared binary, shared_type string")
+
+
+def _sampler(seed: int, tree: int, block: int) -> np.random.Generator:
+    return np.random.default_rng([seed, tree, 1, block])
+
+
+def _rows_in(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """Rows are large, so they are copied out of their batch one at a time."""
+    return (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch)))
 
 
 def _grow(
@@ -113,10 +143,10 @@ def _grow(
     room = 2 ** (settings.max_depth + 1)
     tests = {tree: np.full(room, -1, np.int32) for tree in trees}
     draws = {tree: np.zeros((room, 2)) for tree in trees}
-    growing = trees
+    blocks, growing = materialize(_with_draws(blocks, trees, _seed(settings))), trees
     for depth in range(max(settings.max_depth, 1)):
         known = {tree: tests[tree][: 2**depth] for tree in growing}
-        splits = _level_splits(blocks, known, thresholds, weights, settings).toArrow()
+        splits = _level_splits(blocks, trees, known, thresholds, weights, settings).toArrow()
         growing = set()
         for tree, node, test, *sides in zip(*(column.to_numpy().tolist() for column in splits.columns), strict=True):
             draws[tree][node] = sides[0] + sides[2], sides[1] + sides[3]
@@ -130,6 +160,7 @@ def _grow(
 
 def _level_splits(
     blocks: DataFrame,
+    trees: range,
     tests: Mapping[int, np.ndarray],
     thresholds: Sequence[np.ndarray],
     weights: np.ndarray,
@@ -137,31 +168,36 @@ def _level_splits(
 ) -> DataFrame:
     """The best `test` for each `tree` and open `node` below `tests`, with the draws of each label on both its sides."""
     features, bins, code = len(thresholds), bin_count(thresholds), code_type(thresholds)
-    seed, min_leaf_rows = random.Random(settings.seed).getrandbits(32), settings.min_leaf_rows
+    seed, min_leaf_rows = _seed(settings), settings.min_leaf_rows
 
     def tried(tree: int) -> np.ndarray:
         lots = np.random.default_rng([seed, tree, 0, len(tests[tree])]).random((features, len(open_nodes(tests[tree]))))
         return lots.argsort(axis=0)[: math.isqrt(features)]
 
     def count(batches):
-        held = {}
-        for row in (row for batch in batches for row in batch.to_pylist()):
+        totals, candidates = {}, {tree: tried(tree) for tree in tests}
+        for row in _rows_in(batches):
             codes = np.frombuffer(row["cells"], code).reshape(-1, features)
-            held[row["block"]] = Block(codes, np.frombuffer(row["counts"], np.int64), bins)
-        for tree in tests if held else ():
-            total, candidates = 0, tried(tree)
-            for number, block in held.items():
-                draws = block.draws(np.random.default_rng([seed, tree, 1, number]))
-                total += block.histogram(draws, tests[tree], candidates)
+            block = Block(codes, np.frombuffer(row["counts"], np.int64), bins)
+            shared = np.frombuffer(row["shared"], row["shared_type"]).reshape(len(trees), -1)
+            for tree in tests:
+                draws = block.draws(_sampler(seed, tree, row["block"]), shared[trees.index(tree)])
+                histogram = block.histogram(draws, tests[tree], candidates[tree])
+                if tree in totals:
+                    totals[tree] += histogram
+                else:
+                    totals[tree] = histogram
+        for tree, total in totals.items():
             slots = np.flatnonzero(total > 0).astype(np.int32)
             yield pa.record_batch({"tree": [tree], "slots": [slots.tobytes()], "draws": [total.take(slots).tobytes()]})
 
     def choose(batches):
         totals = {}
-        for row in (row for batch in batches for row in batch.to_pylist()):
+        for row in _rows_in(batches):
             if row["tree"] not in totals:
                 totals[row["tree"]] = np.zeros((*tried(row["tree"]).shape, bins, 2))
-            totals[row["tree"]].reshape(-1)[np.frombuffer(row["slots"], np.int32)] += np.frombuffer(row["draws"])
+            slots, draws = np.frombuffer(row["slots"], np.int32), np.frombuffer(row["draws"])
+            np.add.at(totals[row["tree"]].reshape(-1), slots, draws)
         splits = []
         for tree, total in totals.items():
             best, left, right = best_splits(total, tried(tree), weights, min_leaf_rows)

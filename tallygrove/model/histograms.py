@@ -9,60 +9,97 @@ import math
 
 import numpy as np
 
-# How often a row is drawn into a bootstrap sample, for each of 2**16 equally likely lots: Poisson with mean 1.
-DRAWS_BY_LOT = (
-    np.cumsum([math.exp(-1) / math.factorial(draws) for draws in range(12)])
-    .searchsorted((np.arange(2**16) + 0.5) / 2**16)
-    .astype(np.uint8)
-)
-# Near the root, one bit set of cells per node is cheaper than following each cell down.
-BIT_SET_LEVELS = 6
+# A row is drawn once for each of these that its lot, one of 2**16 equally likely ones, reaches: Poisson with mean 1.
+LOT_STEPS = np.floor(np.cumsum([math.exp(-1) / math.factorial(n) for n in range(8)]) * 2**16 + 0.5).astype(np.uint16)
+# Near the root, one bit set of cells per node is cheaper than following each cell down. The turns must fit a byte.
+BIT_SET_LEVELS = 7
 # Impurity decreases below this share of a node's weight are rounding errors.
 MIN_GAIN = 1e-12
 
 
-class Block:
-    """Cells with their row counts. Test `feature * bins + bin` sends the cells above that bin to the right."""
+class Bootstrap:
+    """Draws samples of cells with these row counts, which it lists in ascending order of the counts.
+
+    The draws of a cell's n rows add up to one Poisson draw with mean n.
+    """
+
+    def __init__(self, counts: np.ndarray):
+        self.lone, self.shared_counts = np.count_nonzero(counts == 1), np.sort(counts[counts != 1])
+
+    def draws(self, rng: np.random.Generator, shared: np.ndarray | None = None) -> np.ndarray:
+        """How often each cell is drawn. Passing the `shared_draws` of an equal generator only saves time."""
+        lone = (self._lots(rng) >= LOT_STEPS[:, None]).view(np.uint8).sum(axis=0, dtype=np.uint8)
+        return np.concatenate([lone, rng.poisson(self.shared_counts) if shared is None else shared])
+
+    def shared_draws(self, rng: np.random.Generator) -> np.ndarray:
+        """The slow part of `draws`: those of the cells with several rows, in the narrowest type that holds them."""
+        self._lots(rng)
+        draws = rng.poisson(self.shared_counts)
+        return draws.astype(np.min_scalar_type(draws.max(initial=0)))
+
+    def _lots(self, rng: np.random.Generator) -> np.ndarray:
+        return rng.bit_generator.random_raw(self.lone // 4 + 1).view(np.uint16)[: self.lone]
+
+
+class Block(Bootstrap):
+    """Cells with their row counts. Test `feature * bins + bin` sends the cells above that bin to the right.
+
+    All positions that it looks up are in range; `mode="wrap"` is just NumPy's fastest way to take them.
+    """
 
     def __init__(self, codes: np.ndarray, counts: np.ndarray, bins: int):
-        order = np.argsort(counts, kind="stable")
-        self.codes, self.bins = codes[order], bins
-        self.shared_counts = counts[order][np.count_nonzero(counts == 1) :]
+        super().__init__(counts)
+        self.codes, self.bins = codes.take(np.argsort(counts, kind="stable"), axis=0).T.copy(), bins
         highest_codes = (2 * np.arange(bins) + 1).astype(codes.dtype)[:, None]
-        self.above = np.vstack([np.packbits(column > highest_codes, axis=1) for column in self.codes.T.copy()])
-
-    def draws(self, rng: np.random.Generator) -> np.ndarray:
-        """How often each cell is drawn. The draws of its n rows add up to one Poisson draw with mean n."""
-        lone = len(self.codes) - len(self.shared_counts)
-        lots = rng.bit_generator.random_raw(lone // 4 + 1).view(np.uint16)[:lone]
-        return np.concatenate([DRAWS_BY_LOT.take(lots), rng.poisson(self.shared_counts)], dtype=float)
-
-    def reached(self, cells: np.ndarray, tests: np.ndarray) -> np.ndarray:
-        """Each cell's node on the level below `tests`. Under a leaf, whose test is -1, that is no open node."""
-        depth = len(tests).bit_length() - 1
-        reached = np.ones(len(self.codes), np.uint8)
-        nodes, members = np.array([1]), np.full((1, self.above.shape[1]), 255, np.uint8)
-        for _ in range(min(depth, BIT_SET_LEVELS)):
-            right = members & self.above[tests[nodes]]
-            reached += reached + np.unpackbits(np.bitwise_or.reduce(right), count=len(reached))
-            nodes, members = np.concatenate([2 * nodes, 2 * nodes + 1]), np.concatenate([members ^ right, right])
-        reached, first_codes = reached.take(cells).astype(np.intp), cells * self.codes.shape[1]
-        features, bins = np.divmod(np.maximum(tests, 0, dtype=np.intp), self.bins)
-        highest_codes = (2 * bins + 1).astype(self.codes.dtype)
-        for _ in range(BIT_SET_LEVELS, depth):
-            reached += reached + (self.codes.take(first_codes + features.take(reached)) > highest_codes.take(reached))
-        return reached
+        self.above = np.vstack([np.packbits(column > highest_codes, axis=1) for column in self.codes])
+        self.scratch = np.empty((2, len(counts)), np.intp)
+
+    def turns(self, cells: np.ndarray, tests: np.ndarray) -> np.ndarray:
+        """Each cell's node, counted from the first on the level below `tests`. Under a leaf that is no open node."""
+        depth, size = len(tests).bit_length() - 1, self.codes.shape[1]
+        shallow, turns, nodes = min(depth, BIT_SET_LEVELS), np.zeros(size, np.uint8), np.array([1])
+        members = np.empty((max(2**shallow // 2, 1), self.above.shape[1]), np.uint8)
+        members[0] = 255
+        for level in range(shallow):
+            right = self.above.take(tests[nodes], axis=0)
+            right &= members[: len(nodes)]
+            turns += turns
+            turns += np.unpackbits(np.bitwise_or.reduce(right), count=size)
+            if level + 1 < shallow:
+                members[: len(nodes)] ^= right
+                members[len(nodes) : 2 * len(nodes)] = right
+                nodes = np.concatenate([2 * nodes, 2 * nodes + 1])
+        turns = turns.take(cells, mode="wrap").astype(np.min_scalar_type(2 * self.bins * len(tests)))
+        places, positions = self.scratch[:, : len(cells)]
+        for level in range(shallow, depth):
+            features, bins = np.divmod(np.maximum(tests[2**level : 2 ** (level + 1)], 0, dtype=np.intp), self.bins)
+            places[:] = turns
+            highest_codes = (2 * bins + 1).astype(self.codes.dtype).take(places, mode="wrap")
+            turns += turns
+            turns += self._codes_of(cells, features, places, positions) > highest_codes
+        return turns
 
     def histogram(self, draws: np.ndarray, tests: np.ndarray, tried: np.ndarray) -> np.ndarray:
         """The draws by tried feature, open node, bin and label, flattened. `tried` has a column per open node."""
-        nodes, cells = tried.shape[1], np.flatnonzero(draws > 0)
-        # Cells that ended in a leaf are counted in one further place, which is cut off.
-        place_of = np.full(2 * len(tests), nodes)
-        place_of[open_nodes(tests)] = np.arange(nodes)
-        places, draws = place_of.take(self.reached(cells, tests)), draws.take(cells)
-        first_codes, first_slots, size = cells * self.codes.shape[1], places * (2 * self.bins), nodes * 2 * self.bins
-        slots = (first_slots + self.codes.take(first_codes + features.take(places, mode="clip")) for features in tried)
-        return np.concatenate([np.bincount(slot, draws, size)[:size] for slot in slots], dtype=float)
+        cells, nodes, width = np.flatnonzero(draws > 0), open_nodes(tests) - len(tests), 2 * self.bins
+        turns, draws = self.turns(cells, tests), draws.take(cells, mode="wrap").astype(float)
+        places, slots = self.scratch[:, : len(cells)]
+        places[:], first_slots = turns, turns * width
+        histogram, features = np.empty((*tried.shape, width)), np.zeros(len(tests), np.intp)
+        for counted, of_open_nodes in zip(histogram, tried, strict=True):
+            features[nodes] = of_open_nodes
+            slots[:] = first_slots + self._codes_of(cells, features, places, slots)
+            by_node = np.bincount(slots, draws, len(tests) * width).astype(float, copy=False).reshape(-1, width)
+            by_node.take(nodes, axis=0, out=counted, mode="wrap")
+        return histogram.ravel()
+
+    def _codes_of(self, cells: np.ndarray, features: np.ndarray, places: np.ndarray, scratch: np.ndarray) -> np.ndarray:
+        """Each cell's code for the feature that `features` lists at its place."""
+        if len(features) == 1:
+            return self.codes[features[0]].take(cells, mode="wrap")
+        (features * self.codes.shape[1]).take(places, out=scratch, mode="wrap")
+        scratch += cells
+        return self.codes.take(scratch, mode="wrap")
 
 
 def open_nodes(tests: np.ndarray) -> np.ndarray:

@@ -48,13 +48,13 @@ DISPLAY_LABELS = {
 
 
 class TrainingSet:
-    """A mart's labelled rows, kept in shared storage because fitting reads them many times."""
+    """A mart's labelled rows, kept as a table in a work folder, because fitting reads parts of them many times."""
 
     def __init__(
         self, mart: DataFrame, settings: ForestSettings = DEFAULT_SETTINGS, labels: Mapping[str, str] = DISPLAY_LABELS
     ):
         self.features = available_features(mart, FEATURES)
-        self.rows = materialize(labelled_rows(mart))
+        self.rows = write_table(labelled_rows(mart), work_folder(mart.sparkSession, "training-rows"))
         self.settings = settings
         self.labels = dict(labels)
 

@@ -8,7 +8,8 @@ import pytest
 
 from tallygrove.model import binning, fitting
 from tallygrove.model.fitting import ForestSettings, train_forest
-from tallygrove.model.histograms import Block, best_splits, open_nodes
+from tallygrove.model.histograms import Block, Bootstrap, best_splits, open_nodes
+from tallygrove.plans.training.forests import TrainingSet
 from tests.support import frame
 
 
@@ -65,3 +66,34 @@ def test_thresholds_part_rare_values_infinities_and_the_fill_value(spark):
     df = frame(spark, "many double, few double, none double", rows)
     thresholds = binning.candidate_thresholds(df, {"many": 60.0, "few": 3.0, "none": 1.0}, 6)
     assert [cuts.tolist() for cuts in thresholds] == [[24.5, 49.5, 59.5, 60.5, 74.5], [-math.inf, 2.0, 3.0], []]
+
+
+def test_kept_draws_give_the_same_sample_without_drawing_shared_cells_again():
+    class NoPoisson(np.random.Generator):
+        poisson = None
+
+    counts = np.array([1] * 500_000 + [2, 3, 40, 70_000])
+    rng, bootstrap = np.random.default_rng(3), Bootstrap(counts[::-1])
+    lots = rng.bit_generator.random_raw(125_001).view(np.uint16)[:500_000]
+    at_most = np.cumsum([math.exp(-1) / math.factorial(draws) for draws in range(12)])
+    expected = np.concatenate([at_most.searchsorted((lots + 0.5) / 2**16), rng.poisson(counts[-4:])])
+    kept = bootstrap.shared_draws(np.random.default_rng(3))
+    assert np.array_equal(bootstrap.draws(NoPoisson(np.random.PCG64(3)), kept), expected)
+    assert np.array_equal(bootstrap.draws(np.random.default_rng(3)), expected)
+
+
+def test_a_large_fit_fills_whole_waves_of_tasks_and_overlaps_its_groves(spark):
+    cores = spark.sparkContext.defaultParallelism
+    for cells in (cores * 375_000, cores * 1_900_000):
+        partitions = fitting._partitions(spark, cells)
+        assert partitions % cores == 0 and cells / partitions <= fitting.MAX_ROWS_PER_PARTITION
+        assert fitting._groves_at_once(spark, cells) > 1
+
+
+def test_a_pass_over_the_training_rows_reads_only_its_columns_and_sources(spark, capsys):
+    mart = frame(spark, "data_source string, had_affair boolean, age int", [("a", True, 30), ("b", False, None)])
+    labels = TrainingSet(mart).rows.where("data_source = 'a'").select("label")
+    labels.explain("formatted")
+    plan = capsys.readouterr().out
+    assert "ReadSchema: struct<data_source:string,label:int>" in plan and "EqualTo(data_source,a)" in plan
+    assert [row.label for row in labels.collect()] == [1]
