@@ -6,6 +6,7 @@ the same operations in the same order, so equal records get bit-for-bit equal re
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,6 +17,8 @@ LEAVES_PER_INDEX = 4096
 # These bound the memory of a path index: a value per possible path, and a bit per record and different test.
 MAX_PATHS = 2**20
 MAX_TESTS = 2**13
+# A path index makes many calls per tree, which Spark's batches of 10,000 records are too short to repay.
+RECORDS_PER_DESCENT = 40_000
 
 
 def in_key_order(nodes: pa.Table) -> pa.Table:
@@ -105,6 +108,16 @@ class Scorer:
     def __call__(self, batch: np.ndarray) -> np.ndarray:
         return sum(index.total(batch) for index in self.indexes) / self.tree_count
 
+    def score_each(self, batches: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+        """Each batch's scores. Where that is faster, a few batches are scored together."""
+        batches, wanted = iter(batches), RECORDS_PER_DESCENT if isinstance(self.indexes[0], _PathIndex) else 0
+        for first in batches:
+            held, ends = [first], [first.shape[1]]
+            while ends[-1] < wanted and (batch := next(batches, None)) is not None:
+                held.append(batch)
+                ends.append(ends[-1] + batch.shape[1])
+            yield from np.split(self(np.hstack(held)), ends[:-1])
+
 
 class _PathIndex:
     """Sends bit sets of records down each tree, and looks up a record's leaf value by the turns it took.
@@ -131,18 +144,34 @@ class _PathIndex:
 
     def total(self, batch: np.ndarray) -> np.ndarray:
         above = np.array([np.packbits(batch[int(feature)] > threshold) for feature, threshold in self.tests])
-        totals, everyone = np.zeros(batch.shape[1]), np.full_like(above[:1], 255)
+        records, widest = batch.shape[1], max([1, *(len(going) for levels, _ in self.trees for going, _ in levels)])
+        totals, found, places = np.zeros(records), np.empty(records), np.empty(records, np.intp)
+        parents, children = np.split(np.empty((3 * widest, above.shape[1]), np.uint8), [widest])
         for levels, values in self.trees:
-            members, path = everyone, np.zeros(len(totals), np.min_scalar_type(len(values) - 1))
+            children[0], turns = 255, []
             for going, tests in levels:
-                members = members.take(going, axis=0)
-                right = members & above.take(tests, axis=0)
-                path += path + np.unpackbits(np.bitwise_or.reduce(right), count=len(path))
-                members = np.concatenate([members ^ right, right])
-            totals += values.take(path)
+                # All positions are in range; wrapping lets NumPy write straight into `out`.
+                members = children.take(going, axis=0, out=parents[: len(going)], mode="wrap")
+                right = above.take(tests, axis=0, out=children[len(going) : 2 * len(going)], mode="wrap")
+                right &= members
+                np.bitwise_xor(members, right, out=children[: len(going)])
+                turns.append(np.bitwise_or.reduce(right))
+            places[:] = _numbers(turns, records)
+            totals += values.take(places, out=found, mode="wrap")
         return totals
 
 
+def _numbers(digits: list[np.ndarray], count: int) -> np.ndarray:
+    """`count` numbers from one bit set per binary digit, highest first. Bytes are the fastest to work on."""
+    lowest = np.zeros(count, np.uint8)
+    for digit in digits[-8:]:
+        lowest += lowest
+        lowest += np.unpackbits(digit, count=count)
+    if len(digits) <= 8:
+        return lowest
+    return _numbers(digits[:-8], count).astype(np.min_scalar_type(2 ** len(digits) - 1)) * 256 + lowest
+
+
 class _LeafIndex:
     """Finds a record's leaves by intersecting, over the features, bit sets of the leaves that admit its value.
 

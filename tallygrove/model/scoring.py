@@ -44,7 +44,7 @@ def score(model: Model, df: DataFrame) -> DataFrame:
     scorer = Scorer(model.leaves)
 
     def apply(batches: Batches) -> Iterator[pa.Array]:
-        return (pa.array(scorer(_matrix(columns))) for columns in batches)
+        return map(pa.array, scorer.score_each(map(_matrix, batches)))
 
     probability = _model_column(df.sparkSession, apply, "double", model.features)
     return fill_gaps(df, model.fill_values).withColumn("probability", probability)

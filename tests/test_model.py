@@ -135,6 +135,22 @@ def test_a_forest_with_many_leaves_is_scored_by_paths_as_by_leaves(monkeypatch):
     assert by_paths(batch) == pytest.approx(forest.Scorer(leaves)(batch), abs=1e-14)
 
 
+def test_short_batches_go_down_the_trees_together_and_keep_their_scores(monkeypatch):
+    rng, total, descents = random.Random(6), forest._PathIndex.total, []
+    nodes = [node for no in range(5) for node in full_tree(rng, no, 10, 15)]
+    scorer = forest.Scorer(model_of(nodes, dict.fromkeys(range(15), 0.0)).leaves)
+    batches = list(np.random.default_rng(6).random((9, 15, 10_000)))
+    one_by_one = list(map(scorer, batches))
+
+    def recording(index, batch):
+        descents.append(batch.shape[1])
+        return total(index, batch)
+
+    monkeypatch.setattr(forest._PathIndex, "total", recording)
+    assert np.array_equal(list(scorer.score_each(batches)), one_by_one)
+    assert descents == [40_000, 40_000, 10_000]
+
+
 def test_a_forest_with_very_large_tables_is_explained_in_little_memory_and_each_table_is_made_once(monkeypatch):
     rng, tabulate, made = random.Random(5), GridExplainer._tabulate, []
     model = model_of([node for no in range(12) for node in full_tree(rng, no, 10, 15)], dict.fromkeys(range(15), 0.0))
