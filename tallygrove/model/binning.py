@@ -14,7 +14,7 @@ from tallygrove.model.features import fill_gaps
 from tallygrove.operators.distributions import VALUE_POSITION, frequencies
 from tallygrove.operators.ordering import running_totals
 
-# Few enough that a block's working arrays stay in CPU cache.
+# Each block has its own random draws, so another size gives another forest.
 CELLS_PER_BLOCK = 50_000
 
 

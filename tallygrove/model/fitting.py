@@ -11,6 +11,7 @@ import math
 import random
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,8 @@ ROWS_PER_PARTITION = 250_000
 MAX_ROWS_PER_PARTITION = 1_000_000
 MIN_PARTITIONS = 2
 TASKS_PER_CORE = 4
+# Counting makes a few calls per node, so a task counts this many stored blocks together.
+BLOCKS_AT_ONCE = 24
 
 SPLITS = schema_of(
     tree=LONG, node=LONG, test=LONG, left_neg=DOUBLE, left_pos=DOUBLE, right_neg=DOUBLE, right_pos=DOUBLE
@@ -136,6 +139,13 @@ def _rows_in(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     return (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch)))
 
 
+def _joined(rows: Sequence[dict], thresholds: Sequence[np.ndarray]) -> Block:
+    """Stored blocks as the parts of one."""
+    codes = np.frombuffer(b"".join(row["cells"] for row in rows), code_type(thresholds)).reshape(-1, len(thresholds))
+    counts = [np.frombuffer(row["counts"], np.int64) for row in rows]
+    return Block(codes, np.concatenate(counts), bin_count(thresholds), np.cumsum([0, *map(len, counts[:-1])]))
+
+
 def _grow(
     blocks: DataFrame, trees: range, thresholds: Sequence[np.ndarray], weights: np.ndarray, settings: ForestSettings
 ) -> pa.Table:
@@ -167,7 +177,7 @@ def _level_splits(
     settings: ForestSettings,
 ) -> DataFrame:
     """The best `test` for each `tree` and open `node` below `tests`, with the draws of each label on both its sides."""
-    features, bins, code = len(thresholds), bin_count(thresholds), code_type(thresholds)
+    features, bins = len(thresholds), bin_count(thresholds)
     seed, min_leaf_rows = _seed(settings), settings.min_leaf_rows
 
     def tried(tree: int) -> np.ndarray:
@@ -175,13 +185,13 @@ def _level_splits(
         return lots.argsort(axis=0)[: math.isqrt(features)]
 
     def count(batches):
-        totals, candidates = {}, {tree: tried(tree) for tree in tests}
-        for row in _rows_in(batches):
-            codes = np.frombuffer(row["cells"], code).reshape(-1, features)
-            block = Block(codes, np.frombuffer(row["counts"], np.int64), bins)
-            shared = np.frombuffer(row["shared"], row["shared_type"]).reshape(len(trees), -1)
+        totals, candidates, stored = {}, {tree: tried(tree) for tree in tests}, _rows_in(batches)
+        while rows := list(islice(stored, BLOCKS_AT_ONCE)):
+            block = _joined(rows, thresholds)
+            shared = [np.frombuffer(row["shared"], row["shared_type"]).reshape(len(trees), -1) for row in rows]
             for tree in tests:
-                draws = block.draws(_sampler(seed, tree, row["block"]), shared[trees.index(tree)])
+                samplers = [_sampler(seed, tree, row["block"]) for row in rows]
+                draws = block.draws(*samplers, shared=[kept[trees.index(tree)] for kept in shared])
                 histogram = block.histogram(draws, tests[tree], candidates[tree])
                 if tree in totals:
                     totals[tree] += histogram

@@ -6,7 +6,7 @@ the same operations in the same order, so equal records get bit-for-bit equal re
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -108,15 +108,27 @@ class Scorer:
     def __call__(self, batch: np.ndarray) -> np.ndarray:
         return sum(index.total(batch) for index in self.indexes) / self.tree_count
 
+    @property
+    def records_at_once(self) -> int:
+        """How long a batch must be to be scored at full speed."""
+        return RECORDS_PER_DESCENT if isinstance(self.indexes[0], _PathIndex) else 0
+
     def score_each(self, batches: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
         """Each batch's scores. Where that is faster, a few batches are scored together."""
-        batches, wanted = iter(batches), RECORDS_PER_DESCENT if isinstance(self.indexes[0], _PathIndex) else 0
-        for first in batches:
-            held, ends = [first], [first.shape[1]]
-            while ends[-1] < wanted and (batch := next(batches, None)) is not None:
-                held.append(batch)
-                ends.append(ends[-1] + batch.shape[1])
-            yield from np.split(self(np.hstack(held)), ends[:-1])
+        return map_together(self, batches, self.records_at_once)
+
+
+def map_together(
+    function: Callable[[np.ndarray], np.ndarray], batches: Iterable[np.ndarray], records: int
+) -> Iterator[np.ndarray]:
+    """Each batch's results, one per record, from calls on as many batches as it takes to hold `records`."""
+    batches = iter(batches)
+    for first in batches:
+        held, ends = [first], [first.shape[1]]
+        while ends[-1] < records and (batch := next(batches, None)) is not None:
+            held.append(batch)
+            ends.append(ends[-1] + batch.shape[1])
+        yield from np.split(function(np.hstack(held)), ends[:-1])
 
 
 class _PathIndex:
@@ -156,12 +168,12 @@ class _PathIndex:
                 right &= members
                 np.bitwise_xor(members, right, out=children[: len(going)])
                 turns.append(np.bitwise_or.reduce(right))
-            places[:] = _numbers(turns, records)
+            places[:] = from_bit_sets(turns, records)
             totals += values.take(places, out=found, mode="wrap")
         return totals
 
 
-def _numbers(digits: list[np.ndarray], count: int) -> np.ndarray:
+def from_bit_sets(digits: list[np.ndarray], count: int) -> np.ndarray:
     """`count` numbers from one bit set per binary digit, highest first. Bytes are the fastest to work on."""
     lowest = np.zeros(count, np.uint8)
     for digit in digits[-8:]:
@@ -169,7 +181,7 @@ def _numbers(digits: list[np.ndarray], count: int) -> np.ndarray:
         lowest += np.unpackbits(digit, count=count)
     if len(digits) <= 8:
         return lowest
-    return _numbers(digits[:-8], count).astype(np.min_scalar_type(2 ** len(digits) - 1)) * 256 + lowest
+    return from_bit_sets(digits[:-8], count).astype(np.min_scalar_type(2 ** len(digits) - 1)) * 256 + lowest
 
 
 class _LeafIndex:

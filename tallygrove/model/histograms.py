@@ -6,13 +6,22 @@ Nodes are numbered as in a heap: the root is 1, and the children of n are 2n and
 from __future__ import annotations
 
 import math
+from collections import Counter
+from collections.abc import Iterator, Sequence
+from itertools import zip_longest
 
 import numpy as np
 
+from tallygrove.model.forest import from_bit_sets
+
 # A row is drawn once for each of these that its lot, one of 2**16 equally likely ones, reaches: Poisson with mean 1.
 LOT_STEPS = np.floor(np.cumsum([math.exp(-1) / math.factorial(n) for n in range(8)]) * 2**16 + 0.5).astype(np.uint16)
-# Near the root, one bit set of cells per node is cheaper than following each cell down. The turns must fit a byte.
-BIT_SET_LEVELS = 7
+# A stratum costs a few calls per node, which fewer cells than this do not repay.
+MIN_STRATUM_CELLS = 10_000
+# How many cells are looked at to propose a stratum's features.
+STRATUM_PROBES = 1000
+# Up to this many nodes, looking for each node's cells is cheaper than sorting the cells by node.
+MAX_SCANS = 8
 # Impurity decreases below this share of a node's weight are rounding errors.
 MIN_GAIN = 1e-12
 
@@ -28,7 +37,9 @@ class Bootstrap:
 
     def draws(self, rng: np.random.Generator, shared: np.ndarray | None = None) -> np.ndarray:
         """How often each cell is drawn. Passing the `shared_draws` of an equal generator only saves time."""
-        lone = (self._lots(rng) >= LOT_STEPS[:, None]).view(np.uint8).sum(axis=0, dtype=np.uint8)
+        lots, lone = self._lots(rng), np.zeros(self.lone, np.uint8)
+        for step in LOT_STEPS:
+            lone += (lots >= step).view(np.uint8)
         return np.concatenate([lone, rng.poisson(self.shared_counts) if shared is None else shared])
 
     def shared_draws(self, rng: np.random.Generator) -> np.ndarray:
@@ -41,65 +52,111 @@ class Bootstrap:
         return rng.bit_generator.random_raw(self.lone // 4 + 1).view(np.uint16)[: self.lone]
 
 
-class Block(Bootstrap):
+class Block:
     """Cells with their row counts. Test `feature * bins + bin` sends the cells above that bin to the right.
 
-    All positions that it looks up are in range; `mode="wrap"` is just NumPy's fastest way to take them.
+    `starts` cuts the cells into parts that are counted together, but each drawn by its own generator.
     """
 
-    def __init__(self, codes: np.ndarray, counts: np.ndarray, bins: int):
-        super().__init__(counts)
-        self.codes, self.bins = codes.take(np.argsort(counts, kind="stable"), axis=0).T.copy(), bins
-        highest_codes = (2 * np.arange(bins) + 1).astype(codes.dtype)[:, None]
-        self.above = np.vstack([np.packbits(column > highest_codes, axis=1) for column in self.codes])
-        self.scratch = np.empty((2, len(counts)), np.intp)
-
-    def turns(self, cells: np.ndarray, tests: np.ndarray) -> np.ndarray:
-        """Each cell's node, counted from the first on the level below `tests`. Under a leaf that is no open node."""
-        depth, size = len(tests).bit_length() - 1, self.codes.shape[1]
-        shallow, turns, nodes = min(depth, BIT_SET_LEVELS), np.zeros(size, np.uint8), np.array([1])
-        members = np.empty((max(2**shallow // 2, 1), self.above.shape[1]), np.uint8)
-        members[0] = 255
-        for level in range(shallow):
-            right = self.above.take(tests[nodes], axis=0)
-            right &= members[: len(nodes)]
-            turns += turns
-            turns += np.unpackbits(np.bitwise_or.reduce(right), count=size)
-            if level + 1 < shallow:
-                members[: len(nodes)] ^= right
-                members[len(nodes) : 2 * len(nodes)] = right
-                nodes = np.concatenate([2 * nodes, 2 * nodes + 1])
-        turns = turns.take(cells, mode="wrap").astype(np.min_scalar_type(2 * self.bins * len(tests)))
-        places, positions = self.scratch[:, : len(cells)]
-        for level in range(shallow, depth):
-            features, bins = np.divmod(np.maximum(tests[2**level : 2 ** (level + 1)], 0, dtype=np.intp), self.bins)
-            places[:] = turns
-            highest_codes = (2 * bins + 1).astype(self.codes.dtype).take(places, mode="wrap")
-            turns += turns
-            turns += self._codes_of(cells, features, places, positions) > highest_codes
-        return turns
+    def __init__(self, codes: np.ndarray, counts: np.ndarray, bins: int, starts: Sequence[int] = (0,)):
+        parts = np.split(counts, starts[1:])
+        order = [start + np.argsort(part, kind="stable") for start, part in zip(starts, parts, strict=True)]
+        codes = codes.take(np.concatenate(order), axis=0).T.copy()
+        self.bins, self.bootstraps = bins, [Bootstrap(part) for part in parts]
+        self.strata = [Stratum(codes, cells) for cells in _strata(codes >> 1)]
+
+    def draws(self, *rngs: np.random.Generator, shared: Sequence[np.ndarray] = ()) -> np.ndarray:
+        """`Bootstrap.draws` for each part in turn."""
+        return np.concatenate([part.draws(rng, kept) for part, rng, kept in zip_longest(self.bootstraps, rngs, shared)])
 
     def histogram(self, draws: np.ndarray, tests: np.ndarray, tried: np.ndarray) -> np.ndarray:
         """The draws by tried feature, open node, bin and label, flattened. `tried` has a column per open node."""
-        cells, nodes, width = np.flatnonzero(draws > 0), open_nodes(tests) - len(tests), 2 * self.bins
-        turns, draws = self.turns(cells, tests), draws.take(cells, mode="wrap").astype(float)
-        places, slots = self.scratch[:, : len(cells)]
-        places[:], first_slots = turns, turns * width
-        histogram, features = np.empty((*tried.shape, width)), np.zeros(len(tests), np.intp)
-        for counted, of_open_nodes in zip(histogram, tried, strict=True):
-            features[nodes] = of_open_nodes
-            slots[:] = first_slots + self._codes_of(cells, features, places, slots)
-            by_node = np.bincount(slots, draws, len(tests) * width).astype(float, copy=False).reshape(-1, width)
-            by_node.take(nodes, axis=0, out=counted, mode="wrap")
+        histogram = np.zeros((*tried.shape, 2 * self.bins))
+        columns, features = {node: column for column, node in enumerate(open_nodes(tests).tolist())}, tried.T.tolist()
+        for stratum in self.strata:
+            own = draws.take(stratum.cells, mode="wrap")
+            for node, cells in stratum.by_node(own > 0, tests.tolist(), self.bins):
+                column = columns[node]
+                stratum.count(cells, own.take(cells, mode="wrap").astype(float), features[column], histogram[:, column])
         return histogram.ravel()
 
-    def _codes_of(self, cells: np.ndarray, features: np.ndarray, places: np.ndarray, scratch: np.ndarray) -> np.ndarray:
-        """Each cell's code for the feature that `features` lists at its place."""
-        if len(features) == 1:
-            return self.codes[features[0]].take(cells, mode="wrap")
-        (features * self.codes.shape[1]).take(places, out=scratch, mode="wrap")
-        scratch += cells
-        return self.codes.take(scratch, mode="wrap")
+
+class Stratum:
+    """Some `cells` of a block. The features on which they all agree are tested and counted once, not per cell.
+
+    All positions that it looks up are in range; `mode="wrap"` is just NumPy's fastest way to take them.
+    """
+
+    def __init__(self, codes: np.ndarray, cells: np.ndarray):
+        self.cells, self.codes, self.above = cells, [column.take(cells, mode="wrap") for column in codes], {}
+        self.lowest = [int(column.min()) // 2 for column in self.codes]
+        self.highest = [int(column.max()) // 2 for column in self.codes]
+
+    def by_node(self, drawn: np.ndarray, tests: Sequence[int], bins: int) -> Iterator[tuple[int, np.ndarray]]:
+        """Each open node below `tests` that the stratum can reach, with the positions of its drawn cells.
+
+        Bit sets of cells go down the tree. A cell's turns are the binary digits of its path; 0 stands for not drawn.
+        """
+        paths, turns, pending = {}, [], [(1, 0, 0, np.packbits(drawn))]
+        while pending:
+            node, path, forks, members = pending.pop()
+            if node >= len(tests):
+                paths[node] = path + 1
+            elif (test := tests[node]) >= 0:
+                feature, cut = divmod(test, bins)
+                if not self.lowest[feature] <= cut < self.highest[feature]:
+                    pending.append((2 * node + (cut < self.lowest[feature]), path, forks, members))
+                    continue
+                if test not in self.above:
+                    self.above[test] = np.packbits(self.codes[feature] > 2 * cut + 1)
+                if forks == len(turns):
+                    turns.append(np.zeros_like(members))
+                right = members & self.above[test]
+                members ^= right
+                turns[forks] |= right
+                pending += (2 * node, path, forks + 1, members), (2 * node + 1, path + 2**forks, forks + 1, right)
+
+        taken = from_bit_sets(turns[::-1], len(drawn)).astype(np.min_scalar_type(2 ** len(turns)), copy=False)
+        taken += drawn.view(np.uint8)
+        if len(paths) <= MAX_SCANS:
+            return ((node, np.flatnonzero(taken == path)) for node, path in paths.items())
+        order, wanted = taken.argsort(kind="stable"), np.array(list(paths.values()), taken.dtype)
+        starts, ends = (taken.searchsorted(wanted, side, order).tolist() for side in ("left", "right"))
+        return ((node, order[start:end]) for node, start, end in zip(paths, starts, ends, strict=True))
+
+    def count(self, cells: np.ndarray, draws: np.ndarray, features: Sequence[int], histogram: np.ndarray) -> None:
+        """Add the draws of these cells to a histogram with one row per listed feature and one column per code."""
+        fixed, counted = [], None
+        for row, feature in enumerate(features):
+            if self.lowest[feature] == self.highest[feature]:
+                fixed.append((row, 2 * self.lowest[feature]))
+            else:
+                counted = np.bincount(self.codes[feature].take(cells, mode="wrap"), draws, histogram.shape[1])
+                histogram[row] += counted
+        if fixed:
+            if counted is None:
+                counted = np.bincount(self.codes[0].take(cells, mode="wrap"), draws, histogram.shape[1])
+            by_label = counted.reshape(-1, 2).sum(axis=0)
+            for row, code in fixed:
+                histogram[row, code : code + 2] += by_label
+
+
+def _strata(bins: np.ndarray) -> Iterator[np.ndarray]:
+    """Group cells by the features on which they leave the commonest bin; `bins` has a row per feature.
+
+    Pooled sources each lack some features, whose gaps all fall into one bin. Any grouping gives the same counts.
+    """
+    step, left = bins.shape[1] // STRATUM_PROBES + 1, np.ones(bins.shape[1], bool)
+    unusual = np.array([row != np.bincount(row[::step]).argmax().item() for row in bins])
+    while np.count_nonzero(left[::step]) * step >= 2 * MIN_STRATUM_CELLS:
+        patterns = Counter(map(tuple, unusual.T[::step][left[::step]].tolist()))
+        alike = left & ~unusual[~np.array(patterns.most_common(1)[0][0])].any(axis=0)
+        if np.count_nonzero(alike) < MIN_STRATUM_CELLS:
+            break
+        yield np.flatnonzero(alike)
+        left ^= alike
+    if left.any():
+        yield np.flatnonzero(left)
 
 
 def open_nodes(tests: np.ndarray) -> np.ndarray:

@@ -19,7 +19,7 @@ from tallygrove.functions.names import ColumnOrName, as_column
 from tallygrove.functions.text import format_metric
 from tallygrove.model.bundle import Model
 from tallygrove.model.features import fill_gaps
-from tallygrove.model.forest import Scorer
+from tallygrove.model.forest import Scorer, map_together
 from tallygrove.model.shapley import Explainer, GridExplainer
 from tallygrove.session import share
 from tallygrove.sources.schemas import DOUBLE, STRING, schema_of
@@ -72,15 +72,19 @@ def variant_probabilities(spark: SparkSession, variants: Sequence[Variant]) -> C
     features = list(dict.fromkeys(feature for model, _ in variants for feature in model.features))
     scorers = {model: Scorer(model.leaves) for model in {model for model, _ in variants}}
     steps = [(scorers[model], model.fill_values, dict(fixed)) for model, fixed in variants]
+    records = max(scorer.records_at_once for scorer in scorers.values())
+
+    def probabilities(batch: np.ndarray) -> np.ndarray:
+        given, results = dict(zip(features, batch, strict=True)), []
+        for scorer, fill_values, fixed in steps:
+            values = given | {name: np.full(batch.shape[1], value) for name, value in fixed.items()}
+            filled = [np.where(np.isnan(values[name]), fill, values[name]) for name, fill in fill_values.items()]
+            results.append(scorer(np.array(filled)))
+        return np.column_stack(results)
 
     def apply(batches: Batches) -> Iterator[pa.Array]:
-        for columns in batches:
-            given, results = dict(zip(features, _matrix(columns), strict=True)), []
-            for scorer, fill_values, fixed in steps:
-                values = given | {name: np.full(len(columns[0]), value) for name, value in fixed.items()}
-                filled = [np.where(np.isnan(values[name]), fill, values[name]) for name, fill in fill_values.items()]
-                results.append(scorer(np.array(filled)))
-            yield _lists(np.column_stack(results).ravel(), len(steps))
+        for results in map_together(probabilities, map(_matrix, batches), records):
+            yield _lists(results.ravel(), len(steps))
 
     return _model_column(spark, apply, "array<double>", features)
 

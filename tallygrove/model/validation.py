@@ -7,10 +7,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallygrove.functions.names import as_column
 from tallygrove.model.bundle import Model
 from tallygrove.model.features import learn_medians
 from tallygrove.model.fitting import DEFAULT_SETTINGS, ForestSettings, fits_at_once, train_forest
-from tallygrove.model.scoring import score
+from tallygrove.model.scoring import Variant, score, variant_probabilities
 from tallygrove.operators.metrics import DECISION_THRESHOLD, f1_score, roc_auc
 from tallygrove.operators.ordering import number_rows
 from tallygrove.operators.shaping import stack_sources
@@ -77,8 +78,8 @@ def check_same_scores(fitted: Model, loaded: Model, df: DataFrame) -> None:
     """Stop unless both models, each filling the gaps of `df` itself, give every row the same probability."""
     if loaded.features != fitted.features:
         raise ValueError("The loaded model lists other features than the fitted one")
-    once = score(fitted, df.withColumn("unfilled", F.struct(*fitted.features)))
-    twice = score(loaded, once.selectExpr("probability AS fitted_probability", "unfilled.*"))
-    differing = twice.where("probability != fitted_probability").count()
+    unfilled = df.select(*(as_column(feature).cast("double").alias(feature) for feature in fitted.features))
+    scores = unfilled.select(variant_probabilities(df.sparkSession, [Variant(fitted), Variant(loaded)]).alias("pair"))
+    differing = scores.where("pair[0] != pair[1]").count()
     if differing:
         raise ValueError(f"The loaded model scores {differing} rows differently from the fitted one")

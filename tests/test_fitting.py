@@ -97,3 +97,46 @@ def test_a_pass_over_the_training_rows_reads_only_its_columns_and_sources(spark,
     plan = capsys.readouterr().out
     assert "ReadSchema: struct<data_source:string,label:int>" in plan and "EqualTo(data_source,a)" in plan
     assert [row.label for row in labels.collect()] == [1]
+
+
+def pooled_cells(rng, size, bins):
+    """Bins and labels from three sources that each state two of six features; gaps lie in bin 3."""
+    stated = np.arange(6) // 2 == rng.integers(0, 3, (size, 1))
+    return np.where(stated, rng.integers(0, bins, (size, 6)), 3), rng.integers(0, 2, size)
+
+
+@pytest.mark.parametrize("bins", [32, 200])
+def test_pooled_sources_are_counted_as_row_by_row_and_each_part_keeps_its_draws(bins):
+    rng, size, starts = np.random.default_rng(4), 45_001, [0, 7, 20_000]
+    (values, labels), counts = pooled_cells(rng, size, bins), rng.choice([1, 1, 1, 2, 400], size)
+    block = Block((2 * values + labels[:, None]).astype(np.min_scalar_type(2 * bins - 1)), counts, bins, starts)
+    draws = block.draws(*map(np.random.default_rng, range(3)))
+    apart = [Bootstrap(part).draws(np.random.default_rng(no)) for no, part in enumerate(np.split(counts, starts[1:]))]
+    assert len(block.strata) == 3 and np.array_equal(draws, np.concatenate(apart))
+
+    order = np.lexsort([counts, np.searchsorted(starts, np.arange(size), "right")])
+    values, labels, tests, node_of = values[order], labels[order], np.array([-1]), np.ones(size, int)
+    for depth in range(13):
+        nodes = open_nodes(tests)
+        rows, tried = np.flatnonzero(np.isin(node_of, nodes)), rng.random((6, len(nodes))).argsort(axis=0)[:2]
+        columns, expected = nodes.searchsorted(node_of[rows]), np.zeros((*tried.shape, bins, 2))
+        for counted, features in zip(expected, tried, strict=True):
+            np.add.at(counted, (columns, values[rows, features[columns]], labels[rows]), draws[rows])
+        assert len(rows) and np.array_equal(block.histogram(draws, tests, tried), expected.ravel())
+        tests = np.concatenate([tests, np.full(2**depth, -1)])
+        tests[nodes] = np.where(nodes % 11, rng.integers(0, 6 * bins, len(nodes)), -1)
+        feature, cut = np.divmod(tests[node_of], bins)
+        node_of = 2 * node_of + (values[np.arange(size), feature] > cut)
+
+
+def test_a_feature_is_not_counted_cell_by_cell_for_the_sources_that_lack_it(monkeypatch):
+    (values, labels), bincount, counted = pooled_cells(np.random.default_rng(5), 60_000, 32), np.bincount, []
+    block = Block((2 * values + labels[:, None]).astype(np.uint8), np.ones(60_000, int), 32)
+
+    def recording(codes, *arguments):
+        counted.append(len(codes))
+        return bincount(codes, *arguments)
+
+    monkeypatch.setattr(np, "bincount", recording)
+    histogram = block.histogram(np.ones(60_000, np.uint8), np.array([-1]), np.array([[0], [2], [4]]))
+    assert (histogram.sum(), sum(counted)) == (3 * 60_000, 60_000)

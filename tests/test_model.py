@@ -244,6 +244,19 @@ def test_moved_requests_are_listed_and_a_model_moves_none_against_itself(spark,
     assert moved[0] > 0 == moved[1]
 
 
+def test_both_models_of_a_check_score_the_rows_in_one_pass_through_python(spark, worked_example, monkeypatch):
+    rows, plans = frame(spark, "x int, y double, unused double", [(None, 1, 1), (2, math.nan, None)]), []
+    count = type(rows).count
+
+    def recording(df):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return count(df)
+
+    monkeypatch.setattr(type(rows), "count", recording)
+    check_same_scores(worked_example, replace(worked_example), rows)
+    assert "".join(plans).count("apply_model(") == 1
+
+
 def test_a_new_release_replaces_the_model_only_when_it_is_accepted(spark, worked_example, tmp_path):
     folder, newer = str(tmp_path), replace(worked_example, fill_values={"x": 0.1 + 0.2, "y": 9.0, "unused": 0.0})
     rows = frame(spark, "x double, y double, unused double", [(None, 1, 1)])
