@@ -18,16 +18,20 @@ from tallygrove.operators.ordering import running_totals
 CELLS_PER_BLOCK = 50_000
 
 
-def candidate_thresholds(df: DataFrame, fill_values: Mapping[str, float], max_bins: int) -> list[np.ndarray]:
+def candidate_thresholds(
+    df: DataFrame, fill_values: Mapping[str, float], max_bins: int, counts: DataFrame | None = None
+) -> list[np.ndarray]:
     """Per feature, the ascending thresholds that lie midway between its bins.
 
     A feature with few values gives each a bin. Otherwise the bins are exact quantiles of the stated
     values, and the fill value, which may stand for most rows, gets one more to itself.
+    Passing the features' `frequencies` in `df` as `counts` saves the pass over its rows.
     """
     features = list(fill_values)
     feature_no = F.array_position(F.lit(features), F.col("column")) - 1
     fill_value = F.get(F.lit([float(value) for value in fill_values.values()]), feature_no.cast("int"))
-    counts = frequencies(df, features).where("value IS NOT NULL").withColumn("different", F.lit(1))
+    counts = frequencies(df, features) if counts is None else counts.where(feature_no >= 0)
+    counts = counts.where("value IS NOT NULL").withColumn("different", F.lit(1))
     ranked = running_totals(counts, F.expr(VALUE_POSITION), ["frequency", "different"], ["column"], ["value"])
     quantile = f"frequency_before * {max_bins - 2} DIV frequency_total"
     bins = ranked.groupBy(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygrove.functions.names import quoted
-from tallygrove.operators.distributions import describe_columns
+from tallygrove.operators.distributions import describe_frequencies, frequencies, listing_all
 
 
 def available_features(df: DataFrame, features: Sequence[str]) -> list[str]:
@@ -24,9 +24,13 @@ def prepare_features(df: DataFrame, features: Sequence[str], label: str, keep: S
     return labelled.selectExpr(*map(quoted, keep), f"CAST({quoted(label)} AS INT) AS label", *numbers)
 
 
-def learn_medians(df: DataFrame, features: Sequence[str]) -> dict[str, float | None]:
-    """Each feature's exact median, in list order; None for a feature without values."""
-    medians = dict(describe_columns(df, features, "feature").select("feature", "p50").collect())
+def learn_medians(df: DataFrame, features: Sequence[str], counts: DataFrame | None = None) -> dict[str, float | None]:
+    """Each feature's exact median, in list order; None for a feature without values.
+
+    Passing the features' `frequencies` in `df` as `counts` saves the pass over its rows.
+    """
+    counts = listing_all(frequencies(df, features) if counts is None else counts, "column", features)
+    medians = dict(describe_frequencies(counts, ["column"]).select("column", "p50").collect())
     return {feature: medians[feature] for feature in features}
 
 

@@ -68,12 +68,17 @@ DEFAULT_SETTINGS = ForestSettings()
 
 
 def train_forest(
-    df: DataFrame, fill_values: Mapping[str, float | None], row_id: str, settings: ForestSettings = DEFAULT_SETTINGS
+    df: DataFrame,
+    fill_values: Mapping[str, float | None],
+    row_id: str,
+    settings: ForestSettings = DEFAULT_SETTINGS,
+    counts: DataFrame | None = None,
 ) -> Model:
     """Fit on every row of `df`, which has `row_id`, a 0/1 `label` and the features that `fill_values` lists.
 
     Rows are placed and ordered by their content, so the same rows and seed give the same bootstrap
-    samples on any cluster, also when a task is retried. `df` is read three times.
+    samples on any cluster, also when a task is retried. `df` is read three times, or twice if its
+    features' `frequencies` are passed as `counts`.
     """
     empty = [feature for feature, value in fill_values.items() if value is None]
     if empty:
@@ -83,7 +88,7 @@ def train_forest(
     if not any(sizes):
         raise ValueError("Cannot fit a forest without labelled rows")
 
-    thresholds = candidate_thresholds(rows, fill_values, settings.max_bins)
+    thresholds = candidate_thresholds(rows, fill_values, settings.max_bins, counts)
     with cached(count_cells(rows, fill_values, thresholds)) as cells:
         cell_count = cells.count()
         blocks = materialize(pack_blocks(cells, cell_count, _partitions(spark, cell_count)))

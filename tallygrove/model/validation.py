@@ -12,6 +12,7 @@ from tallygrove.model.bundle import Model
 from tallygrove.model.features import learn_medians
 from tallygrove.model.fitting import DEFAULT_SETTINGS, ForestSettings, fits_at_once, train_forest
 from tallygrove.model.scoring import Variant, score, variant_probabilities
+from tallygrove.operators.distributions import frequencies
 from tallygrove.operators.metrics import DECISION_THRESHOLD, f1_score, roc_auc
 from tallygrove.operators.ordering import number_rows
 from tallygrove.operators.shaping import stack_sources
@@ -47,10 +48,11 @@ def held_out_scores(
 
     def score_part(part) -> DataFrame:
         training = df.where(F.col(split) != part)
+        counts = None if medians else materialize(frequencies(training, features))
         fill_values = medians or {
-            feature: median for feature, median in learn_medians(training, features).items() if median is not None
+            name: median for name, median in learn_medians(training, features, counts).items() if median is not None
         }
-        model = train_forest(training, fill_values, row_id, settings)
+        model = train_forest(training, fill_values, row_id, settings, counts)
         return materialize(score(model, df.where(F.col(split) == part)).select(row_id, "label", split, "probability"))
 
     at_once = fits_at_once(df.sparkSession, df.count(), settings)

@@ -15,6 +15,7 @@ from tallygrove.model.features import available_features, learn_medians
 from tallygrove.model.fitting import DEFAULT_SETTINGS, ForestSettings, train_forest
 from tallygrove.model.scoring import feature_importance, score, tree_shap
 from tallygrove.model.validation import held_out_scores, metric_summary, split_metrics
+from tallygrove.operators.distributions import frequencies
 from tallygrove.operators.metrics import DECISION_THRESHOLD
 from tallygrove.operators.ranking import top_k
 from tallygrove.plans.training.preparation import labelled_rows, sample_to_explain, with_folds
@@ -58,12 +59,18 @@ class TrainingSet:
         self.settings = settings
         self.labels = dict(labels)
 
+    @cached_property
+    def counts(self) -> DataFrame:
+        """How often each value of each feature occurs. Both the medians and the trees' thresholds follow from it."""
+        return materialize(frequencies(self.rows, self.features))
+
     @cached_property
     def medians(self) -> dict[str, float | None]:
-        return learn_medians(self.rows, self.features)
+        return learn_medians(self.rows, self.features, self.counts)
 
     def fit(self) -> Model:
-        return replace(train_forest(self.rows, self.medians, KEY, self.settings), display_labels=self.labels)
+        model = train_forest(self.rows, self.medians, KEY, self.settings, self.counts)
+        return replace(model, display_labels=self.labels)
 
     def cross_validate(self, medians_per_fold: bool = False) -> DataFrame:
         """Held-out scores on stratified folds. By default all folds share the medians of all rows."""

@@ -140,3 +140,17 @@ def test_a_feature_is_not_counted_cell_by_cell_for_the_sources_that_lack_it(monk
     monkeypatch.setattr(np, "bincount", recording)
     histogram = block.histogram(np.ones(60_000, np.uint8), np.array([-1]), np.array([[0], [2], [4]]))
     assert (histogram.sum(), sum(counted)) == (3 * 60_000, 60_000)
+
+
+def numbered_mart(spark, rows):
+    columns = ["STRING(id) AS infidelity_key", "id % 7 < 2 AS had_affair", "nullif(id % 70, 3) AS age"]
+    return spark.range(rows, numPartitions=1).selectExpr(*columns)
+
+
+def test_medians_and_thresholds_come_from_one_count_of_the_values(spark, monkeypatch):
+    training = TrainingSet(numbered_mart(spark, 700), ForestSettings(trees=2, max_depth=2))
+    expected = train_forest(training.rows, {"age": 35.0}, "infidelity_key", training.settings)
+    monkeypatch.delattr("tallygrove.model.binning.frequencies")
+    monkeypatch.delattr("tallygrove.model.features.frequencies", raising=False)
+    model = training.fit()
+    assert model.fill_values == expected.fill_values and model.nodes.equals(expected.nodes)
