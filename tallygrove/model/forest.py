@@ -19,6 +19,8 @@ MAX_PATHS = 2**20
 MAX_TESTS = 2**13
 # A path index makes many calls per tree, which Spark's batches of 10,000 records are too short to repay.
 RECORDS_PER_DESCENT = 40_000
+# How many shortened forms of its trees a path index keeps. Further kinds of batches go down the whole trees.
+MAX_SHORTENED = 16
 
 
 def in_key_order(nodes: pa.Table) -> pa.Table:
@@ -139,27 +141,48 @@ class _PathIndex:
 
     def __init__(self, nodes: pa.Table):
         column = {name: nodes[name].to_numpy() for name in nodes.column_names}
-        (left, right), inner = child_rows(nodes), column["feature_no"] >= 0
-        shares = column["weight_pos"] / (column["weight_neg"] + column["weight_pos"])
-        asked = np.column_stack([column["feature_no"].clip(0), np.where(inner, column["threshold"], 0)])
-        self.tests, test_of = np.unique(asked, axis=0, return_inverse=True)
-        self.trees = []
-        for root in np.flatnonzero(column["node_no"] == 0):
-            node, path, values, levels = np.array([root]), np.array([0]), shares[[root]], []
-            while len(going := np.flatnonzero(inner[node])):
+        self.feature, self.threshold, self.children = column["feature_no"], column["threshold"], child_rows(nodes)
+        self.shares = column["weight_pos"] / (column["weight_neg"] + column["weight_pos"])
+        self.roots = np.flatnonzero(column["node_no"] == 0)
+        asked = np.column_stack([self.feature.clip(0), np.where(self.feature >= 0, self.threshold, 0)])
+        self.tests, self.test_of = np.unique(asked, axis=0, return_inverse=True)
+        self.trees, self.shortened = self._lay_out(np.arange(len(nodes))), {}
+
+    def _lay_out(self, onward: np.ndarray) -> list[tuple[list, np.ndarray]]:
+        """Per tree, the tests of each level and the value of each path, if `onward` takes the place of each node."""
+        (left, right), trees = (onward[child] for child in self.children), []
+        for root in onward[self.roots]:
+            node, path, values, levels = np.array([root]), np.array([0]), self.shares[[root]], []
+            while len(going := np.flatnonzero(self.feature[node] >= 0)):
                 node, path = node[going], path[going]
-                levels.append((going, test_of[node]))
+                levels.append((going, self.test_of[node]))
                 node, path = np.concatenate([left[node], right[node]]), np.concatenate([2 * path, 2 * path + 1])
                 values = values.repeat(2)
-                values[path] = shares[node]
-            self.trees.append((levels, values))
+                values[path] = self.shares[node]
+            trees.append((levels, values))
+        return trees
+
+    def trees_for(self, batch: np.ndarray) -> list[tuple[list, np.ndarray]]:
+        """The trees without the tests of features that have one value in a long batch, such as filled gaps."""
+        if batch.shape[1] < RECORDS_PER_DESCENT:
+            return self.trees
+        fixed = np.where(batch.min(axis=1) == batch.max(axis=1), batch[:, 0], np.nan)
+        key = fixed.tobytes()
+        if key not in self.shortened and len(self.shortened) < MAX_SHORTENED and not np.isnan(fixed).all():
+            value, (left, right) = np.where(self.feature >= 0, fixed[self.feature], np.nan), self.children
+            onward = np.where(np.isnan(value), np.arange(len(value)), np.where(value > self.threshold, right, left))
+            while (onward != onward[onward]).any():
+                onward = onward[onward]
+            self.shortened[key] = self._lay_out(onward)
+        return self.shortened.get(key, self.trees)
 
     def total(self, batch: np.ndarray) -> np.ndarray:
+        trees = self.trees_for(batch)
         above = np.array([np.packbits(batch[int(feature)] > threshold) for feature, threshold in self.tests])
-        records, widest = batch.shape[1], max([1, *(len(going) for levels, _ in self.trees for going, _ in levels)])
+        records, widest = batch.shape[1], max([1, *(len(going) for levels, _ in trees for going, _ in levels)])
         totals, found, places = np.zeros(records), np.empty(records), np.empty(records, np.intp)
         parents, children = np.split(np.empty((3 * widest, above.shape[1]), np.uint8), [widest])
-        for levels, values in self.trees:
+        for levels, values in trees:
             children[0], turns = 255, []
             for going, tests in levels:
                 # All positions are in range; wrapping lets NumPy write straight into `out`.

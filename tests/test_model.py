@@ -151,6 +151,20 @@ def test_short_batches_go_down_the_trees_together_and_keep_their_scores(monkeypa
     assert descents == [40_000, 40_000, 10_000]
 
 
+def test_features_with_one_value_in_a_batch_are_not_tested_and_scores_stay_the_same(monkeypatch):
+    rng = random.Random(6)
+    nodes = [node for no in range(5) for node in full_tree(rng, no, 10, 15)]
+    scorer = forest.Scorer(model_of(nodes, dict.fromkeys(range(15), 0.0)).leaves)
+    (index,), root = scorer.indexes, nodes[0]
+    monkeypatch.setattr(forest, "MAX_SHORTENED", 3)
+    for fixed, skipped in (([root["feature_no"]], True), (range(8), True), (range(15), True), (range(3), False)):
+        batch = np.random.default_rng(6).random((15, forest.RECORDS_PER_DESCENT))
+        batch[list(fixed)] = root["threshold"]
+        assert np.array_equal(scorer(batch), np.concatenate([scorer(half) for half in np.hsplit(batch, 2)]))
+        tests = {test for levels, _ in index.trees_for(batch) for _, level in levels for test in level}
+        assert set(index.tests[list(tests), 0]).isdisjoint(fixed) == skipped
+
+
 def test_a_forest_with_very_large_tables_is_explained_in_little_memory_and_each_table_is_made_once(monkeypatch):
     rng, tabulate, made = random.Random(5), GridExplainer._tabulate, []
     model = model_of([node for no in range(12) for node in full_tree(rng, no, 10, 15)], dict.fromkeys(range(15), 0.0))
