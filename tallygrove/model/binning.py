@@ -67,16 +67,21 @@ def count_cells(df: DataFrame, fill_values: Mapping[str, float], thresholds: Seq
 
 
 def pack_blocks(cells: DataFrame, cell_count: int, partitions: int) -> DataFrame:
-    """One row per `block` of cells. They are placed and ordered by their content, whatever the partitioning."""
+    """One row per `block` of cells. They are placed and ordered by their content, whatever the partitioning.
+
+    Blocks are read again for every level of the trees, so their `counts` take the narrowest `count_type` that fits.
+    """
 
     def pack(table: pa.Table) -> pa.Table:
         table = table.sort_by("cell")
-        packed = {"cells": [b"".join(table["cell"].to_numpy())], "counts": [table["count"].to_numpy().tobytes()]}
-        return pa.table({"block": table["block"][:1], **packed})
+        counts = table["count"].to_numpy()
+        counts = counts.astype(np.min_scalar_type(counts.max()))
+        packed = {"cells": [b"".join(table["cell"].to_numpy())], "counts": [counts.tobytes()]}
+        return pa.table({"block": table["block"][:1], **packed, "count_type": [counts.dtype.str]})
 
     blocks = math.ceil(max(cell_count, 1) / CELLS_PER_BLOCK)
     placed = cells.withColumn("block", F.expr(f"INT(pmod(xxhash64(cell), {blocks}))"))
-    packed = placed.groupBy("block").applyInArrow(pack, "block int, cells binary, counts binary")
+    packed = placed.groupBy("block").applyInArrow(pack, "block int, cells binary, counts binary, count_type string")
     return packed.repartitionById(min(partitions, blocks), "block")
 
 

@@ -128,11 +128,12 @@ def _with_draws(blocks: DataFrame, trees: range, seed: int) -> DataFrame:
 
     def draw(batches):
         for row in _rows_in(batches):
-            bootstrap = Bootstrap(np.frombuffer(row["counts"], np.int64))
+            bootstrap = Bootstrap(np.frombuffer(row["counts"], row["count_type"]))
             shared = np.array([bootstrap.shared_draws(_sampler(seed, tree, row["block"])) for tree in trees])
             yield pa.RecordBatch.from_pylist([row | {"shared": shared.tobytes(), "shared_type": shared.dtype.str}])
 
-    return blocks.mapInArrow(draw, "block long, cells binary, counts binary, shared binary, shared_type string")
+    schema = "block long, cells binary, counts binary, count_type string, shared binary, shared_type string"
+    return blocks.mapInArrow(draw, schema)
 
 
 def _sampler(seed: int, tree: int, block: int) -> np.random.Generator:
@@ -147,7 +148,7 @@ def _rows_in(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
 def _joined(rows: Sequence[dict], thresholds: Sequence[np.ndarray]) -> Block:
     """Stored blocks as the parts of one."""
     codes = np.frombuffer(b"".join(row["cells"] for row in rows), code_type(thresholds)).reshape(-1, len(thresholds))
-    counts = [np.frombuffer(row["counts"], np.int64) for row in rows]
+    counts = [np.frombuffer(row["counts"], row["count_type"]) for row in rows]
     return Block(codes, np.concatenate(counts), bin_count(thresholds), np.cumsum([0, *map(len, counts[:-1])]))
 
 

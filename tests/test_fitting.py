@@ -142,15 +142,18 @@ def test_a_feature_is_not_counted_cell_by_cell_for_the_sources_that_lack_it(monk
     assert (histogram.sum(), sum(counted)) == (3 * 60_000, 60_000)
 
 
-def numbered_mart(spark, rows):
-    columns = ["STRING(id) AS infidelity_key", "id % 7 < 2 AS had_affair", "nullif(id % 70, 3) AS age"]
-    return spark.range(rows, numPartitions=1).selectExpr(*columns)
-
-
 def test_medians_and_thresholds_come_from_one_count_of_the_values(spark, monkeypatch):
-    training = TrainingSet(numbered_mart(spark, 700), ForestSettings(trees=2, max_depth=2))
+    columns = ["STRING(id) AS infidelity_key", "id % 7 < 2 AS had_affair", "nullif(id % 70, 3) AS age"]
+    training = TrainingSet(spark.range(700).selectExpr(*columns), ForestSettings(trees=2, max_depth=2))
     expected = train_forest(training.rows, {"age": 35.0}, "infidelity_key", training.settings)
     monkeypatch.delattr("tallygrove.model.binning.frequencies")
     monkeypatch.delattr("tallygrove.model.features.frequencies", raising=False)
     model = training.fit()
     assert model.fill_values == expected.fill_values and model.nodes.equals(expected.nodes)
+
+
+@pytest.mark.parametrize("largest, width", [(255, 1), (256, 2), (2**32, 8)])
+def test_a_block_stores_its_counts_exactly_in_as_few_bytes_as_they_need(spark, largest, width):
+    cells = frame(spark, "cell binary, count long", [(b"b", largest), (b"a", 1)])
+    (block,) = binning.pack_blocks(cells, 2, 1).collect()
+    assert len(block.counts) == 2 * width and np.frombuffer(block.counts, block.count_type).tolist() == [1, largest]
