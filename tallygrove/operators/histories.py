score_changes: shuffle each request's answers only once

Symptom: score_changes wrote and read 166 MB of shuffle for 29 MB of input (a million requests).
Evidence: The answers crossed three times: once to drop replayed copies (81 MB), and twice in every row sent to the history window (85 MB), because Spark builds a lagged struct before the shuffle.
Fix: with_previous lags plain columns and drops copies in the window, where they meet anyway. A much-replayed request is still thinned out first. A pass over ids and row hashes (18 MB) keeps one row per id if an id recurs with other values.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 415 -> 481 s, shuffle 1.72 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.58 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 302 -> 235 MB; at 6 GB of input CPU 1512 -> 1467 s, shuffle 10.39 -> 4.20 GB, spill 0.05 -> 0.00 GB, read 1.73 -> 3.47 GB, longest task 29 -> 22 s, peak JVM execution memory of a task 805 -> 403 MB; with hot keys, at 1 GB of input CPU 618 -> 499 s, shuffle 1.71 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.57 GB, longest task 20 -> 11 s, peak JVM execution memory of a task 302 -> 235 MB.

@@ -2,25 +2,37 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallygrove.functions.times import microseconds, period_start
-from tallygrove.operators.ranges import range_cuts, range_key, with_range
+from tallygrove.operators.ranges import Cuts, range_cuts, range_key, with_range
 from tallygrove.sources.storage import materialize
 
 ROWS_PER_RANGE = 2_000_000
 
 
-def with_previous(df: DataFrame, user: str, order_by: Sequence[str], carry: Sequence[str], number: str) -> DataFrame:
+def with_previous(
+    df: DataFrame,
+    user: str,
+    order_by: Sequence[str],
+    carry: Sequence[str],
+    number: str,
+    drop_copies: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Number each user's rows from 1 and add `previous`, a struct of the preceding row's `carry` columns.
 
     `user` and `order_by` are non-null integers that together identify a row. The table is cut into
     ranges of about equal size, with one window per user and range. Only the users at a cut span
     ranges, so the counts and last rows handed across are at most two rows per range.
+
+    Given `drop_copies`, a row may come several times and counts once. Its copies are neighbours in the
+    window and are dropped there, which saves them a shuffle. The function is needed only to count the
+    rows of the users at a cut, and to thin out a row whose copies would overload one task.
     """
     df = materialize(df)
     key, rows = range_key(user, *order_by), df.count()
@@ -32,6 +44,10 @@ def with_previous(df: DataFrame, user: str, order_by: Sequence[str], carry: Sequ
     tails = at_a_cut.groupBy(user, "_range").agg(
         F.count("*").alias("rows"), F.max_by(row, F.struct(*order_by)).alias("last")
     )
+    if drop_copies:
+        counts = drop_copies(at_a_cut).groupBy(user, "_range").agg(F.count("*").alias("rows"))
+        tails = tails.drop("rows").join(counts, [user, "_range"])
+        ranged = _thin_out(ranged, key, cuts, drop_copies)
     ranges = Window.partitionBy(user).orderBy("_range")
     handed_on = tails.select(
         user,
@@ -41,13 +57,19 @@ def with_previous(df: DataFrame, user: str, order_by: Sequence[str], carry: Sequ
     )
 
     history = Window.partitionBy(user, "_range").orderBy(*order_by)
+    position, is_copy = F.row_number().over(history), F.lit(False)
+    if drop_copies:
+        position, is_copy = F.dense_rank().over(history), position > F.rank().over(history)
+    # Lagging `row` itself would build it before the shuffle, and send and sort its columns twice.
+    previous = F.struct(*(F.lag(name).over(history).alias(name) for name in carry))
     return (
-        ranged.withColumns({number: F.row_number().over(history), "previous": F.lag(row).over(history)})
+        ranged.withColumns({number: position, "previous": previous, "_copy": is_copy})
+        .where("NOT _copy")
         .join(F.broadcast(handed_on), [user, "_range"], "left")
         .select(
             *df.columns,
             (F.zeroifnull("_rows_before") + F.col(number)).alias(number),
-            F.nvl("previous", "_last_before").alias("previous"),
+            F.when(F.col(number) > 1, F.col("previous")).otherwise(F.col("_last_before")).alias("previous"),
         )
     )
 
@@ -69,3 +91,12 @@ def merge_visits(
     opened = periods.withColumn("_opens", F.unix_micros(start) - F.unix_micros(reach) > microseconds(gap))
     numbered = opened.withColumn("_visit", F.count_if("_opens").over(in_order))
     return numbered.groupBy(user, "_visit").agg(*combined).drop("_visit")
+
+
+def _thin_out(df: DataFrame, key: Column, cuts: Cuts, drop_copies: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Drop the copies of the keys that are several cuts at once, and so have enough copies to fill a range."""
+    frequent = sorted({tuple(cut) for cut, following in pairwise(cuts) if cut == following})
+    if not frequent:
+        return df
+    is_frequent = key.isin([F.lit(list(cut)) for cut in frequent])
+    return df.where(~is_frequent).unionByName(drop_copies(df.where(is_frequent)))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallygrove.functions.coding import recode_numeric
 from tallygrove.functions.names import quoted
@@ -41,6 +42,14 @@ def once_each(requests: DataFrame) -> DataFrame:
     return requests.dropDuplicates(["request_id"])
 
 
+def copies_agree(requests: DataFrame) -> bool:
+    """Whether all rows that share a `request_id` are equal. Only ids and 64-bit hashes of the rows are shuffled."""
+    columns = list(map(quoted, requests.columns))
+    digest = F.xxhash64(*columns, *map(F.isnull, columns))
+    differ = F.min(digest) != F.max(digest)
+    return requests.groupBy("request_id").agg(differ.alias("differ")).where("differ").isEmpty()
+
+
 def as_features(requests: DataFrame, features: Sequence[str], *keep: str) -> DataFrame:
     """`request_id`, the SQL expressions in `keep`, and each feature as a double that is null if missing.
 

@@ -15,7 +15,7 @@ from tallygrove.functions.text import format_metric
 from tallygrove.model.bundle import Model, load_model
 from tallygrove.model.scoring import Variant, score, variant_probabilities
 from tallygrove.operators.histories import with_previous
-from tallygrove.plans.scoring.form import REQUEST_TIME, as_features, once_each, read_requests
+from tallygrove.plans.scoring.form import REQUEST_TIME, as_features, copies_agree, once_each, read_requests
 from tallygrove.plans.warehouse.population import attach_context, context_rates
 from tallygrove.plans.warehouse.staging import stg_court
 from tallygrove.sources.tables import read_input, spread
@@ -62,14 +62,20 @@ def what_if_scores(spark: SparkSession, data_dir: str, model_dir: str | None = N
 
 
 def score_changes(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Each signed-in user's requests in time order, with the previous score and how many answers changed."""
+    """Each signed-in user's requests in time order, with the previous score and how many answers changed.
+
+    The answers are shuffled once, into the histories, where copies meet and are dropped. Only a log in
+    which an id recurs with other values needs a shuffle by id before that.
+    """
     model = load_model(spark, model_dir or data_dir)
     signed_in = read_requests(spark, data_dir).where("user_id IS NOT NULL")
-    requests = once_each(as_features(signed_in, model.features, "user_id", REQUEST_TIME))
+    requests = as_features(signed_in, model.features, "user_id", REQUEST_TIME)
+    if not copies_agree(requests):
+        requests = once_each(requests)
     scored = score(model, requests).withColumn("request_time", F.unix_micros("request_time"))
     carry = ["request_id", "probability", *model.features]
     changes = " + ".join(f"INT({name} != previous.{name})" for name in map(quoted, model.features))
-    return with_previous(scored, "user_id", ["request_time", "request_id"], carry, "attempt_no").selectExpr(
+    return with_previous(scored, "user_id", ["request_time", "request_id"], carry, "attempt_no", once_each).selectExpr(
         "request_id",
         "user_id",
         "attempt_no",

@@ -85,6 +85,19 @@ def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffles_of(df):
+    """Run a DataFrame, with adaptive execution off, and give the number of columns and rows of each shuffle."""
+
+    def below(node):
+        if node.nodeName() == "Exchange":
+            yield node.output().size(), node.metrics().apply("shuffleRecordsWritten").value()
+        for child in range(node.children().size()):
+            yield from below(node.children().apply(child))
+
+    df.collect()
+    return list(below(df._jdf.queryExecution().executedPlan()))
+
+
 def snapshot(folder):
     """Every file under a folder with its content."""
     return {path: path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}
