@@ -17,7 +17,7 @@ CURVE_STEP = 0.5
 
 def _model_and_requests(spark: SparkSession, data_dir: str, model_dir: str | None) -> tuple[Model, DataFrame]:
     model = load_model(spark, model_dir or data_dir)
-    return model, once_each(as_features(read_requests(spark, data_dir), model.features))
+    return model, once_each(as_features(read_requests(spark, data_dir), model.features), wide=True)
 
 
 def request_contributions(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallygrove.functions.coding import recode_numeric
@@ -37,9 +37,16 @@ def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(input_path(data_dir, "score_requests"))
 
 
-def once_each(requests: DataFrame) -> DataFrame:
-    """Drop replayed copies. Spark collapses them within each task before the shuffle."""
-    return requests.dropDuplicates(["request_id"])
+def once_each(requests: DataFrame, wide: bool = False) -> DataFrame:
+    """Drop replayed copies. Spark collapses them within each task before the shuffle.
+
+    `dropDuplicates` shuffles a flag beside every column, which doubles the size of a row. So `wide` rows
+    are numbered instead and travel as they are. That takes a sort, and does not work on a stream.
+    """
+    if not wide:
+        return requests.dropDuplicates(["request_id"])
+    copy_no = F.row_number().over(Window.partitionBy("request_id").orderBy("request_id"))
+    return requests.withColumn("_copy_no", copy_no).where("_copy_no = 1").drop("_copy_no")
 
 
 def copies_agree(requests: DataFrame) -> bool:

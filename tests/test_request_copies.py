@@ -85,3 +85,22 @@ def test_an_empty_log_has_no_score_changes(spark, log_of):
 def test_copies_agree_only_with_equal_values_and_equal_gaps(spark, again):
     first = (1, 3, None)
     assert copies_agree(frame(spark, "request_id long, x int, y int", [first, (2, 5, 5), again])) == (again == first)
+
+
+def test_contributions_shuffle_only_the_id_and_features_of_each_request(spark, log_of, fixed_plans):
+    folder = log_of(busy_log())
+    contributions = jobs.request_contributions(spark, folder)
+    assert shuffles_of(contributions) == [(1 + FEATURE_COUNT, 600)]
+    assert_matches_sql(contributions, folder, sql.REQUEST_CONTRIBUTIONS)
+
+
+def test_one_whole_row_is_explained_for_a_recurring_or_missing_id(spark, log_of):
+    rows = [sent(1, 7, 1, age=20, openness=5), sent(None, 7, 1, age=30, openness=2)]
+    rows += [row | {"age": 70, "openness": 1} for row in rows]
+    values = jobs.request_contributions(spark, log_of(rows)).select("request_id", "feature", "feature_value")
+    expected = [(1, "age", 20.0), (1, "openness", 5.0), (None, "age", 30.0), (None, "openness", 2.0)]
+    assert_same_rows(values.where("feature IN ('age', 'openness')"), expected)
+
+
+def test_an_empty_log_has_no_contributions(spark, log_of):
+    assert rows_of(jobs.request_contributions(spark, log_of([]))) == []
