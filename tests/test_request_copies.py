@@ -104,3 +104,16 @@ def test_one_whole_row_is_explained_for_a_recurring_or_missing_id(spark, log_of)
 
 def test_an_empty_log_has_no_contributions(spark, log_of):
     assert rows_of(jobs.request_contributions(spark, log_of([]))) == []
+
+
+def test_reason_codes_shuffle_only_the_id_and_features_of_each_request(spark, log_of, fixed_plans):
+    folder = log_of(busy_log())
+    reasons = jobs.reason_codes(spark, folder)
+    assert shuffles_of(reasons) == [(1 + FEATURE_COUNT, 600)]
+    assert_matches_sql(reasons, folder, sql.REASON_CODES)
+
+
+def test_a_recurring_or_missing_id_gets_three_reasons(spark, log_of):
+    rows = [sent(request_id, None, 1, age=age) for request_id in (1, None) for age in (None, 20, 70)]
+    ranks = jobs.reason_codes(spark, log_of(rows)).select("request_id", "reason_rank")
+    assert_same_rows(ranks, [(request_id, rank) for request_id in (1, None) for rank in (1, 2, 3)])
