@@ -7,10 +7,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tallygrove.operators import histories
 from tallygrove.operators.histories import with_previous
 from tallygrove.plans import scoring as jobs
 from tallygrove.plans.scoring import sql
 from tallygrove.plans.scoring.form import copies_agree, once_each
+from tallygrove.sources.storage import materialize
 from tests.odd_tables import START, odd_tables
 from tests.support import assert_matches_sql, assert_same_rows, frame, rows_of, shuffles_of, write_inputs
 
@@ -42,10 +44,17 @@ def busy_log():
     return rows + rows[::3] + rows[4:5] * 300
 
 
-def test_score_changes_shuffle_the_answers_once_and_thin_out_a_much_replayed_request(spark, log_of, fixed_plans):
-    folder = log_of(busy_log())
+def test_score_changes_shuffle_the_answers_once_and_thin_out_many_copies(spark, log_of, fixed_plans, monkeypatch):
+    folder, shuffles = log_of(busy_log()), []
+
+    def recording(df):
+        shuffles.extend(shuffles_of(df.select("*")))
+        return materialize(df)
+
+    monkeypatch.setattr(histories, "materialize", recording)
     changes = jobs.score_changes(spark, folder)
-    assert 600 <= sum(rows for columns, rows in shuffles_of(changes) if columns > FEATURE_COUNT) <= 801
+    shuffles.extend(shuffles_of(changes))
+    assert 600 <= sum(rows for columns, rows in shuffles if columns > FEATURE_COUNT) <= 801
     assert_matches_sql(changes, folder, sql.SCORE_CHANGES)
 
 
