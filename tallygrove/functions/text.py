reason_codes: shuffle three reasons instead of all features

Symptom: reason_codes wrote and read 47 MB of shuffle for 29 MB of input (a million requests).
Evidence: Its only shuffle drops replayed copies. It carried all 15 features of each request, though the result needs just three reasons, shown to three decimals.
Fix: Rank first, then drop copies from the id and the three reasons, rounded as they are shown. Nothing new is broadcast. A log with too few splits to occupy the cores still drops its copies first, since that shuffle also shares out the work.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 338 -> 310 s, shuffle 0.74 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 268 -> 101 MB; at 6 GB of input CPU 1260 -> 1042 s, shuffle 4.41 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.73 GB, longest task 17 -> 27 s, peak JVM execution memory of a task 772 -> 268 MB; with hot keys, at 1 GB of input CPU 348 -> 346 s, shuffle 0.74 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 268 -> 101 MB.

@@ -36,6 +36,13 @@ def format_metric(column: ColumnOrName, style: Literal["signed", "percent"]) ->
     raise ValueError(f"Unknown style {style!r}: use 'signed' or 'percent'")
 
 
+def round_as_shown(column: ColumnOrName) -> Column:
+    """Round to the thousandths that `format_metric` shows. A value that would become zero stays, to keep its sign."""
+    value = as_column(column)
+    rounded = F.rint(value * 1000) / 1000
+    return F.when(rounded != 0, rounded).otherwise(value)
+
+
 def _with_decimal_point(units: Column, places: int) -> Column:
     whole, fraction = F.floor(units / 10**places), units % 10**places
     return F.concat(whole.cast("string"), F.lit("."), F.lpad(fraction.cast("string"), places, "0"))

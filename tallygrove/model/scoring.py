@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallygrove.functions.coding import translate
 from tallygrove.functions.names import ColumnOrName, as_column
-from tallygrove.functions.text import format_metric
+from tallygrove.functions.text import format_metric, round_as_shown
 from tallygrove.model.bundle import Model
 from tallygrove.model.features import fill_gaps
 from tallygrove.model.forest import Scorer, map_together
@@ -30,6 +30,7 @@ RECORDS_PER_PASS = 2**20
 STRONGEST = "array<struct<feature_no: int, contribution: double>>"
 
 Batches = Iterator[Sequence[pa.Array]]
+Step = Callable[[DataFrame], DataFrame]
 
 
 class Variant(NamedTuple):
@@ -160,14 +161,33 @@ def ranked_rows(model: Model, ranked: DataFrame, row_id: str, rank: str = "contr
     return entries.select(row_id, (F.col("pos") + 1).alias(rank), feature, "contribution")
 
 
-def top_contributions(model: Model, df: DataFrame, row_id: str, k: int, rank: str = "contribution_rank") -> DataFrame:
-    """Each row's `k` strongest contributions, signed, as one row each."""
-    return ranked_rows(model, with_strongest(model, df, k), row_id, rank)
+def top_contributions(
+    model: Model, df: DataFrame, row_id: str, k: int, rank: str = "contribution_rank", after_ranking: Step | None = None
+) -> DataFrame:
+    """Each row's `k` strongest contributions, signed, as one row each.
 
+    `after_ranking` is applied to the result of `with_strongest`, which still has one row per input row.
+    """
+    ranked = with_strongest(model, df, k)
+    return ranked_rows(model, after_ranking(ranked) if after_ranking else ranked, row_id, rank)
+
+
+def reason_codes(model: Model, df: DataFrame, row_id: str, k: int = 3, drop_copies: Step | None = None) -> DataFrame:
+    """Each row's `k` main reasons in readable form. A contribution of zero counts as lowering.
+
+    Given `drop_copies`, a row may come several times. The function gets only the id and the reasons, rounded
+    as they are shown, which makes a far smaller shuffle than the features.
+    """
+    places = range(min(k, len(model.features)))
+
+    def once(ranked: DataFrame) -> DataFrame:
+        features = [F.get("strongest.feature_no", at).alias(f"_feature_{at}") for at in places]
+        values = [round_as_shown(F.get("strongest.contribution", at)).alias(f"_value_{at}") for at in places]
+        entries = ", ".join(f"struct(_feature_{at} AS feature_no, _value_{at} AS contribution)" for at in places)
+        kept = drop_copies(ranked.select(row_id, *features, *values))
+        return kept.select(row_id, F.expr(f"array({entries}) AS strongest"))
 
-def reason_codes(model: Model, df: DataFrame, row_id: str, k: int = 3) -> DataFrame:
-    """Each row's `k` main reasons in readable form. A contribution of zero counts as lowering."""
-    return top_contributions(model, df, row_id, k, "reason_rank").select(
+    return top_contributions(model, df, row_id, k, "reason_rank", once if drop_copies else None).select(
         row_id,
         "reason_rank",
         "feature",

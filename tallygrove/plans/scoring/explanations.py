@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,15 +11,19 @@ from tallygrove.functions.numeric import floor_to
 from tallygrove.model import scoring
 from tallygrove.model.bundle import Model, load_model
 from tallygrove.plans.scoring.form import as_features, once_each, read_requests
+from tallygrove.sources.tables import spread
 
 WATERFALL_BARS = 10
 REASONS = 3
 CURVE_STEP = 0.5
 
 
-def _model_and_requests(spark: SparkSession, data_dir: str, model_dir: str | None) -> tuple[Model, DataFrame]:
+def _model_and_requests(
+    spark: SparkSession, data_dir: str, model_dir: str | None, with_copies: bool = False
+) -> tuple[Model, DataFrame]:
     model = load_model(spark, model_dir or data_dir)
-    return model, once_each(as_features(read_requests(spark, data_dir), model.features), wide=True)
+    requests = as_features(read_requests(spark, data_dir), model.features)
+    return model, requests if with_copies else once_each(requests, wide=True)
 
 
 def request_contributions(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
@@ -33,9 +39,17 @@ def top_contributions(spark: SparkSession, data_dir: str, model_dir: str | None
 
 
 def reason_codes(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Each request's three main reasons, with display label, direction and formatted contribution."""
-    model, requests = _model_and_requests(spark, data_dir, model_dir)
-    return scoring.reason_codes(model, requests, "request_id", REASONS)
+    """Each request's three main reasons, with display label, direction and formatted contribution.
+
+    Copies are dropped after ranking, so that the shuffle carries three reasons instead of all features.
+    A log with too few splits to occupy the cores has to be shuffled first anyway, and drops them there.
+    """
+    model, requests = _model_and_requests(spark, data_dir, model_dir, with_copies=True)
+    drop_copies = partial(once_each, wide=True)
+    too_few_splits = spread(requests) is not requests
+    if too_few_splits:
+        return scoring.reason_codes(model, drop_copies(requests), "request_id", REASONS)
+    return scoring.reason_codes(model, requests, "request_id", REASONS, drop_copies)
 
 
 def feature_effect_curves(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:

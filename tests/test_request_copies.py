@@ -3,10 +3,12 @@
 import math
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tallygrove.functions.text import format_metric, round_as_shown
 from tallygrove.operators import histories
 from tallygrove.operators.histories import with_previous
 from tallygrove.plans import scoring as jobs
@@ -14,7 +16,16 @@ from tallygrove.plans.scoring import sql
 from tallygrove.plans.scoring.form import copies_agree, once_each
 from tallygrove.sources.storage import materialize
 from tests.odd_tables import START, odd_tables
-from tests.support import assert_matches_sql, assert_same_rows, frame, rows_of, shuffles_of, write_inputs
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    frame,
+    input_table,
+    plan_of,
+    rows_of,
+    shuffles_of,
+    write_inputs,
+)
 
 FEATURE_COUNT = 15
 
@@ -25,6 +36,21 @@ def log_of(tmp_path):
     return lambda rows: write_inputs(tmp_path, {**model, "score_requests": rows})
 
 
+@pytest.fixture
+def split_log_of(spark, tmp_path):
+    """Makes a log of one file per core, each with the given rows."""
+    model = {name: odd_tables()[name] for name in ("model_features", "forest_nodes")}
+
+    def write(rows):
+        log = tmp_path / "split" / "score_requests.parquet"
+        log.mkdir(parents=True)
+        for part in range(spark.sparkContext.defaultParallelism):
+            pq.write_table(input_table("score_requests", rows), log / f"part-{part}.parquet")
+        return write_inputs(log.parent, model)
+
+    return write
+
+
 @pytest.fixture
 def fixed_plans(spark):
     adaptive = spark.conf.get("spark.sql.adaptive.enabled")
@@ -126,3 +152,31 @@ def test_a_recurring_or_missing_id_gets_three_reasons(spark, log_of):
     rows = [sent(request_id, None, 1, age=age) for request_id in (1, None) for age in (None, 20, 70)]
     ranks = jobs.reason_codes(spark, log_of(rows)).select("request_id", "reason_rank")
     assert_same_rows(ranks, [(request_id, rank) for request_id in (1, None) for rank in (1, 2, 3)])
+
+
+def test_reason_codes_of_a_split_log_shuffle_only_the_id_and_three_reasons(spark, split_log_of, fixed_plans):
+    folder = split_log_of(busy_log())
+    reasons = jobs.reason_codes(spark, folder)
+    assert plan_of(reasons).count("ArrowEvalPython") == 1
+    assert shuffles_of(reasons) == [(1 + 2 * 3, 600 * spark.sparkContext.defaultParallelism)]
+    assert_matches_sql(reasons, folder, sql.REASON_CODES)
+
+
+def test_reasons_for_odd_requests_do_not_depend_on_how_the_log_is_split(spark, log_of, split_log_of):
+    rows = [sent(request_id, None, 1, age=age) for request_id in (-1, None) for age in (None, 20, 70)]
+    rows += odd_tables()["score_requests"]
+    split, whole = jobs.reason_codes(spark, split_log_of(rows)), jobs.reason_codes(spark, log_of(rows))
+    assert split.dtypes == whole.dtypes
+    assert_same_rows(split, whole)
+
+
+def test_an_empty_log_has_no_reasons(spark, log_of, split_log_of):
+    assert rows_of(jobs.reason_codes(spark, log_of([]))) == rows_of(jobs.reason_codes(spark, split_log_of([]))) == []
+
+
+def test_rounding_as_shown_keeps_text_and_direction(spark):
+    edges = frame(spark, "value double", [(value,) for value in (None, math.nan, -0.0, 1e-300, -1e-300)])
+    values = spark.range(-20_000, 20_001).selectExpr("id / 20000D AS value").union(edges)
+    exact, rounded = F.col("value"), round_as_shown("value")
+    shown = [F.struct(format_metric(value, "signed"), value > 0) for value in (exact, rounded)]
+    assert values.where(~shown[0].eqNullSafe(shown[1])).isEmpty()
